@@ -1,0 +1,38 @@
+"""Size checks that decide between a broadcast and a shuffle."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillstar.functions.columns import named
+
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+SMALL_TABLE_BYTES = 8 * 1024 * 1024
+_OVERHEAD_PER_VALUE = 16
+
+
+def is_small_table(table: DataFrame) -> bool:
+    """Whether the files behind a scan are small. It costs no job; an unknown size is large."""
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= SMALL_TABLE_BYTES
+
+
+def bytes_in_memory(df: DataFrame) -> Column:
+    """An aggregate for roughly the room that the rows of ``df`` take in a hash table."""
+    lengths = (F.zeroifnull(F.octet_length(named(name).cast("string"))) for name in df.columns)
+    return F.zeroifnull(F.sum(sum(length + _OVERHEAD_PER_VALUE for length in lengths)))
+
+
+def fits_broadcast(size: int) -> bool:
+    """Whether rows measured by :func:`bytes_in_memory` may be sent to every executor."""
+    return size <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Measure ``df`` and hint a broadcast only if it fits.
+
+    Spark cannot tell how small the result of a join or an aggregate is until it has shuffled
+    the other side too, which is the very cost to avoid.
+    """
+    return F.broadcast(df) if fits_broadcast(df.agg(bytes_in_memory(df)).first()[0]) else df
