@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tillstar.schema import TABLE_SCHEMAS
+from tillstar.schema import LINE_COLUMNS, TABLE_SCHEMAS
+
+HEADERS = [name.replace("sub_", "sub-").replace("_", " ").title() for name in LINE_COLUMNS]
 
 # All customers, places and products in the tests are made up.
 _LINE = {
@@ -59,6 +63,23 @@ def feed_rows(*deliveries: Iterable[dict]) -> list[dict]:
     ]
 
 
+def csv_record(row: Mapping, **raw_fields: str) -> str:
+    """A line as a CSV record. ``raw_fields`` are put in as they are, unquoted and unchecked."""
+
+    def field(value: object) -> str:
+        text = "" if value is None else str(value)
+        return '"' + text.replace('"', '""') + '"' if '"' in text or "," in text else text
+
+    return ",".join(raw_fields.get(name, field(row[name])) for name in LINE_COLUMNS)
+
+
+def write_extract(path: Path, *records: Mapping | str) -> None:
+    """Write a CSV extract of lines, or of raw text, under the usual header."""
+    texts = [record if isinstance(record, str) else csv_record(record) for record in records]
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("\n".join([",".join(HEADERS), *texts]) + "\n", encoding="utf-8")
+
+
 def arrow_table(table: str, rows: Iterable[Mapping]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(TABLE_SCHEMAS[table]))
 
@@ -75,6 +96,17 @@ def write_data_folder(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a session setting for the length of a block."""
+    previous = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, previous)
+
+
 def sql_rows(data_dir: str, statement: str, columns: Sequence[str] | None = None) -> list[tuple]:
     """Run a statement in DuckDB over the tables of a data folder."""
     with duckdb.connect() as connection:
@@ -99,6 +131,13 @@ def assert_matches_sql(df: DataFrame, data_dir: str, statement: str) -> None:
     assert_same_rows(df.collect(), sql_rows(data_dir, statement, df.columns))
 
 
+def assert_rank_within_tolerance(column: pd.Series, estimates: Mapping[float, float]) -> None:
+    """Each estimated quantile must lie within a thousandth of the values of its true rank."""
+    for p, estimate in estimates.items():
+        assert (column < estimate).sum() <= (p + 0.001) * len(column) + 1
+        assert (column <= estimate).sum() >= (p - 0.001) * len(column) - 1
+
+
 def values(df: DataFrame, *columns: str) -> list:
     """The values of one column, or tuples of several, in the order of the rows."""
     rows = df.select(*columns).collect()

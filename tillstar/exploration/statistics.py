@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations_with_replacement, product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.cleaning.missing import nan_to_null
 from tillstar.cleaning.outliers import FENCE_TOLERANCE, IQR_FACTOR
 from tillstar.functions.columns import as_rows, named
+from tillstar.operators.joins import lookup
 from tillstar.operators.quantiles import exact_quantiles, grouped_quantiles, value_distribution
 from tillstar.schema import INT, TEXT, struct_of
 from tillstar.session import small_frame
@@ -54,17 +55,30 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str] = MEASURES) -> Data
     """The Pearson correlation of every ordered pair of columns, over the rows that have both.
 
     It is null where either column is constant on those rows; Spark's ``corr`` would fail there.
+    One scan takes the moments of each pattern of missing values, and a pair then pools the
+    patterns that have both of its columns.
     """
     pairs = list(combinations_with_replacement(columns, 2))
-    observations = as_rows(
-        {"pair": index, "x": named(a).cast("double"), "y": named(b).cast("double")}
-        for index, (a, b) in enumerate(pairs)
-    )
-    varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    pearson = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
-    found = (
-        df.select(observations).dropna().groupBy("pair").agg(F.when(varies, pearson).alias("r"))
+
+    def moments(index: int, a: str, b: str) -> Column:
+        x, y = named(a).cast("double"), named(b).cast("double")
+        covariance = F.var_pop(x) if a == b else F.covar_pop(x, y)
+        return F.struct(
+            F.lit(index).alias("pair"), own[a].alias("x"), own[b].alias("y"), covariance.alias("xy")
+        )
+
+    own = {name: _own_moments(named(name).cast("double")) for name in columns}
+    patterns = (
+        nan_to_null(df)
+        .groupBy(sum(F.isnull(named(name)).cast("bigint") * 2**i for i, name in enumerate(columns)))
+        .agg(
+            F.count("*").alias("rows"),
+            F.array(*(moments(index, *pair) for index, pair in enumerate(pairs))).alias("pairs"),
+        )
+        .select("rows", F.inline("pairs"))
+        .where(F.col("xy").isNotNull())
     )
+    found = _pooled_correlation(patterns)
     index_of = {frozenset(pair): index for index, pair in enumerate(pairs)}
     matrix = small_frame(
         df.sparkSession,
@@ -126,7 +140,7 @@ def box_statistics(df: DataFrame, by: str, column: str, factor: float = IQR_FACT
         F.col("q1") - reach - FENCE_TOLERANCE, F.col("q3") + reach + FENCE_TOLERANCE
     )
     return (
-        distribution.join(boxes, by)
+        lookup(distribution, boxes, [by], spread_by=["value"])
         .groupBy(by, *_BOX)
         .agg(
             F.least(F.min(F.when(inside, F.col("value"))), "q1").alias("whisker_low"),
@@ -150,3 +164,32 @@ def approx_quartiles(df: DataFrame, by: str, column: str, accuracy: int = 10_000
             F.max("value").alias(f"max_{column}"),
         )
     )
+
+
+def _own_moments(value: Column) -> Column:
+    return F.struct(
+        F.sum(value).alias("total"),
+        F.var_pop(value).alias("variance"),
+        F.min(value).alias("low"),
+        F.max(value).alias("high"),
+    )
+
+
+def _pooled_correlation(patterns: DataFrame) -> DataFrame:
+    """Each pair's correlation: spread within the patterns plus spread between their means."""
+    pair, rows = Window.partitionBy("pair"), F.col("rows")
+    centred = patterns.withColumns(
+        {
+            f"d{side}": F.col(f"{side}.total") / rows
+            - F.sum(f"{side}.total").over(pair) / F.sum(rows).over(pair)
+            for side in "xy"
+        }
+    )
+
+    def pooled(within: str, first: str, second: str) -> Column:
+        return F.sum(rows * (F.col(within) + F.col(first) * F.col(second)))
+
+    spreads = F.sqrt(pooled("x.variance", "dx", "dx")) * F.sqrt(pooled("y.variance", "dy", "dy"))
+    varies = (F.min("x.low") < F.max("x.high")) & (F.min("y.low") < F.max("y.high"))
+    pearson = F.try_divide(pooled("xy", "dx", "dy"), spreads)
+    return centred.groupBy("pair").agg(F.when(varies, pearson).alias("r"))

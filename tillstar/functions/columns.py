@@ -37,3 +37,8 @@ def as_rows(records: Iterable[Mapping[str, object]]) -> Column:
         for record in records
     ]
     return F.inline(F.array(*structs))
+
+
+def evaluated_once(value: Column) -> Column:
+    """``value`` as a column that Spark will not copy into the filters that later use it."""
+    return F.explode(F.array(value))

@@ -20,19 +20,10 @@ _MONTH_FIRST_DATE = r"\A([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})\z"
 
 
 def split_record(line: Column) -> Column:
-    """The fields of a line, still in their quotes; null if its quoting is broken."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), quoted_fields)
-
-
-def field_text(field: Column) -> Column:
-    """The text that a field stands for, untrimmed; null if it has no characters."""
-    inside = field.substr(F.lit(2), F.length(field) - 2)
-    return (
-        F.when(field.isin("", '""'), None)
-        .when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"')))
-        .otherwise(field)
-    )
+    """The texts of a line's fields, unquoted but untrimmed; null if its quoting is broken."""
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    with_quotes = F.when(line.rlike(_RECORD), F.transform(fields, _unquoted))
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
 def is_number(text: Column, data_type: DataType) -> Column:
@@ -41,14 +32,19 @@ def is_number(text: Column, data_type: DataType) -> Column:
 
 
 def field_value(text: Column, data_type: DataType) -> Column:
-    """Text as a value of ``data_type``; null if it is unreadable or does not fit.
+    """Text as a value of ``data_type``; null if it is empty, unreadable or does not fit.
 
     Dates are real days written M/d/yyyy or yyyy-MM-dd. Decimals round half away from zero.
     """
     if isinstance(data_type, StringType):
-        return text
+        return F.nullif(text, F.lit(""))
     if isinstance(data_type, DateType):
         year_first = F.regexp_replace(text, _MONTH_FIRST_DATE, "$3-$1-$2")
-        iso = F.when(text.rlike(_MONTH_FIRST_DATE), year_first).when(text.rlike(_ISO_DATE), text)
-        return iso.try_cast(data_type)
+        is_date = text.rlike(f"{_MONTH_FIRST_DATE}|{_ISO_DATE}")
+        return F.when(is_date, year_first.try_cast(data_type))
     return F.when(is_number(text, data_type), text.try_cast(data_type))
+
+
+def _unquoted(field: Column) -> Column:
+    inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inside).otherwise(field)

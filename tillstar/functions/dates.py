@@ -29,10 +29,9 @@ def months_apart(earlier: Column | str, later: Column | str) -> Column:
 
 def elapsed_days(start: Column, end: Column) -> Column:
     """Elapsed 24-hour days, rounded down: two hours across midnight are 0, minus one hour -1."""
-    start, end = start.cast("timestamp_ntz"), end.cast("timestamp_ntz")
-    towards_zero = F.timestamp_diff("DAY", start, end)
-    overshoots = F.timestamp_add("DAY", towards_zero, start) > end
-    return towards_zero.cast("int") - overshoots.cast("int")
+    elapsed = end.cast("timestamp_ntz") - start.cast("timestamp_ntz")
+    towards_zero = elapsed.cast("interval day")
+    return towards_zero.cast("int") - (elapsed < towards_zero).cast("int")
 
 
 def parse_timestamp(name: str, pattern: str | None = None) -> Column:

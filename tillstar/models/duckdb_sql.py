@@ -1,4 +1,4 @@
-"""The fits that plain DuckDB SQL can state. The tests compare the Spark jobs with them."""
+"""One fit, and the outcomes that the others learn, in plain DuckDB SQL for the tests."""
 
 DISCOUNT_BREAK_EVEN = """
 SELECT *, if(slope < -1e-9, -intercept / slope, NULL) AS break_even_discount
@@ -12,3 +12,28 @@ FROM (
   GROUP BY category, sub_category
 )
 """
+
+LINE_OUTCOMES = """
+SELECT sales_key, profit < 0 AS is_loss, CAST(discount AS DOUBLE) AS discount,
+       calendar_year = max(calendar_year) OVER () AS is_latest
+FROM fact_sales JOIN dim_date ON date_key = order_date_key JOIN dim_product USING (product_key)
+"""
+
+CUSTOMER_RETURNS = """
+SELECT customer_key, first_day AS first_order_date,
+       if(last_day - first_day >= 365, bool_or(full_date - first_day BETWEEN 1 AND 365), NULL)
+         AS came_back,
+       segment
+FROM (
+  SELECT *, min(full_date) OVER (PARTITION BY customer_key) AS first_day,
+         max(full_date) OVER () AS last_day
+  FROM fact_sales JOIN dim_date ON date_key = order_date_key JOIN dim_customer USING (customer_key)
+)
+GROUP BY customer_key, segment, first_day, last_day
+"""
+
+MONTHLY_SALES = """
+SELECT sub_category, CAST(date_trunc('month', full_date) AS DATE) AS year_month, sum(sales) AS sales
+FROM fact_sales JOIN dim_date ON date_key = order_date_key JOIN dim_product USING (product_key)
+GROUP BY ALL
+"""

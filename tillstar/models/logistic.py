@@ -1,12 +1,14 @@
 """Logistic regression on counted cases, shared by the classifiers.
 
-Features are categories and coarse bands, so any number of rows collapses into a small table of
-weighted cases in one scan. Only that table is read on each iteration of the fit.
+A case is a combination of categories and coarse bands, so any number of rows collapses into a
+small table of cases in one scan. Only that table is read on each iteration of the fit, and only
+its rows go through the model when scoring.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
@@ -14,6 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.operators.joins import lookup
 from tillstar.storage import materialize
 
 # Hashing bounds the model however many categories there are, and accepts unseen ones.
@@ -23,42 +26,47 @@ PENALTY = 1e-3
 
 def size_band(name: str) -> Column:
     """A band that goes up by one each time the magnitude of a column doubles."""
-    return F.floor(F.log2(F.abs(F.col(name).cast("double")) + 1)).cast("double")
+    return F.floor(F.log2(F.abs(F.col(name).cast("double")) + 1))
 
 
-def train(
-    rows: DataFrame, label: Column, features: Mapping[str, Column], model_path: str
-) -> bool:
-    """Fit ``label`` on text and numeric ``features`` and store the model at a new path.
+@dataclass(frozen=True)
+class Classifier:
+    """``case`` sorts a row into its case. ``terms`` are the text and numeric inputs of a case."""
 
-    Returns whether there is a model; there is none if no row has a label.
-    """
-    cases = materialize(
-        rows.where(label.isNotNull())
-        .withColumns(dict(features))
-        .groupBy(*features, label.cast("double").alias("label"))
-        .agg(F.count("*").alias("weight"))
-    )
-    if cases.isEmpty():
-        return False
-    estimator = LogisticRegression(
-        featuresCol="_features", weightCol="weight", family="binomial", regParam=PENALTY, tol=1e-5
-    )
-    estimator.fit(_hashed(cases, features)).save(model_path)
-    return True
+    case: Mapping[str, Column]
+    terms: Mapping[str, Column]
 
+    def train(self, rows: DataFrame, label: str, model_path: str) -> bool:
+        """Fit the boolean ``label`` and store the model at a new path.
 
-def predict(
-    rows: DataFrame, model_path: str, features: Mapping[str, Column], name: str
-) -> DataFrame:
-    """Add the stored model's probability that the label is true as the column ``name``."""
-    model = LogisticRegressionModel.load(model_path)
-    scored = model.transform(_hashed(rows.withColumns(dict(features)), features))
-    return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))
+        Returns whether there is a model; there is none if no row has a label.
+        """
+        cases = materialize(
+            rows.dropna(subset=label)
+            .withColumns(dict(self.case))
+            .groupBy(*self.case, F.col(label).cast("double").alias("label"))
+            .agg(F.count("*").alias("weight"))
+        )
+        if cases.isEmpty():
+            return False
+        fit = LogisticRegression(weightCol="weight", family="binomial", regParam=PENALTY, tol=1e-5)
+        fit.fit(self._with_features(cases)).save(model_path)
+        return True
 
+    def score(
+        self, rows: DataFrame, model_path: str, name: str, row_key: Sequence[str]
+    ) -> DataFrame:
+        """Add the stored model's probability as the column ``name``; null if an input is null."""
+        rows_with_case = rows.withColumns(dict(self.case))
+        cases = self._with_features(rows_with_case.select(*self.case).distinct())
+        scored = LogisticRegressionModel.load(model_path).transform(cases)
+        odds = materialize(scored.select(*self.case, vector_to_array("probability")[1].alias(name)))
+        return lookup(rows_with_case, odds, list(self.case), row_key, "left").select(
+            *rows.columns, name
+        )
 
-def _hashed(rows: DataFrame, features: Mapping[str, Column]) -> DataFrame:
-    hasher = FeatureHasher(
-        inputCols=list(features), outputCol="_features", numFeatures=HASHED_FEATURES
-    )
-    return hasher.transform(rows)
+    def _with_features(self, cases: DataFrame) -> DataFrame:
+        hasher = FeatureHasher(
+            inputCols=list(self.terms), outputCol="features", numFeatures=HASHED_FEATURES
+        )
+        return hasher.transform(cases.withColumns(dict(self.terms)))

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.models import logistic
+from tillstar.models.logistic import Classifier, size_band
 from tillstar.warehouse.star import Star
 
 
-def score_lines(lines: DataFrame, model_path: str) -> DataFrame:
+def score_lines(lines: DataFrame, model_path: str, key: str = "sales_key") -> DataFrame:
     """Add ``loss_probability`` to lines with discount, quantity, sales and both categories."""
-    return logistic.predict(lines, model_path, _features(), "loss_probability")
+    return _classifier().score(lines, model_path, "loss_probability", [key])
 
 
 def learn_and_score_latest_year(star: Star, model_path: str) -> DataFrame:
@@ -22,28 +22,32 @@ def learn_and_score_latest_year(star: Star, model_path: str) -> DataFrame:
     """
     dated = star.fact.join(star.order_dates, "order_date_key")
     latest_year = dated.agg(F.max("calendar_year")).first()[0] or 0
-    lines = dated.join(star.products, "product_key").withColumn("is_loss", F.col("profit") < 0)
+    lines = star.join_products(dated, "category", "sub_category")
+    lines = lines.withColumn("is_loss", F.col("profit") < 0)
     # Stated on the fact's own key, so that each side of the split skips the other's files.
     is_latest = F.col("order_date_key") > latest_year * 10_000
-    if logistic.train(lines.where(~is_latest), F.col("is_loss"), _features(), model_path):
+    if _classifier().train(lines.where(~is_latest), "is_loss", model_path):
         scored = score_lines(lines.where(is_latest), model_path)
     else:
         scored = lines.where(is_latest).withColumn("loss_probability", F.lit(0.5))
     return scored.select("sales_key", "is_loss", "loss_probability")
 
 
-def _features() -> dict[str, Column]:
-    """A credit reverses a sale, so a discount works the other way there; a free line has none."""
-    direction = F.signum("sales")
-
-    def per_direction(*names: str) -> Column:
-        return F.concat_ws("|", direction, *names)
-
-    return {
-        "f_direction": per_direction(),
-        "f_category": per_direction("category"),
-        "f_sub_category": per_direction("category", "sub_category"),
-        "f_discount": F.col("discount") * direction,
-        "f_sales": logistic.size_band("sales"),
-        "f_quantity": logistic.size_band("quantity"),
-    }
+def _classifier() -> Classifier:
+    """A credit reverses a sale and a free line has no price, so each direction has its own terms."""
+    return Classifier(
+        case={
+            "direction": F.signum("sales").cast("int"),
+            "sales_band": size_band("sales"),
+            "quantity_band": size_band("quantity"),
+            **{name: F.col(name) for name in ("category", "sub_category", "discount")},
+        },
+        terms={
+            "kind": F.col("direction").cast("string"),
+            "kind_category": F.concat_ws("|", "direction", "category"),
+            "kind_sub_category": F.concat_ws("|", "direction", "category", "sub_category"),
+            "signed_discount": F.col("discount").cast("double") * F.col("direction"),
+            "sales_band": F.col("sales_band"),
+            "quantity_band": F.col("quantity_band"),
+        },
+    )

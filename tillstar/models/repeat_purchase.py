@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import sales_and_profit
-from tillstar.models import logistic
+from tillstar.models.logistic import Classifier, size_band
 from tillstar.storage import materialize
 from tillstar.warehouse.star import Star
 
@@ -51,7 +51,7 @@ def first_visits(star: Star) -> DataFrame:
 
 def score_customers(visits: DataFrame, model_path: str) -> DataFrame:
     """Add ``repeat_probability`` to rows shaped like those of :func:`first_visits`."""
-    return logistic.predict(visits, model_path, _features(), "repeat_probability")
+    return _classifier().score(visits, model_path, "repeat_probability", ["customer_key"])
 
 
 def learn_and_score_customers(star: Star, model_path: str) -> DataFrame:
@@ -60,18 +60,19 @@ def learn_and_score_customers(star: Star, model_path: str) -> DataFrame:
     ``model_path`` must be new. If no outcome is known yet, nothing is stored or scored.
     """
     visits = first_visits(star)
-    if logistic.train(visits, F.col("came_back"), _features(), model_path):
+    if _classifier().train(visits, "came_back", model_path):
         scored = score_customers(visits, model_path)
     else:
         scored = visits.withColumn("repeat_probability", F.lit(None).cast("double"))
     return scored.select("customer_key", "first_order_date", "came_back", "repeat_probability")
 
 
-def _features() -> dict[str, Column]:
-    return {
-        "f_segment": F.col("segment"),
-        "f_lines": logistic.size_band("lines"),
-        "f_sales": logistic.size_band("total_sales"),
-        "f_discount": F.col("discount").cast("double"),
-        "f_lost_money": (F.col("total_profit") < 0).cast("double"),
+def _classifier() -> Classifier:
+    case = {
+        "segment": F.col("segment"),
+        "lines_band": size_band("lines"),
+        "sales_band": size_band("total_sales"),
+        "deepest_discount": F.col("discount").cast("double"),
+        "lost_money": (F.col("total_profit") < 0).cast("int"),
     }
+    return Classifier(case, terms={name: F.col(name) for name in case})

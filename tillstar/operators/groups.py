@@ -14,8 +14,10 @@ Reducer = Callable[[Column | str], Column]
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """The first row of every key. Each task sends on one candidate per key, not every copy."""
-    rest = F.struct(*(name for name in df.columns if name not in keys))
-    first = df.groupBy(*keys).agg(F.min_by(rest, F.struct(*order_by)).alias("_first"))
+    rest = [name for name in df.columns if name not in keys]
+    if not rest:
+        return df.distinct()
+    first = df.groupBy(*keys).agg(F.min_by(F.struct(*rest), F.struct(*order_by)).alias("_first"))
     return first.select(*keys, "_first.*").select(*df.columns)
 
 

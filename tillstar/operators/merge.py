@@ -2,45 +2,36 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.functions.columns import all_of
 from tillstar.operators.groups import first_per_key
-from tillstar.operators.sizes import bytes_in_memory, fits_broadcast, is_small_table
+from tillstar.operators.joins import possible_matches
 
-
-def possible_matches(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Shrink a large ``stored`` table to the rows that a join with ``batch`` can match.
-
-    The batch's keys are measured first. Their range goes to the scan, which skips the files
-    outside it. If they also fit into a broadcast, ``stored`` is filtered where it lies, so that a
-    small batch never has the whole table shuffled.
-    """
-    if is_small_table(stored):
-        return stored
-    batch_keys = batch.select(*keys)
-    size, lowest, highest = batch_keys.agg(
-        bytes_in_memory(batch_keys), F.struct(*map(F.min, keys)), F.struct(*map(F.max, keys))
-    ).first()
-    in_range = stored.where(
-        all_of(F.col(key).between(*ends) for key, *ends in zip(keys, lowest, highest, strict=True))
-    )
-    if not fits_broadcast(size):
-        return in_range
-    return in_range.join(F.broadcast(batch_keys), list(keys), "left_semi")
+_ATTEMPT_SETTING = "mapreduce.job.application.attempt.id"
 
 
 def unseen_rows(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``batch`` whose key is not in ``stored``."""
+    """The rows of ``batch`` whose key is not in ``stored``, for keys that hardly repeat."""
     known = possible_matches(stored.select(*keys), batch, keys)
     return batch.join(known, list(keys), "left_anti").select(*batch.columns)
 
 
+def first_unseen_rows(
+    batch: DataFrame, stored: DataFrame, keys: Sequence[str], order_by: Sequence[str]
+) -> DataFrame:
+    """The first row of each key of ``batch`` that is not in ``stored``, however often it repeats."""
+    known = possible_matches(stored.select(*keys), batch, keys)
+    firsts = first_per_key(batch, keys, order_by)
+    return firsts.join(known, list(keys), "left_anti").select(*batch.columns)
+
+
 def append_rows(rows: DataFrame, table: str) -> int:
     """Append to a catalog table, matching columns by name, and return the number of rows."""
+    _isolate_from_killed_runs(rows.sparkSession)
     written = Observation()
     columns = rows.sparkSession.table(table).columns
     rows.select(*columns).observe(written, F.count("*").alias("rows")).write.insertInto(table)
@@ -56,5 +47,17 @@ def append_unseen(
     in their key are skipped. If keys may repeat within the batch, ``order_by`` says which row
     is taken: the first.
     """
-    fresh = unseen_rows(batch.dropna(subset=list(keys)), batch.sparkSession.table(table), keys)
-    return append_rows(first_per_key(fresh, keys, order_by) if order_by else fresh, table)
+    keyed, stored = batch.dropna(subset=list(keys)), batch.sparkSession.table(table)
+    if order_by:
+        return append_rows(first_unseen_rows(keyed, stored, keys, order_by), table)
+    return append_rows(unseen_rows(keyed, stored, keys), table)
+
+
+def _isolate_from_killed_runs(spark: SparkSession) -> None:
+    """Give this session's pending output a folder of its own.
+
+    A run that is killed mid-append leaves finished task files in the table's ``_temporary/0``. By
+    default the next append would publish them along with its own, and so double their rows.
+    """
+    if spark.conf.get(_ATTEMPT_SETTING, None) is None:
+        spark.conf.set(_ATTEMPT_SETTING, 1 + secrets.randbelow(2**30))

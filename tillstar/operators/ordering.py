@@ -17,11 +17,7 @@ NUMBERING_SLICES = 16_384
 
 
 def number_rows(
-    df: DataFrame,
-    name: str,
-    identity: Sequence[str],
-    after: Column | int = 0,
-    order_by: Sequence[str] = (),
+    df: DataFrame, name: str, identity: Sequence[str], after: int = 0, order_by: Sequence[str] = ()
 ) -> DataFrame:
     """Number the rows consecutively from ``after + 1`` in a new bigint column.
 

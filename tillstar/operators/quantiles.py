@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.columns import any_of, as_rows, named
+from tillstar.functions.columns import named
 from tillstar.operators.ordering import running_totals
 
 # The logarithm of a finite double lies within +-746, so a first histogram has at most
@@ -24,6 +24,7 @@ from tillstar.operators.ordering import running_totals
 _LOG_LIMIT = 746
 _BUCKETS_PER_LOG_UNIT = 64
 _ZOOM_BUCKETS = 32_768
+_STRETCH = 200_000
 
 
 @dataclass(frozen=True)
@@ -54,21 +55,16 @@ class _Span:
     bounds: tuple[float, float] | None = None
     rows_below: int = 0
 
-    @property
-    def value(self) -> Column:
-        return named(self.column).cast("double")
-
-    def holds(self) -> Column:
-        return self.value.between(*(self.bounds or (-math.inf, math.inf)))
+    def holds(self, value: Column) -> Column:
+        return value.between(*(self.bounds or (-math.inf, math.inf)))
 
-    def bucket(self) -> Column:
-        """A bucket number that never falls as the value rises; null outside the span."""
+    def bucket(self, value: Column) -> Column:
+        """A bucket number that never falls as the value rises."""
         low, high = self.bounds or (-math.inf, math.inf)
         if 0 < high - low < math.inf:
-            return F.when(self.holds(), F.floor((self.value - low) / (high - low) * _ZOOM_BUCKETS))
-        magnitude = F.least(F.log(F.abs(self.value)), F.lit(_LOG_LIMIT)) + _LOG_LIMIT
-        scaled = F.signum(self.value) * magnitude * _BUCKETS_PER_LOG_UNIT
-        return F.when(self.holds(), F.floor(scaled))
+            return F.floor((value - low) / (high - low) * _ZOOM_BUCKETS)
+        magnitude = F.least(F.log(F.abs(value)), F.lit(_LOG_LIMIT)) + _LOG_LIMIT
+        return F.floor(F.signum(value) * magnitude * _BUCKETS_PER_LOG_UNIT)
 
     def locate(self, histogram: pd.DataFrame, rank: int) -> float | _Span:
         """The value of a zero-based rank if the histogram shows it, else a narrower span."""
@@ -185,20 +181,26 @@ def _histograms(
     """The rows, lowest and highest value of each bucket of each span, in order, from one scan."""
     if not spans:
         return {}
-    rows = named(weight) if weight else 1
-    buckets = (
-        df.where(any_of(span.holds() for span in spans))
-        .select(
-            as_rows(
-                {"span": index, "bucket": span.bucket(), "value": span.value, "rows": rows}
-                for index, span in enumerate(spans)
-            )
+    columns = list(dict.fromkeys(span.column for span in spans))
+    values = df.select(
+        (named(weight) if weight else F.lit(1)).alias("rows"),
+        F.posexplode(F.array(*(named(name).cast("double") for name in columns))),
+    )
+    value = F.col("col")
+    # The spans of a column do not overlap, so each has its own stretch of one bucket numbering.
+    places = [
+        F.when(
+            (F.col("pos") == columns.index(span.column)) & span.holds(value),
+            span.bucket(value) + (index * _STRETCH + _STRETCH // 2),
         )
-        .where(F.col("bucket").isNotNull())
-        .groupBy("span", "bucket")
-        .agg(F.sum("rows").alias("rows"), F.min("value").alias("low"), F.max("value").alias("high"))
+        for index, span in enumerate(spans)
+    ]
+    buckets = (
+        values.groupBy(F.coalesce(*places, F.lit(-1)).alias("bucket"))
+        .agg(F.sum("rows").alias("rows"), F.min(value).alias("low"), F.max(value).alias("high"))
         .toArrow()
         .to_pandas()
         .sort_values("bucket")
     )
-    return {span: buckets[buckets["span"] == index] for index, span in enumerate(spans)}
+    owner = buckets["bucket"] // _STRETCH
+    return {span: buckets[owner == index] for index, span in enumerate(spans)}

@@ -40,9 +40,8 @@ def clean_workbook_folder(
     narrow_types: bool = False,
 ) -> DataFrame:
     """Pool and clean one sheet of each workbook. Also writes ``profile`` and ``problem_files``."""
-    sheets = workbooks.read_sheets(spark, folder, sheet)
-    lines = workbooks.bind_columns(sheets.rows)
-    return _clean_and_report(lines, output, narrow_types, problem_files=sheets.problems)
+    sheets = workbooks.read_columns(spark, folder, sheet)
+    return _clean_and_report(sheets.rows, output, narrow_types, problem_files=sheets.problems)
 
 
 def _clean_and_report(

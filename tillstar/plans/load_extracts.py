@@ -6,42 +6,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tillstar.operators.merge import append_rows
+from tillstar.operators.merge import append_rows, append_unseen
 from tillstar.schema import BIGINT
 from tillstar.session import small_frame
-from tillstar.sources.extracts import records_of_scan
+from tillstar.sources.extracts import REJECT_COLUMNS, records_of_scan
 from tillstar.sources.lines import scan_lines
 from tillstar.warehouse import publishing
 from tillstar.warehouse.catalog import Warehouse
 from tillstar.warehouse.loading import LOAD_LOG_SCHEMA, load_deliveries
+from tillstar.warehouse.staging import BatchCheck, check_deliveries
 
 LOAD_LOG = "extract_load_log"
+REJECTS = "extract_rejects"
 
+# A fingerprint identifies one version of the files of a delivery.
 _LOG_SCHEMA = StructType([*LOAD_LOG_SCHEMA, StructField("fingerprint", BIGINT)])
 
 
-def load_extract_folder(warehouse: Warehouse, folder: str, location: str | None = None) -> DataFrame:
+def load_extract_folder(
+    warehouse: Warehouse, folder: str, location: str | None = None
+) -> DataFrame:
     """Bring a warehouse up to date with the extracts in ``folder`` and return its load log.
 
     Each subfolder ``load_no=<n>`` is one delivery; without such subfolders the whole folder is.
-    Deliveries are taken in order and accepted or rejected as a whole, and the log says why. The
-    database is created at ``location`` if it is missing.
+    Deliveries are taken in order and accepted or rejected as a whole. The log says why, and the
+    table ``extract_rejects`` keeps the bad records. A missing database is created at ``location``.
 
     A delivery is logged once it is settled, and is not read again until its files change. So the
     job can be rerun after a stop, after a new delivery, or after a sender has corrected one.
     """
     spark = warehouse.spark
     log_table = warehouse.set_up(location).side_table(LOAD_LOG, _LOG_SCHEMA)
-    pending = _pending_deliveries(warehouse, folder)
-    if pending:
+    if pending := _pending_deliveries(warehouse, folder):
         lines = _with_load_no(scan_lines(spark, folder)).where(F.col("load_no").isin(*pending))
         records = records_of_scan(lines, partition_by=["load_no"])
-        for load_no, result in load_deliveries(warehouse, records, fault=F.col("reason")):
+        _keep_bad_records(warehouse, records)
+        checks = dict.fromkeys(pending, BatchCheck()) | check_deliveries(records, F.col("reason"))
+        for load_no, result in load_deliveries(warehouse, records, checks):
             entry = (load_no, *result, pending[load_no])
             append_rows(small_frame(spark, [entry], _LOG_SCHEMA), log_table)
     publishing.publish_category_year_view(warehouse)
     publishing.publish_date_range_function(warehouse)
-    return warehouse.table(LOAD_LOG).drop("fingerprint")
+    return warehouse.table(LOAD_LOG).drop("fingerprint").orderBy("load_no")
 
 
 def _pending_deliveries(warehouse: Warehouse, folder: str) -> dict[int, int]:
@@ -53,5 +59,11 @@ def _pending_deliveries(warehouse: Warehouse, folder: str) -> dict[int, int]:
     return dict(deliveries.join(settled, ["load_no", "fingerprint"], "left_anti").collect())
 
 
+def _keep_bad_records(warehouse: Warehouse, records: DataFrame) -> None:
+    bad = records.dropna(subset="reason").select("load_no", *REJECT_COLUMNS)
+    identity = ["load_no", "file_name", "line_no", "line_text"]
+    append_unseen(bad, warehouse.side_table(REJECTS, bad.schema), identity)
+
+
 def _with_load_no(scan: DataFrame) -> DataFrame:
     return scan if "load_no" in scan.columns else scan.withColumn("load_no", F.lit(1))

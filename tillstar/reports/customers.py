@@ -9,6 +9,7 @@ from pyspark.sql.types import DecimalType
 from tillstar.functions.dates import months_apart
 from tillstar.functions.money import TOTAL, avg_order_value, percent, total
 from tillstar.operators.groups import with_group_aggregates
+from tillstar.operators.joins import lookup
 from tillstar.operators.ordering import running_totals
 from tillstar.storage import materialize
 from tillstar.warehouse.star import Star
@@ -70,10 +71,9 @@ def repeat_customers(star: Star) -> DataFrame:
 
 def segment_order_value(star: Star) -> DataFrame:
     """Buyers, orders, sales and sales per order of each segment, highest sales first."""
+    orders = star.fact.groupBy("customer_key", "order_id").agg(total("sales").alias("sales"))
     return (
-        star.fact.groupBy("customer_key", "order_id")
-        .agg(total("sales").alias("sales"))
-        .join(star.customers, "customer_key")
+        star.join_customers(orders, "segment")
         .groupBy("segment")
         .agg(
             F.count_distinct("customer_key").alias("num_customers"),
@@ -105,7 +105,8 @@ def spend_concentration(star: Star) -> DataFrame:
         cumulative_spend.alias("cumulative_spend"),
         percent(cumulative_spend, F.col("overall_spend").cast(TOTAL)).alias("cumulative_pct"),
     )
-    return buyers.join(ranked, "total_spend").select("customer_id", "segment", *ranked.columns)
+    placed = lookup(buyers, ranked, ["total_spend"], spread_by=["customer_id"])
+    return placed.select("customer_id", "segment", *ranked.columns)
 
 
 def cohort_retention(star: Star) -> DataFrame:

@@ -35,6 +35,13 @@ FROM kpi_periods LEFT JOIN ({_DATED_FACTS}) ON full_date BETWEEN start_date AND
 GROUP BY period_id, start_date, end_date
 """
 
+DISTINCT_COUNTS_BY_DATE_RANGE = f"""
+SELECT period_id, count(sales_key) AS num_order_lines, sum(sales) AS total_sales,
+       count(DISTINCT order_id) AS orders, count(DISTINCT customer_key) AS customers
+FROM kpi_periods LEFT JOIN ({_DATED_FACTS}) ON full_date BETWEEN start_date AND end_date
+GROUP BY period_id
+"""
+
 KPI_ROLLUP = f"""
 SELECT region, category, segment, calendar_year,
        count(DISTINCT order_id) AS total_orders, count(DISTINCT customer_key) AS total_customers,

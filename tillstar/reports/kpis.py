@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import product
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import (
@@ -14,24 +12,24 @@ from tillstar.functions.money import (
     summed_totals,
     total,
 )
+from tillstar.operators.cubes import distinct_cube
 from tillstar.storage import materialize
 from tillstar.warehouse.star import Star
 
-# SQL, so that this report and the published view are one definition.
+# SQL, so that this report and the published view are one definition. It reads facts that have
+# been given their product's category and their order year.
 CATEGORY_YEAR_KPIS = """
-SELECT p.category,
-       d.calendar_year,
-       count(DISTINCT f.order_id) AS total_orders,
-       sum(f.quantity) AS total_units_sold,
-       sum(f.sales) AS total_sales,
-       sum(f.profit) AS total_profit,
-       CAST(round(try_divide(sum(f.profit), sum(f.sales)), 4) * 100 AS DECIMAL(20, 2))
+SELECT category,
+       calendar_year,
+       count(DISTINCT order_id) AS total_orders,
+       sum(quantity) AS total_units_sold,
+       sum(sales) AS total_sales,
+       sum(profit) AS total_profit,
+       CAST(round(try_divide(sum(profit), sum(sales)), 4) * 100 AS DECIMAL(20, 2))
          AS profit_margin_pct,
-       CAST(sum(CAST(f.discount AS DECIMAL(8, 2))) / count(*) AS DECIMAL(6, 3)) AS avg_discount
-FROM {fact} AS f
-JOIN {dates} AS d ON d.date_key = f.order_date_key
-JOIN {products} AS p ON p.product_key = f.product_key
-GROUP BY p.category, d.calendar_year
+       CAST(sum(CAST(discount AS DECIMAL(8, 2))) / count(*) AS DECIMAL(6, 3)) AS avg_discount
+FROM {facts}
+GROUP BY category, calendar_year
 """
 
 ROLLUP_AXES = ("region", "category", "segment", "calendar_year")
@@ -42,9 +40,8 @@ SKETCH_PRECISION = 14
 
 def by_category_and_year(star: Star) -> DataFrame:
     """Orders, units, sales, profit, margin and mean discount per category and order year."""
-    return star.fact.sparkSession.sql(
-        CATEGORY_YEAR_KPIS, fact=star.fact, dates=star.dates, products=star.products
-    )
+    facts = star.join_products(star.fact, "category").join(star.order_dates, "order_date_key")
+    return facts.sparkSession.sql(CATEGORY_YEAR_KPIS, facts=facts)
 
 
 def by_date_range(star: Star, periods: DataFrame) -> DataFrame:
@@ -133,32 +130,22 @@ def approx_by_date_range(summaries: DataFrame, periods: DataFrame) -> DataFrame:
 def rollup(star: Star) -> DataFrame:
     """The KPIs for every combination of region, category, segment and year; null means all.
 
-    A plain cube with two exact distinct counts would shuffle each fact 48 times. Instead each
-    order and each customer is reduced to the set of finest cells that it touches, equal sets are
-    counted, and only those counts are spread over the subtotals. A set is never larger than the
-    report itself, however many lines its customer has.
+    A plain cube with two exact distinct counts would aggregate and shuffle each fact 48 times.
+    Here amounts are rolled up from the finest cells, and each order and customer is reduced to
+    the cells that it touches before it is counted in their subtotals.
     """
-    touches = materialize(
-        star.with_members()
-        .groupBy("order_id", "customer_key", *ROLLUP_AXES)
-        .agg(*sales_and_profit())
-    )
-    cell = F.struct(*ROLLUP_AXES)
-
-    def count_by_cells(entity: str, name: str) -> DataFrame:
-        cells = touches.groupBy(entity).agg(F.sort_array(F.collect_set(cell)).alias("cells"))
-        return cells.groupBy("cells").agg(F.count("*").alias(name))
-
-    amounts = (
-        touches.groupBy(*ROLLUP_AXES)
-        .agg(*summed_totals())
-        .select(F.array(cell).alias("cells"), "total_sales", "total_profit")
+    facts = star.join_customers(star.join_products(star.fact, "category"), "segment")
+    lines = materialize(
+        facts.join(star.locations, "location_key")
+        .join(star.order_dates, "order_date_key")
+        .select(*ROLLUP_AXES, "order_id", "customer_key", "sales", "profit")
     )
-    subtotals = F.array_distinct(F.flatten(F.transform("cells", _subtotals_of)))
+    amounts = lines.groupBy(*ROLLUP_AXES).agg(*sales_and_profit())
     return (
-        amounts.unionByName(count_by_cells("order_id", "orders"), allowMissingColumns=True)
-        .unionByName(count_by_cells("customer_key", "customers"), allowMissingColumns=True)
-        .select(F.inline(subtotals), "orders", "customers", "total_sales", "total_profit")
+        amounts.cube(*ROLLUP_AXES)
+        .agg(*summed_totals())
+        .unionByName(distinct_cube(lines, ROLLUP_AXES, "order_id", "orders"), True)
+        .unionByName(distinct_cube(lines, ROLLUP_AXES, "customer_key", "customers"), True)
         .groupBy(*ROLLUP_AXES)
         .agg(
             F.sum("orders").alias("total_orders"),
@@ -169,12 +156,6 @@ def rollup(star: Star) -> DataFrame:
     )
 
 
-def _subtotals_of(cell: Column) -> Column:
-    """The sixteen rows of the rollup that a finest cell counts in."""
-    choices = [(cell[axis].alias(axis), F.lit(None).alias(axis)) for axis in ROLLUP_AXES]
-    return F.array(*(F.struct(*axes) for axes in product(*choices)))
-
-
 def _days_in_periods(days: DataFrame, periods: DataFrame) -> DataFrame:
     """Pair each ``order_date`` with the periods that hold it, by an equi-join on the year."""
     period_years = periods.where(F.col("start_date") <= F.col("end_date")).withColumn(

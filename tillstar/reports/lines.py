@@ -11,7 +11,7 @@ from tillstar.warehouse.star import Star
 
 def star_detail(star: Star) -> DataFrame:
     """Readable order lines: each fact with the names of its members."""
-    return star.with_members().select(
+    return _with_members(star).select(
         "sales_key",
         "order_id",
         "order_date",
@@ -30,7 +30,7 @@ def star_detail(star: Star) -> DataFrame:
 def order_lines(star: Star) -> DataFrame:
     """The facts in the full shape in which they were staged, with ``sales_key`` as the row id."""
     attributes = [name for name in LINE_COLUMNS if name != "row_id"]
-    lines = star.with_members().join(star.ship_dates, "ship_date_key")
+    lines = _with_members(star).join(star.ship_dates, "ship_date_key")
     return lines.select("sales_key", *attributes)
 
 
@@ -43,3 +43,14 @@ def above_average_lines(star: Star) -> DataFrame:
     mean = F.floor(F.try_divide(F.sum("sales"), F.count("*")), F.lit(AMOUNT.scale)).cast(AMOUNT)
     above = star.fact.where(F.col("sales") > star.fact.agg(mean).scalar())
     return above.select("sales_key", "order_id", "sales")
+
+
+def _with_members(star: Star) -> DataFrame:
+    """The large dimensions come first, while the rows that may be shuffled are still narrow."""
+    facts = star.join_customers(star.fact, "customer_id", "customer_name", "segment")
+    return (
+        star.join_products(facts, "product_id", "product_name", "category", "sub_category")
+        .join(star.locations, "location_key")
+        .join(star.ship_modes, "ship_mode_key")
+        .join(star.order_dates, "order_date_key")
+    )

@@ -20,7 +20,7 @@ def read_dataset(spark: SparkSession, path: str, sheet: str | int = 0) -> DataFr
     """
     if path.endswith(".csv"):
         return inferred_csv.typed_table(read_lines(spark, path))
-    sheets = workbooks.read_sheets(spark, path, sheet)
+    sheets = workbooks.read_inferred(spark, path, sheet)
     if skipped := sheets.problems.count():
         log.warning("Skipped %d workbooks, such as %s", skipped, sheets.problems.first())
-    return workbooks.typed_table(sheets.rows)
+    return sheets.rows

@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType
 
-from tillstar.functions.columns import as_rows
-from tillstar.functions.csv_fields import field_text, field_value, is_number, split_record
-from tillstar.schema import ANALYST_LINE_TYPES, LINE_TYPES, STAGING_LIMITS
+from tillstar.functions.columns import evaluated_once
+from tillstar.functions.csv_fields import field_value, is_number, split_record
+from tillstar.schema import ANALYST_LINE_TYPES, LINE_TYPES, STAGING_LIMITS, TEXT
 from tillstar.sources.lines import number_lines, scan_lines
 from tillstar.storage import write_tables
 
@@ -58,42 +58,40 @@ def parse_lines(lines: DataFrame, record_format: RecordFormat = STAGING_FORMAT)
     The reason is the first of ``malformed``, ``missing_value``, ``bad_value`` and ``too_long``
     that applies, and the column is the leftmost one with that fault.
     """
-    types = record_format.types
-    text = {name: F.col(f"_text_{name}") for name in types}
-    typed = (
-        lines.withColumn("_fields", split_record(F.col("line_text")))
-        .withColumns(
-            {f"_text_{name}": field_text(F.get("_fields", i)) for i, name in enumerate(types)}
-        )
-        .withColumns({name: field_value(text[name], types[name]) for name in types})
-    )
+    types, limits = record_format.types, record_format.limits
+    text = {name: F.get("_texts", index) for index, name in enumerate(types)}
+    parsed = [name for name in types if not isinstance(types[name], StringType)]
 
     def is_bad(name: str) -> Column:
         if record_format.lenient and isinstance(types[name], NumericType):
-            return ~is_number(text[name], types[name])
-        return text[name].isNotNull() & F.col(name).isNull()
+            return (text[name] != "") & ~is_number(text[name], types[name])
+        return (text[name] != "") & F.isnull(name)
 
-    tests = [("malformed", None, ~F.array_size("_fields").eqNullSafe(len(types)))]
+    def first(reason: str, names: Sequence[str], flags: Column, mark: object = True) -> Column:
+        found = F.get(F.lit(list(names)), F.array_position(flags, mark).cast("int") - 1)
+        return F.concat(F.lit(f"{reason}:"), found)
+
+    faults = [F.when(~F.array_size("_texts").eqNullSafe(len(types)), "malformed")]
     if not record_format.lenient:
-        tests += [("missing_value", name, text[name].isNull()) for name in types]
-    tests += [
-        ("bad_value", name, is_bad(name))
-        for name, data_type in types.items()
-        if not isinstance(data_type, StringType)
-    ]
-    tests += [
-        ("too_long", name, F.length(text[name]) > record_format.limits[name])
-        for name in types
-        if name in record_format.limits
-    ]
-    reasons, names, conditions = zip(*tests, strict=True)
-    first_fault = F.coalesce(*(F.when(failed, i) for i, failed in enumerate(conditions)))
-    # Emitted by a generator, or Spark would copy the whole parse into every filter on the verdict.
-    return typed.select(*lines.columns, *types, as_rows([{"_fault": first_fault}])).select(
-        *lines.columns,
-        *types,
-        F.get(F.lit(list(reasons)), "_fault").alias("reason"),
-        F.get(F.lit(list(names)), "_fault").alias("column_name"),
+        faults.append(first("missing_value", list(types), F.col("_texts"), mark=""))
+    faults.append(first("bad_value", parsed, F.array(*map(is_bad, parsed))))
+    if limits:
+        allowed = F.lit([limits.get(name) for name in types])
+        overlong = F.zip_with("_texts", allowed, lambda field, limit: F.length(field) > limit)
+        faults.append(first("too_long", list(types), overlong))
+    fault = F.split("_fault", ":")
+    return (
+        lines.withColumn("_texts", split_record(F.col("line_text")))
+        .withColumns({name: field_value(text[name], types[name]) for name in parsed})
+        .withColumn("_fault", F.coalesce(*faults))
+        .withColumn("_fault", evaluated_once(F.col("_fault")))
+        .withColumns({name: field_value(text[name], TEXT) for name in types if name not in parsed})
+        .select(
+            *lines.columns,
+            *types,
+            F.get(fault, 0).alias("reason"),
+            F.get(fault, 1).alias("column_name"),
+        )
     )
 
 

@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.csv_fields import field_text, split_record
+from tillstar.functions.columns import evaluated_once
+from tillstar.functions.csv_fields import split_record
 from tillstar.sources.headers import distinct_names
 
-# From narrow to wide: a column takes the widest type that any of its values needs.
-INFERRED_TYPES = ("bigint", "double", "string")
+# Kinds of value from narrow to wide. A column takes the type that its widest value needs.
+_WHOLE, _EMPTY, _DECIMAL, _WORDS = range(4)
+_TYPE_OF_KIND = ["bigint", "double", "double", "string"]
 
 _WHOLE_NUMBER = r"\A *+[+-]?[0-9]++ *+\z"
 _DECIMAL_NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
@@ -26,17 +28,14 @@ def column_types(lines: DataFrame) -> DataFrame:
     Values are tallied for each width of record before they meet their file's header, so no line
     is shuffled. A file without a readable header has no columns.
     """
-    columns = (
-        _headers(lines)
-        .select("file_path", "file_name", "fields")
-        .distinct()
-        .select("file_path", "file_name", F.size("fields").alias("width"), F.posexplode("fields"))
+    columns = _headers(lines, "file_path", "file_name").select(
+        "file_path", "file_name", F.size("texts").alias("width"), F.posexplode("texts")
     )
-    tallies = _tally(_records(lines), ["file_path", F.size("fields").alias("width")])
+    tallies = _tally(_records(lines), "file_path")
     return columns.join(tallies, ["file_path", "width", "pos"], "left").select(
         "file_name",
         (F.col("pos") + 1).alias("position"),
-        F.coalesce(field_text(F.col("col")), F.lit("")).alias("column_name"),
+        F.col("col").alias("column_name"),
         F.coalesce("inferred_type", F.lit("string")).alias("inferred_type"),
         F.zeroifnull("row_count").alias("row_count"),
         F.zeroifnull("missing_count").alias("missing_count"),
@@ -45,46 +44,54 @@ def column_types(lines: DataFrame) -> DataFrame:
 
 def typed_table(lines: DataFrame) -> DataFrame:
     """The records of files that share one header, as one table with inferred types."""
-    headers = _headers(lines).select(F.transform("fields", field_text)).distinct().take(2)
-    if len(headers) != 1:
-        raise ValueError("The files must have one and the same header line.")
-    names = distinct_names(headers[0][0])
-    records = _records(lines).where(F.size("fields") == len(names))
-    types = dict(_tally(records, []).select("pos", "inferred_type").collect())
+    headers = _headers(lines).take(2)
+    if len(headers) != 1 or headers[0]["texts"] is None:
+        raise ValueError("The files must have one and the same readable header line.")
+    names = distinct_names(headers[0]["texts"])
+    records = _records(lines).where(F.size("texts") == len(names))
+    types = dict(_tally(records).select("pos", "inferred_type").collect())
     columns = [
-        field_text(F.get("fields", index)).cast(types.get(index, "string")).alias(name)
+        F.nullif(F.get("texts", index), F.lit("")).cast(types.get(index, "string")).alias(name)
         for index, name in enumerate(names)
     ]
     return records.select(*columns)
 
 
-def _headers(lines: DataFrame) -> DataFrame:
-    return _with_fields(lines.where(F.col("line_no") == 1)).where(F.col("fields").isNotNull())
+def _headers(lines: DataFrame, *by: str) -> DataFrame:
+    return _with_texts(lines.where(F.col("line_no") == 1)).select(*by, "texts").distinct()
 
 
 def _records(lines: DataFrame) -> DataFrame:
-    return _with_fields(lines.where(F.col("line_no") > 1))
+    return _with_texts(lines.where(F.col("line_no") > 1))
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
+def _with_texts(lines: DataFrame) -> DataFrame:
     line = F.col("line_text")
-    return lines.where(line != "").withColumn("fields", split_record(line))
+    return lines.where(line != "").withColumn("texts", evaluated_once(split_record(line)))
 
 
-def _tally(records: DataFrame, by: list[Column | str]) -> DataFrame:
-    text = F.col("text")
-    needed_type = (
-        F.when(text.rlike(_WHOLE_NUMBER) & text.try_cast("bigint").isNotNull(), 0)
-        .when(text.isNull() | text.rlike(_DECIMAL_NUMBER), 1)
-        .otherwise(2)
+def _kind(text: Column) -> Column:
+    return (
+        F.when(text == "", _EMPTY)
+        # Every character that can start a number sorts before the colon; words skip the patterns.
+        .when(text >= ":", _WORDS)
+        .when(text.rlike(_WHOLE_NUMBER) & text.try_cast("bigint").isNotNull(), _WHOLE)
+        .when(text.rlike(_DECIMAL_NUMBER), _DECIMAL)
+        .otherwise(_WORDS)
     )
-    values = records.select(*by, F.posexplode("fields"))
+
+
+def _tally(records: DataFrame, *by: str) -> DataFrame:
+    """Records with the same kinds of values are counted together before columns are told apart."""
+    kind, count = F.col("col"), F.col("count")
     return (
-        values.withColumn("text", field_text(F.col("col")))
-        .groupBy(*values.columns[:-1])
+        records.groupBy(*by, F.transform("texts", _kind).alias("kinds"))
+        .count()
+        .select(*by, "count", F.size("kinds").alias("width"), F.posexplode("kinds"))
+        .groupBy(*by, "width", "pos")
         .agg(
-            F.get(F.lit(list(INFERRED_TYPES)), F.max(needed_type)).alias("inferred_type"),
-            F.count("*").alias("row_count"),
-            F.count_if(text.isNull()).alias("missing_count"),
+            F.get(F.lit(_TYPE_OF_KIND), F.max(kind)).alias("inferred_type"),
+            F.sum(count).alias("row_count"),
+            F.sum(F.when(kind == _EMPTY, count)).alias("missing_count"),
         )
     )

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstar.operators.sizes import broadcast_if_small
+from tillstar.operators.joins import broadcast_if_small
 from tillstar.storage import materialize
 
 _SPLIT = ["file_path", "_split_start"]

@@ -1,12 +1,12 @@
-"""Folders of workbooks. Executors unpack the files in parallel; Spark binds and types the cells.
+"""Folders of workbooks. Executors unpack the files in parallel; Spark types the cells.
 
-Row 1 of a sheet holds its headers. Blank rows are skipped, and a file that cannot be read gives no
-rows but is reported.
+A sheet is chosen by its exact name or by its tab position from 0. Its row 1 holds the headers, and
+blank rows are skipped. A file that is unreadable or lacks the sheet gives no rows but is reported.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -14,9 +14,10 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, BooleanType, DataType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, IntegralType
 
 from tillstar.functions.dates import spreadsheet_date, spreadsheet_timestamp
+from tillstar.operators.joins import estimated_bytes
 from tillstar.schema import (
     ANALYST_LINE_TYPES,
     BIGINT,
@@ -34,13 +35,15 @@ from tillstar.storage import materialize, write_table
 
 cloudpickle.register_pickle_by_value(xlsx)
 
-MAX_COLUMNS = 16_384
+# Spark would start a task for every few dozen files, however tiny they are.
+_BYTES_PER_TASK = 4 * 1024 * 1024
 
-# The arrays of a row are aligned by column, from column A.
+# The arrays of a row are aligned with each other, one place per cell.
 _DECODED = struct_of(
     file_name=TEXT,
     sheet_name=TEXT,
     sheet_row=INT,
+    column_nos=ArrayType(INT),
     headers=ArrayType(TEXT),
     texts=ArrayType(TEXT),
     numbers=ArrayType(DOUBLE),
@@ -48,10 +51,11 @@ _DECODED = struct_of(
     problem=TEXT,
     detail=TEXT,
 )
+_PROBLEM = ("problem", "detail")
 
 
 class Sheets(NamedTuple):
-    """The raw rows of one sheet from each workbook, and the files that gave none and why."""
+    """What was read from one sheet of each workbook, and the files that gave nothing and why."""
 
     rows: DataFrame
     problems: DataFrame
@@ -61,118 +65,124 @@ class Sheets(NamedTuple):
         return write_table(self.problems, output, "problem_files")
 
 
-def read_sheets(spark: SparkSession, path: str, sheet: str | int = 0) -> Sheets:
-    """Unpack the sheet of that exact name, or at that tab position from 0, of every workbook."""
-    files = spark.read.format("binaryFile").load(path).select(source_file_name(), "content")
-    decode = partial(xlsx.decode_files, sheet=sheet, schema=to_arrow_schema(_DECODED))
-    decoded = materialize(files.mapInArrow(decode, _DECODED))
-    return Sheets(
-        rows=decoded.where(F.col("problem").isNull()).drop("problem", "detail"),
-        problems=decoded.select("file_name", "problem", "detail").dropna(subset="problem"),
-    )
-
-
-def bind_columns(rows: DataFrame, types: Mapping[str, DataType] = ANALYST_LINE_TYPES) -> DataFrame:
-    """Sheet rows as a table of declared columns, by default those of an order line.
+def read_columns(
+    spark: SparkSession,
+    path: str,
+    sheet: str | int,
+    types: Mapping[str, DataType] = ANALYST_LINE_TYPES,
+) -> Sheets:
+    """Sheets as one table of declared columns, by default those of an order line.
 
     A header names the column that it spells in lower case with ``_`` for each space or hyphen,
     wherever it stands. Absent columns, error cells and cells of the wrong kind are null.
     """
-    spelled = F.transform("headers", lambda header: F.translate(F.lower(header), " -", "__"))
-    return rows.withColumn("names", spelled).select(
-        "file_name",
-        "sheet_row",
-        *(_typed_cell(name, data_type).alias(name) for name, data_type in types.items()),
-    )
+    columns = [
+        _typed(F.get("texts", index), F.get("numbers", index), data_type).alias(name)
+        for index, (name, data_type) in enumerate(types.items())
+    ]
+    decoded = _decode(spark, path, sheet, list(types))
+    return _stored(decoded.select("file_name", "sheet_row", *columns, *_PROBLEM))
 
 
-def cells(rows: DataFrame) -> DataFrame:
+def read_cells(spark: SparkSession, path: str, sheet: str | int = 0) -> Sheets:
     """One row for each cell with a value, for sheets whose columns are not known beforehand."""
-    number, is_date = F.col("cell.numbers"), F.col("cell.date_flags")
+    sheets = _stored(_decode(spark, path, sheet))
+    return sheets._replace(rows=_cells(sheets.rows))
+
+
+def read_inferred(spark: SparkSession, path: str, sheet: str | int = 0) -> Sheets:
+    """Sheets as one table with a column for each header in use, typed by what it holds.
+
+    A column of dates is a timestamp, one of whole numbers without gaps a bigint, one of other
+    numbers a double, and any other column text.
+    """
+    sheets = _stored(_decode(spark, path, sheet))
+    types = _infer_types(sheets.rows)
+
+    def values(name: str) -> Column:
+        place = F.array_position("names", name).cast("int") - 1
+        text, number = F.get("texts", place), F.get("numbers", place)
+        if types[name] != TEXT:
+            return _typed(text, number, types[name])
+        moment = F.when(F.get("date_flags", place), spreadsheet_timestamp(number))
+        return F.coalesce(*(value.cast(TEXT) for value in (text, moment, _whole(number), number)))
+
+    named_rows = sheets.rows.withColumn("names", F.zip_with("headers", "column_nos", _column_name))
+    table = named_rows.select(*map(values, types)).toDF(*distinct_names(list(types)))
+    return sheets._replace(rows=table)
+
+
+def _decode(
+    spark: SparkSession, path: str, sheet: str | int, columns: Sequence[str] = ()
+) -> DataFrame:
+    files = spark.read.format("binaryFile").load(path)
+    tasks = max(spark.sparkContext.defaultParallelism, estimated_bytes(files) // _BYTES_PER_TASK)
+    schema = to_arrow_schema(_DECODED)
+    decode = partial(xlsx.decode_files, sheet=sheet, columns=columns, schema=schema)
+    return files.select(source_file_name(), "content").coalesce(tasks).mapInArrow(decode, _DECODED)
+
+
+def _stored(decoded: DataFrame) -> Sheets:
+    """Unpack the files once, however often their rows are read afterwards."""
+    stored = materialize(decoded)
+    return Sheets(
+        rows=stored.where(F.isnull("problem")).drop(*_PROBLEM),
+        problems=stored.select("file_name", *_PROBLEM).dropna(subset="problem"),
+    )
+
+
+def _cells(rows: DataFrame) -> DataFrame:
+    text, number = F.col("texts"), F.col("numbers")
+    each_cell = F.inline(F.arrays_zip("column_nos", "headers", "texts", "numbers", "date_flags"))
     return (
-        rows.withColumn("names", _column_names())
+        rows.select("file_name", "sheet_name", "sheet_row", each_cell)
+        .where(text.isNotNull() | number.isNotNull())
+        .withColumn("date_value", F.when(F.col("date_flags"), spreadsheet_date(number)))
         .select(
             "file_name",
             "sheet_name",
             "sheet_row",
-            F.posexplode(F.arrays_zip("names", "texts", "numbers", "date_flags")).alias(
-                "index", "cell"
-            ),
-        )
-        .where(F.col("cell.texts").isNotNull() | number.isNotNull())
-        .withColumn("date_value", F.when(is_date, spreadsheet_date(number)))
-        .select(
-            "file_name",
-            "sheet_name",
-            "sheet_row",
-            (F.col("index") + 1).alias("column_no"),
-            F.col("cell.names").alias("column_name"),
-            F.col("cell.texts").alias("text_value"),
-            F.when(F.col("date_value").isNull(), number).alias("number_value"),
+            F.col("column_nos").alias("column_no"),
+            _column_name(F.col("headers"), F.col("column_nos")).alias("column_name"),
+            text.alias("text_value"),
+            F.when(F.isnull("date_value"), number).alias("number_value"),
             "date_value",
         )
     )
 
 
-def typed_table(rows: DataFrame) -> DataFrame:
-    """Sheet rows as one table with a column for each header in use, typed by what it holds.
-
-    A column of dates is a timestamp, one of whole numbers without gaps a bigint, one of other
-    numbers a double, and any other column text.
-    """
-    number = F.col("number_value")
+def _infer_types(rows: DataFrame) -> dict[str, DataType]:
+    cells = F.count("*")
+    kind = (
+        F.when(F.count("date_value") == cells, 0)
+        .when(F.count(_whole(F.col("number_value"))) == F.greatest(cells, F.lit(rows.count())), 1)
+        .when(F.count("number_value") == cells, 2)
+        .otherwise(3)
+    )
     columns = (
-        cells(rows)
+        _cells(rows)
         .groupBy("column_name")
-        .agg(
-            F.min("column_no").alias("column_no"),
-            F.count("*").alias("cells"),
-            F.count("date_value").alias("dates"),
-            F.count(number).alias("numbers"),
-            F.count(_whole(number)).alias("whole_numbers"),
-        )
+        .agg(F.min("column_no").alias("column_no"), kind.alias("kind"))
         .orderBy("column_no", "column_name")
-        .take(MAX_COLUMNS + 1)
-    )
-    if len(columns) > MAX_COLUMNS:
-        raise ValueError("The sheets have too many different headers for one table; use cells().")
-    row_count = rows.count()
-
-    def values(column) -> Column:
-        name = column.column_name
-        if column.dates == column.cells:
-            return _typed_cell(name, TIMESTAMP)
-        if column.numbers == column.cells:
-            return _typed_cell(name, BIGINT if column.whole_numbers == row_count else DOUBLE)
-        as_date = F.when(_cell("date_flags", name), _typed_cell(name, TIMESTAMP))
-        kinds = [_typed_cell(name, TEXT), as_date, *(_typed_cell(name, t) for t in (BIGINT, DOUBLE))]
-        return F.coalesce(*(value.cast("string") for value in kinds))
-
-    names = distinct_names([column.column_name for column in columns])
-    return rows.withColumn("names", _column_names()).select(*map(values, columns)).toDF(*names)
-
-
-def _column_names() -> Column:
-    """The header above each cell of a row, or ``Unnamed: <index>`` where there is none."""
-    return F.transform(
-        "texts",
-        lambda _, index: F.coalesce(
-            F.get("headers", index), F.concat(F.lit(UNNAMED), index.cast("string"))
-        ),
+        .take(xlsx.MAX_COLUMNS + 1)
     )
+    if len(columns) > xlsx.MAX_COLUMNS:
+        raise ValueError("The sheets have too many different headers for one table; read the cells.")
+    return {name: (TIMESTAMP, BIGINT, DOUBLE, TEXT)[kind] for name, _, kind in columns}
 
 
-def _cell(values: str, name: str) -> Column:
-    return F.get(values, F.array_position("names", name).cast("int") - 1)
+def _column_name(header: Column, column_no: Column) -> Column:
+    return F.coalesce(header, F.concat(F.lit(UNNAMED), (column_no - 1).cast(TEXT)))
 
 
 def _whole(number: Column) -> Column:
     return F.when(number == F.rint(number), number.try_cast(BIGINT))
 
 
-def _typed_cell(name: str, data_type: DataType) -> Column:
+def _typed(text: Column, number: Column, data_type: DataType) -> Column:
     if data_type == TEXT:
-        return _cell("texts", name)
-    convert = {BIGINT: _whole, DATE: spreadsheet_date, TIMESTAMP: spreadsheet_timestamp}
-    number = _cell("numbers", name)
+        return text
+    if isinstance(data_type, IntegralType):
+        return _whole(number).try_cast(data_type)
+    convert = {DATE: spreadsheet_date, TIMESTAMP: spreadsheet_timestamp}
     return convert[data_type](number) if data_type in convert else number.try_cast(data_type)

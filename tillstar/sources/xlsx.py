@@ -1,4 +1,4 @@
-"""Unpacks one sheet of one ``.xlsx`` file into raw cells. Naming and typing are left to Spark.
+"""Unpacks one sheet of one ``.xlsx`` file into raw cells. Typing them is left to Spark.
 
 This module is shipped to the executors by value and must not import the rest of the package.
 """
@@ -10,7 +10,7 @@ import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import datetime, timedelta
 from xml.etree import ElementTree
 
@@ -21,7 +21,7 @@ _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 5
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _DAY_ZERO = datetime(1899, 12, 30)
 _DAYS_TO_1904 = 1462
-_MAX_COLUMNS = 16_384
+MAX_COLUMNS = 16_384
 _LEGACY_SIGNATURE = b"\xd0\xcf\x11\xe0"
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -40,14 +40,17 @@ _NO_VALUE: Cell = (None, None, False)
 
 
 def decode_files(
-    files: Iterator[pa.RecordBatch], sheet: str | int, schema: pa.Schema
+    files: Iterator[pa.RecordBatch], sheet: str | int, columns: Sequence[str], schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
-    """Turn ``(file_name, content)`` into sheet rows, or into one row that names a problem."""
+    """Turn ``(file_name, content)`` into sheet rows, or into one row that names a problem.
+
+    A row has the cells of the given ``columns``, or without any, all of its cells and their headers.
+    """
     for batch in files:
         for name, content in zip(batch["file_name"], batch["content"], strict=True):
             origin = {"file_name": name.as_py()}
             try:
-                rows = [origin | row for row in _sheet_rows(content.as_py(), sheet)]
+                rows = [origin | row for row in _sheet_rows(content.as_py(), sheet, columns)]
                 decoded = pa.RecordBatch.from_pylist(rows, schema)
             except _DAMAGE as error:
                 problem = origin | {"problem": "unreadable", "detail": str(error)}
@@ -55,7 +58,7 @@ def decode_files(
             yield decoded
 
 
-def _sheet_rows(content: bytes, sheet: str | int) -> Iterator[dict]:
+def _sheet_rows(content: bytes, sheet: str | int, columns: Sequence[str]) -> Iterator[dict]:
     if content.startswith(_LEGACY_SIGNATURE):
         raise ValueError("This is a legacy .xls or an encrypted file; save it as plain .xlsx.")
     book = _Workbook(content)
@@ -64,20 +67,23 @@ def _sheet_rows(content: bytes, sheet: str | int) -> Iterator[dict]:
         yield {"problem": "missing_sheet", "detail": f"It has the sheets {tabs}."}
         return
     sheet_name = tabs[sheet] if isinstance(sheet, int) else sheet
-    headers: list[str | None] = []
+    headers: dict[int, str | None] = {}
+    places = [0] * len(columns)
     for row_no, cells in book.rows(sheet_name):
         if row_no == 1:
-            headers = [text if number is None else f"{number:.15g}" for text, number, _ in cells]
+            headers = {at: text if n is None else f"{n:.15g}" for at, (text, n, _) in cells.items()}
+            spelled = {_spelling(headers[at] or ""): at for at in sorted(headers, reverse=True)}
+            places = [spelled.get(name, 0) for name in columns]
         elif cells:
-            texts, numbers, date_flags = zip(*cells, strict=True)
-            yield {
-                "sheet_name": sheet_name,
-                "sheet_row": row_no,
-                "headers": headers,
-                "texts": texts,
-                "numbers": numbers,
-                "date_flags": date_flags,
-            }
+            values = zip(*(cells.get(at, _NO_VALUE) for at in places or cells), strict=True)
+            row = dict(zip(("texts", "numbers", "date_flags"), values, strict=True))
+            if not columns:
+                row |= {"column_nos": list(cells), "headers": list(map(headers.get, cells))}
+            yield row | {"sheet_name": sheet_name, "sheet_row": row_no}
+
+
+def _spelling(header: str) -> str:
+    return header.lower().replace(" ", "_").replace("-", "_")
 
 
 class _Workbook:
@@ -101,18 +107,17 @@ class _Workbook:
         from_1904 = any(p.get("date1904") in ("1", "true") for p in book.iterfind("{*}workbookPr"))
         self.date_shift = _DAYS_TO_1904 if from_1904 else 0
 
-    def rows(self, sheet_name: str) -> Iterator[tuple[int, list[Cell]]]:
-        """Each row's number and its cells from column A to the last one that is not empty."""
+    def rows(self, sheet_name: str) -> Iterator[tuple[int, dict[int, Cell]]]:
+        """Each row's number, and its cells that are not empty by column number."""
         row_tag, cell_tag, row_no = self.ns + "row", self.ns + "c", 0
         for _, row in ElementTree.iterparse(self.archive.open(self.sheets[sheet_name])):
             if row.tag != row_tag:
                 continue
-            row_no, column_no, cells = int(row.get("r", row_no + 1)), 0, []
+            row_no, column_no, cells = int(row.get("r", row_no + 1)), 0, {}
             for element in row.findall(cell_tag):
                 column_no = _column_number(element.get("r", "")) or column_no + 1
                 if cell := self._cell(element):
-                    cells += [_NO_VALUE] * (column_no - len(cells))
-                    cells[column_no - 1] = cell
+                    cells[column_no] = cell
             row.clear()
             yield row_no, cells
 
@@ -155,6 +160,6 @@ def _column_number(address: str) -> int:
     number = 0
     for letter in address.rstrip("0123456789"):
         number = number * 26 + ord(letter) - ord("A") + 1
-    if not 0 <= number <= _MAX_COLUMNS:
+    if not 0 <= number <= MAX_COLUMNS:
         raise ValueError(f"There is no cell {address}.")
     return number

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,6 +64,21 @@ def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return write_table(df, working_folder(df.sparkSession, "step"), "rows", partition_by)
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` on the executors for the length of a block. What they lose is recomputed."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder unless it exists."""
+    file_system, path = hadoop_path(spark, folder)
+    file_system.mkdirs(path)
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob, on any file system that Spark can read."""
     file_system, path = hadoop_path(spark, pattern)

@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstar.operators.groups import first_per_key
-from tillstar.operators.merge import possible_matches
+from tillstar.operators.joins import lookup, possible_matches
+from tillstar.storage import cached
 from tillstar.streaming.feed import start_job
 from tillstar.streaming.tables import BatchTable
 
 APPROVAL_LIMIT = Decimal("0.20")
 
-_REPORTED = ("arrival_no", "order_id", "customer_id", "discount", "sales", "profit")
+_WHO = ("row_id", "arrival_no", "order_id", "customer_id")
+_AMOUNTS = ("discount", "sales", "profit")
 
 
 def start_discount_alerts(
@@ -34,23 +35,12 @@ def start_discount_alerts(
 
     def raise_alerts(batch: DataFrame, batch_id: int) -> None:
         excessive = batch.where(F.col("row_id").isNotNull() & (F.col("discount") > limit))
-        unseen = alerts.unseen(excessive.select("row_id", *_REPORTED), ["row_id"], batch_id)
-        raised = (
-            first_per_key(unseen, ["row_id"], ["arrival_no"])
-            .join(possible_matches(segments, excessive, ["customer_id"]), "customer_id", "left")
-            .select(
-                "row_id",
-                "arrival_no",
-                "order_id",
-                "customer_id",
-                "stored_segment",
-                "discount",
-                "sales",
-                "profit",
-                (F.col("profit") < 0).alias("is_loss"),
-            )
-        )
-        alerts.write(raised, batch_id)
+        with cached(excessive.select(*_WHO, *_AMOUNTS)) as lines:
+            firsts = alerts.first_unseen(lines, ["row_id"], ["arrival_no"], batch_id)
+            known = possible_matches(segments, lines, ["customer_id"])
+            raised = lookup(firsts, known, ["customer_id"], ["row_id"], "left", keys_like=lines)
+            is_loss = (F.col("profit") < 0).alias("is_loss")
+            alerts.write(raised.select(*_WHO, "stored_segment", *_AMOUNTS, is_loss), batch_id)
 
     return start_job(feed, output, raise_alerts, interval)
 

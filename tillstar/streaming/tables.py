@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstar.operators.merge import unseen_rows
+from tillstar.operators.groups import first_per_key
+from tillstar.operators.merge import first_unseen_rows
 from tillstar.storage import matching_paths, write_table
 
 _BATCH = "batch_id"
@@ -48,13 +49,15 @@ class BatchTable:
         previous = self._partition(batch_id - 1)
         return rows.unionByName(rows.sparkSession.read.schema(rows.schema).parquet(previous))
 
-    def unseen(self, rows: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:
-        """The ``rows`` whose key no earlier batch has stored."""
+    def first_unseen(
+        self, rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], batch_id: int
+    ) -> DataFrame:
+        """The first of the ``rows`` of each key that no earlier batch has stored."""
         if batch_id == 0:
-            return rows
+            return first_per_key(rows, keys, order_by)
         key_schema = StructType([rows.schema[key] for key in keys])
         ledger = rows.sparkSession.read.schema(key_schema).parquet(self.folder)
-        return unseen_rows(rows, ledger.where(F.col(_BATCH) < batch_id), keys)
+        return first_unseen_rows(rows, ledger.where(F.col(_BATCH) < batch_id), keys, order_by)
 
     def _partition(self, batch_id: int | str) -> str:
         return f"{self.folder}/{_BATCH}={batch_id}"

@@ -18,8 +18,8 @@ from tillstar.functions.money import (
     summed_totals,
     total,
 )
-from tillstar.operators.groups import first_per_key
 from tillstar.schema import LINE_MEASURES
+from tillstar.storage import cached
 from tillstar.streaming.feed import start_job
 from tillstar.streaming.tables import BatchTable, result_versions
 from tillstar.warehouse.staging import line_fault
@@ -60,7 +60,7 @@ def start_category_year_kpis(
         year = F.year("order_date").alias("calendar_year")
         lines = _new_lines(batch, batch_id, output, "order_id", "category", year, *LINE_MEASURES)
         touched = lines.select("order_id", *group)
-        new_orders = orders.unseen(touched, touched.columns, batch_id).distinct()
+        new_orders = orders.first_unseen(touched, touched.columns, (), batch_id)
         order_counts = (
             orders.write(new_orders, batch_id)
             .groupBy(*group)
@@ -93,8 +93,9 @@ def _new_lines(batch: DataFrame, batch_id: int, output: str, *columns: Column |
     """Enter the first valid arrival of each new row id in the job's ledger, and return them."""
     ledger = BatchTable(f"{output}/counted_lines")
     valid = batch.where(line_fault().isNull()).select("row_id", "arrival_no", *columns)
-    unseen = ledger.unseen(valid, ["row_id"], batch_id)
-    return ledger.write(first_per_key(unseen, ["row_id"], ["arrival_no"]), batch_id)
+    with cached(valid):
+        firsts = ledger.first_unseen(valid, ["row_id"], ["arrival_no"], batch_id)
+        return ledger.write(firsts, batch_id)
 
 
 def _sum(name: str) -> Column:

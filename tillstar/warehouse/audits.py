@@ -11,7 +11,7 @@ from tillstar.functions.columns import all_of
 from tillstar.functions.dates import date_key
 from tillstar.operators.constraints import count_orphans
 from tillstar.operators.groups import with_group_aggregates
-from tillstar.operators.merge import possible_matches
+from tillstar.operators.joins import possible_matches
 from tillstar.schema import LINE_MEASURES, STAR_SCHEMAS
 from tillstar.warehouse.dimensions import CUSTOMER, LOCATION, LOOKUP_DIMENSIONS
 from tillstar.warehouse.star import Star

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
@@ -14,6 +13,7 @@ from pyspark.sql.types import StructType
 from tillstar.functions.columns import as_rows, quoted
 from tillstar.operators.merge import append_rows
 from tillstar.schema import FACT, STAGING, STAR_SCHEMAS, WAREHOUSE_SCHEMAS
+from tillstar.storage import make_folder
 from tillstar.warehouse.star import Star
 
 LOADED_AT = "loaded_at"
@@ -37,15 +37,13 @@ class Warehouse:
     spark: SparkSession
     database: str
 
-    def set_up(
-        self, location: str | None = None, tables: Collection[str] = tuple(WAREHOUSE_SCHEMAS)
-    ) -> Warehouse:
+    def set_up(self, location: str | None = None) -> Warehouse:
         """Create the database and its tables where they are missing; stored rows are kept."""
         self.create_database(location)
-        for name in tables:
+        for name, schema in WAREHOUSE_SCHEMAS.items():
             audit = f", {LOADED_AT} TIMESTAMP" if name in STAR_SCHEMAS else ""
             layout = f"PARTITIONED BY ({ORDER_YEAR} INT)" if name == FACT else ""
-            self._create_table(name, WAREHOUSE_SCHEMAS[name].toDDL() + audit, layout)
+            self._create_table(name, schema.toDDL() + audit, layout)
         return self
 
     def create_database(self, location: str | None = None) -> None:
@@ -97,11 +95,23 @@ class Warehouse:
 
     def append(self, name: str, rows: DataFrame) -> int:
         """Add the rows of a load to a table of the star and return their number."""
-        return self._append(name, rows.withColumn(LOADED_AT, F.current_timestamp()))
+        if name == FACT:
+            # Few, evenly sized files with the days in order; Spark splits a day that is too large.
+            rows = rows.hint("rebalance", "order_date_key").withColumn(ORDER_YEAR, order_year())
+            rows = rows.sortWithinPartitions(ORDER_YEAR, "order_date_key")
+        return append_rows(rows.withColumn(LOADED_AT, F.current_timestamp()), self.sql_name(name))
 
-    def import_rows(self, name: str, rows: DataFrame) -> int:
+    def import_rows(self, name: str, rows: DataFrame) -> None:
         """Take over rows of another warehouse, keys and all. Their ``loaded_at`` stays null."""
-        return self._append(name, rows.withColumn(LOADED_AT, F.lit(None).cast("timestamp")))
+        storage = {LOADED_AT: F.lit(None).cast("timestamp")}
+        if name == FACT:
+            storage[ORDER_YEAR] = order_year()
+        imported = rows.withColumns(storage).select(*self.stored(name).columns)
+        imported.write.insertInto(self.sql_name(name))
+
+    def recover_fact(self) -> None:
+        """Register every stored year of the fact; a stopped load may have written one unlisted."""
+        self.spark.catalog.recoverPartitions(self.sql_name(FACT))
 
     def replace_staging(self, lines: DataFrame) -> None:
         """Make ``lines`` the whole content of the staging table."""
@@ -121,16 +131,16 @@ class Warehouse:
 
         return reduce(DataFrame.unionByName, map(describe_table, WAREHOUSE_SCHEMAS))
 
-    def _append(self, name: str, rows: DataFrame) -> int:
-        if name == FACT:
-            rows = rows.withColumn(ORDER_YEAR, order_year())
-            rows = rows.sortWithinPartitions(ORDER_YEAR, "order_date_key")
-        return append_rows(rows, self.sql_name(name))
-
     def _create_table(self, name: str, columns: str, layout: str = "") -> None:
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.sql_name(name)} ({columns}) USING parquet {layout}"
-        )
+        """With an explicit location, a catalog that has forgotten a table adopts its files again."""
+        if self.spark.catalog.tableExists(self.sql_name(name)):
+            return
+        folder = f"{self.spark.catalog.getDatabase(self.database).locationUri}/{name}"
+        make_folder(self.spark, folder)
+        definition = f"{self.sql_name(name)} ({columns}) USING parquet {layout}"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {definition} LOCATION {{at}}", at=folder)
+        if name == FACT:
+            self.recover_fact()
 
     def _location(self, name: str) -> str:
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.sql_name(name)}")

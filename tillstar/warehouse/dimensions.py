@@ -4,14 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.functions.columns import any_of
 from tillstar.functions.dates import date_key
 from tillstar.operators.groups import first_per_key
-from tillstar.operators.merge import unseen_rows
+from tillstar.operators.joins import possible_matches
 from tillstar.operators.ordering import number_rows
+from tillstar.schema import FACT
+from tillstar.session import map_concurrently
 from tillstar.warehouse.catalog import Warehouse
 
 
@@ -24,33 +28,29 @@ class Dimension:
     natural_key: tuple[str, ...]
     attributes: tuple[str, ...] = ()
 
+    def mentions(self, lines: DataFrame) -> DataFrame:
+        """A row with the member's columns for each time that ``lines`` name a member."""
+        return lines
+
     def offered_by(self, lines: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
         """The distinct members in ``lines``. With ``order_by``, a member's first line wins."""
         columns = [*self.natural_key, *self.attributes]
         if self.attributes and order_by:
-            described = lines.select(*columns, *order_by)
+            described = self.mentions(lines).select(*columns, *order_by)
             return first_per_key(described, self.natural_key, order_by).select(*columns)
-        return lines.select(*columns).distinct()
+        return self.mentions(lines).select(*columns).distinct()
 
     def unseen_members(
         self, lines: DataFrame, stored: DataFrame, order_by: Sequence[str] = ()
     ) -> DataFrame:
         """The members in ``lines`` that ``stored`` lacks, still without keys."""
-        return unseen_rows(self.offered_by(lines, order_by), stored, self.natural_key)
-
-    def with_keys(self, members: DataFrame, stored: DataFrame) -> DataFrame:
-        """New members as rows of the table, numbered on from the highest stored key."""
-        highest = stored.agg(F.zeroifnull(F.max(self.key))).scalar()
-        return number_rows(members, self.key, self.natural_key, after=highest)
+        keys = list(self.natural_key)
+        known = possible_matches(stored.select(*keys), self.mentions(lines), keys)
+        return self.offered_by(lines, order_by).join(known, keys, "left_anti")
 
-    def load(self, warehouse: Warehouse, lines: DataFrame, order_by: Sequence[str] = ()) -> int:
-        """Append the unseen members of ``lines`` and return their number.
-
-        Without ``order_by`` the lines must agree on the attributes of each new member.
-        """
-        stored = warehouse.table(self.table)
-        members = self.unseen_members(lines, stored, order_by)
-        return warehouse.append(self.table, self.with_keys(members, stored))
+    def with_keys(self, members: DataFrame, highest_key: int) -> DataFrame:
+        """New members as rows of the table, numbered on from ``highest_key``."""
+        return number_rows(members, self.key, self.natural_key, after=highest_key)
 
     def build_from_history(self, feed: DataFrame) -> DataFrame:
         """The members of all deliveries, keyed from 1 in the order of their ``first_load_no``.
@@ -69,11 +69,10 @@ class Dimension:
 class DateDimension(Dimension):
     """The days on which something was ordered or shipped. Keys are the dates, as yyyyMMdd."""
 
-    def offered_by(self, lines: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
-        both_roles = F.explode(F.array("order_date", "ship_date"))
-        return lines.select(both_roles.alias("full_date")).distinct()
+    def mentions(self, lines: DataFrame) -> DataFrame:
+        return lines.select(F.explode(F.array("order_date", "ship_date")).alias("full_date"))
 
-    def with_keys(self, members: DataFrame, stored: DataFrame) -> DataFrame:
+    def with_keys(self, members: DataFrame, highest_key: int) -> DataFrame:
         return members.select(
             date_key("full_date").alias(self.key),
             "full_date",
@@ -99,6 +98,43 @@ LOOKUP_DIMENSIONS = (CUSTOMER, PRODUCT, LOCATION, SHIP_MODE)
 DIMENSIONS = (*LOOKUP_DIMENSIONS, DATE)
 
 
+def load_dimensions(
+    warehouse: Warehouse,
+    lines: DataFrame,
+    dimensions: Sequence[Dimension] = DIMENSIONS,
+    order_by: Sequence[str] = (),
+) -> list[int]:
+    """Append the unseen members of ``lines`` to each dimension and return how many each got.
+
+    Without ``order_by`` the lines must agree on the attributes of each new member.
+    """
+    highest = highest_keys(warehouse)
+
+    def load(dimension: Dimension) -> int:
+        members = dimension.unseen_members(lines, warehouse.table(dimension.table), order_by)
+        keyed = dimension.with_keys(members, highest.get(dimension.key, 0))
+        return warehouse.append(dimension.table, keyed)
+
+    return map_concurrently(warehouse.spark, load, dimensions)
+
+
+def highest_keys(warehouse: Warehouse) -> dict[str, int]:
+    """The highest value in use of each surrogate key, or 0.
+
+    The key of a purged member is in use while a fact names it; a new member that got it would
+    inherit those facts. Parquet statistics rule out nearly all of the fact without reading it.
+    """
+    keys = [dimension.key for dimension in LOOKUP_DIMENSIONS]
+    members = reduce(
+        partial(DataFrame.unionByName, allowMissingColumns=True),
+        (warehouse.table(dimension.table).select(dimension.key) for dimension in LOOKUP_DIMENSIONS),
+    )
+    stored = members.agg(*(F.zeroifnull(F.max(key)).alias(key) for key in keys)).first()
+    beyond = warehouse.table(FACT).where(any_of(F.col(key) > stored[key] for key in keys))
+    highest = [F.greatest(F.max(key), F.lit(stored[key])).alias(key) for key in keys]
+    return beyond.agg(*highest).first().asDict()
+
+
 def conflicting_customers(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """The ids of new customers whom ``lines`` describe in more than one way.
 

@@ -134,8 +134,11 @@ JOIN dim_ship_mode USING (ship_mode)
 CATEGORY_YEAR_KPIS_AFTER_LOAD = f"""
 SELECT category, calendar_year, {CATEGORY_YEAR_MEASURES}
 FROM (
-  SELECT * FROM fact_sales
-  JOIN dim_date ON date_key = order_date_key JOIN dim_product USING (product_key)
+  SELECT *, CAST(order_date_key // 10000 AS INT) AS calendar_year
+  FROM fact_sales JOIN dim_product USING (product_key)
+  WHERE order_date_key IN (
+    SELECT date_key FROM dim_date
+    UNION SELECT {_date_key("unnest([order_date, ship_date])")} FROM {_ACCEPTED_STAGING})
   UNION ALL BY NAME
   SELECT *, CAST(year(order_date) AS INT) AS calendar_year FROM {_NEW_STAGED}
 )

@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import date_key
-from tillstar.operators.merge import possible_matches, unseen_rows
+from tillstar.operators.joins import lookup, possible_matches
+from tillstar.operators.merge import unseen_rows
 from tillstar.schema import FACT, LINE_MEASURES
 from tillstar.warehouse.catalog import Warehouse
 from tillstar.warehouse.dimensions import LOOKUP_DIMENSIONS
 
 
-def unloaded_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """The lines whose row id is not a fact yet, however old their dates or low their ids."""
-    loaded = warehouse.table(FACT).select(F.col("sales_key").alias("row_id"))
-    return unseen_rows(lines, loaded, ["row_id"])
+def loaded_row_ids(warehouse: Warehouse) -> DataFrame:
+    """The row ids that are facts. Any other is new, however old its date or low its number."""
+    warehouse.recover_fact()
+    return warehouse.table(FACT).select(F.col("sales_key").alias("row_id"))
 
 
 def load_facts(warehouse: Warehouse, lines: DataFrame) -> int:
@@ -23,7 +24,7 @@ def load_facts(warehouse: Warehouse, lines: DataFrame) -> int:
 
     A line whose customer, product, location or ship mode is not stored is skipped.
     """
-    return _append(warehouse, unloaded_lines(warehouse, lines), lines)
+    return _append(warehouse, unseen_rows(lines, loaded_row_ids(warehouse), ["row_id"]), lines)
 
 
 def append_facts(warehouse: Warehouse, new_lines: DataFrame) -> int:
@@ -36,7 +37,8 @@ def _append(warehouse: Warehouse, new_lines: DataFrame, batch: DataFrame) -> int
     for dimension in LOOKUP_DIMENSIONS:
         keys = list(dimension.natural_key)
         members = warehouse.table(dimension.table).select(dimension.key, *keys)
-        new_lines = new_lines.join(possible_matches(members, batch, keys), keys)
+        named_members = possible_matches(members, batch, keys)
+        new_lines = lookup(new_lines, named_members, keys, spread_by=["row_id"], keys_like=batch)
     facts = new_lines.select(
         F.col("row_id").alias("sales_key"),
         "order_id",
@@ -45,5 +47,4 @@ def _append(warehouse: Warehouse, new_lines: DataFrame, batch: DataFrame) -> int
         *(dimension.key for dimension in LOOKUP_DIMENSIONS),
         *LINE_MEASURES,
     )
-    # Keeps each day's facts in few, evenly sized files; Spark splits a day that is too large.
-    return warehouse.append(FACT, facts.hint("rebalance", "order_date_key"))
+    return warehouse.append(FACT, facts)

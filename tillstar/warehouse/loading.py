@@ -8,17 +8,17 @@ load again finishes it.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from tillstar.schema import BIGINT, INT, STAGING, TEXT, struct_of
-from tillstar.session import map_concurrently
+from tillstar.session import small_frame
 from tillstar.warehouse.catalog import Warehouse
-from tillstar.warehouse.dimensions import CUSTOMER, DIMENSIONS, conflicting_customers
+from tillstar.warehouse.dimensions import CUSTOMER, conflicting_customers, load_dimensions
 from tillstar.warehouse.facts import load_facts
-from tillstar.warehouse.staging import BatchCheck, check_batches, line_fault, refresh_staging
+from tillstar.warehouse.staging import BatchCheck, check_deliveries, line_fault, refresh_staging
 
 log = logging.getLogger(__name__)
 
@@ -64,22 +64,25 @@ def load_batch(
     staged = warehouse.table(STAGING)
     if has_customer_conflict(warehouse, staged):
         return LoadResult("customer_conflict", check.lines_read)
-    members_added = map_concurrently(
-        warehouse.spark, lambda dimension: dimension.load(warehouse, staged), DIMENSIONS
-    )
+    members_added = load_dimensions(warehouse, staged)
     return LoadResult(LOADED, check.lines_read, *members_added, load_facts(warehouse, staged))
 
 
 def load_deliveries(
-    warehouse: Warehouse, feed: DataFrame, fault: Column | None = None
+    warehouse: Warehouse, feed: DataFrame, checks: Mapping[int, BatchCheck]
 ) -> Iterator[tuple[int, LoadResult]]:
-    """Load the deliveries of ``feed`` in ``load_no`` order, yielding each result in turn.
+    """Load the checked deliveries of ``feed`` in ``load_no`` order, yielding each result in turn.
 
-    A rejected delivery does not hold up later ones. ``fault`` replaces the check of single lines
-    where a reader has made it already. Each delivery is read by a filter on ``load_no``, so a
-    feed that is partitioned or ordered by it is scanned about twice in all.
+    A rejected delivery does not hold up later ones. Each is read by a filter on ``load_no``, so
+    keep a large feed partitioned or ordered by it.
     """
-    checks = check_batches(feed, line_fault() if fault is None else fault, by=["load_no"])
-    for load_no, *check in sorted(checks.collect(), key=lambda row: row["load_no"]):
+    for load_no in sorted(checks):
         delivery = feed.where(feed["load_no"] == load_no)
-        yield load_no, load_batch(warehouse, delivery, BatchCheck(*check))
+        yield load_no, load_batch(warehouse, delivery, checks[load_no])
+
+
+def load_feed(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
+    """Check and load all deliveries of a feed, and return a log with one row for each."""
+    results = load_deliveries(warehouse, feed, check_deliveries(feed, line_fault()))
+    entries = [(load_no, *result) for load_no, result in results]
+    return small_frame(warehouse.spark, entries, LOAD_LOG_SCHEMA)

@@ -54,12 +54,15 @@ def publish_table_function(warehouse: Warehouse, name: str, parameters: str, que
 
 def publish_category_year_view(warehouse: Warehouse) -> None:
     """Publish the view ``kpi_category_year``."""
-    publish_view(warehouse, CATEGORY_YEAR_VIEW, _bind_tables(warehouse, CATEGORY_YEAR_KPIS))
+    fact, products, dates = map(warehouse.sql_name, (FACT, "dim_product", "dim_date"))
+    facts = f"{fact} JOIN {products} USING (product_key) JOIN {dates} ON date_key = order_date_key"
+    publish_view(warehouse, CATEGORY_YEAR_VIEW, CATEGORY_YEAR_KPIS.format(facts=facts))
 
 
 def publish_date_range_function(warehouse: Warehouse) -> None:
     """Publish ``kpi_date_range(start_date, end_date)``: one row of KPIs, both ends included."""
-    query = _bind_tables(warehouse, DATE_RANGE_KPIS)
+    fact, dates = map(warehouse.sql_name, (FACT, "dim_date"))
+    query = DATE_RANGE_KPIS.format(fact=fact, dates=dates)
     publish_table_function(warehouse, DATE_RANGE_FUNCTION, "start_date DATE, end_date DATE", query)
 
 
@@ -76,11 +79,3 @@ def call_date_range_function(warehouse: Warehouse, start: date, end: date) -> Da
         return warehouse.spark.sql(call, args={"start": start, "end": end})
     finally:
         catalog.setCurrentDatabase(previous)
-
-
-def _bind_tables(warehouse: Warehouse, template: str) -> str:
-    return template.format(
-        fact=warehouse.sql_name(FACT),
-        dates=warehouse.sql_name("dim_date"),
-        products=warehouse.sql_name("dim_product"),
-    )

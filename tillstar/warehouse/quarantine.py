@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tillstar.operators.groups import first_per_key
-from tillstar.operators.merge import append_unseen, possible_matches
+from tillstar.operators.joins import lookup, possible_matches
+from tillstar.operators.merge import append_unseen, first_unseen_rows
 from tillstar.schema import FEED_SCHEMA, TEXT
 from tillstar.session import run_concurrently
+from tillstar.storage import cached
 from tillstar.warehouse.catalog import Warehouse
-from tillstar.warehouse.dimensions import CUSTOMER, DIMENSIONS
-from tillstar.warehouse.facts import append_facts, unloaded_lines
+from tillstar.warehouse.dimensions import CUSTOMER, load_dimensions
+from tillstar.warehouse.facts import append_facts, loaded_row_ids
 from tillstar.warehouse.staging import line_fault
 
 QUARANTINE = "quarantined_lines"
@@ -33,20 +34,20 @@ def load_with_quarantine(warehouse: Warehouse, feed: DataFrame) -> int:
     """
     quarantine = warehouse.side_table(QUARANTINE, QUARANTINE_SCHEMA)
     accepted = warehouse.side_table(ACCEPTED, FEED_SCHEMA)
-    checked = feed.withColumn("reason", line_fault())
-    invalid = checked.where(F.col("reason").isNotNull())
-    valid = checked.where(F.col("reason").isNull()).select(*FEED_SCHEMA.names)
+    with cached(feed.withColumn("reason", line_fault())) as checked:
+        invalid = checked.where(F.col("reason").isNotNull())
+        valid = checked.where(F.col("reason").isNull()).select(*FEED_SCHEMA.names)
 
-    def accept_new_lines() -> None:
-        winners = first_per_key(unloaded_lines(warehouse, valid), ["row_id"], _ARRIVAL)
-        winners.write.insertInto(accepted, overwrite=True)
+        def accept_new_lines() -> None:
+            winners = first_unseen_rows(valid, loaded_row_ids(warehouse), ["row_id"], _ARRIVAL)
+            winners.write.insertInto(accepted, overwrite=True)
 
-    run_concurrently(
-        warehouse.spark,
-        accept_new_lines,
-        partial(append_unseen, invalid, quarantine, _ARRIVAL),
-        *(partial(dimension.load, warehouse, valid, _ARRIVAL) for dimension in DIMENSIONS),
-    )
+        run_concurrently(
+            warehouse.spark,
+            accept_new_lines,
+            partial(append_unseen, invalid, quarantine, _ARRIVAL),
+            partial(load_dimensions, warehouse, valid, order_by=_ARRIVAL),
+        )
     return append_facts(warehouse, warehouse.table(ACCEPTED))
 
 
@@ -66,14 +67,12 @@ def outcomes_of_last_load(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
         .when(is_loaded, "loaded")
         .otherwise("repeated"),
     )
-    return (
-        feed.select("arrival_no", "load_no", "row_id", line_fault().alias("reason"))
-        .join(accepted.join(customers, "customer_id"), "row_id", "left")
-        .select(
-            "arrival_no",
-            "load_no",
-            "row_id",
-            outcome.alias("outcome"),
-            *(F.when(is_loaded, F.col(name)).alias(name) for name in CUSTOMER.attributes),
-        )
+    described = lookup(accepted, customers, ["customer_id"], spread_by=["row_id"])
+    rows = feed.select("arrival_no", "load_no", "row_id", line_fault().alias("reason"))
+    return lookup(rows, described, ["row_id"], spread_by=_ARRIVAL, how="left").select(
+        "arrival_no",
+        "load_no",
+        "row_id",
+        outcome.alias("outcome"),
+        *(F.when(is_loaded, F.col(name)).alias(name) for name in CUSTOMER.attributes),
     )

@@ -13,7 +13,6 @@ from tillstar.operators.constraints import count_violations
 from tillstar.operators.merge import append_rows, append_unseen
 from tillstar.reports.lines import order_lines
 from tillstar.schema import FACT, STAGING, WAREHOUSE_SCHEMAS
-from tillstar.session import small_frame
 from tillstar.sources.tables import read_table
 from tillstar.storage import working_folder
 from tillstar.warehouse import audits, dimensions, loading, publishing, quarantine, sandbox
@@ -71,7 +70,7 @@ def load_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = sandbox.copy_of(spark, data_dir, [dimensions.CUSTOMER.table])
     lines = read_table(spark, data_dir, STAGING)
     if not loading.has_customer_conflict(warehouse, lines):
-        dimensions.CUSTOMER.load(warehouse, lines)
+        dimensions.load_dimensions(warehouse, lines, [dimensions.CUSTOMER])
     return _with_new_rows_marked(warehouse, dimensions.CUSTOMER.table)
 
 
@@ -113,9 +112,7 @@ def warehouse_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_load_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed delivery by delivery, each whole or not at all, and return the log."""
     warehouse = sandbox.copy_of(spark, data_dir)
-    results = loading.load_deliveries(warehouse, read_table(spark, data_dir, "order_feed"))
-    log = [(load_no, *result) for load_no, result in results]
-    return small_frame(spark, log, loading.LOAD_LOG_SCHEMA)
+    return loading.load_feed(warehouse, read_table(spark, data_dir, "order_feed"))
 
 
 def warehouse_load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,7 +177,7 @@ def _load_dimension(
     spark: SparkSession, data_dir: str, dimension: dimensions.Dimension
 ) -> DataFrame:
     warehouse = sandbox.copy_of(spark, data_dir, [dimension.table])
-    dimension.load(warehouse, read_table(spark, data_dir, STAGING))
+    dimensions.load_dimensions(warehouse, read_table(spark, data_dir, STAGING), [dimension])
     return _with_new_rows_marked(warehouse, dimension.table)
 
 

@@ -8,7 +8,7 @@ from collections.abc import Collection
 from pyspark.sql import SparkSession
 
 from tillstar.functions.columns import quoted
-from tillstar.schema import FACT, STAGING, STAR_SCHEMAS
+from tillstar.schema import FACT, STAR_SCHEMAS
 from tillstar.session import map_concurrently
 from tillstar.sources.tables import read_table, table_path
 from tillstar.storage import working_folder
@@ -25,8 +25,8 @@ def new_sandbox(spark: SparkSession) -> Warehouse:
 def copy_of(
     spark: SparkSession, data_dir: str, tables: Collection[str] = tuple(STAR_SCHEMAS)
 ) -> Warehouse:
-    """A sandbox with a staging table and its own copy of the given tables of a data folder."""
-    warehouse = new_sandbox(spark).set_up(tables={STAGING, *tables})
+    """A sandbox with its own copy of the given tables of a data folder; the others are empty."""
+    warehouse = new_sandbox(spark).set_up()
     import_folder(warehouse, data_dir, tables)
     return warehouse
 

@@ -29,8 +29,8 @@ LINE_FAULTS = ("malformed", "missing_value", "bad_value", "too_long")
 class BatchCheck(NamedTuple):
     """How many lines a batch has, and why it cannot be staged if it cannot."""
 
-    lines_read: int
-    refusal: str | None
+    lines_read: int = 0
+    refusal: str | None = None
 
 
 def line_fault() -> Column:
@@ -40,20 +40,26 @@ def line_fault() -> Column:
     )
 
 
-def check_batches(lines: DataFrame, fault: Column, by: Sequence[str] = ()) -> DataFrame:
-    """``lines_read`` and ``refusal`` of each batch, from one scan for all of them.
+def check_deliveries(feed: DataFrame, fault: Column) -> dict[int, BatchCheck]:
+    """The check of each ``load_no`` that has lines, from one scan for all of them.
 
-    A batch is refused for its gravest line ``fault``, or else for holding a row id twice.
+    A delivery is refused for its gravest line ``fault``, or else for holding a row id twice.
     """
-    gravity = F.array_position(F.lit(list(LINE_FAULTS)), fault).cast("int") - 1
-    per_id = lines.groupBy(*by, "row_id").agg(
-        F.count("*").alias("copies"), F.min(gravity).alias("gravity")
+    faults = F.lit(list(LINE_FAULTS))
+    per_id = feed.groupBy("load_no", "row_id").agg(
+        F.count("*").alias("copies"), F.min(F.array_position(faults, fault)).alias("gravity")
     )
-    gravest = F.get(F.lit(list(LINE_FAULTS)), F.min("gravity"))
-    return per_id.groupBy(*by).agg(
-        F.zeroifnull(F.sum("copies")).alias("lines_read"),
-        F.coalesce(gravest, F.when(F.max("copies") > 1, "repeated_row_id")).alias("refusal"),
+    gravest = F.get(faults, F.min("gravity").cast("int") - 1)
+    checks = per_id.groupBy("load_no").agg(
+        F.sum("copies"), F.coalesce(gravest, F.when(F.max("copies") > 1, "repeated_row_id"))
     )
+    return {load_no: BatchCheck(*check) for load_no, *check in checks.collect()}
+
+
+def check_batch(lines: DataFrame) -> BatchCheck:
+    """Check typed lines as a single delivery."""
+    checks = check_deliveries(lines.withColumn("load_no", F.lit(1)), line_fault())
+    return checks.get(1, BatchCheck())
 
 
 def refresh_staging(
@@ -61,9 +67,9 @@ def refresh_staging(
 ) -> BatchCheck:
     """Replace the staging table's content with a batch; a refused batch leaves it empty.
 
-    Pass ``check`` if the batch has been through :func:`check_batches` already.
+    Pass ``check`` if the batch has been checked already.
     """
-    check = check or BatchCheck(*check_batches(lines, line_fault()).first())
+    check = check or check_batch(lines)
     if check.refusal:
         log.warning("Refused a batch of %d lines: %s", check.lines_read, check.refusal)
     warehouse.replace_staging(lines.limit(0) if check.refusal else lines)

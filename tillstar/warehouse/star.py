@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import copy
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_start
 from tillstar.functions.money import sales_and_profit
+from tillstar.operators.joins import lookup
 from tillstar.schema import FACT
 from tillstar.session import map_concurrently
 from tillstar.sources.tables import read_table
@@ -21,9 +22,9 @@ class Star:
     """The sales fact and its five dimensions, each opened on first use.
 
     Foreign keys are not enforced, so joining a dimension leaves out the facts whose member is
-    gone. No join is hinted: Spark broadcasts a dimension while its files are small and shuffles
-    it beyond that, splitting the partitions of popular keys. Wherever a report allows it, facts
-    are summed per key before they meet the customers or products, which grow with the business.
+    gone. No join is hinted: Spark broadcasts a dimension while its files are small. Customers
+    and products grow with the business and have hot members, so reports either sum the facts per
+    key before they join them, or use :meth:`join_customers` and :meth:`join_products`.
     """
 
     def __init__(self, open_table: Callable[[str], DataFrame]) -> None:
@@ -109,12 +110,16 @@ class Star:
         """The same dimensions around other facts."""
         return Star(lambda name: fact if name == FACT else self.table(name))
 
-    def with_members(self) -> DataFrame:
-        """The facts joined to their order date, ship mode, location, product and customer."""
-        return (
-            self.fact.join(self.customers, "customer_key")
-            .join(self.products, "product_key")
-            .join(self.locations, "location_key")
-            .join(self.ship_modes, "ship_mode_key")
-            .join(self.order_dates, "order_date_key")
-        )
+    def join_customers(self, rows: DataFrame, *attributes: str) -> DataFrame:
+        """Add customer attributes to rows as fine as facts or orders, where one can dominate."""
+        return self._join(rows, self.customers, "customer_key", attributes)
+
+    def join_products(self, rows: DataFrame, *attributes: str) -> DataFrame:
+        """Add product attributes to rows as fine as facts or orders, where one can dominate."""
+        return self._join(rows, self.products, "product_key", attributes)
+
+    def _join(
+        self, rows: DataFrame, members: DataFrame, key: str, attributes: Sequence[str]
+    ) -> DataFrame:
+        grain = "sales_key" if "sales_key" in rows.columns else "order_id"
+        return lookup(rows, members.select(key, *attributes), [key], [grain], keys_like=self.fact)
