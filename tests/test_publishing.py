@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, executed_plan, frame, line, setting, values
+from tillstar.reports.kpis import for_date_range
 from tillstar.schema import FACT, STAGING
 from tillstar.warehouse import layout, publishing
 from tillstar.warehouse.loading import load_batch
@@ -27,17 +28,19 @@ def test_published_kpis_replace_older_ones_and_follow_the_warehouse(spark, wareh
     assert_same_rows(values(view, "calendar_year", "total_sales"), [(2021, 10), (2024, 20)])
 
     day = date(2024, 1, 15)
-    kpis = publishing.call_date_range_function(warehouse, day, day)
-    assert_same_rows(kpis.collect(), [(day, day, 1, 1, 10, 2, 20, 10)])
-    assert spark.catalog.currentDatabase() == "default"
     with setting(spark, "spark.sql.maxMetadataStringLength", "1000"):
-        plan = executed_plan(publishing.call_date_range_function(warehouse, day, day))
-    assert re.search(r"PartitionFilters: \[[^]]*order_year#\d+ >= 2024", plan)
-    assert "GreaterThanOrEqual(order_date_key,20240115)" in plan
+        from_sql = publishing.call_date_range_function(warehouse, day, day)
+        for kpis in (from_sql, for_date_range(warehouse.star(), day, day)):
+            plan = executed_plan(kpis)
+            assert_same_rows(kpis.collect(), [(day, day, 1, 1, 10, 2, 20, 10)])
+            assert re.search(r"PartitionFilters: \[[^]]*order_year#\d+ >= 2024", plan)
+            assert "GreaterThanOrEqual(order_date_key,20240115)" in plan
+    assert spark.catalog.currentDatabase() == "default"
 
 
 def test_the_clustered_fact_keeps_every_row_and_prunes_by_date(spark, odd_dir, tmp_path):
-    fact = Star.from_folder(spark, odd_dir).fact
+    star = Star.from_folder(spark, odd_dir)
+    fact = star.fact
     layout.write_clustered_fact(fact, str(tmp_path))
     clustered = layout.write_clustered_fact(fact, str(tmp_path))
     assert_same_rows(clustered.select(*fact.columns).collect(), fact.collect())
@@ -45,7 +48,7 @@ def test_the_clustered_fact_keeps_every_row_and_prunes_by_date(spark, odd_dir, t
     # Damaged on purpose: a read that opened another month's file would fail.
     for file in tmp_path.glob("clustered_fact/order_month_key=202201/*.parquet"):
         file.write_bytes(b"not Parquet")
-    found = layout.ordered_between(clustered, date(2023, 3, 15), date(2024, 2, 29))
+    found = star.with_fact(clustered).ordered_between(date(2023, 3, 15), date(2024, 2, 29)).fact
     expected = fact.where(F.col("order_date_key").between(20230315, 20240229))
     assert_same_rows(found.select(*fact.columns).collect(), expected.collect())
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillstar.cleaning.missing import nan_to_null
 from tillstar.functions.columns import all_of, as_rows, named
+from tillstar.operators.groups import for_sketching
 from tillstar.operators.quantiles import ColumnQuantiles, exact_quantiles
 from tillstar.schema import BIGINT, DOUBLE, INT, struct_of
 from tillstar.session import small_frame
@@ -155,7 +156,7 @@ def cap_approximately(
     if not columns:
         raise ValueError("The table has none of the columns to cap.")
     rows = nan_to_null(df)
-    estimates = rows.agg(
+    estimates = for_sketching(rows).agg(
         *(F.percentile_approx(named(name).cast("double"), QUARTILES, accuracy) for name in columns)
     ).first()
     fences, findings = {}, []

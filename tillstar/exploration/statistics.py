@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillstar.cleaning.missing import nan_to_null
 from tillstar.cleaning.outliers import FENCE_TOLERANCE, IQR_FACTOR
 from tillstar.functions.columns import as_rows, named
+from tillstar.operators.groups import for_sketching
 from tillstar.operators.joins import lookup
 from tillstar.operators.quantiles import exact_quantiles, grouped_quantiles, value_distribution
 from tillstar.schema import INT, TEXT, struct_of
@@ -154,7 +155,8 @@ def approx_quartiles(df: DataFrame, by: str, column: str, accuracy: int = 10_000
     """Each group's exact count and range, and quartiles within ``1 / accuracy`` of their rank."""
     estimates = F.percentile_approx("value", list(_BOX.values()), accuracy)
     return (
-        df.select(by, named(column).cast("double").alias("value"))
+        for_sketching(df)
+        .select(by, named(column).cast("double").alias("value"))
         .dropna()
         .groupBy(by)
         .agg(

@@ -8,8 +8,6 @@ follows itself. A month without any facts at all is taken for a gap in the data,
 
 from __future__ import annotations
 
-from datetime import date
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -38,7 +36,7 @@ _MAX_LOG_SHAPE = 30
 def forecast_sales(star: Star) -> DataFrame:
     """24 rows per sub-category: 12 ``backtest`` months with their actual sales, 12 ``future``."""
     monthly = materialize(_monthly_sales(star))
-    latest = F.lit(monthly.agg(F.max("year_month")).first()[0] or date.min)
+    latest = F.lit(monthly.agg(F.max("year_month")).first()[0]).cast("date")
     monthly = monthly.withColumn("month", months_apart(latest, "year_month")).drop("year_month")
     kinds = F.explode(F.create_map(*(F.lit(x) for item in LAST_KNOWN_MONTH.items() for x in item)))
     history = monthly.select("*", kinds.alias("kind", "last_known")).withColumn(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,19 +22,23 @@ def learn_and_score_latest_year(star: Star, model_path: str) -> DataFrame:
     ``model_path`` must be new. With a single year there is nothing to learn or store, and every
     line gets even odds.
     """
-    dated = star.fact.join(star.order_dates, "order_date_key")
-    latest_year = dated.agg(F.max("calendar_year")).first()[0] or 0
-    lines = star.join_products(dated, "category", "sub_category")
-    lines = lines.withColumn("is_loss", F.col("profit") < 0)
-    # Stated on the fact's own key, so that each side of the split skips the other's files.
-    is_latest = F.col("order_date_key") > latest_year * 10_000
-    if _classifier().train(lines.where(~is_latest), "is_loss", model_path):
-        scored = score_lines(lines.where(is_latest), model_path)
+    order_days = star.fact.join(star.order_dates, "order_date_key")
+    new_year = date(order_days.agg(F.max("calendar_year")).first()[0] or date.max.year, 1, 1)
+    earlier = _labelled_lines(star.ordered_between(date.min, new_year - timedelta(days=1)))
+    latest = _labelled_lines(star.ordered_between(new_year, date.max))
+    if _classifier().train(earlier, "is_loss", model_path):
+        scored = score_lines(latest, model_path)
     else:
-        scored = lines.where(is_latest).withColumn("loss_probability", F.lit(0.5))
+        scored = latest.withColumn("loss_probability", F.lit(0.5))
     return scored.select("sales_key", "is_loss", "loss_probability")
 
 
+def _labelled_lines(star: Star) -> DataFrame:
+    dated = star.fact.join(star.order_dates, "order_date_key", "left_semi")
+    lines = star.join_products(dated, "category", "sub_category")
+    return lines.withColumn("is_loss", F.col("profit") < 0)
+
+
 def _classifier() -> Classifier:
     """A credit reverses a sale and a free line has no price, so each direction has its own terms."""
     return Classifier(

@@ -44,3 +44,13 @@ def with_group_aggregates(
         {name: reducer(name).over(group) for name, (reducer, _) in aggregates.items()}
     )
     return salted.join(totals, [*keys, "_salt"]).select(*df.columns, *aggregates)
+
+
+def for_sketching(df: DataFrame) -> DataFrame:
+    """The same rows in no more tasks than the cluster is sized for, without a shuffle.
+
+    Every task sends a sketch of each group to the one task that merges them, so the number of
+    sketches should follow the cluster and not the data.
+    """
+    spark = df.sparkSession
+    return df.coalesce(max(2 * spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))

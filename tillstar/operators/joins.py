@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.columns import all_of, named
+from tillstar.functions.columns import named
 from tillstar.session import shuffle_partitions
 
 # The most that is ever broadcast on purpose, measured as rows in a hash table.
@@ -38,6 +38,8 @@ def lookup(
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
+    if rows.select(*keys).dtypes != table.select(*keys).dtypes:
+        raise ValueError(f"The keys {list(keys)} must have the same types on both sides.")
     if is_small(table):
         return rows.join(table, list(keys), how)
     key_hash = F.xxhash64(*keys)
@@ -61,12 +63,12 @@ def possible_matches(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -
     if is_small(stored):
         return stored
     batch_keys = batch.select(*keys)
-    size, lowest, highest = batch_keys.agg(
-        _bytes_in_memory(batch_keys), F.struct(*map(F.min, keys)), F.struct(*map(F.max, keys))
-    ).first()
-    in_range = stored.where(
-        all_of(F.col(key).between(*ends) for key, *ends in zip(keys, lowest, highest, strict=True))
-    )
+    ends = [F.array(F.min(key), F.max(key)).cast("array<string>") for key in keys]
+    size, *ranges = batch_keys.agg(_bytes_in_memory(batch_keys), *ends).first()
+    in_range = stored
+    for (key, key_type), key_range in zip(batch_keys.dtypes, ranges, strict=True):
+        low, high = (F.lit(end).cast(key_type) for end in key_range)
+        in_range = in_range.where(F.col(key).between(low, high))
     if size > min(MAX_BROADCAST_BYTES, estimated_bytes(stored)):
         return in_range
     return in_range.join(F.broadcast(batch_keys), list(keys), "left_semi")

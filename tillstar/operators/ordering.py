@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tillstar.storage import materialize
 
-NUMBERING_SLICES = 16_384
+# Fixed, so that numbers do not depend on the size of the cluster.
+NUMBERING_SLICES = 4096
 
 
 def number_rows(

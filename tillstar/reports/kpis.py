@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from tillstar.functions.money import (
     total,
 )
 from tillstar.operators.cubes import distinct_cube
+from tillstar.operators.groups import for_sketching
 from tillstar.storage import materialize
 from tillstar.warehouse.star import Star
 
@@ -44,6 +47,22 @@ def by_category_and_year(star: Star) -> DataFrame:
     return facts.sparkSession.sql(CATEGORY_YEAR_KPIS, facts=facts)
 
 
+def for_date_range(star: Star, start: date, end: date) -> DataFrame:
+    """One row of KPIs for one range of order dates, both ends included; other dates are not read."""
+    facts = star.ordered_between(start, end).fact
+    return (
+        facts.join(star.order_dates, "order_date_key", "left_semi")
+        .agg(
+            F.lit(start.isoformat()).cast("date").alias("period_start"),
+            F.lit(end.isoformat()).cast("date").alias("period_end"),
+            F.count_distinct("order_id").alias("total_orders"),
+            F.count_distinct("customer_key").alias("total_customers"),
+            *sales_and_profit(),
+        )
+        .select("*", profit_margin_pct(), avg_order_value())
+    )
+
+
 def by_date_range(star: Star, periods: DataFrame) -> DataFrame:
     """Exact KPIs for each ``(period_id, start_date, end_date)``, both ends included.
 
@@ -93,7 +112,8 @@ def by_date_range(star: Star, periods: DataFrame) -> DataFrame:
 def daily_summaries(star: Star) -> DataFrame:
     """One row of bounded size per order day: lines, sales and sketches of orders and customers."""
     return (
-        star.fact.groupBy("order_date_key")
+        for_sketching(star.fact)
+        .groupBy("order_date_key")
         .agg(
             F.count("*").alias("num_order_lines"),
             total("sales").alias("total_sales"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.money import TOTAL, total
 from tillstar.operators.components import connected_components
 from tillstar.operators.groups import with_group_aggregates
+from tillstar.operators.joins import lookup
 from tillstar.storage import materialize
 from tillstar.warehouse.star import Star
 
@@ -50,15 +51,15 @@ def identity_groups(star: Star) -> DataFrame:
     are formed within an id or a name: each member links the lowest key of its id to the lowest
     key of its name.
     """
-    members = star.products.select("product_key", "product_id", "product_name")
-    lowest_key = (F.min, "product_key")
-    members = with_group_aggregates(members, ["product_id"], ["product_key"], node=lowest_key)
-    members = materialize(members)
+    names = star.products.select("product_key", "product_id", "product_name")
+    members = materialize(
+        with_group_aggregates(names, ["product_id"], ["product_key"], node=(F.min, "product_key"))
+    )
     edges = with_group_aggregates(
         members, ["product_name"], ["product_key"], namesake=(F.min, "node")
     ).select("node", "namesake")
     grouped = (
-        members.join(connected_components(edges), "node", "left")
+        lookup(members, connected_components(edges), ["node"], ["product_key"], how="left")
         .withColumn("group_key", F.coalesce("root", "node"))
         .join(star.by_product, "product_key", "left")
     )

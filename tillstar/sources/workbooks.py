@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +29,7 @@ from tillstar.schema import (
     TIMESTAMP,
     struct_of,
 )
+from tillstar.session import small_frame
 from tillstar.sources import xlsx
 from tillstar.sources.headers import UNNAMED, distinct_names
 from tillstar.sources.lines import source_file_name
@@ -52,6 +54,7 @@ _DECODED = struct_of(
     detail=TEXT,
 )
 _PROBLEM = ("problem", "detail")
+_RAW_ROW = tuple(name for name in _DECODED.names if name not in ("file_name", *_PROBLEM))
 
 
 class Sheets(NamedTuple):
@@ -80,13 +83,12 @@ def read_columns(
         _typed(F.get("texts", index), F.get("numbers", index), data_type).alias(name)
         for index, (name, data_type) in enumerate(types.items())
     ]
-    decoded = _decode(spark, path, sheet, list(types))
-    return _stored(decoded.select("file_name", "sheet_row", *columns, *_PROBLEM))
+    return _unpack(spark, path, sheet, list(types), ["sheet_row", *columns])
 
 
 def read_cells(spark: SparkSession, path: str, sheet: str | int = 0) -> Sheets:
     """One row for each cell with a value, for sheets whose columns are not known beforehand."""
-    sheets = _stored(_decode(spark, path, sheet))
+    sheets = _unpack(spark, path, sheet)
     return sheets._replace(rows=_cells(sheets.rows))
 
 
@@ -96,7 +98,7 @@ def read_inferred(spark: SparkSession, path: str, sheet: str | int = 0) -> Sheet
     A column of dates is a timestamp, one of whole numbers without gaps a bigint, one of other
     numbers a double, and any other column text.
     """
-    sheets = _stored(_decode(spark, path, sheet))
+    sheets = _unpack(spark, path, sheet)
     types = _infer_types(sheets.rows)
 
     def values(name: str) -> Column:
@@ -112,25 +114,37 @@ def read_inferred(spark: SparkSession, path: str, sheet: str | int = 0) -> Sheet
     return sheets._replace(rows=table)
 
 
-def _decode(
-    spark: SparkSession, path: str, sheet: str | int, columns: Sequence[str] = ()
-) -> DataFrame:
-    files = spark.read.format("binaryFile").load(path)
-    tasks = max(spark.sparkContext.defaultParallelism, estimated_bytes(files) // _BYTES_PER_TASK)
+def _unpack(
+    spark: SparkSession,
+    path: str,
+    sheet: str | int,
+    columns: Sequence[str] = (),
+    row: Sequence[Column | str] = _RAW_ROW,
+) -> Sheets:
+    """Unpack the files once, however often their rows are read afterwards."""
+    listing = spark.read.format("binaryFile").load(path)
+    tasks = max(spark.sparkContext.defaultParallelism, estimated_bytes(listing) // _BYTES_PER_TASK)
+    files = listing.select(source_file_name(), "content").coalesce(tasks)
     schema = to_arrow_schema(_DECODED)
     decode = partial(xlsx.decode_files, sheet=sheet, columns=columns, schema=schema)
-    return files.select(source_file_name(), "content").coalesce(tasks).mapInArrow(decode, _DECODED)
-
-
-def _stored(decoded: DataFrame) -> Sheets:
-    """Unpack the files once, however often their rows are read afterwards."""
-    stored = materialize(decoded)
+    stored = materialize(files.mapInArrow(decode, _DECODED).select("file_name", *row, *_PROBLEM))
+    problems = stored.select("file_name", *_PROBLEM).dropna(subset="problem")
     return Sheets(
         rows=stored.where(F.isnull("problem")).drop(*_PROBLEM),
-        problems=stored.select("file_name", *_PROBLEM).dropna(subset="problem"),
+        problems=_with_empty_files(problems, files),
     )
 
 
+def _with_empty_files(problems: DataFrame, files: DataFrame) -> DataFrame:
+    """Spark lists files without any bytes but never scans them, so they would go unreported."""
+    paths = files.inputFiles()
+    if len(paths) == files.count():
+        return problems
+    listed = [(unquote(path.rpartition("/")[2]), "unreadable", "It is empty.") for path in paths]
+    candidates = small_frame(files.sparkSession, listed, problems.schema)
+    return problems.unionByName(candidates.join(files, "file_name", "left_anti"))
+
+
 def _cells(rows: DataFrame) -> DataFrame:
     text, number = F.col("texts"), F.col("numbers")
     each_cell = F.inline(F.arrays_zip("column_nos", "headers", "texts", "numbers", "date_flags"))

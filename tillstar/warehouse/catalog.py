@@ -5,8 +5,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,15 +15,9 @@ from tillstar.functions.columns import as_rows, quoted
 from tillstar.operators.merge import append_rows
 from tillstar.schema import FACT, STAGING, STAR_SCHEMAS, WAREHOUSE_SCHEMAS
 from tillstar.storage import make_folder
-from tillstar.warehouse.star import Star
+from tillstar.warehouse.star import ORDER_YEAR, Star, date_partition
 
 LOADED_AT = "loaded_at"
-ORDER_YEAR = "order_year"
-
-
-def order_year() -> Column:
-    """The year of a fact's ``order_date_key``, by which the stored fact is partitioned."""
-    return F.floor(F.col("order_date_key") / 10_000).cast("int")
 
 
 @dataclass(frozen=True)
@@ -73,13 +68,13 @@ class Warehouse:
 
     def star(self) -> Star:
         """The star in the stored tables."""
-        return Star(self.table)
+        return Star(lambda name: self.stored(name).drop(LOADED_AT))
 
     def additions(self, since: datetime | None = None) -> Star:
         """The star with only the facts that loads have added, ever or since some time."""
         loaded_at = F.col(LOADED_AT)
         added = self.stored(FACT).where(loaded_at >= since if since else loaded_at.isNotNull())
-        return self.star().with_fact(added.drop(LOADED_AT, ORDER_YEAR))
+        return self.star().with_fact(added.drop(LOADED_AT))
 
     def snapshot(self) -> Star:
         """The star as it is now, unaffected by later loads.
@@ -88,16 +83,16 @@ class Warehouse:
         fact finds its members even if a load is under way.
         """
         frames = {
-            name: self.spark.read.schema(STAR_SCHEMAS[name]).parquet(self._location(name))
+            name: self.spark.read.schema(STAR_SCHEMAS[name]).parquet(self._folder(name))
             for name in sorted(STAR_SCHEMAS, key=lambda name: name != FACT)
         }
-        return Star(lambda name: frames[name].drop(ORDER_YEAR))
+        return Star(frames.__getitem__)
 
     def append(self, name: str, rows: DataFrame) -> int:
         """Add the rows of a load to a table of the star and return their number."""
         if name == FACT:
             # Few, evenly sized files with the days in order; Spark splits a day that is too large.
-            rows = rows.hint("rebalance", "order_date_key").withColumn(ORDER_YEAR, order_year())
+            rows = rows.hint("rebalance", "order_date_key").withColumn(ORDER_YEAR, date_partition(ORDER_YEAR))
             rows = rows.sortWithinPartitions(ORDER_YEAR, "order_date_key")
         return append_rows(rows.withColumn(LOADED_AT, F.current_timestamp()), self.sql_name(name))
 
@@ -105,7 +100,7 @@ class Warehouse:
         """Take over rows of another warehouse, keys and all. Their ``loaded_at`` stays null."""
         storage = {LOADED_AT: F.lit(None).cast("timestamp")}
         if name == FACT:
-            storage[ORDER_YEAR] = order_year()
+            storage[ORDER_YEAR] = date_partition(ORDER_YEAR)
         imported = rows.withColumns(storage).select(*self.stored(name).columns)
         imported.write.insertInto(self.sql_name(name))
 
@@ -135,13 +130,12 @@ class Warehouse:
         """With an explicit location, a catalog that has forgotten a table adopts its files again."""
         if self.spark.catalog.tableExists(self.sql_name(name)):
             return
-        folder = f"{self.spark.catalog.getDatabase(self.database).locationUri}/{name}"
+        folder = self._folder(name)
         make_folder(self.spark, folder)
         definition = f"{self.sql_name(name)} ({columns}) USING parquet {layout}"
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {definition} LOCATION {{at}}", at=folder)
         if name == FACT:
             self.recover_fact()
 
-    def _location(self, name: str) -> str:
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.sql_name(name)}")
-        return details.where(F.col("col_name") == "Location").first()["data_type"]
+    def _folder(self, name: str) -> str:
+        return f"{unquote(self.spark.catalog.getDatabase(self.database).locationUri)}/{name}"

@@ -1,24 +1,19 @@
 """A file layout that does for the fact what indexes do in a row store.
 
-Months become folders and days become contiguous files, so a range of order dates reads only its
-own data. Within a day rows are ordered by customer, which lets Parquet statistics find one
+Months become folders and days become contiguous files, so ``Star.ordered_between`` reads only the
+data of its range. Within a day rows are ordered by customer, which lets Parquet statistics find one
 customer's pages. Bloom filters do the same for a product or a location, and the few ship modes
 are found through Parquet's dictionaries.
 """
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.dates import date_key
 from tillstar.reports.profitability import region_category_sales
 from tillstar.storage import materialize, write_table
-from tillstar.warehouse.star import Star
-
-ORDER_MONTH = "order_month_key"
+from tillstar.warehouse.star import ORDER_MONTH, Star, date_partition
 
 _BLOOM_FILTERS = {
     "parquet.bloom.filter.enabled#product_key": "true",
@@ -33,21 +28,12 @@ def write_clustered_fact(fact: DataFrame, output: str) -> DataFrame:
     order = ["order_date_key", "customer_key", "sales_key"]
     clustered = (
         fact.repartitionByRange(*order)
-        .withColumn(ORDER_MONTH, F.floor(F.col("order_date_key") / 100))
+        .withColumn(ORDER_MONTH, date_partition(ORDER_MONTH))
         .sortWithinPartitions(ORDER_MONTH, *order)
     )
     return write_table(clustered, output, "clustered_fact", [ORDER_MONTH], _BLOOM_FILTERS)
 
 
-def ordered_between(clustered_fact: DataFrame, start: date, end: date) -> DataFrame:
-    """The facts ordered in a range, both ends included, without opening other months."""
-    first, last = date_key(F.lit(start)), date_key(F.lit(end))
-    return clustered_fact.where(
-        F.col(ORDER_MONTH).between(F.floor(first / 100), F.floor(last / 100))
-        & F.col("order_date_key").between(first, last)
-    )
-
-
 def lay_out_fact(star: Star, output: str) -> DataFrame:
     """Write the clustered fact and return its sales by region and category.
 

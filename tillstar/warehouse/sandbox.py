@@ -12,7 +12,8 @@ from tillstar.schema import FACT, STAR_SCHEMAS
 from tillstar.session import map_concurrently
 from tillstar.sources.tables import read_table, table_path
 from tillstar.storage import working_folder
-from tillstar.warehouse.catalog import ORDER_YEAR, Warehouse
+from tillstar.warehouse.catalog import Warehouse
+from tillstar.warehouse.star import ORDER_YEAR
 
 
 def new_sandbox(spark: SparkSession) -> Warehouse:

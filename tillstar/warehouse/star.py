@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import copy
 from collections.abc import Callable, Sequence
+from datetime import date
 from functools import cache, cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_start
@@ -17,6 +18,17 @@ from tillstar.session import map_concurrently
 from tillstar.sources.tables import read_table
 from tillstar.storage import materialize
 
+ORDER_YEAR = "order_year"
+ORDER_MONTH = "order_month_key"
+
+# The columns by which a stored fact may be partitioned, as divisors of its yyyyMMdd order date key.
+_DATE_PARTITIONS = {ORDER_YEAR: 10_000, ORDER_MONTH: 100}
+
+
+def date_partition(name: str) -> Column:
+    """The value of the partition column ``ORDER_YEAR`` or ``ORDER_MONTH`` for a fact."""
+    return F.floor(F.col("order_date_key") / _DATE_PARTITIONS[name]).cast("int")
+
 
 class Star:
     """The sales fact and its five dimensions, each opened on first use.
@@ -110,6 +122,18 @@ class Star:
         """The same dimensions around other facts."""
         return Star(lambda name: fact if name == FACT else self.table(name))
 
+    def ordered_between(self, start: date, end: date) -> Star:
+        """The star of the facts ordered in a range, both ends included.
+
+        The range is stated on the fact's own key and partition column, so other files are skipped.
+        """
+        first, last = (day.year * 10_000 + day.month * 100 + day.day for day in (start, end))
+        facts = self.fact.where(F.col("order_date_key").between(first, last))
+        for name, divisor in _DATE_PARTITIONS.items():
+            if name in facts.columns:
+                facts = facts.where(F.col(name).between(first // divisor, last // divisor))
+        return self.with_fact(facts)
+
     def join_customers(self, rows: DataFrame, *attributes: str) -> DataFrame:
         """Add customer attributes to rows as fine as facts or orders, where one can dominate."""
         return self._join(rows, self.customers, "customer_key", attributes)
