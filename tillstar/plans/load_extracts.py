@@ -9,8 +9,7 @@ from pyspark.sql.types import StructField, StructType
 from tillstar.operators.merge import append_rows, append_unseen
 from tillstar.schema import BIGINT
 from tillstar.session import small_frame
-from tillstar.sources.extracts import REJECT_COLUMNS, records_of_scan
-from tillstar.sources.lines import scan_lines
+from tillstar.sources.extracts import REJECT_COLUMNS, read_records, with_load_no
 from tillstar.warehouse import publishing
 from tillstar.warehouse.catalog import Warehouse
 from tillstar.warehouse.loading import LOAD_LOG_SCHEMA, load_deliveries
@@ -38,8 +37,7 @@ def load_extract_folder(
     spark = warehouse.spark
     log_table = warehouse.set_up(location).side_table(LOAD_LOG, _LOG_SCHEMA)
     if pending := _pending_deliveries(warehouse, folder):
-        lines = _with_load_no(scan_lines(spark, folder)).where(F.col("load_no").isin(*pending))
-        records = records_of_scan(lines, partition_by=["load_no"])
+        records = read_records(spark, folder, load_nos=pending)
         _keep_bad_records(warehouse, records)
         checks = dict.fromkeys(pending, BatchCheck()) | check_deliveries(records, F.col("reason"))
         for load_no, result in load_deliveries(warehouse, records, checks):
@@ -52,7 +50,7 @@ def load_extract_folder(
 
 def _pending_deliveries(warehouse: Warehouse, folder: str) -> dict[int, int]:
     """The fingerprint of each delivery that the log lacks. Only file listings are read."""
-    files = _with_load_no(warehouse.spark.read.format("binaryFile").load(folder))
+    files = with_load_no(warehouse.spark.read.format("binaryFile").load(folder))
     fingerprint = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
     deliveries = files.groupBy("load_no").agg(fingerprint.alias("fingerprint"))
     settled = warehouse.table(LOAD_LOG)
@@ -63,7 +61,3 @@ def _keep_bad_records(warehouse: Warehouse, records: DataFrame) -> None:
     bad = records.dropna(subset="reason").select("load_no", *REJECT_COLUMNS)
     identity = ["load_no", "file_name", "line_no", "line_text"]
     append_unseen(bad, warehouse.side_table(REJECTS, bad.schema), identity)
-
-
-def _with_load_no(scan: DataFrame) -> DataFrame:
-    return scan if "load_no" in scan.columns else scan.withColumn("load_no", F.lit(1))

@@ -7,7 +7,7 @@ fields bind to the line columns by position. A field is bare or wrapped in doubl
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -95,23 +95,28 @@ def parse_lines(lines: DataFrame, record_format: RecordFormat = STAGING_FORMAT)
     )
 
 
-def records_of_scan(
-    scanned: DataFrame,
-    record_format: RecordFormat = STAGING_FORMAT,
-    partition_by: Sequence[str] = (),
-) -> DataFrame:
-    """The parsed and numbered records of scanned files. Only bad ones keep their ``line_text``."""
-    parsed = parse_lines(scanned, record_format).withColumn(
-        "line_text", F.when(F.col("reason").isNotNull(), F.col("line_text"))
-    )
-    return number_lines(parsed, partition_by).where(_is_record())
+def with_load_no(scan: DataFrame) -> DataFrame:
+    """Files in a subfolder ``load_no=<n>`` belong to that delivery; a flat folder is delivery 1."""
+    return scan if "load_no" in scan.columns else scan.withColumn("load_no", F.lit(1))
 
 
 def read_records(
-    spark: SparkSession, path: str, record_format: RecordFormat = STAGING_FORMAT
+    spark: SparkSession,
+    path: str,
+    record_format: RecordFormat = STAGING_FORMAT,
+    load_nos: Collection[int] | None = None,
 ) -> DataFrame:
-    """The records, good and bad, of an extract file, folder or glob."""
-    return records_of_scan(scan_lines(spark, path), record_format)
+    """The numbered records, good and bad, of all or some deliveries in a file, folder or glob.
+
+    They are parsed once and stored by delivery. Only bad records keep their ``line_text``.
+    """
+    lines = with_load_no(scan_lines(spark, path))
+    if load_nos is not None:
+        lines = lines.where(F.col("load_no").isin(*load_nos))
+    parsed = parse_lines(lines, record_format).withColumn(
+        "line_text", F.when(F.col("reason").isNotNull(), F.col("line_text"))
+    )
+    return number_lines(parsed, partition_by=["load_no"]).where(_is_record())
 
 
 def good_records(records: DataFrame) -> DataFrame:
