@@ -16,7 +16,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tillstar.schema import LINE_COLUMNS, TABLE_SCHEMAS
+from tillstar.schema import LINE_COLUMNS, STAGING_LIMITS, TABLE_SCHEMAS
 
 HEADERS = [name.replace("sub_", "sub-").replace("_", " ").title() for name in LINE_COLUMNS]
 
@@ -54,11 +54,19 @@ def line(row_id: int | None, **changes) -> dict:
     return values
 
 
+def has_null(row: Mapping) -> bool:
+    return None in row.values()
+
+
+def is_too_long(row: Mapping) -> bool:
+    return any(len(row[name] or "") > limit for name, limit in STAGING_LIMITS.items())
+
+
 def feed_rows(*deliveries: Iterable[dict]) -> list[dict]:
     """Lines as feed rows: deliveries are numbered from 1, and arrivals across all of them."""
     numbered = [(load_no, row) for load_no, rows in enumerate(deliveries, 1) for row in rows]
     return [
-        {"arrival_no": arrival, "load_no": load_no, "received_at": datetime(2025, 1, 1, load_no)} | row
+        {"arrival_no": arrival, "load_no": load_no, "received_at": datetime(2025, 1, 1)} | row
         for arrival, (load_no, row) in enumerate(numbered, 1)
     ]
 

@@ -124,7 +124,8 @@ def test_shipping_time_counts_whole_days_whatever_the_time_zone(spark):
         datetime(2024, 3, 8, 23): -1,
         None: None,
     }
-    sheet = frame(spark, "order_sheet", [{"order_date": ordered, "ship_date": at} for at in shipped])
+    rows = [{"order_date": ordered, "ship_date": moment} for moment in shipped]
+    sheet = frame(spark, "order_sheet", rows)
     with setting(spark, "spark.sql.session.timeZone", "America/New_York"):
         found = values(features.with_line_features(sheet), "shipping_duration")
     assert found == list(shipped.values())
@@ -152,7 +153,7 @@ def test_dates_given_as_text_are_parsed(spark):
 
 
 def test_an_unreadable_date_fails_clearly(spark):
-    with pytest.raises(SparkRuntimeException, match="sent holds text that is not a date: 2/30/2016"):
+    with pytest.raises(SparkRuntimeException, match="sent .* not a date: 2/30/2016"):
         text_dates(spark, [("1/8/2016", "2/30/2016")]).collect()
 
 

@@ -65,8 +65,8 @@ def test_the_gravest_fault_and_its_leftmost_column_are_named(spark):
 
 
 def test_the_analyst_format_tolerates_gaps_but_not_unreadable_values(spark):
-    fields = [{"city": "x" * 99, "sales": "", "state": '""', "ship_date": ""}, {"postal_code": "A1"}]
-    gaps, unreadable = parse(spark, fields, extracts.ANALYST_FORMAT)
+    fields = {"city": "x" * 99, "sales": "", "state": '""', "ship_date": ""}
+    gaps, unreadable = parse(spark, [fields, {"postal_code": "A1"}], extracts.ANALYST_FORMAT)
     assert (gaps.reason, gaps.sales, gaps.state, gaps.postal_code) == (None, None, None, 1234.0)
     assert (unreadable.reason, unreadable.column_name) == ("bad_value", "postal_code")
 
@@ -124,8 +124,8 @@ def test_the_loader_reads_csv_files_as_one_typed_table(spark, tmp_path):
     (tmp_path / "a.csv").write_text(',Sales,Sales,Note\n0, 1.5,x,"a, b"\n')
     (tmp_path / "b.csv").write_text(",Sales,Sales,Note\n+1,2e1,3,\n")
     table = read_dataset(spark, f"{tmp_path}/*.csv")
-    types = [("Unnamed: 0", "bigint"), ("Sales", "double"), ("Sales.1", "string"), ("Note", "string")]
-    assert table.dtypes == types
+    assert table.columns == ["Unnamed: 0", "Sales", "Sales.1", "Note"]
+    assert [kind for _, kind in table.dtypes] == ["bigint", "double", "string", "string"]
     assert_same_rows(table.collect(), [(0, 1.5, "x", "a, b"), (1, 20.0, "3", None)])
 
 

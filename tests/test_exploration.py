@@ -9,7 +9,7 @@ import pytest
 from tests.support import assert_rank_within_tolerance, assert_same_rows, frame, values
 from tillstar.cleaning.features import with_line_features
 from tillstar.cleaning.orders import clean_orders
-from tillstar.exploration import charts, queries, statistics
+from tillstar.exploration import charts, correlation, queries, statistics
 from tillstar.schema import DOUBLE, TEXT, struct_of
 from tillstar.session import small_frame
 from tillstar.sources.tables import read_order_sheet
@@ -34,7 +34,7 @@ def test_correlations_use_the_rows_that_have_both_values(spark):
     schema = struct_of(**dict.fromkeys(table.columns, DOUBLE))
     df = small_frame(spark, table.itertuples(index=False), schema).repartition(7)
     expected = table.corr()
-    matrix = statistics.correlation_matrix(df, schema.names).collect()
+    matrix = correlation.correlation_matrix(df, schema.names).collect()
     assert len(matrix) == 25
     for a, b, r in matrix:
         assert r == (None if math.isnan(expected[a][b]) else pytest.approx(expected[a][b]))
@@ -55,17 +55,20 @@ def test_headline_figures_are_formatted(spark):
 
 def test_whiskers_end_at_observed_values_but_never_inside_the_box(spark):
     rows = [("a", x) for x in (1, 2, 3, 4, 100)] + [("b", x) for x in (0, 0, 0, 100)]
-    boxes = statistics.box_statistics(small_frame(spark, rows, struct_of(g=TEXT, x=DOUBLE)), "g", "x")
+    df = small_frame(spark, rows, struct_of(g=TEXT, x=DOUBLE))
+    boxes = statistics.box_statistics(df, "g", "x")
     assert_same_rows(boxes.collect(), [("a", 2, 3, 4, 1, 4, 1), ("b", 0, 0, 25, 0, 25, 1)])
 
 
 def test_approximate_quartiles_of_each_segment(spark, data_dir):
     sheet = pd.read_parquet(f"{data_dir}/order_sheet.parquet").dropna(subset=["segment", "profit"])
-    found = {row.segment: row for row in queries.approx_segment_profit_quartiles(spark, data_dir).collect()}
+    quartiles = queries.approx_segment_profit_quartiles(spark, data_dir)
+    found = {row.segment: row for row in quartiles.collect()}
     assert set(found) == set(sheet["segment"])
     for segment, profit in sheet.groupby("segment")["profit"]:
         row = found[segment]
-        assert [row.value_count, row.min_profit, row.max_profit] == [*profit.agg(["size", "min", "max"])]
+        assert row.value_count == len(profit)
+        assert (row.min_profit, row.max_profit) == (profit.min(), profit.max())
         assert_rank_within_tolerance(profit, {0.25: row.q1, 0.5: row.median, 0.75: row.q3})
 
 

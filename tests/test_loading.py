@@ -9,10 +9,19 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, feed_rows, frame, line, values, write_data_folder
+from tests.support import (
+    assert_same_rows,
+    feed_rows,
+    frame,
+    has_null,
+    is_too_long,
+    line,
+    values,
+    write_data_folder,
+)
 from tillstar.operators.merge import append_unseen
 from tillstar.reports.lines import order_lines
-from tillstar.schema import FACT, FEED_SCHEMA, LINE_COLUMNS, STAGING, STAGING_LIMITS, STAR_SCHEMAS
+from tillstar.schema import FACT, FEED_SCHEMA, LINE_COLUMNS, STAGING, STAR_SCHEMAS
 from tillstar.sources.tables import read_table
 from tillstar.storage import materialize
 from tillstar.warehouse import dimensions, quarantine, queries
@@ -129,7 +138,8 @@ def test_a_new_catalog_adopts_the_files_of_a_warehouse(spark, tmp_path):
 
 
 def test_a_quarantined_feed_can_be_replayed(spark, warehouse):
-    rows = feed_rows([line(1, city=None), line(1, segment="First"), line(1), line(2, state="x" * 51)])
+    lines = [line(1, city=None), line(1, segment="First"), line(1), line(2, state="x" * 51)]
+    rows = feed_rows(lines)
     feed = frame(spark, "order_feed", rows)
     assert quarantine.load_with_quarantine(warehouse, feed) == 1
     before = contents(warehouse)
@@ -167,7 +177,8 @@ def test_new_members_get_the_next_keys(spark, data_dir, dimension):
 
 def test_a_disputed_new_customer_blocks_the_customer_load(spark, tmp_path):
     lines = [line(1), line(2, customer_name="Other"), line(3, customer_id="C-2")]
-    assert queries.load_dim_customer(spark, write_data_folder(tmp_path, staging_lines=lines)).isEmpty()
+    data_dir = write_data_folder(tmp_path, staging_lines=lines)
+    assert queries.load_dim_customer(spark, data_dir).isEmpty()
 
 
 def test_backfilled_keys_follow_the_order_of_first_delivery(spark, odd_dir):
@@ -197,8 +208,8 @@ def test_the_log_of_deliveries_equals_a_plain_simulation(spark, request, folder)
         strangers = [row for row in rows if (row["customer_id"],) not in stored[0]]
         descriptions = distinct(strangers, ["customer_id", "customer_name", "segment"])
         verdicts = {
-            "missing_value": any(None in row.values() for row in rows),
-            "too_long": any(len(row[c] or "") > n for row in rows for c, n in STAGING_LIMITS.items()),
+            "missing_value": any(map(has_null, rows)),
+            "too_long": any(map(is_too_long, rows)),
             "repeated_row_id": len(offered[-1]) < len(rows),
             "customer_conflict": len(descriptions) > len(offered[0] - stored[0]),
             "loaded": True,

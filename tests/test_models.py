@@ -83,7 +83,7 @@ def test_the_loss_model_beats_its_baselines_on_the_held_out_year(spark, data_dir
 
 def test_the_profit_of_scored_lines_does_not_leak_into_their_scores(spark, odd_dir, tmp_path):
     star = Star.from_folder(spark, odd_dir)
-    flipped = F.when(F.col("order_date_key") > 20240000, -F.col("profit")).otherwise(F.col("profit"))
+    flipped = F.expr("if(order_date_key > 20240000, -profit, profit)")
     scores = [
         loss_lines.learn_and_score_latest_year(star.with_fact(fact), str(tmp_path / name))
         for name, fact in [("a", star.fact), ("b", star.fact.withColumn("profit", flipped))]
@@ -119,17 +119,19 @@ def test_coming_back_is_known_only_after_a_full_year(spark, tmp_path):
         for name in days
         for day in days[name]
     ]
-    found = dict(values(repeat_purchase.first_visits(star_of(spark, lines)), "segment", "came_back"))
+    visits = repeat_purchase.first_visits(star_of(spark, lines))
+    found = dict(values(visits, "segment", "came_back"))
     assert found == {"on time": True, "late": False, "just known": False, "too new": None}
     unscored = repeat_purchase.learn_and_score_customers(star_of(spark, lines[-2:]), str(tmp_path))
     assert values(unscored, "repeat_probability") == [None]
 
 
 def test_the_forecast_beats_repeating_last_year(spark, data_dir):
-    sales = {(name, month): total for name, month, total in sql_rows(data_dir, duckdb_sql.MONTHLY_SALES)}
+    sales = {row[:2]: row[2] for row in sql_rows(data_dir, duckdb_sql.MONTHLY_SALES)}
     rows = queries.monthly_sales_forecast(spark, data_dir).collect()
     backtest = [row for row in rows if row.kind == "backtest"]
-    assert len({row[:2] for row in rows}) == 2 * len(backtest) == 24 * len({name for name, _ in sales})
+    sub_categories = {name for name, _ in sales}
+    assert len({row[:2] for row in rows}) == 2 * len(backtest) == 24 * len(sub_categories)
     assert max(row.year_month for row in backtest) == max(month for _, month in sales)
     error = naive_error = 0
     for name, month, _, actual, predicted in backtest:

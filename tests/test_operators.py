@@ -47,6 +47,11 @@ def test_lookup_spreads_a_hot_key_and_null_keys(spark, skewed):
     assert largest_task_share(joins.lookup(skewed, table, ["key"], ["id"], "left")) < 0.2
 
 
+def test_lookup_refuses_keys_that_would_hash_differently(spark, skewed):
+    with pytest.raises(ValueError, match="same types"):
+        joins.lookup(skewed, spark.range(9).selectExpr("int(id) AS key"), ["key"], ["id"])
+
+
 def test_a_small_batch_filters_a_large_table_where_it_lies(spark):
     stored = materialize(spark.range(100_000))
     matches = joins.possible_matches(stored, spark.range(500, 600, 10), ["id"])
@@ -98,11 +103,12 @@ def test_running_totals_carry_over_slices(spark):
     rows = spark.range(1000).withColumn("amount", F.col("id") % 7 - 3)
     found = running_totals(rows, F.desc("id"), ["amount"]).orderBy(F.desc("id"))
     expected = list(accumulate(n % 7 - 3 for n in reversed(range(1000))))
-    assert values(found, "running_amount", "overall_amount") == [(n, expected[-1]) for n in expected]
+    assert values(found, "running_amount") == expected
+    assert set(values(found, "overall_amount")) == {expected[-1]}
 
 
 def test_distinct_cube_equals_a_plain_cube(skewed):
-    rows = skewed.select("key", (F.col("id") % 7).alias("a"), (F.col("id") % 11).cast(TEXT).alias("b"))
+    rows = skewed.selectExpr("key", "id % 7 AS a", "string(id % 11) AS b")
     expected = rows.cube("a", "b").agg(F.count_distinct("key"))
     assert_same_rows(distinct_cube(rows, ["a", "b"], "key", "n").collect(), expected.collect())
 

@@ -49,13 +49,14 @@ def test_extracts_are_loaded_once_and_again_only_when_corrected(spark, run, data
     write_extract(folder / "load_no=2" / "a.csv", line(3))
     write_extract(folder / "load_no=2" / "b.csv", line(4))
     write_extract(folder / "load_no=9" / "header only.csv")
-    write_extract(folder / "load_no=10" / "a.csv", line(3, sales=99), csv_record(line(5), sales="?"))
+    unreadable = csv_record(line(5), sales="?")
+    write_extract(folder / "load_no=10" / "a.csv", line(3, sales=99), unreadable)
     command = ["load-extracts", folder, "--warehouse", database, "--location", tmp_path / "shop"]
     log = [(1, "customer_conflict", 0), (2, "loaded", 2), (9, "loaded", 0), (10, "bad_value", 0)]
     for _ in range(2):
         assert_same_rows(values(run(*command), "load_no", "status", "facts_added"), log)
-    rejects = values(spark.table(f"{database}.extract_rejects"), "load_no", "line_no", "column_name")
-    assert rejects == [(10, 3, "sales")]
+    rejects = spark.table(f"{database}.extract_rejects")
+    assert values(rejects, "load_no", "line_no", "column_name") == [(10, 3, "sales")]
 
     write_extract(folder / "load_no=10" / "a.csv", line(3, sales=99), line(5, sales=123))
     log.append((10, "loaded", 1))
@@ -72,7 +73,8 @@ def test_from_a_flat_folder_to_reports_that_replace_older_ones(spark, run, datab
     # Made up: what an interrupted run might have left.
     (output / "yearly_trend").mkdir(parents=True)
     (output / "yearly_trend" / "part-0.parquet").write_text("half written")
-    manifest = {name: rest for name, *rest in run("report", output, "--warehouse", database).collect()}
+    written = run("report", output, "--warehouse", database)
+    manifest = {name: rest for name, *rest in written.collect()}
     assert {path.name for path in output.iterdir()} == set(manifest) == set(WAREHOUSE_REPORTS)
     assert (manifest["yearly_trend"], manifest["above_average_lines"]) == ([2, 20], [0, None])
     assert values(run("lay-out-fact", tmp_path, "--warehouse", database), "total_sales") == [20]

@@ -18,8 +18,8 @@ from tillstar.warehouse.star import Star
 
 
 def test_published_kpis_replace_older_ones_and_follow_the_warehouse(spark, warehouse):
-    publishing.publish_view(warehouse, publishing.CATEGORY_YEAR_VIEW, "SELECT 1 AS x")
-    publishing.publish_table_function(warehouse, publishing.DATE_RANGE_FUNCTION, "", "SELECT 1 AS x")
+    publishing.publish_view(warehouse, publishing.CATEGORY_YEAR_VIEW, "SELECT 1 x")
+    publishing.publish_table_function(warehouse, publishing.DATE_RANGE_FUNCTION, "", "SELECT 1 x")
     publishing.publish_category_year_view(warehouse)
     publishing.publish_date_range_function(warehouse)
     lines = [line(1), line(2, order_date=date(2024, 1, 16)), line(3, order_date=date(2021, 5, 5))]

@@ -61,7 +61,8 @@ def test_weights_and_known_ranges(spark):
     df = small_frame(spark, rows, struct_of(x=DOUBLE, n=BIGINT))
     found = exact_quantiles(df, {"x": PROBABILITIES}, weight="n", within={"x": (-1.0, 20.0)})["x"]
     expanded = [x for x, copies in rows for _ in range(copies) if -1 <= x <= 20]
-    assert [q.value for q in found.at.values()] == pytest.approx(np.quantile(expanded, PROBABILITIES))
+    expected = np.quantile(expanded, PROBABILITIES)
+    assert [quantile.value for quantile in found.at.values()] == pytest.approx(expected)
 
 
 def test_a_clipped_quantile_is_the_quantile_of_the_clipped_column(spark):
@@ -80,7 +81,8 @@ def test_grouped_quantiles_of_a_hot_group_and_many_small_ones(spark, without_bro
     groups |= {f"g{size}": rng.normal(size=size) for size in range(1, 30)}
     rows = [(name, x) for name, numbers in groups.items() for x in numbers]
     rows += [(None, 1.0), ("hot", None), ("hot", math.nan), ("void", None)]
-    distribution = value_distribution(small_frame(spark, rows, struct_of(g=TEXT, x=DOUBLE)), ["g"], "x")
+    df = small_frame(spark, rows, struct_of(g=TEXT, x=DOUBLE))
+    distribution = value_distribution(df, ["g"], "x")
     found = grouped_quantiles(distribution, ["g"], {"a": 0.25, "b": 0.66, "c": 1}).collect()
     assert {row.g for row in found} == set(groups)
     for name, *quantiles in found:

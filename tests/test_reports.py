@@ -95,7 +95,8 @@ def test_a_product_id_is_never_compared_with_a_name(spark):
     members = [("1", "a"), ("1", "b"), ("2", "b"), ("a", "1")]
     star = star_with(spark, *({"product_id": i, "product_name": name} for i, name in members))
     found = products.identity_groups(star).orderBy("product_key")
-    assert values(found, "group_key", "group_size", "group_revenue") == [(1, 3, 30)] * 3 + [(4, 1, 10)]
+    expected = [(1, 3, 30)] * 3 + [(4, 1, 10)]
+    assert values(found, "group_key", "group_size", "group_revenue") == expected
 
 
 @pytest.mark.parametrize(

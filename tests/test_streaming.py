@@ -12,11 +12,20 @@ from pyspark.errors import StreamingQueryException
 
 from tests.odd_data import odd_tables
 from tests.stars import star_of
-from tests.support import arrow_table, assert_same_rows, feed_rows, frame, line, values
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    feed_rows,
+    frame,
+    has_null,
+    is_too_long,
+    line,
+    values,
+)
 from tillstar.reports.kpis import by_category_and_year
 from tillstar.reports.lines import order_lines
-from tillstar.schema import FACT, LINE_COLUMNS, STAGING_LIMITS
-from tillstar.streaming import alerts, quality, totals
+from tillstar.schema import FACT, LINE_COLUMNS
+from tillstar.streaming import alerts, ledger, quality, totals
 from tillstar.streaming.feed import read_feed
 from tillstar.streaming.tables import BatchTable, current_result
 from tillstar.streaming.warehouse_load import start_warehouse_load
@@ -27,14 +36,6 @@ TABLES = odd_tables(seed=3)
 FEED = sorted(TABLES["order_feed"], key=lambda row: row["arrival_no"])
 
 
-def has_null(row) -> bool:
-    return None in row.values()
-
-
-def is_too_long(row) -> bool:
-    return any(len(row[name] or "") > limit for name, limit in STAGING_LIMITS.items())
-
-
 def first_arrivals(rows, key="row_id") -> dict:
     return {row[key]: row for row in reversed(rows)}
 
@@ -83,9 +84,10 @@ def run_with_a_crash(inbox, monkeypatch):
         inbox.deliver(FEED[:70], [])
         inbox.drain(start)
         inbox.deliver(FEED[70:140], FEED[140:])
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="went away"):
+        with monkeypatch.context() as patch:
             patch.setattr(owner, method, write_and_crash)
-            inbox.drain(start)
+            with pytest.raises(StreamingQueryException, match="went away"):
+                inbox.drain(start)
         inbox.drain(start)
         return inbox.output
 
@@ -178,3 +180,19 @@ def test_the_result_is_current_after_every_batch(spark, inbox):
         inbox.deliver([row])
         inbox.drain(totals.start_monthly_sales)
         assert values(current_result(spark, inbox.output), "total_sales") == expected
+
+
+def test_a_few_runs_cover_any_number_of_batches():
+    for batch_id in (0, 1, 16, 17, 255, 256, 70_000):
+        runs = ledger.runs_before(batch_id)
+        assert [batch for run in reversed(runs) for batch in run] == list(range(batch_id))
+        assert len(runs) <= 30
+
+
+def test_a_ledger_remembers_keys_across_merges_and_repeated_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ledger, "MERGE_FACTOR", 2)
+    seen = ledger.Ledger(str(tmp_path), keys=["id"])
+    for batch_id in (0, 1, 2, 3, 4, 4, 5):
+        entered = seen.write(seen.first_unseen(spark.range(batch_id + 1), batch_id), batch_id)
+        assert values(entered, "id") == [batch_id]
+    assert sorted(values(seen.read(spark), "id")) == list(range(6))

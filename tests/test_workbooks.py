@@ -1,15 +1,22 @@
 from __future__ import annotations
 
-import zipfile
+import sys
 from datetime import date, datetime
+from types import SimpleNamespace
+from zipfile import ZipFile
+
+import pyarrow as pa
 
 from tests.support import assert_same_rows, values
 from tests.workbook_files import ERROR, RawCell, write_workbook
-from tillstar.sources import workbooks
+from tillstar.sources import workbooks, xlsx
 from tillstar.sources.datasets import read_dataset
 
 DAY = date(2024, 2, 29)
 
+# Made up: the signature of a legacy workbook with nothing behind it.
+FAKE_LEGACY_FILE = b"\xd0\xcf\x11\xe0" + bytes(100)
+
 
 def test_columns_bind_by_header_and_wrong_kinds_are_null(spark, tmp_path):
     orders = [
@@ -42,8 +49,8 @@ def test_files_that_give_no_rows_are_reported(spark, tmp_path):
     # These files are damaged or faked for the test.
     (folder / "cut.xlsx").write_bytes((folder / "good.xlsx").read_bytes()[:300])
     (folder / "empty.xlsx").touch()
-    (folder / "old.xls").write_bytes(b"\xd0\xcf\x11\xe0" + bytes(100))
-    with zipfile.ZipFile(folder / "good.xlsx") as good, zipfile.ZipFile(folder / "torn.xlsx", "w") as torn:
+    (folder / "old.xls").write_bytes(FAKE_LEGACY_FILE)
+    with ZipFile(folder / "good.xlsx") as good, ZipFile(folder / "torn.xlsx", "w") as torn:
         for part in good.namelist():
             torn.writestr(part, good.read(part)[: -30 if "worksheets" in part else None])
     sheets = workbooks.read_columns(spark, str(folder), "Orders")
@@ -53,7 +60,6 @@ def test_files_that_give_no_rows_are_reported(spark, tmp_path):
         "other.xlsx": "missing_sheet",
         **dict.fromkeys(["cut.xlsx", "empty.xlsx", "old.xls", "torn.xlsx"], "unreadable"),
     }
-    assert "legacy .xls" in problems["old.xls"].detail
 
 
 def test_cells_of_a_sheet_chosen_by_position(spark, tmp_path):
@@ -109,3 +115,31 @@ def test_the_loader_pools_workbooks_by_header_and_infers_types(spark, tmp_path):
         (0, datetime(2024, 2, 29, 6), "2.5", None),
     ]
     assert_same_rows(table.collect(), expected)
+
+
+def decode_legacy_file(**columns: pa.DataType) -> list[dict]:
+    files = pa.record_batch({"file_name": ["old.xls"], "content": [FAKE_LEGACY_FILE]})
+    wanted = ["city", "order_date", "sales"]
+    return next(xlsx.decode_files(iter([files]), "Orders", wanted, pa.schema(columns))).to_pylist()
+
+
+def test_a_legacy_file_names_the_reader_that_it_needs(monkeypatch):
+    monkeypatch.setitem(sys.modules, "xlrd", None)
+    assert "needs xlrd" in decode_legacy_file(detail=pa.string())[0]["detail"]
+
+
+def test_a_legacy_file_goes_through_the_optional_reader(monkeypatch):
+    # A stand-in for xlrd, with a workbook whose dates count from 1904.
+    kinds = {"TEXT": 1, "NUMBER": 2, "DATE": 3, "BOOLEAN": 4, "ERROR": 5}
+    rows = [[(1, "Sales"), (1, "Order Date"), (1, "City")], [(0, "")], [(5, 42), (3, 1), (1, "A")]]
+    cells = [[SimpleNamespace(ctype=kind, value=value) for kind, value in row] for row in rows]
+    book = SimpleNamespace(
+        datemode=1,
+        sheet_names=lambda: ["Orders"],
+        sheet_by_name=lambda _: SimpleNamespace(get_rows=lambda: cells),
+    )
+    constants = {f"XL_CELL_{name}": kind for name, kind in kinds.items()}
+    reader = SimpleNamespace(open_workbook=lambda file_contents: book, **constants)
+    monkeypatch.setitem(sys.modules, "xlrd", reader)
+    found = decode_legacy_file(texts=pa.list_(pa.string()), numbers=pa.list_(pa.float64()))
+    assert found == [{"texts": ["A", None, None], "numbers": [None, 1463.0, None]}]

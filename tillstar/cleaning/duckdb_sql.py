@@ -1,4 +1,4 @@
-"""The cleaning steps in plain DuckDB SQL. The tests compare the Spark jobs with these statements."""
+"""The cleaning steps in plain DuckDB SQL. The tests compare the Spark jobs with them."""
 
 from tillstar.schema import TABLE_SCHEMAS
 
@@ -53,7 +53,8 @@ def featured(table: str) -> str:
     return f"""(
       WITH plain AS MATERIALIZED (SELECT * FROM {table})
       SELECT *,
-             CAST(floor((epoch(ship_date) - epoch(order_date)) / 86400) AS INT) AS shipping_duration,
+             CAST(floor((epoch(ship_date) - epoch(order_date)) / 86400) AS INT)
+               AS shipping_duration,
              coalesce(profit / nullif(sales, 0), 0) AS profit_margin,
              CAST(month(order_date) AS INT) AS order_month,
              CAST(year(order_date) AS INT) AS order_year,

@@ -30,7 +30,7 @@ def drop_index_columns(df: DataFrame) -> DataFrame:
 
 
 def fill_constants(df: DataFrame, constants: Mapping[str, object]) -> DataFrame:
-    """Fill the missing values of the named columns, keeping their types. Absent ones are skipped."""
+    """Fill the gaps of the named columns, keeping their types. Absent columns are skipped."""
     return nan_to_null(df).withColumns(
         {
             field.name: F.coalesce(

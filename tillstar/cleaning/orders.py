@@ -16,7 +16,14 @@ from tillstar.operators.quantiles import exact_quantiles
 # the text columns that hold only a few categories.
 DEFAULT_FILLS = {"postal_code": 5401}
 CAPPED_COLUMNS = ("sales", "profit")
-CATEGORICAL_COLUMNS = ("ship_mode", "segment", "region", "category", "sub_category", "sales_category")
+CATEGORICAL_COLUMNS = (
+    "ship_mode",
+    "segment",
+    "region",
+    "category",
+    "sub_category",
+    "sales_category",
+)
 
 
 def clean_orders(

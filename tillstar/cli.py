@@ -122,7 +122,8 @@ def _load_batch(spark: SparkSession, options: Namespace) -> None:
 
 def _load_feed(spark: SparkSession, options: Namespace) -> DataFrame:
     """Load a Parquet feed delivery by delivery, each whole or not at all."""
-    warehouse, feed = _warehouse(spark, options), spark.read.schema(FEED_SCHEMA).parquet(options.feed)
+    warehouse = _warehouse(spark, options)
+    feed = spark.read.schema(FEED_SCHEMA).parquet(options.feed)
     if options.quarantine:
         quarantine.load_with_quarantine(warehouse, feed)
         return quarantine.outcomes_of_last_load(warehouse, feed).groupBy("outcome").count()

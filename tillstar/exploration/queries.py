@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.cleaning.orders import CAPPED_COLUMNS, capped_lines, clean_orders
-from tillstar.exploration import charts, statistics
+from tillstar.exploration import charts, correlation, statistics
 from tillstar.sources.tables import read_order_sheet
 
 
@@ -24,7 +24,7 @@ def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each two of the six measures move together."""
-    return statistics.correlation_matrix(_lines(spark, data_dir, *CAPPED_COLUMNS))
+    return correlation.correlation_matrix(_lines(spark, data_dir, *CAPPED_COLUMNS))
 
 
 def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:

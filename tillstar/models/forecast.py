@@ -94,7 +94,7 @@ def _business_shape(history: DataFrame) -> DataFrame:
 
 
 def _fit_shape(activity: pd.Series, months: np.ndarray) -> np.ndarray:
-    """Fit steady growth times a factor for each month of the year, and evaluate it at ``months``."""
+    """Fit steady growth times a factor per month of the year, and evaluate it at ``months``."""
     logs = np.log(activity[activity > 0]).rename("log").reset_index()
     if logs.empty:
         return np.ones(len(months))

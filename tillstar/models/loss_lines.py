@@ -40,7 +40,7 @@ def _labelled_lines(star: Star) -> DataFrame:
 
 
 def _classifier() -> Classifier:
-    """A credit reverses a sale and a free line has no price, so each direction has its own terms."""
+    """A credit reverses a sale and a free line has no price, so each kind has its own terms."""
     return Classifier(
         case={
             "direction": F.signum("sales").cast("int"),

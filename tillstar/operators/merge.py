@@ -23,7 +23,7 @@ def unseen_rows(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Dat
 def first_unseen_rows(
     batch: DataFrame, stored: DataFrame, keys: Sequence[str], order_by: Sequence[str]
 ) -> DataFrame:
-    """The first row of each key of ``batch`` that is not in ``stored``, however often it repeats."""
+    """The first row of each key of ``batch`` that ``stored`` lacks, however often it repeats."""
     known = possible_matches(stored.select(*keys), batch, keys)
     firsts = first_per_key(batch, keys, order_by)
     return firsts.join(known, list(keys), "left_anti").select(*batch.columns)

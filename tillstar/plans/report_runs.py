@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.cleaning.profiling import profile
-from tillstar.exploration import charts, statistics
+from tillstar.exploration import charts, correlation, statistics
 from tillstar.functions.money import TOTAL, total
 from tillstar.plans.clean_orders import clean_table
 from tillstar.reports import customers, kpis, lines, products, profitability, trends
@@ -43,7 +43,7 @@ WAREHOUSE_REPORTS: dict[str, Callable[[Star], DataFrame]] = {
 EXPLORATION_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "summary_statistics": statistics.summary_statistics,
     "kpi_summary": statistics.kpi_summary,
-    "correlation_matrix": statistics.correlation_matrix,
+    "correlation_matrix": correlation.correlation_matrix,
     "monthly_sales": charts.monthly_sales,
     "category_sales_profit_long": charts.category_sales_profit_long,
     "segment_profit_box": charts.segment_profit_box,
@@ -86,7 +86,7 @@ def run_exploration(sheet: DataFrame, output: str) -> DataFrame:
     cleaned = clean_table(sheet, output)
 
     def write_report(name: str) -> DataFrame:
-        report = EXPLORATION_REPORTS[name](cleaned) if name in EXPLORATION_REPORTS else profile(sheet)
+        report = profile(sheet) if name == "profile_columns" else EXPLORATION_REPORTS[name](cleaned)
         return write_table(report, output, name)
 
     def control_total(name: str) -> Column:

@@ -203,7 +203,8 @@ WITH RECURSIVE links AS (
   SELECT a.product_key AS source, b.product_key AS target
   FROM dim_product AS a JOIN dim_product AS b USING (product_id)
   UNION
-  SELECT a.product_key, b.product_key FROM dim_product AS a JOIN dim_product AS b USING (product_name)
+  SELECT a.product_key, b.product_key
+  FROM dim_product AS a JOIN dim_product AS b USING (product_name)
 ), reachable AS (
   SELECT source, target FROM links
   UNION

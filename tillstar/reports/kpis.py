@@ -48,7 +48,7 @@ def by_category_and_year(star: Star) -> DataFrame:
 
 
 def for_date_range(star: Star, start: date, end: date) -> DataFrame:
-    """One row of KPIs for one range of order dates, both ends included; other dates are not read."""
+    """The KPIs of one range of order dates, both ends included. Other dates are not read."""
     facts = star.ordered_between(start, end).fact
     return (
         facts.join(star.order_dates, "order_date_key", "left_semi")

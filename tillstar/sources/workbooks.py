@@ -181,7 +181,7 @@ def _infer_types(rows: DataFrame) -> dict[str, DataType]:
         .take(xlsx.MAX_COLUMNS + 1)
     )
     if len(columns) > xlsx.MAX_COLUMNS:
-        raise ValueError("The sheets have too many different headers for one table; read the cells.")
+        raise ValueError("The sheets have too many headers for one table; read the cells.")
     return {name: (TIMESTAMP, BIGINT, DOUBLE, TEXT)[kind] for name, _, kind in columns}
 
 

@@ -1,6 +1,7 @@
 """Unpacks one sheet of one ``.xlsx`` file into raw cells. Typing them is left to Spark.
 
-This module is shipped to the executors by value and must not import the rest of the package.
+Legacy ``.xls`` files are left to the optional package ``xlrd``. This module is shipped to the
+executors by value and must not import the rest of the library.
 """
 
 from __future__ import annotations
@@ -8,6 +9,7 @@ from __future__ import annotations
 import io
 import posixpath
 import re
+import struct
 import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
@@ -44,7 +46,7 @@ def decode_files(
 ) -> Iterator[pa.RecordBatch]:
     """Turn ``(file_name, content)`` into sheet rows, or into one row that names a problem.
 
-    A row has the cells of the given ``columns``, or without any, all of its cells and their headers.
+    A row has the cells of the given ``columns`` or, without any, all its cells with their headers.
     """
     for batch in files:
         for name, content in zip(batch["file_name"], batch["content"], strict=True):
@@ -59,9 +61,7 @@ def decode_files(
 
 
 def _sheet_rows(content: bytes, sheet: str | int, columns: Sequence[str]) -> Iterator[dict]:
-    if content.startswith(_LEGACY_SIGNATURE):
-        raise ValueError("This is a legacy .xls or an encrypted file; save it as plain .xlsx.")
-    book = _Workbook(content)
+    book = _LegacyWorkbook(content) if content.startswith(_LEGACY_SIGNATURE) else _Workbook(content)
     tabs = list(book.sheets)
     if sheet not in (range(len(tabs)) if isinstance(sheet, int) else tabs):
         yield {"problem": "missing_sheet", "detail": f"It has the sheets {tabs}."}
@@ -147,6 +147,32 @@ class _Workbook:
         return ElementTree.fromstring(self.archive.read(part))
 
 
+class _LegacyWorkbook:
+    def __init__(self, content: bytes) -> None:
+        try:
+            import xlrd
+        except ImportError:
+            raise ValueError("Reading a legacy .xls file needs xlrd on the executors.") from None
+        try:
+            self.book = xlrd.open_workbook(file_contents=content)
+        except (xlrd.XLRDError, xlrd.compdoc.CompDocError, struct.error) as error:
+            raise ValueError(str(error)) from error
+        self.sheets = self.book.sheet_names()
+        date_shift = _DAYS_TO_1904 if self.book.datemode else 0
+        self.as_cell = {
+            xlrd.XL_CELL_TEXT: lambda value: (value, None, False),
+            xlrd.XL_CELL_NUMBER: lambda value: (None, value, False),
+            xlrd.XL_CELL_DATE: lambda value: (None, value + date_shift, True),
+            xlrd.XL_CELL_BOOLEAN: lambda value: ("TRUE" if value else "FALSE", None, False),
+            xlrd.XL_CELL_ERROR: lambda _: _NO_VALUE,
+        }
+
+    def rows(self, sheet_name: str) -> Iterator[tuple[int, dict[int, Cell]]]:
+        for row_no, row in enumerate(self.book.sheet_by_name(sheet_name).get_rows(), 1):
+            filled = ((at, cell) for at, cell in enumerate(row, 1) if cell.value != "")
+            yield row_no, {at: self.as_cell[cell.ctype](cell.value) for at, cell in filled}
+
+
 def _date_styles(styles: ElementTree.Element) -> set[int]:
     formats = dict.fromkeys(_DATE_FORMAT_IDS, True)
     for custom in styles.iterfind("{*}numFmts/{*}numFmt"):

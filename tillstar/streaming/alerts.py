@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstar.operators.joins import lookup, possible_matches
 from tillstar.storage import cached
 from tillstar.streaming.feed import start_job
-from tillstar.streaming.tables import BatchTable
+from tillstar.streaming.ledger import Ledger
 
 APPROVAL_LIMIT = Decimal("0.20")
 
@@ -36,7 +36,7 @@ def start_discount_alerts(
     def raise_alerts(batch: DataFrame, batch_id: int) -> None:
         excessive = batch.where(F.col("row_id").isNotNull() & (F.col("discount") > limit))
         with cached(excessive.select(*_WHO, *_AMOUNTS)) as lines:
-            firsts = alerts.first_unseen(lines, ["row_id"], ["arrival_no"], batch_id)
+            firsts = alerts.first_unseen(lines, batch_id, order_by=["arrival_no"])
             known = possible_matches(segments, lines, ["customer_id"])
             raised = lookup(firsts, known, ["customer_id"], ["row_id"], "left", keys_like=lines)
             is_loss = (F.col("profit") < 0).alias("is_loss")
@@ -50,5 +50,5 @@ def read_alerts(spark: SparkSession, output: str) -> DataFrame:
     return _alert_table(output).read(spark)
 
 
-def _alert_table(output: str) -> BatchTable:
-    return BatchTable(f"{output}/alerts")
+def _alert_table(output: str) -> Ledger:
+    return Ledger(f"{output}/alerts", keys=["row_id"])

@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tillstar.operators.groups import first_per_key
-from tillstar.operators.merge import first_unseen_rows
 from tillstar.storage import matching_paths, write_table
 
 _BATCH = "batch_id"
@@ -21,10 +17,7 @@ class BatchTable:
     """A table with one partition per micro-batch.
 
     A batch replaces its own partition and reads only earlier ones, so repeating it after a stop
-    gives the same rows. The partitions can be a growing ledger or successive versions of a result.
-
-    A ledger of keys is kept here rather than in Spark's state store because it can never be
-    expired. As Parquet it takes a few bytes per key, no executor memory, and can be queried.
+    gives the same rows.
     """
 
     folder: str
@@ -35,35 +28,26 @@ class BatchTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows of all finished batches."""
-        ledger = spark.read.parquet(self.folder)
-        return ledger.where(F.col(_BATCH) <= self._last_finished(spark)).drop(_BATCH)
+        batches = spark.read.parquet(self.folder)
+        return batches.where(F.col(_BATCH) <= self._last_finished(spark)).drop(_BATCH)
 
     def latest(self, spark: SparkSession) -> DataFrame:
         """The rows of the last finished batch."""
-        return spark.read.parquet(self._partition(self._last_finished(spark)))
+        return spark.read.parquet(self.partition(self._last_finished(spark)))
 
     def with_previous(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """``rows`` together with the same columns of the batch before."""
         if batch_id == 0:
             return rows
-        previous = self._partition(batch_id - 1)
+        previous = self.partition(batch_id - 1)
         return rows.unionByName(rows.sparkSession.read.schema(rows.schema).parquet(previous))
 
-    def first_unseen(
-        self, rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], batch_id: int
-    ) -> DataFrame:
-        """The first of the ``rows`` of each key that no earlier batch has stored."""
-        if batch_id == 0:
-            return first_per_key(rows, keys, order_by)
-        key_schema = StructType([rows.schema[key] for key in keys])
-        ledger = rows.sparkSession.read.schema(key_schema).parquet(self.folder)
-        return first_unseen_rows(rows, ledger.where(F.col(_BATCH) < batch_id), keys, order_by)
-
-    def _partition(self, batch_id: int | str) -> str:
+    def partition(self, batch_id: int | str) -> str:
+        """The folder of a batch."""
         return f"{self.folder}/{_BATCH}={batch_id}"
 
     def _last_finished(self, spark: SparkSession) -> int:
-        markers = matching_paths(spark, f"{self._partition('*')}/_SUCCESS")
+        markers = matching_paths(spark, f"{self.partition('*')}/_SUCCESS")
         if not markers:
             raise FileNotFoundError(f"No batch has been written to {self.folder} yet.")
         return max(int(path.removesuffix("/_SUCCESS").rpartition("=")[2]) for path in markers)

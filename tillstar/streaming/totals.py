@@ -21,14 +21,17 @@ from tillstar.functions.money import (
 from tillstar.schema import LINE_MEASURES
 from tillstar.storage import cached
 from tillstar.streaming.feed import start_job
-from tillstar.streaming.tables import BatchTable, result_versions
+from tillstar.streaming.ledger import Ledger
+from tillstar.streaming.tables import result_versions
 from tillstar.warehouse.staging import line_fault
 
 # Stored beside the KPIs so that the next batch can carry the mean discount on.
 CARRIED_COLUMNS = ("num_order_lines", "discount_total")
 
 
-def start_monthly_sales(feed: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
+def start_monthly_sales(
+    feed: DataFrame, output: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep the lines, sales and profit of each order month current."""
     result = result_versions(output)
 
@@ -53,14 +56,14 @@ def start_category_year_kpis(
     feed: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the KPIs of each category and order year current, with exact distinct orders."""
-    result, orders = result_versions(output), BatchTable(f"{output}/counted_orders")
     group = ["category", "calendar_year"]
+    orders = Ledger(f"{output}/counted_orders", keys=["order_id", *group])
+    result = result_versions(output)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         year = F.year("order_date").alias("calendar_year")
         lines = _new_lines(batch, batch_id, output, "order_id", "category", year, *LINE_MEASURES)
-        touched = lines.select("order_id", *group)
-        new_orders = orders.first_unseen(touched, touched.columns, (), batch_id)
+        new_orders = orders.first_unseen(lines.select(*orders.keys), batch_id)
         order_counts = (
             orders.write(new_orders, batch_id)
             .groupBy(*group)
@@ -91,11 +94,10 @@ def start_category_year_kpis(
 
 def _new_lines(batch: DataFrame, batch_id: int, output: str, *columns: Column | str) -> DataFrame:
     """Enter the first valid arrival of each new row id in the job's ledger, and return them."""
-    ledger = BatchTable(f"{output}/counted_lines")
+    ledger = Ledger(f"{output}/counted_lines", keys=["row_id"])
     valid = batch.where(line_fault().isNull()).select("row_id", "arrival_no", *columns)
     with cached(valid):
-        firsts = ledger.first_unseen(valid, ["row_id"], ["arrival_no"], batch_id)
-        return ledger.write(firsts, batch_id)
+        return ledger.write(ledger.first_unseen(valid, batch_id, ["arrival_no"]), batch_id)
 
 
 def _sum(name: str) -> Column:

@@ -92,8 +92,11 @@ class Warehouse:
         """Add the rows of a load to a table of the star and return their number."""
         if name == FACT:
             # Few, evenly sized files with the days in order; Spark splits a day that is too large.
-            rows = rows.hint("rebalance", "order_date_key").withColumn(ORDER_YEAR, date_partition(ORDER_YEAR))
-            rows = rows.sortWithinPartitions(ORDER_YEAR, "order_date_key")
+            rows = (
+                rows.hint("rebalance", "order_date_key")
+                .withColumn(ORDER_YEAR, date_partition(ORDER_YEAR))
+                .sortWithinPartitions(ORDER_YEAR, "order_date_key")
+            )
         return append_rows(rows.withColumn(LOADED_AT, F.current_timestamp()), self.sql_name(name))
 
     def import_rows(self, name: str, rows: DataFrame) -> None:
@@ -127,7 +130,7 @@ class Warehouse:
         return reduce(DataFrame.unionByName, map(describe_table, WAREHOUSE_SCHEMAS))
 
     def _create_table(self, name: str, columns: str, layout: str = "") -> None:
-        """With an explicit location, a catalog that has forgotten a table adopts its files again."""
+        """The explicit location lets a catalog that has forgotten a table adopt its files."""
         if self.spark.catalog.tableExists(self.sql_name(name)):
             return
         folder = self._folder(name)

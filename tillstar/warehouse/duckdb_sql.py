@@ -65,7 +65,8 @@ GROWTH_BY_STAGED_BATCH = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, stored AS rows_before, stored + added AS rows_after,
                stored + added AS distinct_keys
         FROM (SELECT (SELECT count(*) FROM {table}) AS stored, count(*) AS added
-              FROM (SELECT {offered} FROM {_ACCEPTED_STAGING} EXCEPT SELECT {stored} FROM {table}))"""
+              FROM (SELECT {offered} FROM {_ACCEPTED_STAGING}
+                    EXCEPT SELECT {stored} FROM {table}))"""
     for table, (stored, offered) in _IDENTITIES.items()
 )
 
