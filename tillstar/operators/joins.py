@@ -18,6 +18,7 @@ MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 HOT_KEY_SHARE = 0.01
 
 _HOT_KEY_SAMPLE = 0.02
+_SALTS_PER_PARTITION = 8
 _OVERHEAD_PER_VALUE = 16
 
 
@@ -46,7 +47,7 @@ def lookup(
     profiled = rows if keys_like is None else keys_like
     sample = profiled.sample(_HOT_KEY_SAMPLE, seed=0).select(key_hash.alias("key"))
     is_hot = key_hash.isin(sample.freqItems(["key"], HOT_KEY_SHARE).first()[0])
-    salts = shuffle_partitions(rows.sparkSession)
+    salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     one_salt = F.when(is_hot, F.pmod(F.hash(*spread_by), F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     salted, repeated = rows.withColumn("_salt", one_salt), table.withColumn("_salt", every_salt)

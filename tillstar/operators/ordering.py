@@ -29,12 +29,13 @@ def number_rows(
     """
     slice_keys = [*order_by, "_slice"]
     sliced = df.withColumn("_slice", F.pmod(F.xxhash64(*identity), F.lit(NUMBERING_SLICES)))
-    up_to_slice = Window.orderBy(*slice_keys).rowsBetween(Window.unboundedPreceding, 0)
-    offsets = (
-        sliced.groupBy(*slice_keys)
-        .count()
-        .select(*slice_keys, (F.sum("count").over(up_to_slice) - F.col("count")).alias("_offset"))
-    )
+    sizes = sliced.groupBy(*slice_keys).agg(F.count("*").alias("_rows"))
+    offsets = sizes.withColumn("_offset", _before("_rows", ["_slice"], within=order_by))
+    if order_by:
+        labels = sizes.groupBy(*order_by).agg(F.sum("_rows").alias("_rows"))
+        starts = labels.select(*order_by, _before("_rows", order_by).alias("_start"))
+        offsets = offsets.join(starts, list(order_by))
+        offsets = offsets.withColumn("_offset", F.col("_start") + F.col("_offset"))
     place = F.row_number().over(Window.partitionBy(*slice_keys).orderBy(*identity))
     return sliced.join(offsets, slice_keys).select(
         (F.col("_offset") + place + after).alias(name), *df.columns
@@ -54,13 +55,12 @@ def running_totals(
         df.repartitionByRange(*groups, order_by).withColumn("_slice", F.spark_partition_id())
     )
     group = Window.partitionBy(*groups)
-    earlier_slices = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         sliced.groupBy(*slice_keys)
         .agg(*(F.sum(amount).alias(amount) for amount in amounts))
         .select(
             *slice_keys,
-            *(F.sum(amount).over(earlier_slices).alias(f"_before_{amount}") for amount in amounts),
+            *(_before(amount, ["_slice"], groups).alias(f"_before_{amount}") for amount in amounts),
             *(F.sum(amount).over(group).alias(f"overall_{amount}") for amount in amounts),
         )
     )
@@ -68,7 +68,7 @@ def running_totals(
         Window.partitionBy(*slice_keys).orderBy(order_by).rowsBetween(Window.unboundedPreceding, 0)
     )
     running = {
-        f"running_{amount}": F.sum(amount).over(so_far) + F.zeroifnull(f"_before_{amount}")
+        f"running_{amount}": F.col(f"_before_{amount}") + F.sum(amount).over(so_far)
         for amount in amounts
     }
     return (
@@ -76,3 +76,9 @@ def running_totals(
         .withColumns(running)
         .select(*df.columns, *running, *(f"overall_{amount}" for amount in amounts))
     )
+
+
+def _before(amount: str, order_by: Sequence[str], within: Sequence[str] = ()) -> Column:
+    """The sum of the earlier rows. Only used on tables with one row per slice or label."""
+    earlier = Window.partitionBy(*within).orderBy(*order_by)
+    return F.zeroifnull(F.sum(amount).over(earlier.rowsBetween(Window.unboundedPreceding, -1)))

@@ -10,6 +10,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.functions.columns import named
 from tillstar.session import map_concurrently
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -45,7 +46,8 @@ def write_table(
     """
     path = f"{folder}/{name}"
     df.write.mode("overwrite").options(**options or {}).partitionBy(*partition_by).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    return stored.select(*map(named, df.columns)) if partition_by else stored
 
 
 def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
@@ -73,10 +75,11 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def make_folder(spark: SparkSession, folder: str) -> None:
-    """Create a folder unless it exists."""
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """Create a folder unless it exists, and return its absolute path."""
     file_system, path = hadoop_path(spark, folder)
     file_system.mkdirs(path)
+    return file_system.makeQualified(path).toString()
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:

@@ -45,7 +45,7 @@ class Warehouse:
         """Create the database if it is missing, by default in Spark's warehouse folder."""
         statement = f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)}"
         if location:
-            self.spark.sql(statement + " LOCATION {location}", location=location)
+            self.spark.sql(statement + " LOCATION {at}", at=make_folder(self.spark, location))
         else:
             self.spark.sql(statement)
 
@@ -133,8 +133,7 @@ class Warehouse:
         """The explicit location lets a catalog that has forgotten a table adopt its files."""
         if self.spark.catalog.tableExists(self.sql_name(name)):
             return
-        folder = self._folder(name)
-        make_folder(self.spark, folder)
+        folder = make_folder(self.spark, self._folder(name))
         definition = f"{self.sql_name(name)} ({columns}) USING parquet {layout}"
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {definition} LOCATION {{at}}", at=folder)
         if name == FACT:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.columns import any_of
 from tillstar.functions.dates import date_key
 from tillstar.operators.groups import first_per_key
-from tillstar.operators.joins import possible_matches
+from tillstar.operators.joins import is_small, possible_matches
 from tillstar.operators.ordering import number_rows
 from tillstar.schema import FACT
 from tillstar.session import map_concurrently
@@ -111,7 +111,11 @@ def load_dimensions(
     highest = highest_keys(warehouse)
 
     def load(dimension: Dimension) -> int:
-        members = dimension.unseen_members(lines, warehouse.table(dimension.table), order_by)
+        stored = warehouse.table(dimension.table)
+        members = dimension.unseen_members(lines, stored, order_by)
+        # A small dimension seldom changes, and an append without rows would still leave a file.
+        if is_small(stored) and members.isEmpty():
+            return 0
         keyed = dimension.with_keys(members, highest.get(dimension.key, 0))
         return warehouse.append(dimension.table, keyed)
 
