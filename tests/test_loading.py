@@ -28,7 +28,7 @@ from tillstar.warehouse import dimensions, quarantine, queries
 from tillstar.warehouse.audits import growth_report, orphaned_facts
 from tillstar.warehouse.catalog import Warehouse
 from tillstar.warehouse.loading import LoadResult, load_batch
-from tillstar.warehouse.sandbox import new_sandbox
+from tillstar.warehouse.sandbox import drop_sandboxes, new_sandbox, view_of
 
 
 def load(warehouse, *lines) -> LoadResult:
@@ -81,7 +81,7 @@ def test_a_rejected_batch_leaves_the_star_unchanged(warehouse, caplog):
         assert load(warehouse, *lines) == LoadResult(status, len(lines))
         assert warehouse.table(STAGING).count() == staged
     assert contents(warehouse) == before
-    assert "'new' is described in two ways" in caplog.text and "too_long" in caplog.text
+    assert "'new'} is described in two ways" in caplog.text and "too_long" in caplog.text
 
 
 def test_the_key_of_a_purged_member_is_not_given_out_again(spark, warehouse):
@@ -137,6 +137,23 @@ def test_a_new_catalog_adopts_the_files_of_a_warehouse(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["it's here"]
 
 
+def test_dropping_sandboxes_leaves_the_data_that_they_show(spark, tmp_path):
+    data_dir = write_data_folder(tmp_path, staging_lines=[line(1)])
+    sandbox = view_of(spark, data_dir, [STAGING])
+    assert sandbox.table(STAGING).count() == 1
+    drop_sandboxes()
+    assert not spark.catalog.databaseExists(sandbox.database)
+    assert read_table(spark, data_dir, STAGING).count() == 1
+
+
+def test_a_load_leaves_no_caches_and_a_replay_no_files(spark, warehouse):
+    load(warehouse, line(1))
+    files = {name: set(warehouse.stored(name).inputFiles()) for name in STAR_SCHEMAS}
+    load(warehouse, line(1))
+    assert {name: set(warehouse.stored(name).inputFiles()) for name in STAR_SCHEMAS} == files
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
+
+
 def test_a_quarantined_feed_can_be_replayed(spark, warehouse):
     lines = [line(1, city=None), line(1, segment="First"), line(1), line(2, state="x" * 51)]
     rows = feed_rows(lines)

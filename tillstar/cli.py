@@ -22,6 +22,7 @@ from tillstar.streaming.feed import read_feed
 from tillstar.warehouse import loading, quarantine
 from tillstar.warehouse.catalog import Warehouse
 from tillstar.warehouse.layout import lay_out_fact
+from tillstar.warehouse.sandbox import drop_sandboxes
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
@@ -44,6 +45,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
             if result is not None:
                 result.show(_ROWS_SHOWN, truncate=False)
         finally:
+            drop_sandboxes()
             release_working_folders(spark)
 
 

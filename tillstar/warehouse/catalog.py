@@ -17,7 +17,8 @@ from tillstar.schema import FACT, STAGING, STAR_SCHEMAS, WAREHOUSE_SCHEMAS
 from tillstar.storage import make_folder
 from tillstar.warehouse.star import ORDER_YEAR, Star, date_partition
 
-LOADED_AT = "loaded_at"
+# Epoch milliseconds: Parquet keeps statistics for numbers, but not for Spark's default timestamps.
+LOADED_AT = "loaded_at_ms"
 
 
 @dataclass(frozen=True)
@@ -25,7 +26,7 @@ class Warehouse:
     """A staging table, five dimensions and the sales fact in one database.
 
     The star is insert-only and expects one writer at a time. Besides their declared columns its
-    tables store ``loaded_at``, the time of the load that added a row, and the fact stores its
+    tables store ``loaded_at_ms``, the time of the load that added a row, and the fact stores its
     partition column ``order_year``.
     """
 
@@ -36,7 +37,7 @@ class Warehouse:
         """Create the database and its tables where they are missing; stored rows are kept."""
         self.create_database(location)
         for name, schema in WAREHOUSE_SCHEMAS.items():
-            audit = f", {LOADED_AT} TIMESTAMP" if name in STAR_SCHEMAS else ""
+            audit = f", {LOADED_AT} BIGINT" if name in STAR_SCHEMAS else ""
             layout = f"PARTITIONED BY ({ORDER_YEAR} INT)" if name == FACT else ""
             self._create_table(name, schema.toDDL() + audit, layout)
         return self
@@ -72,8 +73,8 @@ class Warehouse:
 
     def additions(self, since: datetime | None = None) -> Star:
         """The star with only the facts that loads have added, ever or since some time."""
-        loaded_at = F.col(LOADED_AT)
-        added = self.stored(FACT).where(loaded_at >= since if since else loaded_at.isNotNull())
+        earliest = int(since.timestamp() * 1000) if since else 0
+        added = self.stored(FACT).where(F.col(LOADED_AT) >= earliest)
         return self.star().with_fact(added.drop(LOADED_AT))
 
     def snapshot(self) -> Star:
@@ -97,11 +98,12 @@ class Warehouse:
                 .withColumn(ORDER_YEAR, date_partition(ORDER_YEAR))
                 .sortWithinPartitions(ORDER_YEAR, "order_date_key")
             )
-        return append_rows(rows.withColumn(LOADED_AT, F.current_timestamp()), self.sql_name(name))
+        stamped = rows.withColumn(LOADED_AT, F.unix_millis(F.current_timestamp()))
+        return append_rows(stamped, self.sql_name(name))
 
     def import_rows(self, name: str, rows: DataFrame) -> None:
-        """Take over rows of another warehouse, keys and all. Their ``loaded_at`` stays null."""
-        storage = {LOADED_AT: F.lit(None).cast("timestamp")}
+        """Take over rows of another warehouse, keys and all. They get no time of load."""
+        storage = {LOADED_AT: F.lit(None).cast("bigint")}
         if name == FACT:
             storage[ORDER_YEAR] = date_partition(ORDER_YEAR)
         imported = rows.withColumns(storage).select(*self.stored(name).columns)

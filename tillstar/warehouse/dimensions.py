@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -12,13 +13,18 @@ from pyspark.sql import functions as F
 from tillstar.functions.columns import any_of
 from tillstar.functions.dates import date_key
 from tillstar.operators.groups import first_per_key
-from tillstar.operators.joins import is_small, possible_matches
+from tillstar.operators.joins import possible_matches
 from tillstar.operators.ordering import number_rows
 from tillstar.schema import FACT
-from tillstar.session import map_concurrently
+from tillstar.session import run_concurrently
+from tillstar.storage import cached
 from tillstar.warehouse.catalog import Warehouse
 
 
+class MemberConflictError(ValueError):
+    """A batch describes one new member in several ways. Known members cannot conflict."""
+
+
 @dataclass(frozen=True)
 class Dimension:
     """A dimension whose members are told apart by a natural key, compared exactly."""
@@ -48,6 +54,17 @@ class Dimension:
         known = possible_matches(stored.select(*keys), self.mentions(lines), keys)
         return self.offered_by(lines, order_by).join(known, keys, "left_anti")
 
+    def count_checked(self, members: DataFrame) -> int:
+        """The number of new members. Raises :class:`MemberConflictError` if one comes twice."""
+        if not self.attributes:
+            return members.count()
+        disputed = F.when(F.col("count") > 1, F.struct(*self.natural_key))
+        descriptions = members.groupBy(*self.natural_key).count()
+        count, example = descriptions.agg(F.count("*"), F.min(disputed)).first()
+        if example:
+            raise MemberConflictError(f"the new member {example.asDict()} is described in two ways")
+        return count
+
     def with_keys(self, members: DataFrame, highest_key: int) -> DataFrame:
         """New members as rows of the table, numbered on from ``highest_key``."""
         return number_rows(members, self.key, self.natural_key, after=highest_key)
@@ -73,7 +90,8 @@ class DateDimension(Dimension):
         return lines.select(F.explode(F.array("order_date", "ship_date")).alias("full_date"))
 
     def with_keys(self, members: DataFrame, highest_key: int) -> DataFrame:
-        return members.select(
+        # The calendar bounds these rows, so they go into one file.
+        return members.coalesce(1).select(
             date_key("full_date").alias(self.key),
             "full_date",
             F.dayofmonth("full_date").alias("day_num"),
@@ -106,20 +124,31 @@ def load_dimensions(
 ) -> list[int]:
     """Append the unseen members of ``lines`` to each dimension and return how many each got.
 
-    Without ``order_by`` the lines must agree on the attributes of each new member.
+    If the lines describe a new member in two ways, the first by ``order_by`` wins. Without that,
+    :class:`MemberConflictError` is raised before anything is written.
     """
-    highest = highest_keys(warehouse)
+    spark = warehouse.spark
+    with ExitStack() as caches:
+
+        def find(dimension: Dimension) -> DataFrame | None:
+            unseen = dimension.unseen_members(lines, warehouse.table(dimension.table), order_by)
+            members = caches.enter_context(cached(unseen))
+            return members if dimension.count_checked(members) else None
+
+        highest, *found = run_concurrently(
+            spark,
+            partial(highest_keys, warehouse),
+            *(partial(find, dimension) for dimension in dimensions),
+        )
 
-    def load(dimension: Dimension) -> int:
-        stored = warehouse.table(dimension.table)
-        members = dimension.unseen_members(lines, stored, order_by)
-        # A small dimension seldom changes, and an append without rows would still leave a file.
-        if is_small(stored) and members.isEmpty():
-            return 0
-        keyed = dimension.with_keys(members, highest.get(dimension.key, 0))
-        return warehouse.append(dimension.table, keyed)
+        def add(dimension: Dimension, members: DataFrame | None) -> int:
+            if members is None:
+                return 0
+            keyed = dimension.with_keys(members, highest.get(dimension.key, 0))
+            return warehouse.append(dimension.table, keyed)
 
-    return map_concurrently(warehouse.spark, load, dimensions)
+        additions = zip(dimensions, found, strict=True)
+        return run_concurrently(spark, *(partial(add, *addition) for addition in additions))
 
 
 def highest_keys(warehouse: Warehouse) -> dict[str, int]:
@@ -137,12 +166,3 @@ def highest_keys(warehouse: Warehouse) -> dict[str, int]:
     beyond = warehouse.table(FACT).where(any_of(F.col(key) > stored[key] for key in keys))
     highest = [F.greatest(F.max(key), F.lit(stored[key])).alias(key) for key in keys]
     return beyond.agg(*highest).first().asDict()
-
-
-def conflicting_customers(lines: DataFrame, customers: DataFrame) -> DataFrame:
-    """The ids of new customers whom ``lines`` describe in more than one way.
-
-    Known customers cannot conflict: whatever a batch says about them is ignored.
-    """
-    descriptions = CUSTOMER.unseen_members(lines, customers).groupBy("customer_id").count()
-    return descriptions.where(F.col("count") > 1).select("customer_id")

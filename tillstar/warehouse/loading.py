@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from tillstar.schema import BIGINT, INT, STAGING, TEXT, struct_of
 from tillstar.session import small_frame
 from tillstar.warehouse.catalog import Warehouse
-from tillstar.warehouse.dimensions import CUSTOMER, conflicting_customers, load_dimensions
+from tillstar.warehouse.dimensions import MemberConflictError, load_dimensions
 from tillstar.warehouse.facts import load_facts
 from tillstar.warehouse.staging import BatchCheck, check_deliveries, line_fault, refresh_staging
 
@@ -43,14 +43,6 @@ LOAD_LOG_SCHEMA = struct_of(
 )
 
 
-def has_customer_conflict(warehouse: Warehouse, lines: DataFrame) -> bool:
-    """Whether ``lines`` describe a new customer in two ways. One such customer is logged."""
-    conflict = conflicting_customers(lines, warehouse.table(CUSTOMER.table)).first()
-    if conflict:
-        log.warning("Rejected a batch: new customer %r is described in two ways", conflict[0])
-    return conflict is not None
-
-
 def load_batch(
     warehouse: Warehouse, lines: DataFrame, check: BatchCheck | None = None
 ) -> LoadResult:
@@ -62,9 +54,11 @@ def load_batch(
     if check.refusal:
         return LoadResult(check.refusal, check.lines_read)
     staged = warehouse.table(STAGING)
-    if has_customer_conflict(warehouse, staged):
+    try:
+        members_added = load_dimensions(warehouse, staged)
+    except MemberConflictError as conflict:
+        log.warning("Rejected a batch of %d lines: %s", check.lines_read, conflict)
         return LoadResult("customer_conflict", check.lines_read)
-    members_added = load_dimensions(warehouse, staged)
     return LoadResult(LOADED, check.lines_read, *members_added, load_facts(warehouse, staged))
 
 

@@ -38,6 +38,10 @@ def load_with_quarantine(warehouse: Warehouse, feed: DataFrame) -> int:
         invalid = checked.where(F.col("reason").isNotNull())
         valid = checked.where(F.col("reason").isNull()).select(*FEED_SCHEMA.names)
 
+        def set_invalid_aside() -> None:
+            if not invalid.isEmpty():
+                append_unseen(invalid, quarantine, _ARRIVAL)
+
         def accept_new_lines() -> None:
             winners = first_unseen_rows(valid, loaded_row_ids(warehouse), ["row_id"], _ARRIVAL)
             winners.write.insertInto(accepted, overwrite=True)
@@ -45,7 +49,7 @@ def load_with_quarantine(warehouse: Warehouse, feed: DataFrame) -> int:
         run_concurrently(
             warehouse.spark,
             accept_new_lines,
-            partial(append_unseen, invalid, quarantine, _ARRIVAL),
+            set_invalid_aside,
             partial(load_dimensions, warehouse, valid, order_by=_ARRIVAL),
         )
     return append_facts(warehouse, warehouse.table(ACCEPTED))

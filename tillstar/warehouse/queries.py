@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 from functools import reduce
@@ -22,6 +23,8 @@ from tillstar.warehouse.layout import lay_out_fact
 from tillstar.warehouse.staging import STAGING_RULES, refresh_staging
 from tillstar.warehouse.star import Star
 
+log = logging.getLogger(__name__)
+
 # A range across a year end and a leap day, a single day, and a year before the first order.
 ACCEPTANCE_RANGES = (
     (date(2023, 3, 15), date(2024, 2, 29)),
@@ -67,11 +70,7 @@ def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers after the staged batch; unchanged if it describes a new one in two ways."""
-    warehouse = sandbox.copy_of(spark, data_dir, [dimensions.CUSTOMER.table])
-    lines = read_table(spark, data_dir, STAGING)
-    if not loading.has_customer_conflict(warehouse, lines):
-        dimensions.load_dimensions(warehouse, lines, [dimensions.CUSTOMER])
-    return _with_new_rows_marked(warehouse, dimensions.CUSTOMER.table)
+    return _load_dimension(spark, data_dir, dimensions.CUSTOMER)
 
 
 def load_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,7 +176,10 @@ def _load_dimension(
     spark: SparkSession, data_dir: str, dimension: dimensions.Dimension
 ) -> DataFrame:
     warehouse = sandbox.copy_of(spark, data_dir, [dimension.table])
-    dimensions.load_dimensions(warehouse, read_table(spark, data_dir, STAGING), [dimension])
+    try:
+        dimensions.load_dimensions(warehouse, read_table(spark, data_dir, STAGING), [dimension])
+    except dimensions.MemberConflictError as conflict:
+        log.warning("Rejected the staged batch: %s", conflict)
     return _with_new_rows_marked(warehouse, dimension.table)
 
 

@@ -15,14 +15,24 @@ from tillstar.storage import working_folder
 from tillstar.warehouse.catalog import Warehouse
 from tillstar.warehouse.star import ORDER_YEAR
 
+_sandboxes: list[Warehouse] = []
+
 
 def new_sandbox(spark: SparkSession) -> Warehouse:
     """A warehouse without tables, in a database and working folder of its own."""
     warehouse = Warehouse(spark, f"sandbox_{uuid.uuid4().hex}")
     warehouse.create_database(working_folder(spark, "sandbox"))
+    _sandboxes.append(warehouse)
     return warehouse
 
 
+def drop_sandboxes() -> None:
+    """Drop the databases that this process made, which a shared metastore would keep for good."""
+    while _sandboxes:
+        warehouse = _sandboxes.pop()
+        warehouse.spark.sql(f"DROP DATABASE IF EXISTS {quoted(warehouse.database)} CASCADE")
+
+
 def copy_of(
     spark: SparkSession, data_dir: str, tables: Collection[str] = tuple(STAR_SCHEMAS)
 ) -> Warehouse:
