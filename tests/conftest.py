@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_data import odd_tables
-from tests.support import setting, write_data_folder
+from tests.support import plans_for_large_tables, write_data_folder
 from tillstar.session import build_session
 from tillstar.storage import release_working_folders
 from tillstar.warehouse.catalog import Warehouse
@@ -21,8 +21,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        # The tests are thousands of tiny jobs, for which the optimizing compiler only costs time.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     with build_session("tillstar-tests", "local[*]", settings) as session:
         session.sparkContext.setLogLevel("ERROR")
@@ -44,11 +42,7 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def without_broadcasts(spark: SparkSession) -> Iterator[None]:
-    """Treat every table as large and keep shuffles spread out, as they are on a cluster."""
-    with (
-        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
-        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
-    ):
+    with plans_for_large_tables(spark):
         yield
 
 

@@ -115,6 +115,16 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
         spark.conf.set(name, previous)
 
 
+@contextmanager
+def plans_for_large_tables(spark: SparkSession) -> Iterator[None]:
+    """Treat every table as large and keep shuffles spread out, as they are on a cluster."""
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+    ):
+        yield
+
+
 def sql_rows(data_dir: str, statement: str, columns: Sequence[str] | None = None) -> list[tuple]:
     """Run a statement in DuckDB over the tables of a data folder."""
     with duckdb.connect() as connection:

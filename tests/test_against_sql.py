@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plans_for_large_tables
 from tillstar.cleaning import duckdb_sql as cleaning_sql
 from tillstar.cleaning import queries as cleaning
 from tillstar.exploration import duckdb_sql as exploration_sql
@@ -89,14 +92,25 @@ STATEMENTS = {
     plans.warehouse_report_run: plans_sql.WAREHOUSE_REPORT_RUN,
 }
 
-each_query = pytest.mark.parametrize("query", STATEMENTS)
 
+@pytest.fixture(scope="module", params=["everyday", "odd"])
+def comparisons(request, spark, data_dir, odd_dir):
+    """The selected comparisons, started side by side because each leaves most cores idle.
+
+    The odd rows also go through the plans that large tables get.
+    """
+    is_odd = request.param == "odd"
+    folder = odd_dir if is_odd else data_dir
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    selected = [case["query"] for case in cases if case["comparisons"] == request.param]
+
+    def compare(query):
+        assert_matches_sql(query(spark, folder), folder, STATEMENTS[query])
 
-@each_query
-def test_everyday_rows(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), data_dir, STATEMENTS[query])
+    with plans_for_large_tables(spark) if is_odd else nullcontext(), ThreadPoolExecutor(3) as pool:
+        yield {query: pool.submit(compare, query) for query in selected}
 
 
-@each_query
-def test_odd_rows_with_the_plans_for_large_tables(spark, odd_dir, without_broadcasts, query):
-    assert_matches_sql(query(spark, odd_dir), odd_dir, STATEMENTS[query])
+@pytest.mark.parametrize("query", STATEMENTS)
+def test_agrees_with_duckdb(comparisons, query):
+    comparisons[query].result()

@@ -133,5 +133,9 @@ def test_loading_and_streaming_a_feed(spark, run, database, tmp_path):
 
 
 def test_running_a_named_query(spark, run, odd_dir, tmp_path):
-    run("query", "top_products", odd_dir, "--output", tmp_path)
-    assert spark.read.parquet(str(tmp_path / "top_products")).count() == 5
+    assert run("query", "top_products", odd_dir).count() == 5
+    run("query", "approx_outliers_cap", odd_dir, "--output", tmp_path)
+    fences = spark.read.parquet(str(tmp_path / "approx_outliers_cap")).first()
+    sales = values(spark.read.parquet(str(tmp_path / "capped")), "sales")
+    assert len(sales) == pq.read_metadata(f"{odd_dir}/order_sheet.parquet").num_rows
+    assert max(filter(None, sales)) == fences.upper_fence

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections import defaultdict
 from decimal import Decimal
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -117,7 +118,7 @@ def test_category_year_kpis(spark, run_with_a_crash, without_broadcasts):
 
 
 def test_discount_alerts(spark, run_with_a_crash):
-    customers = frame(spark, "dim_customer", TABLES["dim_customer"])
+    customers = partial(frame, spark, "dim_customer", TABLES["dim_customer"])
     segments = {row["customer_id"]: row["segment"] for row in TABLES["dim_customer"]}
     excessive = [row for row in FEED if row["row_id"] and (row["discount"] or 0) > Decimal("0.2")]
     expected = [

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.cleaning import features, missing, narrowing, outliers, profiling
 from tillstar.cleaning.orders import CAPPED_COLUMNS, CATEGORICAL_COLUMNS, DEFAULT_FILLS
 from tillstar.sources.tables import read_order_sheet
-from tillstar.storage import materialize
+from tillstar.storage import output_folder, write_table
 
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,17 +35,19 @@ def outliers_remove(spark: SparkSession, data_dir: str) -> DataFrame:
     return outliers.remove_outliers(read_order_sheet(spark, data_dir), CAPPED_COLUMNS)
 
 
-def outliers_remove_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
+def outliers_remove_until_stable(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store the rows that repeated outlier removal leaves, and report each repetition."""
     trimmed = outliers.remove_until_stable(read_order_sheet(spark, data_dir), CAPPED_COLUMNS)
-    materialize(trimmed.rows)
+    write_table(trimmed.rows, output_folder(spark, output), "trimmed")
     return trimmed.report
 
 
-def approx_outliers_cap(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_outliers_cap(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the sheet capped at estimated fences, and report those fences."""
     capped = outliers.cap_approximately(read_order_sheet(spark, data_dir), CAPPED_COLUMNS)
-    materialize(capped.rows)
+    write_table(capped.rows, output_folder(spark, output), "capped")
     return capped.report
 
 
@@ -66,8 +68,8 @@ def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.with_features(read_order_sheet(spark, data_dir))
 
 
-def narrow_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def narrow_types(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the sheet in its smallest safe types, and report the type of each column."""
     sheet = read_order_sheet(spark, data_dir)
-    stored = materialize(narrowing.narrow(sheet))
+    stored = write_table(narrowing.narrow(sheet), output_folder(spark, output), "narrowed")
     return narrowing.narrowing_report(sheet, stored, CATEGORICAL_COLUMNS)

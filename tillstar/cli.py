@@ -6,6 +6,7 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,7 +90,7 @@ def build_parser() -> ArgumentParser:
     query = add("query", _query)
     query.add_argument("name", choices=sorted(named_queries()))
     query.add_argument("data_dir")
-    query.add_argument("--output", help="a folder to write the whole result to")
+    query.add_argument("--output", help="a folder for the whole result and what else it writes")
     return parser
 
 
@@ -184,12 +185,14 @@ def _stream_load(spark: SparkSession, options: Namespace) -> None:
 def _stream_alerts(spark: SparkSession, options: Namespace) -> None:
     """Raise alerts for deep discounts as feed files arrive."""
     feed = read_feed(spark, options.inbox, options.max_files)
-    customers = _warehouse(spark, options).star().customers
+    customers = partial(_warehouse(spark, options).refreshed, "dim_customer")
     job = alerts.start_discount_alerts(feed, customers, options.output, interval=options.interval)
     job.awaitTermination()
 
 
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run one named query on a data folder of Parquet tables."""
-    result = named_queries()[options.name](spark, options.data_dir)
+    query = named_queries()[options.name]
+    writes_tables = "output" in inspect.signature(query).parameters
+    result = query(spark, options.data_dir, **({"output": options.output} if writes_tables else {}))
     return write_table(result, options.output, options.name) if options.output else result

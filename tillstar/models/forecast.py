@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstar.functions.columns import as_rows
 from tillstar.functions.dates import months_apart
 from tillstar.functions.money import TOTAL, total
 from tillstar.schema import DOUBLE, INT, TEXT, struct_of
@@ -36,16 +37,18 @@ _MAX_LOG_SHAPE = 30
 def forecast_sales(star: Star) -> DataFrame:
     """24 rows per sub-category: 12 ``backtest`` months with their actual sales, 12 ``future``."""
     monthly = materialize(_monthly_sales(star))
-    latest = F.lit(monthly.agg(F.max("year_month")).first()[0]).cast("date")
+    span = monthly.agg(F.min("year_month"), F.max("year_month")).first()
+    earliest, latest = (F.lit(month).cast("date") for month in span)
     monthly = monthly.withColumn("month", months_apart(latest, "year_month")).drop("year_month")
-    kinds = F.explode(F.create_map(*(F.lit(x) for item in LAST_KNOWN_MONTH.items() for x in item)))
-    history = monthly.select("*", kinds.alias("kind", "last_known")).withColumn(
-        "is_known", F.col("month") <= F.col("last_known")
-    )
+    kinds = as_rows({"kind": kind, "last_known": last} for kind, last in LAST_KNOWN_MONTH.items())
+    history = monthly.select("*", kinds).where(F.col("month") <= F.col("last_known"))
+    months = F.sequence(months_apart(latest, earliest) - SEASON, F.col("last_known") + SEASON)
     grid = (
-        history.select("kind", "last_known", "sub_category")
+        monthly.select("sub_category")
         .distinct()
-        .join(_business_shape(history), "kind")
+        .select("*", kinds)
+        .withColumn("month", F.explode(months))
+        .join(_business_shape(history), ["kind", "month"])
         .join(monthly, ["sub_category", "month"], "left")
     )
     is_backtest = F.col("kind") == "backtest"
@@ -78,8 +81,7 @@ def _business_shape(history: DataFrame) -> DataFrame:
     # Weighting by precision keeps a few huge lines in one sub-category from posing as a season.
     weight = F.try_divide(F.sum(sales).over(series), F.sum("variance").over(series))
     activity = (
-        history.where("is_known")
-        .select("kind", "month", F.zeroifnull(sales * weight).alias("activity"))
+        history.select("kind", "month", F.zeroifnull(sales * weight).alias("activity"))
         .groupBy("kind", "month")
         .agg(F.sum("activity").alias("activity"))
         .toArrow()

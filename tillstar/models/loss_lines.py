@@ -22,8 +22,7 @@ def learn_and_score_latest_year(star: Star, model_path: str) -> DataFrame:
     ``model_path`` must be new. With a single year there is nothing to learn or store, and every
     line gets even odds.
     """
-    order_days = star.fact.join(star.order_dates, "order_date_key")
-    new_year = date(order_days.agg(F.max("calendar_year")).first()[0] or date.max.year, 1, 1)
+    new_year = date(_latest_year(star) or date.max.year, 1, 1)
     earlier = _labelled_lines(star.ordered_between(date.min, new_year - timedelta(days=1)))
     latest = _labelled_lines(star.ordered_between(new_year, date.max))
     if _classifier().train(earlier, "is_loss", model_path):
@@ -33,6 +32,17 @@ def learn_and_score_latest_year(star: Star, model_path: str) -> DataFrame:
     return scored.select("sales_key", "is_loss", "loss_probability")
 
 
+def _latest_year(star: Star) -> int | None:
+    return (
+        star.fact.join(star.order_dates, "order_date_key")
+        .groupBy("product_key")
+        .agg(F.max("calendar_year").alias("year"))
+        .join(star.products, "product_key", "left_semi")
+        .agg(F.max("year"))
+        .first()[0]
+    )
+
+
 def _labelled_lines(star: Star) -> DataFrame:
     dated = star.fact.join(star.order_dates, "order_date_key", "left_semi")
     lines = star.join_products(dated, "category", "sub_category")

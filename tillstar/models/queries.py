@@ -1,4 +1,4 @@
-"""The models, learned from a data folder. Stored models go to a working folder."""
+"""The models, learned from a data folder."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.cleaning.orders import capped_lines
 from tillstar.models import forecast, loss_lines, regression, repeat_purchase
 from tillstar.sources.tables import read_order_sheet
-from tillstar.storage import working_folder
+from tillstar.storage import output_folder
 from tillstar.warehouse.star import Star
 
 
@@ -21,16 +21,20 @@ def discount_break_even(spark: SparkSession, data_dir: str) -> DataFrame:
     return regression.discount_break_even(Star.from_folder(spark, data_dir))
 
 
-def loss_line_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def loss_line_classifier(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The chance of a loss for each line of the latest year, as earlier years predict it."""
-    star = Star.from_folder(spark, data_dir)
-    return loss_lines.learn_and_score_latest_year(star, working_folder(spark, "loss-model"))
+    model_path = f"{output_folder(spark, output)}/loss_model"
+    return loss_lines.learn_and_score_latest_year(Star.from_folder(spark, data_dir), model_path)
 
 
-def repeat_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_purchase_model(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The chance that each buyer returns within a year of their first order."""
-    star = Star.from_folder(spark, data_dir)
-    return repeat_purchase.learn_and_score_customers(star, working_folder(spark, "repeat-model"))
+    model_path = f"{output_folder(spark, output)}/repeat_model"
+    return repeat_purchase.learn_and_score_customers(Star.from_folder(spark, data_dir), model_path)
 
 
 def monthly_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,11 +76,7 @@ def possible_matches(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Measure ``df`` and hint a broadcast only if it fits.
-
-    Spark cannot tell how small the result of a join or an aggregate is until it has shuffled
-    the other side too, which is the very cost to avoid.
-    """
+    """Measure ``df`` and hint a broadcast only if it fits, to spare a large table a shuffle."""
     size = df.agg(_bytes_in_memory(df)).first()[0]
     return F.broadcast(df) if size <= MAX_BROADCAST_BYTES else df
 

@@ -1,4 +1,4 @@
-"""The end-to-end jobs, run on a data folder. Their outputs go to a working folder."""
+"""The end-to-end jobs, run on a data folder."""
 
 from __future__ import annotations
 
@@ -7,21 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.plans.clean_orders import clean_table
 from tillstar.plans.report_runs import run_exploration, run_warehouse_reports
 from tillstar.sources.tables import read_order_sheet
-from tillstar.storage import working_folder
+from tillstar.storage import output_folder
 from tillstar.warehouse.star import Star
 
 
-def clean_order_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_order_sheet(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Clean the order sheet, store it, and return the stored table."""
-    return clean_table(read_order_sheet(spark, data_dir), working_folder(spark, "cleaning"))
+    return clean_table(read_order_sheet(spark, data_dir), output_folder(spark, output))
 
 
-def exploration_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def exploration_report_run(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write every exploratory analysis of the order sheet and return the manifest."""
-    return run_exploration(read_order_sheet(spark, data_dir), working_folder(spark, "exploration"))
+    return run_exploration(read_order_sheet(spark, data_dir), output_folder(spark, output))
 
 
-def warehouse_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_report_run(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write every standard report of the star and return the manifest."""
     star = Star.from_folder(spark, data_dir)
-    return run_warehouse_reports(star, working_folder(spark, "reports"))
+    return run_warehouse_reports(star, output_folder(spark, output))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.reports import customers, kpis, lines, products, profitability, trends
 from tillstar.sources.tables import read_table
-from tillstar.storage import materialize
+from tillstar.storage import output_folder, write_table
 from tillstar.warehouse.star import Star
 
 
@@ -21,10 +21,13 @@ def kpi_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.by_date_range(Star.from_folder(spark, data_dir), periods)
 
 
-def approx_distinct_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_kpis(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store a small summary per order day and answer ``kpi_periods`` from those alone."""
-    summaries = materialize(kpis.daily_summaries(Star.from_folder(spark, data_dir)))
-    return kpis.approx_by_date_range(summaries, read_table(spark, data_dir, "kpi_periods"))
+    summaries = kpis.daily_summaries(Star.from_folder(spark, data_dir))
+    stored = write_table(summaries, output_folder(spark, output), "daily_summaries")
+    return kpis.approx_by_date_range(stored, read_table(spark, data_dir, "kpi_periods"))
 
 
 def kpi_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

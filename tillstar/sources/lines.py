@@ -42,18 +42,18 @@ def number_lines(scanned: DataFrame, partition_by: Sequence[str] = ()) -> DataFr
     parsed from them is parsed only once. A line's number is its place within its split of the
     file plus the lines of the splits before it; no line is sorted or moved to find it.
     """
-    placed = scanned.withColumn("_place", F.monotonically_increasing_id())
-    stored = materialize(placed, partition_by)
+    place = {"_split": F.xxhash64(*_SPLIT), "_place": F.monotonically_increasing_id()}
+    stored = materialize(scanned.withColumns(place), partition_by)
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("_split_start"))
-    shifts = (
-        stored.groupBy(*_SPLIT)
+    shifts = materialize(
+        stored.groupBy("_split", *_SPLIT)
         .agg(F.count("*").alias("lines"), F.max("_place").alias("last_place"))
-        .select(*_SPLIT, (lines_so_far - F.col("last_place")).alias("_shift"))
+        .select("_split", (lines_so_far - F.col("last_place")).alias("_shift"))
     )
     return (
-        stored.join(broadcast_if_small(shifts), _SPLIT)
+        stored.join(broadcast_if_small(shifts), "_split")
         .withColumn("line_no", F.col("_place") + F.col("_shift"))
-        .drop("_split_start", "_place", "_shift")
+        .drop("_split", "_split_start", "_place", "_shift")
     )
 
 

@@ -25,6 +25,11 @@ def working_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
+def output_folder(spark: SparkSession, output: str | None) -> str:
+    """``output``, or a working folder for a caller who does not keep what a job writes."""
+    return output or working_folder(spark, "output")
+
+
 def release_working_folders(spark: SparkSession) -> None:
     """Remove the working folders that this process made. DataFrames that read them are void."""
     while _working_folders:

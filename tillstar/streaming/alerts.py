@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,19 +22,20 @@ _AMOUNTS = ("discount", "sales", "profit")
 
 def start_discount_alerts(
     feed: DataFrame,
-    customers: DataFrame,
+    read_customers: Callable[[], DataFrame],
     output: str,
     limit: Decimal = APPROVAL_LIMIT,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Store one alert for each row id, when it first arrives with a discount above ``limit``.
 
-    Other faults of a line do not suppress its alert, and its customer may be unknown.
+    Other faults of a line do not suppress its alert, and its customer may be unknown. The
+    customers are read anew for each batch, so an alert shows the segment stored at its time.
     """
     alerts = _alert_table(output)
-    segments = customers.select("customer_id", F.col("segment").alias("stored_segment"))
 
     def raise_alerts(batch: DataFrame, batch_id: int) -> None:
+        segments = read_customers().select("customer_id", F.col("segment").alias("stored_segment"))
         excessive = batch.where(F.col("row_id").isNotNull() & (F.col("discount") > limit))
         with cached(excessive.select(*_WHO, *_AMOUNTS)) as lines:
             firsts = alerts.first_unseen(lines, batch_id, order_by=["arrival_no"])

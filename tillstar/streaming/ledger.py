@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameReader
 
 from tillstar.operators.groups import first_per_key
 from tillstar.operators.merge import first_unseen_rows
@@ -37,19 +37,23 @@ class Ledger(BatchTable):
         if batch_id == 0:
             return first_per_key(rows, self.keys, order_by)
         reader = rows.sparkSession.read.schema(rows.select(*self.keys).schema)
-
-        def read(runs: Sequence[range]) -> DataFrame:
-            return reader.parquet(*map(self._path_of, runs))
-
         runs = runs_before(batch_id)
-        if len(newest := runs[0]) > 1:
-            parts = [run for run in runs_before(batch_id - 1) if run.start in newest]
-            merged = read([*parts, newest[-1:]]).repartitionByRange(*self.keys)
-            write_table(merged.sortWithinPartitions(*self.keys), self.folder, _run_name(newest))
-        return first_unseen_rows(rows, read(runs), self.keys, order_by)
-
-    def _path_of(self, run: range) -> str:
-        return self.partition(run.start) if len(run) == 1 else f"{self.folder}/{_run_name(run)}"
+        if len(runs[0]) > 1:
+            self._merge(reader, runs[0])
+        return first_unseen_rows(rows, self._read(reader, runs), self.keys, order_by)
+
+    def _merge(self, reader: DataFrameReader, run: range) -> None:
+        """Write the run that the last batch has completed, from the shorter runs within it."""
+        parts = [part for part in runs_before(run[-1]) if part.start in run] + [run[-1:]]
+        merged = self._read(reader, parts).repartitionByRange(*self.keys)
+        write_table(merged.sortWithinPartitions(*self.keys), self.folder, _run_name(run))
+
+    def _read(self, reader: DataFrameReader, runs: Sequence[range]) -> DataFrame:
+        paths = [
+            self.partition(run.start) if len(run) == 1 else f"{self.folder}/{_run_name(run)}"
+            for run in runs
+        ]
+        return reader.parquet(*paths)
 
 
 def runs_before(batch_id: int) -> list[range]:

@@ -24,6 +24,6 @@ def start_warehouse_load(
         load_with_quarantine(Warehouse(batch.sparkSession, warehouse.database), batch)
         # A stream writes through a session of its own; the caller's must list the files anew.
         for table in (*STAR_SCHEMAS, QUARANTINE):
-            warehouse.spark.catalog.refreshTable(warehouse.sql_name(table))
+            warehouse.refreshed(table)
 
     return start_job(feed, output, load, interval)

@@ -25,17 +25,7 @@ _LINE = ", ".join(LINE_COLUMNS)
 _PRODUCT = "product_id, product_name, category, sub_category"
 _LOCATION = "city, state, postal_code, region, country"
 
-# For each table of the star: what identifies a stored row, and what a line offers for it.
-_IDENTITIES = {
-    "dim_customer": ("customer_id", "customer_id"),
-    "dim_product": (_PRODUCT, _PRODUCT),
-    "dim_location": (_LOCATION, _LOCATION),
-    "dim_ship_mode": ("ship_mode", "ship_mode"),
-    "dim_date": ("full_date", "unnest([order_date, ship_date])"),
-    "fact_sales": ("sales_key", "row_id"),
-}
-
-_ACCEPTED_STAGING = """(
+ACCEPTED_STAGING = """(
   SELECT * FROM staging_lines
   WHERE NOT EXISTS (
     SELECT 1 FROM staging_lines ANTI JOIN dim_customer USING (customer_id)
@@ -57,19 +47,10 @@ def stored_lines(lines: str, customers: str) -> str:
                FROM {lines} AS l LEFT JOIN {customers} AS c USING (customer_id)"""
 
 
-_NEW_STAGED = f"(SELECT * FROM {_ACCEPTED_STAGING} ANTI JOIN fact_sales ON sales_key = row_id)"
+_NEW_STAGED = f"(SELECT * FROM {ACCEPTED_STAGING} ANTI JOIN fact_sales ON sales_key = row_id)"
 
 WAREHOUSE_INCREMENTAL_LOAD = stored_lines(_NEW_STAGED, "dim_customer")
 
-GROWTH_BY_STAGED_BATCH = " UNION ALL ".join(
-    f"""SELECT '{table}' AS table_name, stored AS rows_before, stored + added AS rows_after,
-               stored + added AS distinct_keys
-        FROM (SELECT (SELECT count(*) FROM {table}) AS stored, count(*) AS added
-              FROM (SELECT {offered} FROM {_ACCEPTED_STAGING}
-                    EXCEPT SELECT {stored} FROM {table}))"""
-    for table, (stored, offered) in _IDENTITIES.items()
-)
-
 WAREHOUSE_LOAD_WITH_QUARANTINE = f"""
 WITH outcomes AS (
   SELECT arrival_no, load_no, row_id, customer_id,
@@ -139,7 +120,7 @@ FROM (
   FROM fact_sales JOIN dim_product USING (product_key)
   WHERE order_date_key IN (
     SELECT date_key FROM dim_date
-    UNION SELECT {_date_key("unnest([order_date, ship_date])")} FROM {_ACCEPTED_STAGING})
+    UNION SELECT {_date_key("unnest([order_date, ship_date])")} FROM {ACCEPTED_STAGING})
   UNION ALL BY NAME
   SELECT *, CAST(year(order_date) AS INT) AS calendar_year FROM {_NEW_STAGED}
 )

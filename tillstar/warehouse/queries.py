@@ -15,7 +15,7 @@ from tillstar.operators.merge import append_rows, append_unseen
 from tillstar.reports.lines import order_lines
 from tillstar.schema import FACT, STAGING, WAREHOUSE_SCHEMAS
 from tillstar.sources.tables import read_table
-from tillstar.storage import working_folder
+from tillstar.storage import output_folder
 from tillstar.warehouse import audits, dimensions, loading, publishing, quarantine, sandbox
 from tillstar.warehouse.catalog import LOADED_AT, Warehouse
 from tillstar.warehouse.facts import load_facts
@@ -140,9 +140,9 @@ def publish_kpi_function(
     return reduce(DataFrame.unionByName, calls)
 
 
-def layout_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+def layout_fact(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Cluster the fact by order date; returns sales by region and category from the new copy."""
-    return lay_out_fact(Star.from_folder(spark, data_dir), working_folder(spark, "layout"))
+    return lay_out_fact(Star.from_folder(spark, data_dir), output_folder(spark, output))
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
