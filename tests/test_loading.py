@@ -27,7 +27,7 @@ from tillstar.storage import materialize
 from tillstar.warehouse import dimensions, quarantine, queries
 from tillstar.warehouse.audits import growth_report, orphaned_facts
 from tillstar.warehouse.catalog import Warehouse
-from tillstar.warehouse.loading import LoadResult, load_batch
+from tillstar.warehouse.loading import LoadResult, load_batch, resume_load
 from tillstar.warehouse.sandbox import drop_sandboxes, new_sandbox, view_of
 
 
@@ -108,7 +108,8 @@ def test_a_load_that_stops_within_a_write_is_finished_by_a_rerun(warehouse, torn
     stopped = contents(warehouse)
     assert 0 < len(stopped[torn_table]) < 20
     assert set(values(orphaned_facts(warehouse.star()), "orphan_rows")) == {0}
-    load(warehouse, *lines)
+    assert resume_load(warehouse).facts_added == 20 - len(stopped[FACT])
+    assert load(warehouse, *lines) == LoadResult("loaded", 20)
     assert_holds_lines(warehouse, lines)
     assert all(set(stopped[name]) <= set(rows) for name, rows in contents(warehouse).items())
     growth = {name: counts for name, *counts in growth_report(empty, warehouse.star()).collect()}

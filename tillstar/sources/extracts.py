@@ -7,13 +7,13 @@ fields bind to the line columns by position. A field is bare or wrapped in doubl
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType, StringType
+from pyspark.sql.types import DataType, NumericType
 
 from tillstar.functions.columns import evaluated_once
 from tillstar.functions.csv_fields import field_value, is_number, split_record
@@ -23,6 +23,8 @@ from tillstar.storage import write_tables
 
 REJECT_COLUMNS = ("file_name", "line_no", "reason", "column_name", "line_text")
 
+_TEXTS = "_texts"
+
 
 class BadRecordError(ValueError):
     """An extract that was read strictly holds a record that cannot be staged."""
@@ -40,6 +42,15 @@ class RecordFormat:
     limits: Mapping[str, int]
     lenient: bool = False
 
+    @property
+    def parsed_columns(self) -> list[str]:
+        """The columns that hold dates and numbers."""
+        return [name for name, data_type in self.types.items() if data_type != TEXT]
+
+    def text_of(self, name: str) -> Column:
+        """The unquoted field of a column, while a line is being parsed."""
+        return F.get(_TEXTS, list(self.types).index(name))
+
 
 STAGING_FORMAT = RecordFormat(LINE_TYPES, STAGING_LIMITS)
 ANALYST_FORMAT = RecordFormat(ANALYST_LINE_TYPES, limits={}, lenient=True)
@@ -58,40 +69,15 @@ def parse_lines(lines: DataFrame, record_format: RecordFormat = STAGING_FORMAT)
     The reason is the first of ``malformed``, ``missing_value``, ``bad_value`` and ``too_long``
     that applies, and the column is the leftmost one with that fault.
     """
-    types, limits = record_format.types, record_format.limits
-    text = {name: F.get("_texts", index) for index, name in enumerate(types)}
-    parsed = [name for name in types if not isinstance(types[name], StringType)]
-
-    def is_bad(name: str) -> Column:
-        if record_format.lenient and isinstance(types[name], NumericType):
-            return (text[name] != "") & ~is_number(text[name], types[name])
-        return (text[name] != "") & F.isnull(name)
-
-    def first(reason: str, names: Sequence[str], flags: Column, mark: object = True) -> Column:
-        found = F.get(F.lit(list(names)), F.array_position(flags, mark).cast("int") - 1)
-        return F.concat(F.lit(f"{reason}:"), found)
-
-    faults = [F.when(~F.array_size("_texts").eqNullSafe(len(types)), "malformed")]
-    if not record_format.lenient:
-        faults.append(first("missing_value", list(types), F.col("_texts"), mark=""))
-    faults.append(first("bad_value", parsed, F.array(*map(is_bad, parsed))))
-    if limits:
-        allowed = F.lit([limits.get(name) for name in types])
-        overlong = F.zip_with("_texts", allowed, lambda field, limit: F.length(field) > limit)
-        faults.append(first("too_long", list(types), overlong))
-    fault = F.split("_fault", ":")
+    types = record_format.types
+    values = {name: field_value(record_format.text_of(name), types[name]) for name in types}
     return (
-        lines.withColumn("_texts", split_record(F.col("line_text")))
-        .withColumns({name: field_value(text[name], types[name]) for name in parsed})
-        .withColumn("_fault", F.coalesce(*faults))
+        lines.withColumn(_TEXTS, split_record(F.col("line_text")))
+        .withColumns({name: values[name] for name in record_format.parsed_columns})
+        .withColumn("_fault", _first_fault(record_format))
         .withColumn("_fault", evaluated_once(F.col("_fault")))
-        .withColumns({name: field_value(text[name], TEXT) for name in types if name not in parsed})
-        .select(
-            *lines.columns,
-            *types,
-            F.get(fault, 0).alias("reason"),
-            F.get(fault, 1).alias("column_name"),
-        )
+        .withColumns({name: values[name] for name in types if types[name] == TEXT})
+        .select(*lines.columns, *types, "_fault.reason", "_fault.column_name")
     )
 
 
@@ -150,5 +136,34 @@ def stage_extracts(
     return StagedExtracts(*write_tables(tables, output).values())
 
 
+def _first_fault(record_format: RecordFormat) -> Column:
+    """The ``reason`` and ``column_name`` of a record whose dates and numbers have been parsed."""
+    types, parsed = record_format.types, record_format.parsed_columns
+
+    def fault(reason: str, column_name: Column) -> Column:
+        return F.struct(F.lit(reason).alias("reason"), column_name.alias("column_name"))
+
+    def leftmost(reason: str, names: Iterable[str], marks: Column, mark: object = True) -> Column:
+        place = F.array_position(marks, mark).cast("int")
+        return F.when(place > 0, fault(reason, F.get(F.lit(list(names)), place - 1)))
+
+    def is_bad(name: str) -> Column:
+        text = record_format.text_of(name)
+        if record_format.lenient and isinstance(types[name], NumericType):
+            return (text != "") & ~is_number(text, types[name])
+        return (text != "") & F.isnull(name)
+
+    is_malformed = ~F.array_size(_TEXTS).eqNullSafe(len(types))
+    faults = [F.when(is_malformed, fault("malformed", F.lit(None).cast(TEXT)))]
+    if not record_format.lenient:
+        faults.append(leftmost("missing_value", types, F.col(_TEXTS), mark=""))
+    faults.append(leftmost("bad_value", parsed, F.array(*map(is_bad, parsed))))
+    if record_format.limits:
+        limits = F.lit([record_format.limits.get(name) for name in types])
+        overlong = F.zip_with(_TEXTS, limits, lambda text, limit: F.length(text) > limit)
+        faults.append(leftmost("too_long", types, overlong))
+    return F.coalesce(*faults)
+
+
 def _is_record() -> Column:
     return (F.col("line_no") > 1) & ~F.col("line_text").eqNullSafe("")

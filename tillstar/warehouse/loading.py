@@ -46,20 +46,16 @@ LOAD_LOG_SCHEMA = struct_of(
 def load_batch(
     warehouse: Warehouse, lines: DataFrame, check: BatchCheck | None = None
 ) -> LoadResult:
-    """Stage a batch of typed lines and add its unseen members and facts to the star.
-
-    Every line offers members, even one that was loaded before.
-    """
+    """Stage a batch of typed lines and add its unseen members and facts to the star."""
     check = refresh_staging(warehouse, lines, check)
     if check.refusal:
         return LoadResult(check.refusal, check.lines_read)
-    staged = warehouse.table(STAGING)
-    try:
-        members_added = load_dimensions(warehouse, staged)
-    except MemberConflictError as conflict:
-        log.warning("Rejected a batch of %d lines: %s", check.lines_read, conflict)
-        return LoadResult("customer_conflict", check.lines_read)
-    return LoadResult(LOADED, check.lines_read, *members_added, load_facts(warehouse, staged))
+    return _load_staged(warehouse, check.lines_read)
+
+
+def resume_load(warehouse: Warehouse) -> LoadResult:
+    """Finish a load that stopped after staging, from the stored tables alone."""
+    return _load_staged(warehouse, warehouse.table(STAGING).count())
 
 
 def load_deliveries(
@@ -80,3 +76,14 @@ def load_feed(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     results = load_deliveries(warehouse, feed, check_deliveries(feed, line_fault()))
     entries = [(load_no, *result) for load_no, result in results]
     return small_frame(warehouse.spark, entries, LOAD_LOG_SCHEMA)
+
+
+def _load_staged(warehouse: Warehouse, lines_read: int) -> LoadResult:
+    """Every staged line offers members, even one that was loaded before."""
+    staged = warehouse.table(STAGING)
+    try:
+        members_added = load_dimensions(warehouse, staged)
+    except MemberConflictError as conflict:
+        log.warning("Rejected a batch of %d lines: %s", lines_read, conflict)
+        return LoadResult("customer_conflict", lines_read)
+    return LoadResult(LOADED, lines_read, *members_added, load_facts(warehouse, staged))
