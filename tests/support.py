@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillstar.schema import LINE_COLUMNS, STAGING_LIMITS, TABLE_SCHEMAS
+from tillstar.session import setting
 
 HEADERS = [name.replace("sub_", "sub-").replace("_", " ").title() for name in LINE_COLUMNS]
 
@@ -104,17 +105,6 @@ def write_data_folder(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
-@contextmanager
-def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change a session setting for the length of a block."""
-    previous = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, previous)
-
-
 @contextmanager
 def plans_for_large_tables(spark: SparkSession) -> Iterator[None]:
     """Treat every table as large and keep shuffles spread out, as they are on a cluster."""

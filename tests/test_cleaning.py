@@ -8,11 +8,11 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from tests.support import assert_rank_within_tolerance, assert_same_rows, frame, setting, values
+from tests.support import assert_rank_within_tolerance, assert_same_rows, frame, values
 from tillstar.cleaning import features, missing, narrowing, outliers, profiling, queries
 from tillstar.cleaning.orders import clean_orders
 from tillstar.schema import BIGINT, DOUBLE, TEXT, struct_of
-from tillstar.session import small_frame
+from tillstar.session import setting, small_frame
 
 
 def numbers(spark, **columns):

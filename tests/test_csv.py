@@ -9,8 +9,9 @@ from decimal import Decimal
 import pytest
 
 from tests.odd_data import odd_tables
-from tests.support import assert_same_rows, csv_record, frame, line, setting, values, write_extract
+from tests.support import assert_same_rows, csv_record, frame, line, values, write_extract
 from tillstar.schema import LINE_COLUMNS
+from tillstar.session import setting
 from tillstar.sources import extracts
 from tillstar.sources.datasets import read_dataset
 from tillstar.sources.inferred_csv import column_types

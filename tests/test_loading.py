@@ -138,6 +138,14 @@ def test_a_new_catalog_adopts_the_files_of_a_warehouse(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["it's here"]
 
 
+def test_sessions_may_take_turns_at_loading(spark, warehouse):
+    lines = [line(n, customer_id=f"C-{n}") for n in range(2)]
+    assert warehouse.table("dim_customer").isEmpty()
+    load(Warehouse(spark.newSession(), warehouse.database), lines[0])
+    assert load(warehouse, *lines) == LoadResult("loaded", 2, customers_added=1, facts_added=1)
+    assert_holds_lines(warehouse, lines)
+
+
 def test_dropping_sandboxes_leaves_the_data_that_they_show(spark, tmp_path):
     data_dir = write_data_folder(tmp_path, staging_lines=[line(1)])
     sandbox = view_of(spark, data_dir, [STAGING])

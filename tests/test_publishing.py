@@ -9,9 +9,10 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, executed_plan, frame, line, setting, values
+from tests.support import assert_same_rows, executed_plan, frame, line, values
 from tillstar.reports.kpis import for_date_range
 from tillstar.schema import FACT, STAGING
+from tillstar.session import setting
 from tillstar.warehouse import layout, publishing
 from tillstar.warehouse.loading import load_batch
 from tillstar.warehouse.star import Star

@@ -6,7 +6,6 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from functools import partial
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -184,8 +183,11 @@ def _stream_load(spark: SparkSession, options: Namespace) -> None:
 
 def _stream_alerts(spark: SparkSession, options: Namespace) -> None:
     """Raise alerts for deep discounts as feed files arrive."""
-    feed = read_feed(spark, options.inbox, options.max_files)
-    customers = partial(_warehouse(spark, options).refreshed, "dim_customer")
+    feed, warehouse = read_feed(spark, options.inbox, options.max_files), _warehouse(spark, options)
+
+    def customers() -> DataFrame:
+        return warehouse.refresh().star().customers
+
     job = alerts.start_discount_alerts(feed, customers, options.output, interval=options.interval)
     job.awaitTermination()
 

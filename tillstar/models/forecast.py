@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.columns import as_rows
 from tillstar.functions.dates import months_apart
-from tillstar.functions.money import TOTAL, total
+from tillstar.functions.money import TOTAL, line_total, total
 from tillstar.schema import DOUBLE, INT, TEXT, struct_of
 from tillstar.session import small_frame
 from tillstar.storage import materialize
@@ -67,7 +67,7 @@ def _monthly_sales(star: Star) -> DataFrame:
     return (
         star.fact.join(star.order_dates, "order_date_key")
         .groupBy("product_key", "year_month")
-        .agg(total("sales").alias("sales"), F.sum(amount * amount).alias("variance"))
+        .agg(line_total("sales").alias("sales"), F.sum(amount * amount).alias("variance"))
         .join(star.products, "product_key")
         .groupBy("sub_category", "year_month")
         .agg(total("sales").alias("sales"), F.sum("variance").alias("variance"))

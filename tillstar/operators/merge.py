@@ -47,6 +47,7 @@ def append_unseen(
     in their key are skipped. If keys may repeat within the batch, ``order_by`` says which row
     is taken: the first.
     """
+    batch.sparkSession.catalog.refreshTable(table)
     keyed, stored = batch.dropna(subset=list(keys)), batch.sparkSession.table(table)
     if order_by:
         return append_rows(first_unseen_rows(keyed, stored, keys, order_by), table)

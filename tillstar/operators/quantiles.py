@@ -24,6 +24,7 @@ from tillstar.operators.ordering import running_totals
 _LOG_LIMIT = 746
 _BUCKETS_PER_LOG_UNIT = 64
 _ZOOM_BUCKETS = 32_768
+# Room for the buckets of one span in the numbering that all spans of a scan share.
 _STRETCH = 200_000
 
 

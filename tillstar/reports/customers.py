@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tillstar.functions.dates import months_apart
-from tillstar.functions.money import TOTAL, avg_order_value, percent, total
+from tillstar.functions.money import TOTAL, avg_order_value, line_total, percent, total
 from tillstar.operators.groups import with_group_aggregates
 from tillstar.operators.joins import lookup
 from tillstar.operators.ordering import running_totals
@@ -71,7 +71,7 @@ def repeat_customers(star: Star) -> DataFrame:
 
 def segment_order_value(star: Star) -> DataFrame:
     """Buyers, orders, sales and sales per order of each segment, highest sales first."""
-    orders = star.fact.groupBy("customer_key", "order_id").agg(total("sales").alias("sales"))
+    orders = star.fact.groupBy("customer_key", "order_id").agg(line_total("sales").alias("sales"))
     return (
         star.join_customers(orders, "segment")
         .groupBy("segment")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.money import (
     avg_order_value,
+    line_total,
     profit_margin_pct,
     sales_and_profit,
     summed_totals,
@@ -116,7 +117,7 @@ def daily_summaries(star: Star) -> DataFrame:
         .groupBy("order_date_key")
         .agg(
             F.count("*").alias("num_order_lines"),
-            total("sales").alias("total_sales"),
+            line_total("sales").alias("total_sales"),
             # Hashed first, because a sketch would skip an order id without characters.
             F.hll_sketch_agg(F.xxhash64("order_id"), SKETCH_PRECISION).alias("orders"),
             F.hll_sketch_agg("customer_key", SKETCH_PRECISION).alias("customers"),
@@ -161,11 +162,13 @@ def rollup(star: Star) -> DataFrame:
         .select(*ROLLUP_AXES, "order_id", "customer_key", "sales", "profit")
     )
     amounts = lines.groupBy(*ROLLUP_AXES).agg(*sales_and_profit())
+    orders = distinct_cube(lines, ROLLUP_AXES, "order_id", "orders")
+    customers = distinct_cube(lines, ROLLUP_AXES, "customer_key", "customers")
     return (
         amounts.cube(*ROLLUP_AXES)
         .agg(*summed_totals())
-        .unionByName(distinct_cube(lines, ROLLUP_AXES, "order_id", "orders"), True)
-        .unionByName(distinct_cube(lines, ROLLUP_AXES, "customer_key", "customers"), True)
+        .unionByName(orders, allowMissingColumns=True)
+        .unionByName(customers, allowMissingColumns=True)
         .groupBy(*ROLLUP_AXES)
         .agg(
             F.sum("orders").alias("total_orders"),

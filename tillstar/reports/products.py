@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.money import TOTAL, total
+from tillstar.functions.money import TOTAL, line_total, total
 from tillstar.operators.components import connected_components
 from tillstar.operators.groups import with_group_aggregates
 from tillstar.operators.joins import lookup
@@ -35,7 +35,7 @@ def top_products_by_state_year(star: Star, n: int = 5) -> DataFrame:
         star.fact.join(star.order_dates, "order_date_key")
         .join(star.locations, "location_key")
         .groupBy("product_key", "state", "calendar_year")
-        .agg(total("sales").alias("sales"))
+        .agg(line_total("sales").alias("sales"))
         .join(star.products, "product_key")
         .groupBy("state", "calendar_year", "product_name")
         .agg(total("sales").alias("total_revenue"))

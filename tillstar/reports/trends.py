@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.columns import as_rows
-from tillstar.functions.money import TOTAL, growth_pct, summed_totals, total
+from tillstar.functions.money import TOTAL, growth_pct, line_total, summed_totals, total
 from tillstar.warehouse.star import Star
 
 
@@ -42,7 +42,7 @@ def product_monthly_growth(star: Star) -> DataFrame:
     months = (
         star.fact.join(star.order_dates, "order_date_key")
         .groupBy("product_key", "year_month")
-        .agg(total("sales").alias("sales"))
+        .agg(line_total("sales").alias("sales"))
         .join(star.products, "product_key")
         .groupBy("product_id", "year_month")
         .agg(total("sales").alias("total_sales"))
@@ -59,7 +59,7 @@ def shipping_backlog(star: Star) -> DataFrame:
     """
     shipments = (
         star.fact.groupBy("ship_mode_key", "order_date_key", "ship_date_key")
-        .agg(F.count("*").alias("lines"), total("sales").alias("sales"))
+        .agg(F.count("*").alias("lines"), line_total("sales").alias("sales"))
         .join(star.ship_modes, "ship_mode_key")
         .join(star.order_dates, "order_date_key")
         .join(star.ship_dates, "ship_date_key")

@@ -83,7 +83,8 @@ def parse_lines(lines: DataFrame, record_format: RecordFormat = STAGING_FORMAT)
 
 def with_load_no(scan: DataFrame) -> DataFrame:
     """Files in a subfolder ``load_no=<n>`` belong to that delivery; a flat folder is delivery 1."""
-    return scan if "load_no" in scan.columns else scan.withColumn("load_no", F.lit(1))
+    load_no = F.col("load_no").cast("int") if "load_no" in scan.columns else F.lit(1)
+    return scan.withColumn("load_no", load_no)
 
 
 def read_records(

@@ -15,6 +15,12 @@ from tillstar.session import map_concurrently
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Whatever the session's defaults: replace every partition, and mark a table once it is complete.
+_WHOLE_TABLE = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
+
 _working_folders: list[str] = []
 
 
@@ -50,7 +56,8 @@ def write_table(
     touched.
     """
     path = f"{folder}/{name}"
-    df.write.mode("overwrite").options(**options or {}).partitionBy(*partition_by).parquet(path)
+    writer = df.write.mode("overwrite").options(**_WHOLE_TABLE, **(options or {}))
+    writer.partitionBy(*partition_by).parquet(path)
     stored = df.sparkSession.read.schema(df.schema).parquet(path)
     return stored.select(*map(named, df.columns)) if partition_by else stored
 

@@ -6,25 +6,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillstar.session import setting
 from tillstar.streaming.feed import start_job
 from tillstar.streaming.tables import result_versions
 from tillstar.warehouse.staging import STAGING_RULES
 
+# Rows are counted per hour before they are shuffled, so a few state stores serve any feed.
+STATE_PARTITIONS = 4
+
 
 def hourly_quality(feed: DataFrame) -> DataFrame:
     """Rows, rows that break the staging rules, and the oldest order of each hour of receipt."""
-    return (
-        feed.groupBy(F.window("received_at", "1 hour").start.alias("hour_start"))
-        .agg(
-            F.count("*").alias("num_rows"),
-            F.count_if(STAGING_RULES.has_null()).alias("rows_with_nulls"),
-            F.count_if(STAGING_RULES.is_too_long()).alias("rows_too_long"),
-            F.min("order_date").alias("oldest_order_date"),
-        )
+    return feed.groupBy(F.window("received_at", "1 hour").start.alias("hour_start")).agg(
+        F.count("*").alias("num_rows"),
+        F.count_if(STAGING_RULES.has_null()).alias("rows_with_nulls"),
+        F.count_if(STAGING_RULES.is_too_long()).alias("rows_too_long"),
+        F.min("order_date").alias("oldest_order_date"),
     )
 
 
 def start_feed_quality(feed: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Keep :func:`hourly_quality` current. Its state is one row per hour, kept open for good."""
-    write_version = result_versions(output).write
-    return start_job(hourly_quality(feed), output, write_version, interval, output_mode="complete")
+    hours, write_version = hourly_quality(feed), result_versions(output).write
+    with setting(feed.sparkSession, "spark.sql.shuffle.partitions", str(STATE_PARTITIONS)):
+        return start_job(hours, output, write_version, interval, output_mode="complete")

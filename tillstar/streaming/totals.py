@@ -69,14 +69,15 @@ def start_category_year_kpis(
             .groupBy(*group)
             .agg(F.count("*").alias("total_orders"))
         )
-        added = lines.groupBy(*group).agg(
+        sums = lines.groupBy(*group).agg(
             F.sum("quantity").alias("total_units_sold"),
             *sales_and_profit(),
             F.count("*").alias("num_order_lines"),
             total("discount").alias("discount_total"),
         )
+        added = sums.unionByName(order_counts, allowMissingColumns=True)
         kpis = (
-            result.with_previous(added.unionByName(order_counts, True), batch_id)
+            result.with_previous(added, batch_id)
             .groupBy(*group)
             .agg(
                 _sum("total_orders"),

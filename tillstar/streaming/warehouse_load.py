@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstar.schema import STAR_SCHEMAS
 from tillstar.streaming.feed import start_job
 from tillstar.warehouse.catalog import Warehouse
 from tillstar.warehouse.quarantine import QUARANTINE, load_with_quarantine
@@ -23,7 +22,7 @@ def start_warehouse_load(
     def load(batch: DataFrame, _batch_id: int) -> None:
         load_with_quarantine(Warehouse(batch.sparkSession, warehouse.database), batch)
         # A stream writes through a session of its own; the caller's must list the files anew.
-        for table in (*STAR_SCHEMAS, QUARANTINE):
-            warehouse.refreshed(table)
+        warehouse.refresh()
+        warehouse.spark.catalog.refreshTable(warehouse.sql_name(QUARANTINE))
 
     return start_job(feed, output, load, interval)

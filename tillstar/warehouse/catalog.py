@@ -67,10 +67,11 @@ class Warehouse:
         """A table with its declared columns."""
         return self.stored(name).drop(LOADED_AT, ORDER_YEAR)
 
-    def refreshed(self, name: str) -> DataFrame:
-        """A table with the rows that other sessions have added since this one first read it."""
-        self.spark.catalog.refreshTable(self.sql_name(name))
-        return self.table(name)
+    def refresh(self) -> Warehouse:
+        """See the rows that other sessions have added since this one first read the star."""
+        for name in STAR_SCHEMAS:
+            self.spark.catalog.refreshTable(self.sql_name(name))
+        return self
 
     def star(self) -> Star:
         """The star in the stored tables."""

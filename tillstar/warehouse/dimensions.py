@@ -128,6 +128,7 @@ def load_dimensions(
     :class:`MemberConflictError` is raised before anything is written.
     """
     spark = warehouse.spark
+    warehouse.refresh()
     with ExitStack() as caches:
 
         def find(dimension: Dimension) -> DataFrame | None:
