@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import (
     assert_same_rows,
+    executed_plan,
     feed_rows,
     frame,
     has_null,
@@ -19,7 +20,8 @@ from tests.support import (
     values,
     write_data_folder,
 )
-from tillstar.operators.merge import append_unseen
+from tillstar.operators import joins
+from tillstar.operators.merge import append_unseen, unseen_rows
 from tillstar.reports.lines import order_lines
 from tillstar.schema import FACT, FEED_SCHEMA, LINE_COLUMNS, STAGING, STAR_SCHEMAS
 from tillstar.sources.tables import read_table
@@ -27,6 +29,7 @@ from tillstar.storage import materialize
 from tillstar.warehouse import dimensions, quarantine, queries
 from tillstar.warehouse.audits import growth_report, orphaned_facts
 from tillstar.warehouse.catalog import Warehouse
+from tillstar.warehouse.facts import loaded_row_ids
 from tillstar.warehouse.loading import LoadResult, load_batch, resume_load
 from tillstar.warehouse.sandbox import drop_sandboxes, new_sandbox, view_of
 
@@ -138,6 +141,21 @@ def test_a_new_catalog_adopts_the_files_of_a_warehouse(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["it's here"]
 
 
+def test_a_bucketed_fact_is_matched_without_a_shuffle(
+    spark, tmp_path, without_broadcasts, monkeypatch
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    lines = [line(n, order_date=date(2020 + n % 3, 1, 1)) for n in range(40)]
+    load(Warehouse(spark, "bucketed").set_up(str(tmp_path), fact_buckets=3), *lines[::2])
+    reopened = Warehouse(spark, "bucketed_reopened").set_up(str(tmp_path), fact_buckets=5)
+    unseen = unseen_rows(frame(spark, STAGING, lines), loaded_row_ids(reopened), ["row_id"])
+    final_plan = executed_plan(unseen).partition("Initial Plan")[0]
+    assert final_plan.count("Exchange") == 1 and "Bucketed: true" in final_plan
+    assert load(reopened, *lines).facts_added == 20
+    assert_holds_lines(reopened, lines)
+    assert reopened.snapshot().fact.count() == 40
+
+
 def test_sessions_may_take_turns_at_loading(spark, warehouse):
     lines = [line(n, customer_id=f"C-{n}") for n in range(2)]
     assert warehouse.table("dim_customer").isEmpty()

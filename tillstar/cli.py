@@ -62,6 +62,7 @@ def build_parser() -> ArgumentParser:
         if warehouse:
             sub.add_argument("--warehouse", required=True, help="the name of the database")
             sub.add_argument("--location", help="its folder, unless the catalog knows it")
+            sub.add_argument("--fact-buckets", type=int, help="bucket a new fact, for huge batches")
         return sub
 
     add("load-extracts", _load_extracts, "folder", warehouse=True)
@@ -105,7 +106,7 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
-    return Warehouse(spark, options.warehouse).set_up(options.location)
+    return Warehouse(spark, options.warehouse).set_up(options.location, options.fact_buckets)
 
 
 def _load_extracts(spark: SparkSession, options: Namespace) -> DataFrame:

@@ -14,12 +14,14 @@ from pyspark.sql.types import StructType
 from tillstar.functions.columns import as_rows, quoted
 from tillstar.operators.merge import append_rows
 from tillstar.schema import FACT, STAGING, STAR_SCHEMAS, WAREHOUSE_SCHEMAS
-from tillstar.storage import make_folder
+from tillstar.storage import make_folder, matching_paths
 from tillstar.warehouse.star import ORDER_YEAR, Star, date_partition
 
 # Epoch milliseconds: Parquet keeps statistics for numbers, but not for Spark's default timestamps.
 LOADED_AT = "loaded_at_ms"
 
+_BUCKETS_MARKER = "_buckets_"
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -33,12 +35,19 @@ class Warehouse:
     spark: SparkSession
     database: str
 
-    def set_up(self, location: str | None = None) -> Warehouse:
-        """Create the database and its tables where they are missing; stored rows are kept."""
+    def set_up(self, location: str | None = None, fact_buckets: int | None = None) -> Warehouse:
+        """Create the database and its tables where they are missing; stored rows are kept.
+
+        ``fact_buckets`` buckets a new fact by its key. Batches too large to broadcast are then
+        matched against it without shuffling it, at the price of a file per bucket and year in each
+        load. The number is recorded with the files and cannot be changed later.
+        """
         self.create_database(location)
+        if fact_buckets and not matching_paths(self.spark, self._folder(FACT)):
+            make_folder(self.spark, f"{self._folder(FACT)}/{_BUCKETS_MARKER}{fact_buckets}")
         for name, schema in WAREHOUSE_SCHEMAS.items():
             audit = f", {LOADED_AT} BIGINT" if name in STAR_SCHEMAS else ""
-            layout = f"PARTITIONED BY ({ORDER_YEAR} INT)" if name == FACT else ""
+            layout = self._fact_layout() if name == FACT else ""
             self._create_table(name, schema.toDDL() + audit, layout)
         return self
 
@@ -98,12 +107,7 @@ class Warehouse:
     def append(self, name: str, rows: DataFrame) -> int:
         """Add the rows of a load to a table of the star and return their number."""
         if name == FACT:
-            # Few, evenly sized files with the days in order; Spark splits a day that is too large.
-            rows = (
-                rows.hint("rebalance", "order_date_key")
-                .withColumn(ORDER_YEAR, date_partition(ORDER_YEAR))
-                .sortWithinPartitions(ORDER_YEAR, "order_date_key")
-            )
+            rows = self._arranged(rows.withColumn(ORDER_YEAR, date_partition(ORDER_YEAR)))
         stamped = rows.withColumn(LOADED_AT, F.unix_millis(F.current_timestamp()))
         return append_rows(stamped, self.sql_name(name))
 
@@ -112,6 +116,8 @@ class Warehouse:
         storage = {LOADED_AT: F.lit(None).cast("bigint")}
         if name == FACT:
             storage[ORDER_YEAR] = date_partition(ORDER_YEAR)
+            if buckets := self._fact_buckets():
+                rows = rows.repartition(buckets, "sales_key")
         imported = rows.withColumns(storage).select(*self.stored(name).columns)
         imported.write.insertInto(self.sql_name(name))
 
@@ -137,6 +143,23 @@ class Warehouse:
 
         return reduce(DataFrame.unionByName, map(describe_table, WAREHOUSE_SCHEMAS))
 
+    def _fact_buckets(self) -> int | None:
+        markers = matching_paths(self.spark, f"{self._folder(FACT)}/{_BUCKETS_MARKER}*")
+        return int(markers[0].rpartition(_BUCKETS_MARKER)[2]) if markers else None
+
+    def _fact_layout(self) -> str:
+        layout = f"PARTITIONED BY ({ORDER_YEAR} INT)"
+        if buckets := self._fact_buckets():
+            layout += f" CLUSTERED BY (sales_key) SORTED BY (order_date_key) INTO {buckets} BUCKETS"
+        return layout
+
+    def _arranged(self, facts: DataFrame) -> DataFrame:
+        """New facts as few, even files with the days in order. Spark splits a day that is large."""
+        if buckets := self._fact_buckets():
+            return facts.repartition(buckets, "sales_key")
+        by_day = facts.hint("rebalance", "order_date_key")
+        return by_day.sortWithinPartitions(ORDER_YEAR, "order_date_key")
+
     def _create_table(self, name: str, columns: str, layout: str = "") -> None:
         """The explicit location lets a catalog that has forgotten a table adopt its files."""
         if self.spark.catalog.tableExists(self.sql_name(name)):
