@@ -152,10 +152,14 @@ def values(df: DataFrame, *columns: str) -> list:
     return [row[0] for row in rows] if len(columns) == 1 else list(map(tuple, rows))
 
 
+def physical_plan(df: DataFrame) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def executed_plan(df: DataFrame) -> str:
     """Run ``df`` and return the physical plan that Spark ended up with."""
     df.collect()
-    return df._jdf.queryExecution().executedPlan().toString()
+    return physical_plan(df)
 
 
 def _same_value(a, b) -> bool:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import nullcontext
 
 import pytest
 
-from tests.support import assert_matches_sql, plans_for_large_tables
+from tests.support import assert_matches_sql, physical_plan, plans_for_large_tables
 from tillstar.cleaning import duckdb_sql as cleaning_sql
 from tillstar.cleaning import queries as cleaning
 from tillstar.exploration import duckdb_sql as exploration_sql
@@ -105,7 +106,9 @@ def comparisons(request, spark, data_dir, odd_dir):
     selected = [case["query"] for case in cases if case["comparisons"] == request.param]
 
     def compare(query):
-        assert_matches_sql(query(spark, folder), folder, STATEMENTS[query])
+        result = query(spark, folder)
+        assert_matches_sql(result, folder, STATEMENTS[query])
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
 
     with plans_for_large_tables(spark) if is_odd else nullcontext(), ThreadPoolExecutor(3) as pool:
         yield {query: pool.submit(compare, query) for query in selected}

@@ -27,6 +27,12 @@ def test_filling_skips_absent_columns_and_drops_index_columns(spark):
     assert_same_rows(filled.collect(), [(5401.0, None), (7.0, None)])
 
 
+def test_a_table_with_nothing_to_clean_passes_through(spark):
+    df = small_frame(spark, [("a",)], struct_of(note=TEXT))
+    cleaned = narrowing.narrow(outliers.cap_outliers(missing.fill_missing(df), ["absent"]))
+    assert cleaned.collect() == df.collect()
+
+
 def test_blank_text_is_not_missing(spark):
     df = small_frame(spark, [("", math.nan), (" ", 1), (None, None)], struct_of(t=TEXT, x=DOUBLE))
     expected = [("t", 1, "string", 3, 2, 1), ("x", 2, "double", 3, 2, 2)]

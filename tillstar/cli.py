@@ -16,6 +16,7 @@ from tillstar.session import build_session
 from tillstar.sources.datasets import read_dataset
 from tillstar.sources.extracts import stage_extracts
 from tillstar.sources.headers import with_snake_case_names
+from tillstar.sources.workbooks import read_columns
 from tillstar.storage import release_working_folders, write_table
 from tillstar.streaming import alerts, quality, totals, warehouse_load
 from tillstar.streaming.feed import read_feed
@@ -164,8 +165,12 @@ def _explore(spark: SparkSession, options: Namespace) -> DataFrame:
     """Profile, clean and analyse order lines from Parquet, CSV or workbooks."""
     if options.input.rstrip("/").endswith(".parquet"):
         sheet = spark.read.parquet(options.input)
+    elif options.input.endswith(".csv"):
+        sheet = with_snake_case_names(read_dataset(spark, options.input))
     else:
-        sheet = with_snake_case_names(read_dataset(spark, options.input, options.sheet))
+        sheets = read_columns(spark, options.input, options.sheet)
+        sheets.report_problems(options.output)
+        sheet = sheets.rows
     return report_runs.run_exploration(sheet, options.output)
 
 
