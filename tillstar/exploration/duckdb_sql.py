@@ -25,8 +25,10 @@ KPI_SUMMARY = (
     + """
 SELECT metric, value
 FROM (
-  SELECT format('${:,.2f}', coalesce(sum(sales), 0)) AS "Total Revenue",
-         format('${:,.2f}', coalesce(sum(profit), 0)) AS "Total Profit",
+  SELECT format('${:,.2f}', round(coalesce(sum(sales::DECIMAL(28, 12)), 0), 2)::DOUBLE)
+           AS "Total Revenue",
+         format('${:,.2f}', round(coalesce(sum(profit::DECIMAL(28, 12)), 0), 2)::DOUBLE)
+           AS "Total Profit",
          format('{:.2f}%', 100 * coalesce(sum(profit), 0) / nullif(sum(sales), 0))
            AS "Overall Profit Margin",
          format('{:,}', count(DISTINCT order_id)) AS "Total Orders",

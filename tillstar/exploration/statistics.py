@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from tillstar.cleaning.missing import nan_to_null
 from tillstar.cleaning.outliers import FENCE_TOLERANCE, IQR_FACTOR
@@ -19,6 +20,7 @@ MEASURES = ("sales", "profit", "quantity", "discount", "shipping_duration", "pro
 
 _PERCENTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 _BOX = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+_EXACT = DecimalType(28, 12)
 
 
 def summary_statistics(df: DataFrame, columns: Sequence[str] = MEASURES) -> DataFrame:
@@ -57,26 +59,30 @@ def kpi_summary(
     quantity: str = "quantity",
     duration: str = "shipping_duration",
 ) -> DataFrame:
-    """Six headline figures as ``(metric, value)`` text. An undefined figure is null."""
+    """Six headline figures as ``(metric, value)`` text. An undefined figure is null.
+
+    Amounts are summed as decimals; as doubles, their cents would depend on the order of the rows.
+    """
     totals = nan_to_null(df).agg(
-        F.zeroifnull(F.sum(named(sales))).alias("sales"),
-        F.zeroifnull(F.sum(named(profit))).alias("profit"),
+        F.zeroifnull(F.sum(named(sales).cast(_EXACT))).alias("sales"),
+        F.zeroifnull(F.sum(named(profit).cast(_EXACT))).alias("profit"),
         F.count_distinct(named(order_id)).alias("orders"),
         F.zeroifnull(F.sum(named(quantity))).alias("units"),
         F.avg(named(duration)).alias("days"),
     )
 
     def dollars(amount: str) -> Column:
-        return F.concat(F.lit("$"), F.format_number(amount, 2))
+        return F.concat(F.lit("$"), F.format_number(F.round(amount, 2), 2))
 
     def shown(pattern: str, number: Column) -> Column:
         return F.when(number.isNotNull(), F.format_string(pattern, number.cast("double")))
 
+    margin = F.try_divide(F.col("profit").cast("double"), F.col("sales").cast("double"))
     # The headline labels and how each figure is written.
     figures = {
         "Total Revenue": dollars("sales"),
         "Total Profit": dollars("profit"),
-        "Overall Profit Margin": shown("%.2f%%", F.try_divide("profit", "sales") * 100),
+        "Overall Profit Margin": shown("%.2f%%", margin * 100),
         "Total Orders": F.format_number("orders", 0),
         "Units Sold": F.format_number("units", 0),
         "Avg Shipping Time": shown("%.1f Days", F.col("days")),
