@@ -42,7 +42,8 @@ def boilerplate_lines(
     """
     if not 0 < max_ratio <= 1:
         raise ValueError("max_ratio must lie above 0 and not above 1.")
-    hashes = F.array_distinct(F.transform(F.filter(lines(named(text)), has_word), _line_hash))
+    hashes = F.transform(F.filter(lines(named(text)), has_word), _line_hash)
+    hashes = F.sort_array(F.array_distinct(hashes))
     pages = materialize(docs.select(_site(host).alias("host"), hashes.alias("hashes")).distinct())
     totals = pages.groupBy("host").agg(F.count("*").alias("host_pages"))
     return (
