@@ -72,7 +72,7 @@ class WordMemo:
         while seen[:kept].nbytes + values[:kept].nbytes > _MEMO_BYTES:
             kept //= 2
         self._words, self._values = seen[:kept], values[:kept]
-        return values.take(coded.indices)
+        return values.take(coded.indices[known:])
 
     def joined(self, texts: pa.Array) -> pa.ListArray:
         """For a function that gives a list per word: those of each text's words, end to end."""
