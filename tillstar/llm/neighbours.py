@@ -217,12 +217,14 @@ def _rerank(batches: Iterator[pa.RecordBatch], k: int, width: int) -> Iterator[p
         for batch in batches
         for run in runs(batch["shard"].to_numpy(), batch["is_query"].to_numpy())
     )
-    for (_, is_query), group in groupby(parts, lambda part: (part["shard"][0], part["is_query"][0])):
-        if not is_query.as_py():
-            shard = pa.concat_batches(list(group))
-            entries = shard["id"].to_numpy(), as_matrix(shard["vector"], width)
+    for _, of_shard in groupby(parts, lambda part: part["shard"][0]):
+        sides = groupby(of_shard, lambda part: part["is_query"][0].as_py())
+        has_no_entries, first_side = next(sides)
+        if has_no_entries:
             continue
-        for part in group:
+        shard = pa.concat_batches(list(first_side))
+        entries = shard["id"].to_numpy(), as_matrix(shard["vector"], width)
+        for part in (part for _, side in sides for part in side):
             for start in range(0, len(part), _QUERIES_AT_ONCE):
                 block = part[start : start + _QUERIES_AT_ONCE]
                 queries = block["id"].to_numpy(), as_matrix(block["vector"], width)
