@@ -109,7 +109,8 @@ def _weigh(rows: DataFrame) -> DataFrame:
     ones, seen = F.col("ones"), F.col("seen")
     chance = (F.when(F.col("bit"), ones).otherwise(seen - ones) + 0.5) / (seen + 1)
     halves = _log_gamma(ones + 0.5) + _log_gamma(seen - ones + 0.5)
-    rows = rows.withColumn("own", halves - _log_gamma(seen + 1.0) - math.log(math.pi))
+    estimate = halves - _log_gamma(seen + 1.0) - math.log(math.pi)
+    rows = rows.withColumn("own", F.when(seen > 0, estimate).otherwise(0.0))
     weighted = own = F.col("own")
     if "children" in rows.columns:
         gain = F.col("children") - own
