@@ -35,11 +35,15 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * log_odds)
 
 
-def fit_weights(examples: Examples, width: int, sparsity: float) -> tuple[float, np.ndarray]:
-    """The intercept and ``width`` weights that minimise log loss plus ``sparsity`` times their sum.
+def fit_weights(
+    examples: Examples, expected: np.ndarray, costs: np.ndarray
+) -> tuple[float, np.ndarray]:
+    """The intercept and weights that minimise the log loss and two penalties.
 
-    Each sweep takes one damped Newton step for every weight that is in use or would like to be.
+    A weight pays its cost for every unit, and a little for its squared distance from the expected
+    one. Each sweep takes a damped Newton step for every weight that is in use or would like to be.
     """
+    width, pulls = len(costs), costs - _RIDGE * expected
     order = np.argsort(examples.columns, kind="stable")
     bounds = offsets_of(np.bincount(examples.columns, minlength=width))
     labels, importance = examples.labels, examples.importance
@@ -58,11 +62,11 @@ def fit_weights(examples: Examples, width: int, sparsity: float) -> tuple[float,
         steps = [move(documents, np.ones(len(documents)), intercept, 0.0, -np.inf)]
         intercept += steps[0]
         errors = (importance * (sigmoid(log_odds) - labels))[examples.rows] * examples.signs
-        wanted = np.bincount(examples.columns, errors, width) < -sparsity
+        wanted = np.bincount(examples.columns, errors, width) < -pulls
         for column in np.flatnonzero(wanted | (weights > 0)):
             cells = order[bounds[column] : bounds[column + 1]]
             rows, signs = examples.rows[cells], examples.signs[cells]
-            steps.append(move(rows, signs, weights[column], sparsity, 0.0))
+            steps.append(move(rows, signs, weights[column], pulls[column], 0.0))
             weights[column] += steps[-1]
         if max(map(abs, steps)) < _TOLERANCE:
             break

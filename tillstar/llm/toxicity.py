@@ -7,6 +7,8 @@ change in score to the loss.
 The model is a logistic regression on which words and word stems a text holds. Its weights are never
 negative, so harmless text cannot dilute an insult, however long the document is. Spark samples the
 rows, finds their features and pairs, picks the telling features, and scores the corpus in one scan.
+A feature with strong evidence of its own is drawn towards its own log odds, so that an insult counts
+even if training only ever saw it beside others.
 """
 
 from __future__ import annotations
@@ -26,13 +28,17 @@ from tillstar.functions.columns import named
 from tillstar.llm.batches import SLICE_BYTES, WordMemo, offsets_of, run_starts, text_slices
 from tillstar.llm.counterfactuals import IDENTITY_TERMS, TERM, sentence_pairs, swaps_of
 from tillstar.llm.sparse_logistic import Examples, fit_weights, sigmoid
-from tillstar.llm.text import or_empty
+from tillstar.llm.text import let, or_empty, words
 from tillstar.storage import materialize
 
 THRESHOLD = 0.7
 
-_STEM_LENGTHS = (4, 5, 6)
+_STEM_LENGTHS = (4, 5, 6, 7)
 _FEATURE_BITS = 31
+_SHINGLE_WORDS = 5
+
+# The log odds against any one feature being toxic, before its documents are seen.
+_DOUBT = 7.0
 
 
 class Training(NamedTuple):
@@ -40,7 +46,7 @@ class Training(NamedTuple):
 
     max_documents: int = 20_000
     max_features: int = 1_000
-    sparsity: float = 0.3
+    sparsity: float = 1.5
     pairing: float = 1.0
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
 
@@ -66,8 +72,9 @@ def fit_toxicity(
     """Fit on at most ``training.max_documents`` labelled documents, chosen by a hash of their id.
 
     Null ids and null labels are left out. An id that is labelled twice is toxic if either label
-    says so, and of several texts with one id the greatest is used. Without examples of both kinds
-    the model gives every text the smoothed share of toxic labels, which is 0.5 without any.
+    says so, and of several texts with one id the greatest is used. Copies with one label count
+    once, as do most near copies. Without examples of both kinds the model gives every text the
+    smoothed share of toxic labels, which is 0.5 without any.
     """
     marks = labels.select(named(doc_id), named(label).cast("int") > 0).toDF("id", "toxic").dropna()
     marks = marks.groupBy("id").agg(F.max("toxic").alias("toxic"))
@@ -78,14 +85,20 @@ def fit_toxicity(
         .join(F.broadcast(chosen), "id")
         .groupBy("id", "toxic")
         .agg(F.max("text").alias("text"))
+        .groupBy(_least_shingle(F.col("text")).alias("family"), "toxic")
+        .agg(F.min(F.struct("id", "text")).alias("first"))
+        .select("toxic", "first.*")
         .withColumn("features", _features(F.col("text")))
     )
-    telling = _telling_features(sample, training.max_features)
+    screened = _screen_features(sample).limit(training.max_features).toArrow().sort_by("feature")
+    telling = screened["feature"].to_pylist()
     wanted = F.from_json(F.lit(str(telling)), "array<int>")
     rows = sample.select("id", "toxic", F.array_intersect("features", wanted).alias("features"))
     pairs = _pair_differences(sample, telling, training.identity_terms)
     examples = _examples(rows.toArrow().sort_by("id"), pairs.toArrow(), telling, training.pairing)
-    intercept, weights = fit_weights(examples, len(telling), training.sparsity)
+    belief = sigmoid(screened["evidence"].to_numpy() - _DOUBT)
+    expected, costs = belief * screened["log_odds"].to_numpy(), (1 - belief) * training.sparsity
+    intercept, weights = fit_weights(examples, expected, costs)
     used = {feature: float(w) for feature, w in zip(telling, weights, strict=True) if w > 0}
     return ToxicityModel(intercept, used)
 
@@ -152,18 +165,34 @@ def _features(text: Column) -> Column:
     return features(text)
 
 
-def _telling_features(sample: DataFrame, limit: int) -> list[int]:
-    """The features whose documents are toxic most significantly more often than all documents."""
-    base = sample.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
-    excess = (F.col("toxic") - base * F.col("documents")) / F.sqrt("documents")
-    telling = (
+def _least_shingle(text: Column) -> Column:
+    """A hash that two texts share with the probability of their shingles' Jaccard similarity."""
+
+    def hashes(all_words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(all_words) - _SHINGLE_WORDS + 1, F.lit(1)))
+        return F.transform(starts, lambda at: F.xxhash64(F.slice(all_words, at, _SHINGLE_WORDS)))
+
+    return F.array_min(let(words(text), hashes))
+
+
+def _screen_features(sample: DataFrame) -> DataFrame:
+    """The features that lean toxic, with their ``log_odds``, by falling log-likelihood ratio."""
+    base = F.lit(sample.agg(F.avg(F.col("toxic").cast("int"))).first()[0]).cast("double")
+    toxic, clean = F.col("toxic"), F.col("clean")
+
+    def surprise(count: Column, share: Column) -> Column:
+        return F.zeroifnull(count * F.log(F.try_divide(count, share * (toxic + clean))))
+
+    evidence = surprise(toxic, base) + surprise(clean, 1 - base)
+    log_odds = F.log(F.try_divide((toxic + 0.5) * (1 - base), (clean + 0.5) * base))
+    return (
         sample.select("toxic", F.explode("features").alias("feature"))
         .groupBy("feature")
-        .agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("documents"))
-        .where((F.col("toxic") > 1) & (excess > 0))
-        .orderBy(excess.desc(), "feature")
+        .agg(F.count_if(toxic).alias("toxic"), F.count_if(~toxic).alias("clean"))
+        .where((toxic > 1) & (toxic > base * (toxic + clean)))
+        .select("feature", evidence.alias("evidence"), log_odds.alias("log_odds"))
+        .orderBy(F.desc("evidence"), "feature")
     )
-    return sorted(row.feature for row in telling.take(limit))
 
 
 def _pair_differences(
