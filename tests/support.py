@@ -162,6 +162,24 @@ def executed_plan(df: DataFrame) -> str:
     return physical_plan(df)
 
 
+@contextmanager
+def rows_read(spark: SparkSession) -> Iterator[list[int]]:
+    """Gives a list that, after the block, holds the rows that each of its stages read from files."""
+    context = spark.sparkContext
+    status, counts = context._jsc.sc(), []
+
+    def last_job() -> int:
+        status.listenerBus().waitUntilEmpty()
+        jobs = status.statusStore().jobsList(None)
+        return -1 if jobs.isEmpty() else jobs.head().jobId()
+
+    first = last_job() + 1
+    yield counts
+    jobs = map(context.statusTracker().getJobInfo, range(first, last_job() + 1))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    counts += [status.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages]
+
+
 def _same_value(a, b) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)

@@ -14,8 +14,9 @@ from tillstar.schema import LINE_COLUMNS
 from tillstar.session import setting
 from tillstar.sources import extracts
 from tillstar.sources.datasets import read_dataset
-from tillstar.sources.inferred_csv import column_types
+from tillstar.sources.inferred_csv import column_types, typed_cells, unusable_lines
 from tillstar.sources.lines import read_lines
+from tillstar.sources.listing import list_files
 
 
 def parse(spark, fields, record_format=extracts.STAGING_FORMAT):
@@ -135,3 +136,68 @@ def test_the_loader_refuses_to_pool_different_headers(spark, tmp_path):
     (tmp_path / "b.csv").write_text("y,x\n1,2\n")
     with pytest.raises(ValueError, match="header"):
         read_dataset(spark, f"{tmp_path}/*.csv")
+
+
+def test_every_file_is_read_whatever_its_name_or_depth(spark, tmp_path):
+    folder = tmp_path / "_in box"
+    names = ["root.csv", "load_no=2/a.csv", "load_no=2/_b.csv", "load_no=3/_x/y/c.csv", "x/.d.csv"]
+    for row_id, name in enumerate(names):
+        write_extract(folder / name, line(row_id))
+    for marker in ("_SUCCESS", ".gone.csv.crc"):
+        (folder / marker).write_text("not\nan extract")
+    staged = extracts.stage_extracts(spark, str(folder), str(tmp_path / "out"))
+    expected = [(0, 1), (1, 2), (2, 2), (3, 3), (4, 1)]
+    assert_same_rows(values(staged.lines, "row_id", "load_no"), expected)
+    assert staged.rejects.isEmpty()
+    for path, files in [("load_no=2/_b.csv", 1), ("*/{a,_?}.csv", 2), ("load_no=[!2]", 1)]:
+        assert read_lines(spark, f"{folder}/{path}").count() == 2 * files
+    with pytest.raises(FileNotFoundError):
+        list_files(spark, f"{folder}/missing")
+
+
+def test_cells_are_typed_by_their_file_and_the_rest_is_reported(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('id,x,note\n00417,1.5,"a, ""b"""\n\nragged\n7,"open\n8,, c \n9,a"b",\n')
+    (tmp_path / "_b.csv").write_text("id\n1\nid\n")
+    (tmp_path / "c.csv").write_text('"broken header\n1\n')
+    (tmp_path / "empty.csv").touch()
+    lines = read_lines(spark, str(tmp_path))
+    expected = [
+        ("a.csv", 0, 1, "id", "bigint", 417, None, None),
+        ("a.csv", 0, 2, "x", "double", None, 1.5, None),
+        ("a.csv", 0, 3, "note", "string", None, None, 'a, "b"'),
+        ("a.csv", 1, 1, "id", "bigint", 8, None, None),
+        ("a.csv", 1, 2, "x", "double", None, None, None),
+        ("a.csv", 1, 3, "note", "string", None, None, " c "),
+        ("_b.csv", 0, 1, "id", "string", None, None, "1"),
+        ("_b.csv", 1, 1, "id", "string", None, None, "id"),
+    ]
+    assert_same_rows(typed_cells(lines).collect(), expected)
+    left_out = [
+        ("a.csv", 4, "field_count"),
+        ("a.csv", 5, "unclosed_quote"),
+        ("a.csv", 7, "broken_quoting"),
+        ("c.csv", 1, "no_header"),
+        ("empty.csv", 1, "no_header"),
+    ]
+    assert_same_rows(values(unusable_lines(lines), "file_name", "line_no", "reason"), left_out)
+
+
+def test_quoted_line_breaks_survive_the_splits_of_a_file(spark, tmp_path):
+    names = ['a\nb', '\r\n\n"x",\n', "plain", '"\n"', "\\\n\r"] * 60
+    quoted = ['"' + name.replace('"', '""') + '"' for name in names]
+    records = [csv_record(line(n), product_name=raw) for n, raw in enumerate(quoted)]
+    write_extract(tmp_path / "in" / "a.csv", *records[5:], '7,"never closed', line(999))
+    write_extract(tmp_path / "in" / "_b.csv", *(record + "\r" for record in records[:5]))
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "3000"):
+        staged = extracts.stage_extracts(spark, f"{tmp_path}/in", str(tmp_path), multiline=True)
+    expected = [*enumerate(names), (999, "Tulip")]
+    assert_same_rows(values(staged.lines, "row_id", "product_name"), expected)
+    assert values(staged.rejects, "file_name", "line_text") == [("a.csv", '7,"never closed')]
+
+
+def test_the_loader_joins_quoted_lines_and_reports_what_it_leaves_out(spark, tmp_path, caplog):
+    (tmp_path / "a.csv").write_text('"two\nlines",n\n"x\n\ny",1\nragged\n')
+    table = read_dataset(spark, f"{tmp_path}/a.csv", multiline=True, report_to=str(tmp_path))
+    assert [row.asDict() for row in table.collect()] == [{"two\nlines": "x\n\ny", "n": 1}]
+    assert values(spark.read.parquet(f"{tmp_path}/left_out"), "line_no") == [6]
+    assert "Left out 1 " in caplog.text

@@ -62,6 +62,36 @@ def test_files_that_give_no_rows_are_reported(spark, tmp_path):
     }
 
 
+def test_every_workbook_is_read_whatever_its_name_or_depth(spark, tmp_path):
+    for name in ("a.xlsx", "_b.xlsx", "sub/.deep/c.xlsx"):
+        write_workbook(tmp_path / name, {"Orders": [["Sales"], [1]]})
+    (tmp_path / "_SUCCESS").touch()
+    sheets = workbooks.read_columns(spark, str(tmp_path), "Orders")
+    assert sorted(values(sheets.rows, "file_name")) == ["_b.xlsx", "a.xlsx", "c.xlsx"]
+    assert sheets.problems.isEmpty()
+
+
+def test_no_flipped_bit_stops_the_job(spark, tmp_path):
+    write_workbook(tmp_path / "good.xlsx", {"Orders": [["Sales"], [1], [2]]})
+    sound = (tmp_path / "good.xlsx").read_bytes()
+    # Corrupted on purpose: a bit of every byte, and every bit of the zip directory.
+    directory = sound.index(b"PK\x01\x02")
+    flips = [(at, at % 8) for at in range(directory)]
+    flips += [(at, bit) for at in range(directory, len(sound)) for bit in range(8)]
+    damaged = [sound[:at] + bytes([sound[at] ^ 1 << bit]) + sound[at + 1 :] for at, bit in flips]
+    files = pa.record_batch({"file_name": list(range(len(damaged))), "content": damaged})
+    schema = pa.schema({"file_name": pa.int64(), "detail": pa.string()})
+    decoded = pa.Table.from_batches(xlsx.decode_files(iter([files]), "Orders", [], schema))
+    by_error = {r["detail"].partition("(")[0]: r["file_name"] for r in decoded.drop_null().to_pylist()}
+    assert len(by_error) >= 3
+    for number in by_error.values():
+        (tmp_path / f"{number}.xlsx").write_bytes(damaged[number])
+    for read in (workbooks.read_columns, workbooks.read_cells):
+        sheets = read(spark, str(tmp_path), "Orders")
+        assert values(sheets.rows, "file_name") == ["good.xlsx"] * 2
+        assert sheets.problems.count() == len(by_error)
+
+
 def test_cells_of_a_sheet_chosen_by_position(spark, tmp_path):
     rich_text = "<si><r><t>bold </t></r><r><t>plain</t></r><rPh><t>reading</t></rPh></si>"
     cells = [

@@ -8,19 +8,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.sources import inferred_csv, workbooks
 from tillstar.sources.lines import read_lines
+from tillstar.storage import output_folder, write_table
 
 log = logging.getLogger(__name__)
 
 
-def read_dataset(spark: SparkSession, path: str, sheet: str | int = 0) -> DataFrame:
+def read_dataset(
+    spark: SparkSession,
+    path: str,
+    sheet: str | int = 0,
+    multiline: bool = False,
+    report_to: str | None = None,
+) -> DataFrame:
     """Read a table with its own headers and inferred types.
 
-    A path or glob that ends in ``.csv`` is read as CSV. Anything else is a workbook, or a folder
-    or glob of them, of which ``sheet`` picks a sheet by name or position.
+    A path or glob that ends in ``.csv`` is read as CSV, with ``multiline`` if quoted fields may
+    hold line breaks. Anything else is a workbook, or a folder or glob of them, of which ``sheet``
+    picks a sheet by name or position. Records and workbooks that are left out are counted in a
+    warning, and listed in the table ``left_out`` of the folder ``report_to``.
     """
     if path.endswith(".csv"):
-        return inferred_csv.typed_table(read_lines(spark, path))
-    sheets = workbooks.read_inferred(spark, path, sheet)
-    if skipped := sheets.problems.count():
-        log.warning("Skipped %d workbooks, such as %s", skipped, sheets.problems.first())
-    return sheets.rows
+        lines = read_lines(spark, path, multiline)
+        table, left_out = inferred_csv.typed_table(lines), inferred_csv.unusable_lines(lines)
+    else:
+        table, left_out = workbooks.read_inferred(spark, path, sheet)
+    left_out = write_table(left_out, output_folder(spark, report_to), "left_out")
+    if count := left_out.count():
+        log.warning("Left out %d records or files, such as %s", count, left_out.first())
+    return table

@@ -3,6 +3,8 @@
 Line 1 of a file is its header and empty lines are skipped. Every other line is one record, whose
 fields bind to the line columns by position. A field is bare or wrapped in double quotes, with
 ``""`` for a quote inside. Nothing is trimmed, and a bad line never affects its neighbours.
+Extracts whose quoted fields hold line breaks are read with ``multiline``; there a stray quote spoils
+the records up to the next one.
 """
 
 from __future__ import annotations
@@ -18,8 +20,8 @@ from pyspark.sql.types import DataType, NumericType
 from tillstar.functions.columns import evaluated_once
 from tillstar.functions.csv_fields import field_value, is_number, split_record
 from tillstar.schema import ANALYST_LINE_TYPES, LINE_TYPES, STAGING_LIMITS, TEXT
-from tillstar.sources.lines import number_lines, scan_lines
-from tillstar.storage import write_tables
+from tillstar.sources.lines import number_lines, read_lines, scan_lines
+from tillstar.storage import materialize, write_tables
 
 REJECT_COLUMNS = ("file_name", "line_no", "reason", "column_name", "line_text")
 
@@ -53,6 +55,7 @@ class RecordFormat:
 
 
 STAGING_FORMAT = RecordFormat(LINE_TYPES, STAGING_LIMITS)
+UNLIMITED_FORMAT = RecordFormat(LINE_TYPES, limits={}, lenient=True)
 ANALYST_FORMAT = RecordFormat(ANALYST_LINE_TYPES, limits={}, lenient=True)
 
 
@@ -81,10 +84,14 @@ def parse_lines(lines: DataFrame, record_format: RecordFormat = STAGING_FORMAT)
     )
 
 
-def with_load_no(scan: DataFrame) -> DataFrame:
-    """Files in a subfolder ``load_no=<n>`` belong to that delivery; a flat folder is delivery 1."""
-    load_no = F.col("load_no").cast("int") if "load_no" in scan.columns else F.lit(1)
-    return scan.withColumn("load_no", load_no)
+def named_load_no() -> Column:
+    """The delivery that a folder ``load_no=<n>`` in ``file_path`` names, the innermost of several."""
+    return F.regexp_extract("file_path", r".*/load_no=(-?\d+)/", 1).try_cast("int")
+
+
+def with_load_no(rows: DataFrame) -> DataFrame:
+    """Add the :func:`named_load_no`. Other files are delivery 1."""
+    return rows.withColumn("load_no", F.coalesce(named_load_no(), F.lit(1)))
 
 
 def read_records(
@@ -92,18 +99,25 @@ def read_records(
     path: str,
     record_format: RecordFormat = STAGING_FORMAT,
     load_nos: Collection[int] | None = None,
+    multiline: bool = False,
 ) -> DataFrame:
     """The numbered records, good and bad, of all or some deliveries in a file, folder or glob.
 
     They are parsed once and stored by delivery. Only bad records keep their ``line_text``.
     """
-    lines = with_load_no(scan_lines(spark, path))
-    if load_nos is not None:
-        lines = lines.where(F.col("load_no").isin(*load_nos))
-    parsed = parse_lines(lines, record_format).withColumn(
-        "line_text", F.when(F.col("reason").isNotNull(), F.col("line_text"))
-    )
-    return number_lines(parsed, partition_by=["load_no"]).where(_is_record())
+
+    def parsed(lines: DataFrame) -> DataFrame:
+        lines = with_load_no(lines)
+        if load_nos is not None:
+            lines = lines.where(F.col("load_no").isin(*load_nos))
+        return parse_lines(lines, record_format).withColumn(
+            "line_text", F.when(F.col("reason").isNotNull(), F.col("line_text"))
+        )
+
+    if multiline:
+        records = read_lines(spark, path, multiline).where(_is_record())
+        return materialize(parsed(records), partition_by=["load_no"])
+    return number_lines(parsed(scan_lines(spark, path)), ["load_no"]).where(_is_record())
 
 
 def good_records(records: DataFrame) -> DataFrame:
@@ -123,13 +137,13 @@ def reject_report(lines: DataFrame) -> DataFrame:
 
 
 def stage_extracts(
-    spark: SparkSession, path: str, output: str, strict: bool = False
+    spark: SparkSession, path: str, output: str, strict: bool = False, multiline: bool = False
 ) -> StagedExtracts:
     """Write the extracts at ``path`` to the tables ``staged`` and ``rejects`` in ``output``.
 
     With ``strict``, any bad record raises :class:`BadRecordError` before anything is written.
     """
-    records = read_records(spark, path)
+    records = read_records(spark, path, multiline=multiline)
     tables = {"staged": good_records(records), "rejects": bad_records(records)}
     if strict and (bad := tables["rejects"].orderBy("file_name", "line_no").first()):
         column = f" in {bad.column_name}" if bad.column_name else ""

@@ -2,7 +2,8 @@
 
 A column is ``bigint`` if every value is a whole number within 64 bits, else ``double`` if every
 value is a decimal number or empty, else ``string``. Spaces around a number and leading zeros do
-not matter, and dates stay text. Records that do not match their header are ignored.
+not matter, and dates stay text. Records that do not match their header are set aside, and
+:func:`unusable_lines` lists them.
 """
 
 from __future__ import annotations
@@ -12,7 +13,10 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.columns import evaluated_once
 from tillstar.functions.csv_fields import split_record
+from tillstar.operators.joins import lookup
+from tillstar.operators.ordering import running_totals
 from tillstar.sources.headers import distinct_names
+from tillstar.storage import materialize
 
 # Kinds of value from narrow to wide. A column takes the type that its widest value needs.
 _WHOLE, _EMPTY, _DECIMAL, _WORDS = range(4)
@@ -29,7 +33,7 @@ def column_types(lines: DataFrame) -> DataFrame:
     is shuffled. A file without a readable header has no columns.
     """
     columns = _headers(lines, "file_path", "file_name").select(
-        "file_path", "file_name", F.size("texts").alias("width"), F.posexplode("texts")
+        "file_path", "file_name", F.size("header").alias("width"), F.posexplode("header")
     )
     tallies = _tally(_records(lines), "file_path")
     return columns.join(tallies, ["file_path", "width", "pos"], "left").select(
@@ -44,7 +48,8 @@ def column_types(lines: DataFrame) -> DataFrame:
 
 def typed_table(lines: DataFrame) -> DataFrame:
     """The records of files that share one header, as one table with inferred types."""
-    headers = _headers(lines).take(2)
+    first_lines = lines.where(F.col("line_no") == 1)
+    headers = first_lines.select(_fields(F.col("line_text")).alias("texts")).distinct().take(2)
     if len(headers) != 1 or headers[0]["texts"] is None:
         raise ValueError("The files must have one and the same readable header line.")
     names = distinct_names(headers[0]["texts"])
@@ -57,8 +62,63 @@ def typed_table(lines: DataFrame) -> DataFrame:
     return records.select(*columns)
 
 
+def typed_cells(lines: DataFrame) -> DataFrame:
+    """One row per field, for files whose columns differ. Each file has its own inferred types.
+
+    ``row_index`` numbers a file's usable records from 0. A value stands in the one of
+    ``bigint_value``, ``double_value`` and ``string_value`` that its column's type names.
+    """
+    usable = _with_header(_records(lines), lines).where(F.size("texts") == F.size("header"))
+    usable = materialize(usable.select("file_path", "line_no", "texts", F.lit(1).alias("one")))
+    in_order = F.sort_array(F.collect_list(F.struct("pos", "inferred_type")))["inferred_type"]
+    types = _tally(usable, "file_path").groupBy("file_path").agg(in_order.alias("types"))
+    files = materialize(types.join(_headers(lines, "file_path", "file_name"), "file_path"))
+    numbered = running_totals(usable, F.col("line_no"), ["one"], groups=["file_path"])
+    fields = lookup(numbered, files, ["file_path"], ["line_no"], keys_like=usable)
+    kind, text = F.get("types", "pos"), F.nullif(F.col("col"), F.lit(""))
+    return fields.select("*", F.posexplode("texts")).select(
+        "file_name",
+        (F.col("running_one") - 1).alias("row_index"),
+        (F.col("pos") + 1).alias("position"),
+        F.get("header", "pos").alias("column_name"),
+        kind.alias("inferred_type"),
+        *(
+            F.when(kind == name, text).cast(name).alias(f"{name}_value")
+            for name in dict.fromkeys(_TYPE_OF_KIND)
+        ),
+    )
+
+
+def unusable_lines(lines: DataFrame) -> DataFrame:
+    """``file_name, line_no, reason, line_text`` of what gives no row.
+
+    A file without a readable header is listed once, as ``no_header``. Records are listed for an
+    ``unclosed_quote``, other ``broken_quoting``, or a ``field_count`` unlike their header's.
+    """
+    text, is_first = F.col("line_text"), F.col("line_no") == 1
+    broken = F.when(F.regexp_count(text, F.lit('"')) % 2 == 1, "unclosed_quote")
+    reason = (
+        F.when(F.isnull("header"), F.when(is_first, "no_header"))
+        .when(F.isnull("texts"), broken.otherwise("broken_quoting"))
+        .when(F.size("texts") != F.size("header"), "field_count")
+    )
+    split = lines.where(is_first | (text != "")).withColumn("texts", evaluated_once(_fields(text)))
+    judged = _with_header(split, lines).select("file_name", "line_no", reason.alias("reason"), text)
+    return judged.dropna(subset="reason")
+
+
+def _with_header(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    headers = materialize(_headers(lines, "file_path").dropna())
+    return lookup(rows, headers, ["file_path"], ["line_no"], "left", keys_like=lines)
+
+
+def _fields(line: Column) -> Column:
+    return F.when(line != "", split_record(line))
+
+
 def _headers(lines: DataFrame, *by: str) -> DataFrame:
-    return _with_texts(lines.where(F.col("line_no") == 1)).select(*by, "texts").distinct()
+    first_lines = _with_texts(lines.where(F.col("line_no") == 1))
+    return first_lines.select(*by, F.col("texts").alias("header")).distinct()
 
 
 def _records(lines: DataFrame) -> DataFrame:

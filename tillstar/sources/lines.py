@@ -3,13 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillstar.operators.groups import with_group_aggregates
 from tillstar.operators.joins import broadcast_if_small
+from tillstar.operators.ordering import running_totals
+from tillstar.sources import file_tasks
+from tillstar.sources.listing import list_files
 from tillstar.storage import materialize
 
+# A quote that stays open for longer counts as never closed, which bounds the size of a record.
+MAX_RECORD_BYTES = 64 * 1024 * 1024
+
 _SPLIT = ["file_path", "_split_start"]
 
 
@@ -19,19 +27,26 @@ def source_file_name() -> Column:
     return F.url_decode(encoded).alias("file_name")
 
 
-def scan_lines(spark: SparkSession, path: str) -> DataFrame:
+def scan_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """``file_path``, ``file_name`` and ``line_text`` of every line, ready for numbering.
 
-    Subfolders named like ``load_no=3`` add their value as a column.
+    Every file is read, whatever its name or depth; an empty one is one empty line. Lines end at
+    ``line_end``, by default at any kind of line break.
     """
-    lines = spark.read.text(path)
-    return lines.select(
+    files = list_files(spark, path)
+    lines = spark.read.text(path, lineSep=line_end, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_path"),
         source_file_name(),
         F.col("value").alias("line_text"),
-        *lines.columns[1:],
         F.col("_metadata.file_block_start").alias("_split_start"),
     )
+    skipped = files.where(F.col("is_hidden") | (F.col("size") == 0)).select("file_path", "file_name")
+    if skipped.isEmpty():
+        return lines
+    read = partial(file_tasks.read_lines, line_end=line_end)
+    spread = skipped.repartition(spark.sparkContext.defaultParallelism)
+    others = spread.mapInArrow(read, lines.drop("_split_start").schema.toNullable())
+    return lines.unionByName(others.withColumn("_split_start", F.lit(0)))
 
 
 def number_lines(scanned: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -57,6 +72,40 @@ def number_lines(scanned: DataFrame, partition_by: Sequence[str] = ()) -> DataFr
     )
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_path``, ``file_name``, ``line_no`` and ``line_text`` of a file, folder or glob."""
+def read_lines(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """``file_path``, ``file_name``, ``line_no`` and ``line_text`` of a file, folder or glob.
+
+    With ``multiline``, a line break within double quotes stays as written and does not end a row.
+    """
+    if multiline:
+        return _join_quoted(number_lines(scan_lines(spark, path, line_end="\n")))
     return number_lines(scan_lines(spark, path))
+
+
+def _join_quoted(lines: DataFrame) -> DataFrame:
+    """Join the lines of each record, under the number of its first. Files stay split over tasks.
+
+    A record that runs on starts in a line with an odd number of quotes and ends in the next such
+    line, so a running count of those lines tells where each belongs. From a quote that is never
+    closed on, lines stay apart, and its own line is then found to be broken.
+    """
+    text, odd, odd_so_far = F.col("line_text"), F.col("odd"), F.col("running_odd")
+    counted = lines.withColumn("odd", F.regexp_count(text, F.lit('"')) % 2)
+    counted = running_totals(counted, F.col("line_no"), ["odd"], groups=["file_path"])
+    record = F.when((odd == 1) | (odd_so_far % 2 == 1), F.ceil(odd_so_far / 2))
+    marked = materialize(counted.select(*lines.columns, "odd", record.alias("record")))
+    parts = with_group_aggregates(
+        marked.dropna(subset="record"),
+        ["file_path", "record"],
+        spread_by=["line_no"],
+        ends=(F.sum, odd),
+        size=(F.sum, F.octet_length(text) + 1),
+    )
+    is_closed = (F.col("ends") == 2) & (F.col("size") <= MAX_RECORD_BYTES)
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", text)))["line_text"]
+    joined = parts.groupBy(
+        "file_path", "file_name", "record", F.when(~is_closed, F.col("line_no")).alias("apart")
+    ).agg(F.min("line_no").alias("line_no"), F.array_join(in_order, "\n").alias("line_text"))
+    single = marked.where(F.isnull("record")).select(*lines.columns)
+    records = single.unionByName(joined.select(*lines.columns))
+    return records.withColumn("line_text", F.regexp_replace(text, r"\r\z", ""))

@@ -1,16 +1,16 @@
 """Folders of workbooks. Executors unpack the files in parallel; Spark types the cells.
 
 A sheet is chosen by its exact name or by its tab position from 0. Its row 1 holds the headers, and
-blank rows are skipped. A file that is unreadable or lacks the sheet gives no rows but is reported.
+blank rows are skipped. Every file is opened, whatever its name or depth. One that is unreadable or
+lacks the sheet gives no rows but is reported.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import partial
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
-from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BooleanType, DataType, IntegralType
 
 from tillstar.functions.dates import spreadsheet_date, spreadsheet_timestamp
-from tillstar.operators.joins import estimated_bytes
 from tillstar.schema import (
     ANALYST_LINE_TYPES,
     BIGINT,
@@ -29,15 +28,14 @@ from tillstar.schema import (
     TIMESTAMP,
     struct_of,
 )
-from tillstar.session import small_frame
-from tillstar.sources import xlsx
+from tillstar.sources import file_tasks, xlsx
 from tillstar.sources.headers import UNNAMED, distinct_names
-from tillstar.sources.lines import source_file_name
+from tillstar.sources.listing import list_files
 from tillstar.storage import materialize, write_table
 
 cloudpickle.register_pickle_by_value(xlsx)
 
-# Spark would start a task for every few dozen files, however tiny they are.
+# Unpacking is slow, so tasks get far fewer bytes than those of a scan.
 _BYTES_PER_TASK = 4 * 1024 * 1024
 
 # The arrays of a row are aligned with each other, one place per cell.
@@ -122,29 +120,22 @@ def _unpack(
     row: Sequence[Column | str] = _RAW_ROW,
 ) -> Sheets:
     """Unpack the files once, however often their rows are read afterwards."""
-    listing = spark.read.format("binaryFile").load(path)
-    tasks = max(spark.sparkContext.defaultParallelism, estimated_bytes(listing) // _BYTES_PER_TASK)
-    files = listing.select(source_file_name(), "content").coalesce(tasks)
+    files = list_files(spark, path)
+    size = files.agg(F.zeroifnull(F.sum("size"))).first()[0]
+    tasks = max(spark.sparkContext.defaultParallelism, size // _BYTES_PER_TASK)
     schema = to_arrow_schema(_DECODED)
-    decode = partial(xlsx.decode_files, sheet=sheet, columns=columns, schema=schema)
-    stored = materialize(files.mapInArrow(decode, _DECODED).select("file_name", *row, *_PROBLEM))
-    problems = stored.select("file_name", *_PROBLEM).dropna(subset="problem")
+
+    def decode(paths: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return xlsx.decode_files(file_tasks.read_contents(paths), sheet, columns, schema)
+
+    decoded = files.select("file_path", "file_name").repartition(tasks).mapInArrow(decode, _DECODED)
+    stored = materialize(decoded.select("file_name", *row, *_PROBLEM))
     return Sheets(
         rows=stored.where(F.isnull("problem")).drop(*_PROBLEM),
-        problems=_with_empty_files(problems, files),
+        problems=stored.select("file_name", *_PROBLEM).dropna(subset="problem"),
     )
 
 
-def _with_empty_files(problems: DataFrame, files: DataFrame) -> DataFrame:
-    """Spark lists files without any bytes but never scans them, so they would go unreported."""
-    paths = files.inputFiles()
-    if len(paths) == files.count():
-        return problems
-    listed = [(unquote(path.rpartition("/")[2]), "unreadable", "It is empty.") for path in paths]
-    candidates = small_frame(files.sparkSession, listed, problems.schema)
-    return problems.unionByName(candidates.join(files, "file_name", "left_anti"))
-
-
 def _cells(rows: DataFrame) -> DataFrame:
     text, number = F.col("texts"), F.col("numbers")
     each_cell = F.inline(F.arrays_zip("column_nos", "headers", "texts", "numbers", "date_flags"))

@@ -9,9 +9,7 @@ from __future__ import annotations
 import io
 import posixpath
 import re
-import struct
 import zipfile
-import zlib
 from collections.abc import Iterator, Sequence
 from datetime import datetime, timedelta
 from xml.etree import ElementTree
@@ -25,16 +23,6 @@ _DAY_ZERO = datetime(1899, 12, 30)
 _DAYS_TO_1904 = 1462
 MAX_COLUMNS = 16_384
 _LEGACY_SIGNATURE = b"\xd0\xcf\x11\xe0"
-_DAMAGE = (
-    zipfile.BadZipFile,
-    zlib.error,
-    ElementTree.ParseError,
-    EOFError,
-    LookupError,
-    OverflowError,
-    RuntimeError,
-    ValueError,
-)
 
 # A cell is (text, number, whether the number is shown as a date). An error cell has no value.
 Cell = tuple[str | None, float | None, bool]
@@ -54,8 +42,11 @@ def decode_files(
             try:
                 rows = [origin | row for row in _sheet_rows(content.as_py(), sheet, columns)]
                 decoded = pa.RecordBatch.from_pylist(rows, schema)
-            except _DAMAGE as error:
-                problem = origin | {"problem": "unreadable", "detail": str(error)}
+            except MemoryError:
+                raise
+            except Exception as error:
+                # The bytes are in memory already, so whatever went wrong lies in the file.
+                problem = origin | {"problem": "unreadable", "detail": repr(error)}
                 decoded = pa.RecordBatch.from_pylist([problem], schema)
             yield decoded
 
@@ -153,10 +144,7 @@ class _LegacyWorkbook:
             import xlrd
         except ImportError:
             raise ValueError("Reading a legacy .xls file needs xlrd on the executors.") from None
-        try:
-            self.book = xlrd.open_workbook(file_contents=content)
-        except (xlrd.XLRDError, xlrd.compdoc.CompDocError, struct.error) as error:
-            raise ValueError(str(error)) from error
+        self.book = xlrd.open_workbook(file_contents=content)
         self.sheets = self.book.sheet_names()
         date_shift = _DAYS_TO_1904 if self.book.datemode else 0
         self.as_cell = {
