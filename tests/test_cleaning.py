@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rank_within_tolerance, assert_same_rows, frame, values
 from tillstar.cleaning import features, missing, narrowing, outliers, profiling, queries
+from tillstar.cleaning.date_texts import parse_dates
 from tillstar.cleaning.orders import clean_orders
 from tillstar.schema import BIGINT, DOUBLE, TEXT, struct_of
 from tillstar.session import setting, small_frame
@@ -158,9 +159,31 @@ def test_dates_given_as_text_are_parsed(spark):
     assert values(day_first, "shipping_duration") == [24]
 
 
-def test_an_unreadable_date_fails_clearly(spark):
-    with pytest.raises(SparkRuntimeException, match="sent .* not a date: 2/30/2016"):
-        text_dates(spark, [("1/8/2016", "2/30/2016")]).collect()
+@pytest.mark.parametrize("text", ["2/30/2016", "45000", "1234"])
+def test_an_unreadable_date_fails_clearly(spark, text):
+    with pytest.raises(SparkRuntimeException, match=f"sent .* not a date: {text}"):
+        text_dates(spark, [("1/8/2016", text)]).collect()
+
+
+def test_common_layouts_are_read_and_other_texts_are_counted(spark):
+    readable = {
+        "20240115": datetime(2024, 1, 15),
+        "1/15/2024 3:00 PM": datetime(2024, 1, 15, 15),
+        "1/15/2024 12:00 AM": datetime(2024, 1, 15),
+        "2024-01-15 12:30:05pm": datetime(2024, 1, 15, 12, 30, 5),
+        " 2024-1-5T23:59:59.5Z ": datetime(2024, 1, 5, 23, 59, 59, 500_000),
+        " ": None,
+        None: None,
+    }
+    unreadable = ["45296", "2024", "2024-01", "202401150", "4/31/2024", "0000-01-01", "1/15/24"]
+    unreadable += ["1/15/2024 13:00 PM", "1/15/2024 0:00 AM", "2024-01-15 24:00", "today"]
+    texts = small_frame(spark, zip([*readable, *unreadable]), struct_of(day=TEXT))
+    expected = [(moment, 0) for moment in readable.values()] + [(None, 1)] * len(unreadable)
+    assert values(parse_dates(texts, {"day": "day"}), "day", "num_unreadable") == expected
+    explicit = parse_dates(texts, {"day": "moment"}, "yyyyddMM").dropna(subset="moment")
+    assert explicit.isEmpty()
+    with pytest.raises(SparkRuntimeException, match="Column day"):
+        parse_dates(texts, {"day": "moment"}, strict=True).collect()
 
 
 def test_types_narrow_exactly_at_their_limits(spark):

@@ -27,7 +27,10 @@ CATEGORICAL_COLUMNS = (
 
 
 def clean_orders(
-    lines: DataFrame, fills: Mapping[str, object] = DEFAULT_FILLS, factor: float = IQR_FACTOR
+    lines: DataFrame,
+    fills: Mapping[str, object] = DEFAULT_FILLS,
+    factor: float = IQR_FACTOR,
+    date_format: str | None = None,
 ) -> DataFrame:
     """Drop index columns, fill gaps, cap sales and profit, and add features of the capped values.
 
@@ -41,7 +44,7 @@ def clean_orders(
     if found["sales"].count:
         capped = [found["sales"].at[p].clipped(*fences["sales"]) for p in TIER_QUANTILES]
         cuts = TierCuts(*(quantile.value for quantile in capped))
-    featured = with_line_features(clip_to(filled, fences))
+    featured = with_line_features(clip_to(filled, fences), date_format=date_format)
     return featured.withColumn("sales_category", cuts.tier_name(F.col("sales")))
 
 

@@ -11,12 +11,27 @@ from tillstar.functions.columns import named
 
 SPREADSHEET_DAY_ZERO = date(1899, 12, 30)
 
+# The three ways to write a day at the start of a text, and how to put its year first.
+_DAY_LAYOUTS = {
+    r"\A(\d{1,2})/(\d{1,2})/(\d{4})(?!\d)": "$3-$1-$2",
+    r"\A(\d{4})/(\d{1,2})/(\d{1,2})(?!\d)": "$1-$2-$3",
+    r"\A(\d{4})(\d\d)(\d\d)(?!\d)": "$1-$2-$3",
+}
+_TIME = r"[ T]\d{1,2}(:\d\d(:\d\d(\.\d+)?)?)?"
+_HALF_DAY = r"(?i) ?[AP]M\z"
+_MOMENT = rf"\A(?!0000)\d{{4}}-\d\d?-\d\d?({_TIME}( ?(?i:[AP]M)|Z|[+-]\d\d:?\d\d)?)?\z"
+
 
 def date_key(day: Column | str) -> Column:
     """A date as the number yyyyMMdd."""
     return F.year(day).cast("bigint") * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
+def key_date(key: Column | str) -> Column:
+    """The date that a :func:`date_key` spells."""
+    return F.to_date(F.format_string("%08d", key), "yyyyMMdd")
+
+
 def month_start(day: Column | str) -> Column:
     """The first day of the month of a date or timestamp."""
     return F.trunc(day, "month")
@@ -34,19 +49,36 @@ def elapsed_days(start: Column, end: Column) -> Column:
     return towards_zero.cast("int") - (elapsed < towards_zero).cast("int")
 
 
-def parse_timestamp(name: str, pattern: str | None = None) -> Column:
-    """A text column as timestamps. Blank text is null; other unreadable text fails the job.
+def read_timestamp(text: Column, pattern: str | None = None) -> Column:
+    """Text as a timestamp without a time zone; null if it is blank or not a real moment.
 
-    Without a Spark datetime ``pattern``, dates are year first or M/d/yyyy and may have a time.
+    Without a Spark datetime ``pattern``, a day is yyyy-M-d, yyyy/M/d, M/d/yyyy or yyyyMMdd, and may
+    be followed by a time of 24 hours or with AM or PM. Other numbers, such as day counts, are not
+    dates.
     """
-    text = F.nullif(F.trim(named(name)), F.lit(""))
+    text = F.trim(text)
     if pattern:
-        parsed = F.try_to_timestamp(text, F.lit(pattern)).cast("timestamp_ntz")
-    else:
-        year_first = F.regexp_replace(text, r"^(\d{1,2})/(\d{1,2})/(\d{4})\b", "$3-$1-$2")
-        parsed = F.translate(year_first, "/", "-").try_cast("timestamp_ntz")
+        return F.when(
+            F.try_to_timestamp(text, F.lit(pattern)).isNotNull(),
+            F.to_timestamp_ntz(text, F.lit(pattern)),
+        )
+    year_first = text
+    for layout, replacement in _DAY_LAYOUTS.items():
+        year_first = F.regexp_replace(year_first, layout, replacement)
+    checked = F.regexp_extract(year_first, _MOMENT, 0)
+    moment = F.regexp_replace(checked, _HALF_DAY, "").try_cast("timestamp_ntz")
+    hour = F.hour(moment)
+    shift = hour % 12 - hour + F.when(F.upper(text).endswith("PM"), 12).otherwise(0)
+    by_half_day = F.when(hour.between(1, 12), F.timestamp_add("HOUR", shift, moment))
+    return F.when(text.rlike(_HALF_DAY), by_half_day).otherwise(moment)
+
+
+def parse_timestamp(name: str, pattern: str | None = None) -> Column:
+    """:func:`read_timestamp` for a column, failing the job on text that is not blank or a date."""
+    text = named(name)
     complaint = F.concat(F.lit(f"Column {name} holds text that is not a date: "), text)
-    return F.when(text.isNotNull(), F.coalesce(parsed, F.raise_error(complaint)))
+    parsed = F.coalesce(read_timestamp(text, pattern), F.raise_error(complaint))
+    return F.when(F.trim(text) != "", parsed)
 
 
 def spreadsheet_date(serial: Column) -> Column:

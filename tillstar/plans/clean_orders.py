@@ -17,17 +17,23 @@ from tillstar.storage import write_table, write_tables
 ORDERS_SHEET = "Orders"
 
 
-def clean_table(lines: DataFrame, output: str, narrow_types: bool = False) -> DataFrame:
+def clean_table(
+    lines: DataFrame, output: str, narrow_types: bool = False, date_format: str | None = None
+) -> DataFrame:
     """Write the table ``cleaned``, on request in its smallest safe types, and read it back."""
-    cleaned = clean_orders(lines)
+    cleaned = clean_orders(lines, date_format=date_format)
     return write_table(narrow(cleaned) if narrow_types else cleaned, output, "cleaned")
 
 
 def clean_csv_folder(
-    spark: SparkSession, folder: str, output: str, narrow_types: bool = False
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    narrow_types: bool = False,
+    multiline: bool = False,
 ) -> DataFrame:
     """Pool and clean CSV extracts. Also writes their ``profile`` and the ``rejects`` set aside."""
-    records = extracts.read_records(spark, folder, extracts.ANALYST_FORMAT)
+    records = extracts.read_records(spark, folder, extracts.ANALYST_FORMAT, multiline=multiline)
     lines = extracts.good_records(records).select("file_name", *extracts.ANALYST_FORMAT.types)
     return _clean_and_report(lines, output, narrow_types, rejects=extracts.bad_records(records))
 

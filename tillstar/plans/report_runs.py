@@ -81,9 +81,9 @@ def run_warehouse_reports(star: Star, output: str) -> DataFrame:
     return _manifest(written, sales_total)
 
 
-def run_exploration(sheet: DataFrame, output: str) -> DataFrame:
+def run_exploration(sheet: DataFrame, output: str, date_format: str | None = None) -> DataFrame:
     """Profile a sheet, clean it once, and write all analyses; return rows and control totals."""
-    cleaned = clean_table(sheet, output)
+    cleaned = clean_table(sheet, output, date_format=date_format)
 
     def write_report(name: str) -> DataFrame:
         report = profile(sheet) if name == "profile_columns" else EXPLORATION_REPORTS[name](cleaned)
