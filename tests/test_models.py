@@ -91,6 +91,12 @@ def test_the_profit_of_scored_lines_does_not_leak_into_their_scores(spark, odd_d
     assert_same_rows(*(values(scored, "sales_key", "loss_probability") for scored in scores))
 
 
+@pytest.mark.parametrize("query", [queries.loss_line_classifier, queries.repeat_purchase_model])
+def test_a_classifier_can_be_rerun_into_the_same_output(spark, odd_dir, tmp_path, query):
+    assert_same_rows(*(query(spark, odd_dir, str(tmp_path)).collect() for _ in range(2)))
+    assert len(list(tmp_path.glob("*/version_*"))) == 2
+
+
 @pytest.mark.parametrize(("years", "chance"), [([2024], 0.5), ([2023, 2024], 0)])
 def test_the_loss_model_with_nothing_or_one_outcome_to_learn(spark, tmp_path, years, chance):
     star = star_of(spark, [line(year, order_date=date(year, 1, 1)) for year in years])

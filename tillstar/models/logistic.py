@@ -17,12 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import lookup
-from tillstar.storage import materialize
+from tillstar.storage import latest_version, materialize, next_version, publish_version
 
 # Hashing bounds the model however many categories there are, and accepts unseen ones.
 HASHED_FEATURES = 2**14
 PENALTY = 1e-3
 
+_VERSION = "version_"
+
 
 def size_band(name: str) -> Column:
     """A band that goes up by one each time the magnitude of a column doubles."""
@@ -37,7 +39,7 @@ class Classifier:
     terms: Mapping[str, Column]
 
     def train(self, rows: DataFrame, label: str, model_path: str) -> bool:
-        """Fit the boolean ``label`` and store the model at a new path.
+        """Fit the boolean ``label`` and store the model as the next version below ``model_path``.
 
         Returns whether there is a model; there is none if no row has a label.
         """
@@ -50,16 +52,22 @@ class Classifier:
         if cases.isEmpty():
             return False
         fit = LogisticRegression(weightCol="weight", family="binomial", regParam=PENALTY, tol=1e-5)
-        fit.fit(self._with_features(cases)).save(model_path)
+        spark = rows.sparkSession
+        version = next_version(spark, f"{model_path}/{_VERSION}")
+        fit.fit(self._with_features(cases)).save(version)
+        publish_version(spark, version)
         return True
 
     def score(
         self, rows: DataFrame, model_path: str, name: str, row_key: Sequence[str]
     ) -> DataFrame:
-        """Add the stored model's probability as the column ``name``; null if an input is null."""
+        """Add the latest model's probability as the column ``name``; null if an input is null."""
         rows_with_case = rows.withColumns(dict(self.case))
         cases = self._with_features(rows_with_case.select(*self.case).distinct())
-        scored = LogisticRegressionModel.load(model_path).transform(cases)
+        version = latest_version(rows.sparkSession, f"{model_path}/{_VERSION}")
+        if version is None:
+            raise FileNotFoundError(f"No model has been stored at {model_path}.")
+        scored = LogisticRegressionModel.load(version).transform(cases)
         odds = materialize(scored.select(*self.case, vector_to_array("probability")[1].alias(name)))
         return lookup(rows_with_case, odds, list(self.case), row_key, "left").select(
             *rows.columns, name

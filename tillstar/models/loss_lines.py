@@ -19,7 +19,7 @@ def score_lines(lines: DataFrame, model_path: str, key: str = "sales_key") -> Da
 def learn_and_score_latest_year(star: Star, model_path: str) -> DataFrame:
     """Learn from all years but the latest, store the model, and score the latest year.
 
-    ``model_path`` must be new. With a single year there is nothing to learn or store, and every
+    Earlier models are kept. With a single year there is nothing to learn or store, and every
     line gets even odds.
     """
     new_year = date(_latest_year(star) or date.max.year, 1, 1)

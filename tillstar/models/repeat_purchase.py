@@ -57,7 +57,7 @@ def score_customers(visits: DataFrame, model_path: str) -> DataFrame:
 def learn_and_score_customers(star: Star, model_path: str) -> DataFrame:
     """Learn from the customers whose outcome is known, store the model, and score all buyers.
 
-    ``model_path`` must be new. If no outcome is known yet, nothing is stored or scored.
+    Earlier models are kept. If no outcome is known yet, nothing is stored or scored.
     """
     visits = first_visits(star)
     if _classifier().train(visits, "came_back", model_path):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
@@ -21,6 +22,8 @@ _WHOLE_TABLE = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
 }
 
+_PUBLISHED = "_published"
+
 _working_folders: list[str] = []
 
 
@@ -100,12 +103,33 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
+def next_version(spark: SparkSession, prefix: str) -> str:
+    """The path ``<prefix><n>`` for a number that no folder has, published or half-written."""
+    return f"{prefix}{max(_version_numbers(spark, prefix), default=0) + 1}"
+
+
+def publish_version(spark: SparkSession, version: str) -> None:
+    """Mark a folder from :func:`next_version` as complete, in one step."""
+    make_folder(spark, f"{version}/{_PUBLISHED}")
+
+
+def latest_version(spark: SparkSession, prefix: str) -> str | None:
+    """The published folder ``<prefix><n>`` with the highest number, if there is one."""
+    numbers = _version_numbers(spark, prefix, f"/{_PUBLISHED}")
+    return f"{prefix}{max(numbers)}" if numbers else None
+
+
 def hadoop_path(spark: SparkSession, location: str):
     """The Hadoop ``FileSystem`` and ``Path`` of a location; PySpark has no wrapper for them."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def _version_numbers(spark: SparkSession, prefix: str, suffix: str = "") -> list[int]:
+    paths = matching_paths(spark, f"{prefix}[0-9]*{suffix}")
+    return [int(found[1]) for path in paths if (found := re.search(rf"(\d+){suffix}$", path))]
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
