@@ -8,7 +8,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tillstar.operators.quantiles import exact_quantiles, grouped_quantiles, value_distribution
+from tests.support import assert_rank_within_tolerance, executed_plan, rows_read
+from tillstar.operators.quantiles import (
+    ShrinkingTable,
+    approx_quantiles,
+    exact_quantiles,
+    grouped_quantiles,
+    value_distribution,
+)
 from tillstar.schema import BIGINT, DOUBLE, TEXT, struct_of
 from tillstar.session import small_frame
 
@@ -87,3 +94,25 @@ def test_grouped_quantiles_of_a_hot_group_and_many_small_ones(spark, without_bro
     assert {row.g for row in found} == set(groups)
     for name, *quantiles in found:
         assert quantiles == pytest.approx(np.quantile(groups[name], [0.25, 0.66, 1]))
+
+
+def test_sketches_of_unequal_splits_merge_in_two_levels_within_their_bound(spark):
+    # Sorted values and splits of very different size, the worst case for merging.
+    numbers = spark.range(0, 200_000, numPartitions=11).where("id < 40000 OR id % 17 = 0")
+    table = numbers.select(F.lit("all").alias("group"), F.sqrt("id").alias("value"))
+    found, expected = approx_quantiles(table, PROBABILITIES), table.toPandas()["value"]
+    plan = executed_plan(found).partition("Initial Plan")[0]
+    assert "Coalesce" not in plan and plan.count("Exchange") == 2
+    [(_, *summary, estimates)] = found.collect()
+    assert summary == [len(expected), expected.min(), expected.max()]
+    assert_rank_within_tolerance(expected, dict(zip(PROBABILITIES, estimates, strict=True)))
+
+
+def test_a_shrinking_table_reads_little_for_a_cut_and_its_quantiles(spark):
+    table = spark.range(600_000).select(F.randn(1).alias("a"), F.exp(F.randn(2)).alias("b"))
+    left = ShrinkingTable(table, ["a", "b"])
+    with rows_read(spark) as counts:
+        left.keep("a", -3.0, 2.5)
+        median = left.quantiles("b", [0.5])
+    assert median == exact_quantiles(table.where(left.is_kept()), {"b": [0.5]})["b"]
+    assert sum(counts) < 150_000

@@ -6,8 +6,9 @@ from decimal import Decimal
 import pytest
 
 from tests.stars import star_of
-from tests.support import assert_same_rows, executed_plan, frame, line, sql_rows, values
+from tests.support import assert_same_rows, executed_plan, frame, line, rows_read, sql_rows, values
 from tillstar.reports import customers, duckdb_sql, kpis, lines, products, profitability, trends
+from tillstar.reports.discounting import cap_impact, profit_bridge
 from tillstar.reports.queries import approx_distinct_kpis
 from tillstar.warehouse.star import Star
 
@@ -120,3 +121,37 @@ def test_a_report_reads_only_the_part_of_a_shared_total_that_it_uses(spark, data
     plan = executed_plan(customers.top_customers(Star.from_folder(spark, data_dir)))
     assert "ReadSchema: struct<customer_key:bigint,sales:decimal(10,4)>" in plan
     assert "TakeOrderedAndProject" in plan and "order_id" not in plan
+
+
+def test_a_discount_cap_reprices_only_lines_above_the_limit(spark):
+    booked = [(50, "0.5", -5), (-6, "0.4", -1), (80, "0.2", 10), (0, "1", -9)]
+    star = star_with(spark, *({"sales": s, "discount": d, "profit": p} for s, d, p in booked))
+    # List prices of 100 and -10 would have sold for 80 and -8.
+    expected = [("Garden", "Bulbs", 4, 2, 1, 124, -5, 152.0, 23.0, 28.0)]
+    assert_same_rows(cap_impact(star).collect(), expected)
+    assert values(cap_impact(star, limit=Decimal("0.5")), "profit_gain") == [0]
+
+
+def test_the_profit_bridge_of_a_hand_worked_year(spark):
+    booked = [(2020, "A", 100, "0", 40), (2021, "A", 150, "0.25", 50), (2021, "B", 100, "0", 10)]
+    changes = (
+        dict(order_date=date(year, 1, 1), product_id=product, sales=s, discount=d, profit=p)
+        for year, product, s, d, p in [*booked, (2023, "A", 1, "0", 1)]
+    )
+    # List value triples. Product A doubles, gives away 50, and costs 100 instead of 120.
+    expected = [("Garden", 2021, 40, 60, 20, 80.0, -50.0, 20.0, -30.0)]
+    assert_same_rows(profit_bridge(star_with(spark, *changes)).collect(), expected)
+
+
+@pytest.mark.parametrize("report", [customers.customers_above_segment, kpis.rollup])
+def test_only_one_stage_reads_about_as_many_rows_as_the_fact_has(spark, data_dir, report):
+    star = Star.from_folder(spark, data_dir)
+    with rows_read(spark) as counts:
+        report(star).collect()
+    facts = star.fact.count()
+    assert [count for count in counts if count > 0.9 * facts] == [facts]
+
+
+def test_daily_sketches_keep_the_splits_of_the_scan_and_merge_in_two_levels(spark, data_dir):
+    plan = executed_plan(kpis.daily_summaries(Star.from_folder(spark, data_dir)))
+    assert "Coalesce" not in plan and "partial_hll_union_agg" in plan

@@ -13,12 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.cleaning.missing import nan_to_null
-from tillstar.functions.columns import all_of, as_rows, named
-from tillstar.operators.groups import for_sketching
-from tillstar.operators.quantiles import ColumnQuantiles, exact_quantiles
+from tillstar.functions.columns import as_rows, named
+from tillstar.operators.quantiles import (
+    ColumnQuantiles,
+    ShrinkingTable,
+    approx_quantiles,
+    exact_quantiles,
+)
 from tillstar.schema import BIGINT, DOUBLE, INT, struct_of
 from tillstar.session import small_frame
-from tillstar.storage import materialize
 
 IQR_FACTOR = 1.5
 QUARTILES = (0.25, 0.75)
@@ -107,42 +110,29 @@ def remove_until_stable(
 ) -> Trimmed:
     """Repeat :func:`remove_outliers` until it removes nothing, and report each repetition.
 
-    The search runs on the counted combinations of the columns' values, which are far fewer than
-    the rows. What is left is always one range per column, so the plan does not grow, and the
-    table itself is filtered just once.
+    A repetition reads only the tails that it removes and the values around the quartiles. What is
+    left is always one range per column, so the table itself is filtered just once.
     """
     columns = _present(df, columns)
     if not columns:
         raise ValueError("The table has none of the columns to trim.")
     rows = nan_to_null(df)
-    combinations = materialize(rows.groupBy(*map(named, columns)).agg(F.count("*").alias("_rows")))
-    kept: dict[str, tuple[float, float]] = {}
-
-    def is_kept() -> Column:
-        return all_of(named(name).between(*ends) for name, ends in kept.items())
-
-    def quartiles_of(name: str) -> ColumnQuantiles:
-        left = combinations.where(is_kept())
-        return exact_quantiles(left, {name: QUARTILES}, weight="_rows", within=kept)[name]
-
+    left = ShrinkingTable(rows, columns)
     log = []
-    before, after = None, combinations.agg(F.zeroifnull(F.sum("_rows"))).first()[0]
-    upcoming = quartiles_of(columns[0])
+    before, after = None, rows.count()
     while before != after:
         used = []
-        for name, following in zip(columns, [*columns[1:], columns[0]], strict=True):
-            fences = Fences.of(upcoming, factor)
-            lows, highs = zip(fences.tolerated(), kept.get(name, fences.tolerated()), strict=True)
-            kept[name] = (max(lows), min(highs))
+        for name in columns:
+            fences = Fences.of(left.quantiles(name, QUARTILES), factor)
+            left.keep(name, *fences.tolerated())
             used += fences
-            upcoming = quartiles_of(following)
-        # No missing value is left by now, so the next column's values count the rows.
-        before, after = after, upcoming.count
+        # No missing value is left by now, so any column's values count the rows.
+        before, after = after, left.count(columns[0])
         log.append((len(log) + 1, before, after, *used))
 
     fence_columns = {f"{name}_{end}": DOUBLE for name in columns for end in Fences._fields}
     schema = struct_of(round_no=INT, rows_before=BIGINT, rows_after=BIGINT, **fence_columns)
-    return Trimmed(rows.where(is_kept()), small_frame(df.sparkSession, log, schema))
+    return Trimmed(rows.where(left.is_kept()), small_frame(df.sparkSession, log, schema))
 
 
 def cap_approximately(
@@ -156,11 +146,12 @@ def cap_approximately(
     if not columns:
         raise ValueError("The table has none of the columns to cap.")
     rows = nan_to_null(df)
-    estimates = for_sketching(rows).agg(
-        *(F.percentile_approx(named(name).cast("double"), QUARTILES, accuracy) for name in columns)
-    ).first()
+    cells = as_rows({"group": name, "value": named(name).cast("double")} for name in columns)
+    found = approx_quantiles(rows.select(cells), QUARTILES, accuracy)
+    estimates = dict(found.select("group", "quantiles").collect())
     fences, findings = {}, []
-    for name, quartiles in zip(columns, estimates, strict=True):
+    for name in columns:
+        quartiles = estimates.get(name)
         fences[name] = Fences.around(*quartiles, factor) if quartiles else Fences()
         q1, q3, lower, upper = (
             F.lit(value).cast("double") for value in (*(quartiles or (None, None)), *fences[name])

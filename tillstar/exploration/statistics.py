@@ -11,9 +11,13 @@ from pyspark.sql.types import DecimalType
 from tillstar.cleaning.missing import nan_to_null
 from tillstar.cleaning.outliers import FENCE_TOLERANCE, IQR_FACTOR
 from tillstar.functions.columns import as_rows, named
-from tillstar.operators.groups import for_sketching
 from tillstar.operators.joins import lookup
-from tillstar.operators.quantiles import exact_quantiles, grouped_quantiles, value_distribution
+from tillstar.operators.quantiles import (
+    approx_quantiles,
+    exact_quantiles,
+    grouped_quantiles,
+    value_distribution,
+)
 from tillstar.storage import materialize
 
 MEASURES = ("sales", "profit", "quantity", "discount", "shipping_duration", "profit_margin")
@@ -115,16 +119,11 @@ def box_statistics(df: DataFrame, by: str, column: str, factor: float = IQR_FACT
 
 def approx_quartiles(df: DataFrame, by: str, column: str, accuracy: int = 10_000) -> DataFrame:
     """Each group's exact count and range, and quartiles within ``1 / accuracy`` of their rank."""
-    estimates = F.percentile_approx("value", list(_BOX.values()), accuracy)
-    return (
-        for_sketching(df)
-        .select(by, named(column).cast("double").alias("value"))
-        .dropna()
-        .groupBy(by)
-        .agg(
-            F.count("*").alias("value_count"),
-            F.min("value").alias(f"min_{column}"),
-            *(estimates[index].alias(name) for index, name in enumerate(_BOX)),
-            F.max("value").alias(f"max_{column}"),
-        )
+    values = df.select(named(by).alias("group"), named(column).cast("double").alias("value"))
+    return approx_quantiles(values, list(_BOX.values()), accuracy).select(
+        F.col("group").alias(by),
+        F.col("count").alias("value_count"),
+        F.col("min").alias(f"min_{column}"),
+        *(F.get("quantiles", index).alias(name) for index, name in enumerate(_BOX)),
+        F.col("max").alias(f"max_{column}"),
     )

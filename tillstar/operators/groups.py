@@ -11,6 +11,8 @@ from tillstar.session import shuffle_partitions
 
 Reducer = Callable[[Column | str], Column]
 
+MAX_SKETCH_SALTS = 256
+
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """The first row of every key. Each task sends on one candidate per key, not every copy."""
@@ -46,11 +48,11 @@ def with_group_aggregates(
     return salted.join(totals, [*keys, "_salt"]).select(*df.columns, *aggregates)
 
 
-def for_sketching(df: DataFrame) -> DataFrame:
-    """The same rows in no more tasks than the cluster is sized for, without a shuffle.
+def sketch_salt(df: DataFrame) -> Column:
+    """A further grouping key for the first of two levels of merging sketches.
 
-    Every task sends a sketch of each group to the one task that merges them, so the number of
-    sketches should follow the cluster and not the data.
+    It is the same within a task, which therefore still builds one sketch per group, and it deals
+    the tasks' sketches out to many reducers. The second level merges one sketch per salt.
     """
-    spark = df.sparkSession
-    return df.coalesce(max(2 * spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
+    salts = min(MAX_SKETCH_SALTS, shuffle_partitions(df.sparkSession))
+    return F.spark_partition_id() % salts

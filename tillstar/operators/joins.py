@@ -57,13 +57,13 @@ def lookup(
 def possible_matches(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Shrink a large ``stored`` table to the rows that a join with ``batch`` can match.
 
-    The batch's keys are measured first. Their range goes to the scan, which skips the files
-    outside it. If they also fit into a broadcast, ``stored`` is filtered where it lies, so that a
-    small batch never has the whole table shuffled.
+    The batch's distinct keys are measured first. Their range goes to the scan, which skips the
+    files outside it. If they also fit into a broadcast, ``stored`` is filtered where it lies, so
+    that a small batch never has the whole table shuffled.
     """
     if is_small(stored):
         return stored
-    batch_keys = batch.select(*keys)
+    batch_keys = batch.select(*keys).distinct()
     ends = [F.array(F.min(key), F.max(key)).cast("array<string>") for key in keys]
     size, *ranges = batch_keys.agg(_bytes_in_memory(batch_keys), *ends).first()
     in_range = stored

@@ -44,14 +44,12 @@ def append_unseen(
     """Append the rows whose key is new to ``table`` and return their number.
 
     Stored rows are never rewritten, so offering a batch again changes nothing. Rows with a null
-    in their key are skipped. If keys may repeat within the batch, ``order_by`` says which row
-    is taken: the first.
+    in their key are skipped. Of rows with the same key only the first is taken, by ``order_by`` or
+    else by their other columns.
     """
     batch.sparkSession.catalog.refreshTable(table)
     keyed, stored = batch.dropna(subset=list(keys)), batch.sparkSession.table(table)
-    if order_by:
-        return append_rows(first_unseen_rows(keyed, stored, keys, order_by), table)
-    return append_rows(unseen_rows(keyed, stored, keys), table)
+    return append_rows(first_unseen_rows(keyed, stored, keys, order_by or batch.columns), table)
 
 
 def _isolate_from_killed_runs(spark: SparkSession) -> None:

@@ -16,8 +16,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.columns import named
+from tillstar.functions.columns import all_of, any_of, named
+from tillstar.operators.groups import sketch_salt
 from tillstar.operators.ordering import running_totals
+from tillstar.session import map_concurrently
+from tillstar.storage import materialize
 
 # The logarithm of a finite double lies within +-746, so a first histogram has at most
 # 4 * 746 * 64 buckets, and about a thousand for amounts of money.
@@ -67,17 +70,21 @@ class _Span:
         magnitude = F.least(F.log(F.abs(value)), F.lit(_LOG_LIMIT)) + _LOG_LIMIT
         return F.floor(F.signum(value) * magnitude * _BUCKETS_PER_LOG_UNIT)
 
-    def locate(self, histogram: pd.DataFrame, rank: int) -> float | _Span:
-        """The value of a zero-based rank if the histogram shows it, else a narrower span."""
+    def bucket_of(self, histogram: pd.DataFrame, rank: int) -> tuple[_Span, int]:
+        """The bucket that holds a zero-based rank, and its last rank."""
         ends = self.rows_below + histogram["rows"].cumsum().to_numpy()
         index = ends.searchsorted(rank, side="right")
-        low, high = float(histogram["low"].iat[index]), float(histogram["high"].iat[index])
+        bounds = float(histogram["low"].iat[index]), float(histogram["high"].iat[index])
         start = int(ends[index] - histogram["rows"].iat[index])
-        if low == high or rank == start:
+        return _Span(self.column, bounds, start), int(ends[index]) - 1
+
+    def locate(self, histogram: pd.DataFrame, rank: int) -> float | _Span:
+        """The value of a rank if the histogram shows it, else a narrower span."""
+        bucket, last_rank = self.bucket_of(histogram, rank)
+        low, high = bucket.bounds
+        if low == high or rank == bucket.rows_below:
             return low
-        if rank == ends[index] - 1:
-            return high
-        return _Span(self.column, (low, high), start)
+        return high if rank == last_rank else bucket
 
 
 @dataclass(frozen=True)
@@ -119,12 +126,7 @@ def exact_quantiles(
         for position in positions[column].values()
         for rank in (math.floor(position), math.ceil(position))
     }
-    while histograms:
-        for (column, rank), place in found.items():
-            if isinstance(place, _Span):
-                found[column, rank] = place.locate(histograms[place], rank)
-        open_spans = dict.fromkeys(place for place in found.values() if isinstance(place, _Span))
-        histograms = _histograms(df, list(open_spans), weight)
+    _zoom(df, found, histograms, weight)
 
     def quantile(column: str, position: Decimal) -> Quantile:
         below, above = found[column, math.floor(position)], found[column, math.ceil(position)]
@@ -138,6 +140,99 @@ def exact_quantiles(
     }
 
 
+class ShrinkingTable:
+    """Exact quantiles of a table from which tails are cut off again and again.
+
+    The counted combinations of values are stored once in the order of each column, and counted
+    into one histogram per column. From then on Parquet statistics confine a cut to the tails that
+    it removes, which are subtracted from the histograms, and a quantile to its own bucket.
+    """
+
+    def __init__(self, df: DataFrame, columns: Sequence[str]) -> None:
+        names = list(dict.fromkeys(columns))
+        doubles = (named(name).cast("double").alias(name) for name in names)
+        counted = materialize(df.groupBy(*doubles).agg(F.count("*").alias("_rows")))
+        copies = map_concurrently(
+            df.sparkSession, lambda name: materialize(counted.orderBy(named(name))), names
+        )
+        self._ordered_by = dict(zip(names, copies, strict=True))
+        self._histograms = _histograms(counted, list(map(_Span, names)), "_rows")
+        self._ranges: dict[str, tuple[float, float]] = {}
+
+    def is_kept(self) -> Column:
+        """Whether a row of the original table has survived all cuts."""
+        return all_of(named(name).between(*ends) for name, ends in self._ranges.items())
+
+    def keep(self, column: str, low: float, high: float) -> None:
+        """Cut off the rows whose value is missing or outside a range."""
+        value = named(column)
+        tails = (value < low) | (value > high) | value.isNull()
+        removed = self._ordered_by[column].where(self.is_kept() & tails)
+        for span, gone in _histograms(removed, list(self._histograms), "_rows").items():
+            left = self._histograms[span]
+            lost = gone.set_index("bucket")["rows"].reindex(left["bucket"], fill_value=0)
+            self._histograms[span] = left.assign(rows=left["rows"] - lost.to_numpy())
+        lowest, highest = self._ranges.get(column, (low, high))
+        self._ranges[column] = max(low, lowest), min(high, highest)
+
+    def count(self, column: str) -> int:
+        """The values of a column that are left."""
+        return int(self._histograms[_Span(column)]["rows"].sum())
+
+    def quantiles(self, column: str, probabilities: Sequence[float]) -> ColumnQuantiles:
+        """The quantiles of the values that are left."""
+        histogram, count = self._histograms[_Span(column)], self.count(column)
+        positions = {p: _exact(p) * (count - 1) for p in probabilities if count}
+        ranks = {p: (math.floor(at), math.ceil(at)) for p, at in positions.items()}
+        # A bucket's lowest and highest value may be gone, so its ranks are all looked up.
+        found: dict[tuple[str, int], float | _Span] = {
+            (column, rank): _Span(column).bucket_of(histogram, rank)[0]
+            for pair in ranks.values()
+            for rank in pair
+        }
+        spans = list(dict.fromkeys(found.values()))
+        in_buckets = any_of(span.holds(named(column)) for span in spans)
+        rows = self._ordered_by[column].where(self.is_kept() & in_buckets)
+        _zoom(rows, found, _histograms(rows, spans, "_rows"), "_rows")
+        at = {
+            p: Quantile(found[column, below], found[column, above], float(positions[p] - below))
+            for p, (below, above) in ranks.items()
+        }
+        return ColumnQuantiles(count, at)
+
+
+def approx_quantiles(
+    values: DataFrame, probabilities: Sequence[float], accuracy: int = 10_000
+) -> DataFrame:
+    """For rows of ``group, value``: each group's exact ``count, min, max`` and its ``quantiles``.
+
+    The rank of an estimate is off by at most ``1 / accuracy`` of the values. The table is scanned
+    once, in its own splits. Sketches are merged per salt and read off at evenly spaced ranks, and
+    these points, weighted by their salts' rows, are merged per group. Each level takes half the error.
+    """
+    spaced = ",".join(str((step + 0.5) / accuracy) for step in range(accuracy))
+    ranks = F.split(F.lit(spaced), ",").cast("array<double>")
+    extremes = F.min("min").alias("min"), F.max("max").alias("max")
+    return (
+        values.dropna()
+        .withColumn("salt", sketch_salt(values))
+        .groupBy("group", "salt")
+        .agg(
+            F.count("*").alias("rows"),
+            F.min("value").alias("min"),
+            F.max("value").alias("max"),
+            F.percentile_approx("value", ranks, 2 * accuracy).alias("points"),
+        )
+        .select("group", "rows", "min", "max", F.posexplode("points"))
+        .groupBy("group")
+        .agg(
+            F.sum(F.when(F.col("pos") == 0, F.col("rows"))).alias("count"),
+            *extremes,
+            F.percentile("col", list(probabilities), F.col("rows")).alias("quantiles"),
+        )
+    )
+
+
 def value_distribution(df: DataFrame, groups: Sequence[str], column: str) -> DataFrame:
     """Each group's distinct values with ``rows``, ``running_rows`` and ``overall_rows``.
 
@@ -176,6 +271,21 @@ def _exact(probability: float) -> Decimal:
     return Decimal(str(probability))
 
 
+def _zoom(
+    df: DataFrame,
+    found: dict[tuple[str, int], float | _Span],
+    histograms: Mapping[_Span, pd.DataFrame],
+    weight: str | None,
+) -> None:
+    """Narrow the span of each column and rank in ``found`` down to its value."""
+    while histograms:
+        for (column, rank), place in found.items():
+            if isinstance(place, _Span):
+                found[column, rank] = place.locate(histograms[place], rank)
+        open_spans = dict.fromkeys(place for place in found.values() if isinstance(place, _Span))
+        histograms = _histograms(df, list(open_spans), weight)
+
+
 def _histograms(
     df: DataFrame, spans: Sequence[_Span], weight: str | None
 ) -> dict[_Span, pd.DataFrame]:

@@ -21,7 +21,7 @@ def customers_above_segment(star: Star) -> DataFrame:
         "customer_key", "customer_name", "segment", F.col("total_profit").alias("customer_profit")
     )
     compared = with_group_aggregates(
-        buyers,
+        materialize(buyers),
         ["segment"],
         spread_by=["customer_key"],
         segment_profit=(F.sum, "customer_profit"),

@@ -283,3 +283,45 @@ FROM days
 LEFT JOIN lines ON lines.ship_mode = days.ship_mode AND calendar_day BETWEEN ordered AND shipped
 GROUP BY ALL
 """
+
+DISCOUNT_CAP_IMPACT = """
+SELECT category, sub_category, count(*) AS num_order_lines,
+       count(*) FILTER (is_capped) AS num_capped_lines,
+       count(*) FILTER (discount >= 1) AS num_unpriced_lines,
+       sum(sales) AS total_sales, sum(profit) AS total_profit,
+       sum(sales + gain) AS sales_at_limit, sum(profit + gain) AS profit_at_limit,
+       sum(gain) AS profit_gain
+FROM (
+  SELECT *, discount > 0.2 AND discount < 1 AS is_capped,
+         if(is_capped, sales::DOUBLE * 0.8 / (1 - discount) - sales, 0) AS gain
+  FROM fact_sales JOIN dim_product USING (product_key)
+)
+GROUP BY category, sub_category
+"""
+
+PROFIT_CHANGE_BRIDGE = """
+WITH products AS (
+  SELECT category, product_key, calendar_year, sum(profit) AS p,
+         sum(sales::DOUBLE / if(discount < 1, 1 - discount, 1)) AS l,
+         l - sum(sales) AS d, sum(sales) - p AS c
+  FROM fact_sales JOIN dim_product USING (product_key) JOIN dim_date ON date_key = order_date_key
+  GROUP BY category, product_key, calendar_year
+), rates AS (
+  SELECT b.category, b.calendar_year,
+         sum(a.d * b.l / a.l - b.d) AS discounts, sum(a.c * b.l / a.l - b.c) AS costs
+  FROM products AS a
+  JOIN products AS b ON b.product_key = a.product_key AND b.calendar_year = a.calendar_year + 1
+  WHERE a.l > 1e-6 AND b.l > 1e-6
+  GROUP BY b.category, b.calendar_year
+), years AS (
+  SELECT category, calendar_year, sum(p) AS p, sum(l) AS l
+  FROM products GROUP BY category, calendar_year
+)
+SELECT b.category, b.calendar_year, a.p AS prev_profit, b.p AS total_profit,
+       b.p - a.p AS profit_change, if(a.l > 1e-6, a.p * (b.l / a.l - 1), 0) AS volume_effect,
+       coalesce(discounts, 0) AS discount_effect, coalesce(costs, 0) AS cost_effect,
+       profit_change - volume_effect - discount_effect - cost_effect AS mix_effect
+FROM years AS a
+JOIN years AS b ON b.category = a.category AND b.calendar_year = a.calendar_year + 1
+LEFT JOIN rates ON rates.category = b.category AND rates.calendar_year = b.calendar_year
+"""

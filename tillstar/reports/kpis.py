@@ -16,7 +16,7 @@ from tillstar.functions.money import (
     total,
 )
 from tillstar.operators.cubes import distinct_cube
-from tillstar.operators.groups import for_sketching
+from tillstar.operators.groups import sketch_salt
 from tillstar.storage import materialize
 from tillstar.warehouse.star import Star
 
@@ -74,8 +74,8 @@ def by_date_range(star: Star, periods: DataFrame) -> DataFrame:
     """
     period_days = _days_in_periods(star.order_dates, periods)
     # At most one row per calendar day.
-    wanted_days = F.broadcast(period_days.select("order_date_key", "order_date").distinct())
-    facts = star.fact.join(wanted_days, "order_date_key")
+    wanted_days = period_days.select("order_date_key", "order_date").distinct()
+    facts = star.partitions_of(wanted_days).join(F.broadcast(wanted_days), "order_date_key")
     orders = (
         _with_previous_day(facts.groupBy("order_id", "order_date").agg(*sales_and_profit()))
         .groupBy("order_date", "previous_date")
@@ -113,8 +113,8 @@ def by_date_range(star: Star, periods: DataFrame) -> DataFrame:
 def daily_summaries(star: Star) -> DataFrame:
     """One row of bounded size per order day: lines, sales and sketches of orders and customers."""
     return (
-        for_sketching(star.fact)
-        .groupBy("order_date_key")
+        star.fact.withColumn("salt", sketch_salt(star.fact))
+        .groupBy("order_date_key", "salt")
         .agg(
             F.count("*").alias("num_order_lines"),
             line_total("sales").alias("total_sales"),
@@ -122,6 +122,12 @@ def daily_summaries(star: Star) -> DataFrame:
             F.hll_sketch_agg(F.xxhash64("order_id"), SKETCH_PRECISION).alias("orders"),
             F.hll_sketch_agg("customer_key", SKETCH_PRECISION).alias("customers"),
         )
+        .groupBy("order_date_key")
+        .agg(
+            F.sum("num_order_lines").alias("num_order_lines"),
+            total("total_sales").alias("total_sales"),
+            *(F.hll_union_agg(name).alias(name) for name in ("orders", "customers")),
+        )
         .join(star.order_dates, "order_date_key")
         .select("order_date", "num_order_lines", "total_sales", "orders", "customers")
     )
@@ -152,18 +158,19 @@ def rollup(star: Star) -> DataFrame:
     """The KPIs for every combination of region, category, segment and year; null means all.
 
     A plain cube with two exact distinct counts would aggregate and shuffle each fact 48 times.
-    Here amounts are rolled up from the finest cells, and each order and customer is reduced to
-    the cells that it touches before it is counted in their subtotals.
+    Here facts are first summed per order, customer and finest cell. Amounts are rolled up from
+    there, and each order and customer is reduced to the cells that it touches before it is counted.
     """
-    facts = star.join_customers(star.join_products(star.fact, "category"), "segment")
-    lines = materialize(
-        facts.join(star.locations, "location_key")
-        .join(star.order_dates, "order_date_key")
-        .select(*ROLLUP_AXES, "order_id", "customer_key", "sales", "profit")
+    facts = star.join_products(star.fact, "category").join(star.locations, "location_key")
+    summed = (
+        facts.join(star.order_dates, "order_date_key")
+        .groupBy("order_id", "customer_key", "region", "category", "calendar_year")
+        .agg(*sales_and_profit())
     )
-    amounts = lines.groupBy(*ROLLUP_AXES).agg(*sales_and_profit())
-    orders = distinct_cube(lines, ROLLUP_AXES, "order_id", "orders")
-    customers = distinct_cube(lines, ROLLUP_AXES, "customer_key", "customers")
+    order_cells = materialize(star.join_customers(summed, "segment"))
+    amounts = order_cells.groupBy(*ROLLUP_AXES).agg(*summed_totals())
+    orders = distinct_cube(order_cells, ROLLUP_AXES, "order_id", "orders")
+    customers = distinct_cube(order_cells, ROLLUP_AXES, "customer_key", "customers")
     return (
         amounts.cube(*ROLLUP_AXES)
         .agg(*summed_totals())

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.reports import customers, kpis, lines, products, profitability, trends
+from tillstar.reports import customers, discounting, kpis, lines, products, profitability, trends
 from tillstar.sources.tables import read_table
 from tillstar.storage import output_folder, write_table
 from tillstar.warehouse.star import Star
@@ -143,3 +143,13 @@ def product_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_shipping_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines waiting for shipment, day by day and per ship mode."""
     return trends.shipping_backlog(Star.from_folder(spark, data_dir))
+
+
+def discount_cap_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each sub-category would have earned with discounts held at the approval limit."""
+    return discounting.cap_impact(Star.from_folder(spark, data_dir))
+
+
+def profit_change_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's yearly change in profit, split into volume, discount, cost and mix."""
+    return discounting.profit_bridge(Star.from_folder(spark, data_dir))

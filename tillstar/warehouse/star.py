@@ -22,12 +22,12 @@ ORDER_YEAR = "order_year"
 ORDER_MONTH = "order_month_key"
 
 # The columns by which a stored fact may be partitioned, as divisors of its yyyyMMdd order date key.
-_DATE_PARTITIONS = {ORDER_YEAR: 10_000, ORDER_MONTH: 100}
+DATE_PARTITIONS = {ORDER_YEAR: 10_000, ORDER_MONTH: 100}
 
 
 def date_partition(name: str) -> Column:
     """The value of the partition column ``ORDER_YEAR`` or ``ORDER_MONTH`` for a fact."""
-    return F.floor(F.col("order_date_key") / _DATE_PARTITIONS[name]).cast("int")
+    return F.floor(F.col("order_date_key") / DATE_PARTITIONS[name]).cast("int")
 
 
 class Star:
@@ -129,11 +129,20 @@ class Star:
         """
         first, last = (day.year * 10_000 + day.month * 100 + day.day for day in (start, end))
         facts = self.fact.where(F.col("order_date_key").between(first, last))
-        for name, divisor in _DATE_PARTITIONS.items():
+        for name, divisor in DATE_PARTITIONS.items():
             if name in facts.columns:
                 facts = facts.where(F.col(name).between(first // divisor, last // divisor))
         return self.with_fact(facts)
 
+    def partitions_of(self, days: DataFrame) -> DataFrame:
+        """The fact without the partitions that hold no ``order_date_key`` of ``days``."""
+        names = [name for name in DATE_PARTITIONS if name in self.fact.columns]
+        if not names:
+            return self.fact
+        # The calendar bounds these rows.
+        wanted = days.select(date_partition(names[-1])).distinct().collect()
+        return self.fact.where(F.col(names[-1]).isin([row[0] for row in wanted]))
+
     def join_customers(self, rows: DataFrame, *attributes: str) -> DataFrame:
         """Add customer attributes to rows as fine as facts or orders, where one can dominate."""
         return self._join(rows, self.customers, "customer_key", attributes)
