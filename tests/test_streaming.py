@@ -21,12 +21,13 @@ from tests.support import (
     has_null,
     is_too_long,
     line,
+    rows_read,
     values,
 )
 from tillstar.reports.kpis import by_category_and_year
 from tillstar.reports.lines import order_lines
 from tillstar.schema import FACT, LINE_COLUMNS
-from tillstar.streaming import alerts, ledger, quality, totals
+from tillstar.streaming import alerts, ledger, quality, tables, totals
 from tillstar.streaming.feed import read_feed
 from tillstar.streaming.tables import BatchTable, current_result
 from tillstar.streaming.warehouse_load import start_warehouse_load
@@ -197,3 +198,30 @@ def test_a_ledger_remembers_keys_across_merges_and_repeated_batches(spark, tmp_p
         entered = seen.write(seen.first_unseen(spark.range(batch_id + 1), batch_id), batch_id)
         assert values(entered, "id") == [batch_id]
     assert sorted(values(seen.read(spark), "id")) == list(range(6))
+
+
+def test_what_a_batch_reads_does_not_grow_with_history(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ledger, "MERGE_FACTOR", 2)
+    monkeypatch.setattr(ledger, "BLOCK_CHARACTERS", 3)
+    seen, costs = ledger.Ledger(str(tmp_path), keys=["id"]), []
+    for batch_id in range(12):
+        fresh = spark.range(1000 * batch_id, 1000 * (batch_id + 1))
+        unseen = seen.first_unseen(fresh.union(spark.range(7, 8)), batch_id)
+        with rows_read(spark) as counts:
+            entered = seen.write(unseen, batch_id)
+        assert entered.count() == 1000
+        costs.append(sum(counts))
+    # Its own rows, the one batch that is not merged yet, and the block of the resent id.
+    assert max(costs) <= 3001
+    assert seen.first_unseen(spark.range(0), 12).isEmpty()
+    assert seen.first_unseen(spark.range(-5, 0), 12).count() == 5
+
+
+def test_a_job_removes_only_its_own_old_versions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "VERSIONS_KEPT", 2)
+    for batches in ([0], [1, 2, 3, 3, 4]):
+        versions = tables.result_versions(str(tmp_path))
+        for batch_id in batches:
+            versions.write(spark.range(batch_id), batch_id)
+    assert sorted(path.name[-1] for path in (tmp_path / "result").iterdir()) == ["0", "3", "4"]
+    assert current_result(spark, str(tmp_path)).count() == 4

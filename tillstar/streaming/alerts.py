@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.operators.joins import lookup, possible_matches
+from tillstar.reports.discounting import APPROVAL_LIMIT
 from tillstar.storage import cached
 from tillstar.streaming.feed import start_job
 from tillstar.streaming.ledger import Ledger
 
-APPROVAL_LIMIT = Decimal("0.20")
-
 _WHO = ("row_id", "arrival_no", "order_id", "customer_id")
 _AMOUNTS = ("discount", "sales", "profit")
 

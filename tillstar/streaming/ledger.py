@@ -2,7 +2,7 @@
 
 Such a memory can never be expired. It is kept as Parquet rather than in Spark's state store: it
 then takes a few bytes per key, holds nothing on executors, and costs nothing to restore when one
-is lost. In return a batch scans the stored keys within its own key range.
+is lost. Older keys are stored by block, and a batch reads only the blocks of its own keys.
 """
 
 from __future__ import annotations
@@ -10,22 +10,30 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstar.operators.groups import first_per_key
 from tillstar.operators.merge import first_unseen_rows
-from tillstar.storage import write_table
+from tillstar.storage import matching_paths, write_table
 from tillstar.streaming.tables import BatchTable
 
 MERGE_FACTOR = 16
 
+# Keys that differ only in their last characters share a block, so a batch of fresh ids, which lie
+# close together, touches few blocks, and a resent id touches one.
+BLOCK_CHARACTERS = 5
+MAX_BLOCKS = 4096
+
+_BLOCK = "key_block"
+
 
 @dataclass(frozen=True)
 class Ledger(BatchTable):
     """A growing table in which each key is entered by one batch only.
 
-    The keys of every 16 batches are merged into one sorted run, those of every 16 runs into a
-    longer one, and so on. A lookup therefore opens a few dozen folders however old the stream is.
+    The keys of every 16 batches are merged into one run, those of every 16 runs into a longer one,
+    and so on. A lookup therefore reads at most 15 batches, and its own blocks of a few dozen runs.
     """
 
     keys: Sequence[str]
@@ -34,26 +42,33 @@ class Ledger(BatchTable):
         self, rows: DataFrame, batch_id: int, order_by: Sequence[str] = ()
     ) -> DataFrame:
         """The first of the ``rows`` of each key that no earlier batch has entered."""
-        if batch_id == 0:
+        spark, keys, runs = rows.sparkSession, rows.select(*self.keys), runs_before(batch_id)
+        reader = spark.read.schema(keys.schema).option("recursiveFileLookup", "true")
+        if runs and len(runs[0]) > 1:
+            parts = [part for part in runs_before(batch_id - 1) if part.start in runs[0]]
+            self._merge(reader.parquet(*self._paths(spark, [*parts, runs[0][-1:]], "*")), runs[0])
+        blocks = keys.select(self._block()).distinct().collect() if batch_id >= MERGE_FACTOR else []
+        paths = self._paths(spark, runs, "{" + ",".join(str(row[0]) for row in blocks) + "}")
+        if not paths:
             return first_per_key(rows, self.keys, order_by)
-        reader = rows.sparkSession.read.schema(rows.select(*self.keys).schema)
-        runs = runs_before(batch_id)
-        if len(runs[0]) > 1:
-            self._merge(reader, runs[0])
-        return first_unseen_rows(rows, self._read(reader, runs), self.keys, order_by)
-
-    def _merge(self, reader: DataFrameReader, run: range) -> None:
-        """Write the run that the last batch has completed, from the shorter runs within it."""
-        parts = [part for part in runs_before(run[-1]) if part.start in run] + [run[-1:]]
-        merged = self._read(reader, parts).repartitionByRange(*self.keys)
-        write_table(merged.sortWithinPartitions(*self.keys), self.folder, _run_name(run))
-
-    def _read(self, reader: DataFrameReader, runs: Sequence[range]) -> DataFrame:
-        paths = [
-            self.partition(run.start) if len(run) == 1 else f"{self.folder}/{_run_name(run)}"
-            for run in runs
-        ]
-        return reader.parquet(*paths)
+        return first_unseen_rows(rows, reader.parquet(*paths), self.keys, order_by)
+
+    def _merge(self, keys: DataFrame, run: range) -> None:
+        """Write the run that the last batch has completed."""
+        merged = keys.withColumn(_BLOCK, self._block()).repartitionByRange(_BLOCK, *self.keys)
+        ordered = merged.sortWithinPartitions(_BLOCK, *self.keys)
+        write_table(ordered, self.folder, _run_name(run), partition_by=[_BLOCK])
+
+    def _block(self) -> Column:
+        key = F.col(self.keys[0]).cast("string")
+        return F.pmod(F.hash(F.left(key, F.length(key) - BLOCK_CHARACTERS)), F.lit(MAX_BLOCKS))
+
+    def _paths(self, spark: SparkSession, runs: Sequence[range], blocks: str) -> list[str]:
+        """The folders of single batches, and those of merged runs that match a glob of blocks."""
+        paths = [self.partition(run.start) for run in runs if len(run) == 1]
+        for name in (_run_name(run) for run in runs if len(run) > 1):
+            paths += matching_paths(spark, f"{self.folder}/{name}/{_BLOCK}={blocks}")
+        return paths
 
 
 def runs_before(batch_id: int) -> list[range]:

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from bisect import bisect_left
+from collections import deque
+from dataclasses import dataclass, field
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.storage import matching_paths, write_table
+from tillstar.storage import hadoop_path, matching_paths, write_table
+
+VERSIONS_KEPT = 10
 
 _BATCH = "batch_id"
 
@@ -31,6 +36,42 @@ class BatchTable:
         batches = spark.read.parquet(self.folder)
         return batches.where(F.col(_BATCH) <= self._last_finished(spark)).drop(_BATCH)
 
+    def partition(self, batch_id: int | str) -> str:
+        """The folder of a batch."""
+        return f"{self.folder}/{_BATCH}={batch_id}"
+
+    def _last_finished(self, spark: SparkSession) -> int:
+        """Batches finish in order, so a binary search finds the last without listing them all."""
+
+        def is_pending(batch_id: int) -> bool:
+            return not matching_paths(spark, f"{self.partition(batch_id)}/_SUCCESS")
+
+        if is_pending(0):
+            raise FileNotFoundError(f"No batch has been written to {self.folder} yet.")
+        beyond = next(2**power for power in count() if is_pending(2**power))
+        return bisect_left(range(beyond), True, key=is_pending) - 1
+
+
+@dataclass(frozen=True)
+class ResultVersions(BatchTable):
+    """A table of which every batch writes a complete new version.
+
+    A job keeps the last few versions that it wrote, for readers that are under way, and removes
+    its older ones. It never removes what an earlier run has left.
+    """
+
+    _written: deque[int] = field(default_factory=deque, compare=False)
+
+    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        stored = super().write(rows, batch_id)
+        if batch_id not in self._written:
+            self._written.append(batch_id)
+        if len(self._written) > VERSIONS_KEPT:
+            outdated = self.partition(self._written.popleft())
+            file_system, path = hadoop_path(rows.sparkSession, outdated)
+            file_system.delete(path, True)
+        return stored
+
     def latest(self, spark: SparkSession) -> DataFrame:
         """The rows of the last finished batch."""
         return spark.read.parquet(self.partition(self._last_finished(spark)))
@@ -42,10 +83,6 @@ class BatchTable:
         previous = self.partition(batch_id - 1)
         return rows.unionByName(rows.sparkSession.read.schema(rows.schema).parquet(previous))
 
-    def partition(self, batch_id: int | str) -> str:
-        """The folder of a batch."""
-        return f"{self.folder}/{_BATCH}={batch_id}"
-
     def _last_finished(self, spark: SparkSession) -> int:
         markers = matching_paths(spark, f"{self.partition('*')}/_SUCCESS")
         if not markers:
@@ -53,9 +90,9 @@ class BatchTable:
         return max(int(path.removesuffix("/_SUCCESS").rpartition("=")[2]) for path in markers)
 
 
-def result_versions(output: str) -> BatchTable:
-    """The result table of a job, of which every batch writes a complete new version."""
-    return BatchTable(f"{output}/result")
+def result_versions(output: str) -> ResultVersions:
+    """The result table of a job."""
+    return ResultVersions(f"{output}/result")
 
 
 def current_result(spark: SparkSession, output: str) -> DataFrame:
