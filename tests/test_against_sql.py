@@ -36,6 +36,8 @@ STATEMENTS = {
     warehouse.publish_kpi_view: warehouse_sql.CATEGORY_YEAR_KPIS_AFTER_LOAD,
     warehouse.publish_kpi_function: warehouse_sql.ACCEPTANCE_RANGE_KPIS,
     warehouse.layout_fact: reports_sql.REGION_CATEGORY_SALES,
+    warehouse.warehouse_live_layout: warehouse_sql.PERIOD_KPIS_AROUND_LOAD,
+    warehouse.warehouse_repair_orphans: warehouse_sql.MEMBER_USAGE_AFTER_REPAIR,
     warehouse.check_constraints: warehouse_sql.CHECK_CONSTRAINTS,
     warehouse.check_foreign_keys: warehouse_sql.CHECK_FOREIGN_KEYS,
     warehouse.reconcile_staging_with_fact: warehouse_sql.RECONCILE_STAGING_WITH_FACT,
@@ -51,6 +53,8 @@ STATEMENTS = {
     reports.profit_tier_counts: reports_sql.PROFIT_TIER_COUNTS,
     reports.subcategory_margin_tiers: reports_sql.SUBCATEGORY_MARGIN_TIERS,
     reports.discount_by_outcome: reports_sql.DISCOUNT_BY_OUTCOME,
+    reports.discount_cap_impact: reports_sql.DISCOUNT_CAP_IMPACT,
+    reports.profit_change_bridge: reports_sql.PROFIT_CHANGE_BRIDGE,
     reports.customers_above_segment: reports_sql.CUSTOMERS_ABOVE_SEGMENT,
     reports.customer_order_counts: reports_sql.CUSTOMER_ORDER_COUNTS,
     reports.top_customers: reports_sql.TOP_CUSTOMERS,

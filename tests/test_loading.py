@@ -17,6 +17,7 @@ from tests.support import (
     has_null,
     is_too_long,
     line,
+    rows_read,
     values,
     write_data_folder,
 )
@@ -30,7 +31,8 @@ from tillstar.warehouse import dimensions, quarantine, queries
 from tillstar.warehouse.audits import growth_report, orphaned_facts
 from tillstar.warehouse.catalog import Warehouse
 from tillstar.warehouse.facts import loaded_row_ids
-from tillstar.warehouse.loading import LoadResult, load_batch, resume_load
+from tillstar.warehouse.loading import LoadResult, load_batch, load_feed, resume_load
+from tillstar.warehouse.repair import repair_orphans
 from tillstar.warehouse.sandbox import drop_sandboxes, new_sandbox, view_of
 
 
@@ -119,6 +121,47 @@ def test_a_load_that_stops_within_a_write_is_finished_by_a_rerun(warehouse, torn
     assert growth[torn_table] == [0, 20, 20]
 
 
+def test_a_torn_staging_table_is_not_resumed(spark, warehouse):
+    conflict = [line(2, customer_id="new"), line(3, customer_id="new", segment="trade")]
+    assert load(warehouse, *conflict).status == "customer_conflict"
+    # Made up: a staged file that went missing, and what a stop within the write leaves.
+    Path(max(warehouse.stored(STAGING).inputFiles()).removeprefix("file:")).unlink()
+    assert resume_load(warehouse).status == "incomplete_staging"
+    frame(spark, STAGING, conflict[:1]).write.insertInto(warehouse.sql_name(STAGING), True)
+    assert resume_load(warehouse) == LoadResult("incomplete_staging", 1)
+    assert warehouse.table("dim_customer").isEmpty()
+
+
+def test_the_stored_fact_is_read_once_for_any_number_of_deliveries(spark, warehouse):
+    stored, keys = 50_000, dict.fromkeys(STAR_SCHEMAS[FACT].names, F.lit(1))
+    warehouse.import_rows(FACT, spark.range(stored).withColumns(keys | {"sales_key": F.col("id")}))
+    deliveries = [[line(n), line(stored + n), line(stored + n + 1)] for n in range(4)]
+    with rows_read(spark) as counts:
+        log = load_feed(warehouse, frame(spark, "order_feed", feed_rows(*deliveries)))
+    assert values(log, "facts_added") == [2, 1, 1, 1]
+    # Once for its row ids, and once for the highest keys that it names.
+    assert stored <= sum(counts) < 2.1 * stored
+
+
+def test_a_repeated_key_is_stored_once_even_without_an_order(spark, warehouse):
+    batch = frame(spark, STAGING, [line(1, city="B"), line(1, city="A"), line(1, city="A")])
+    table = warehouse.side_table("history", batch.schema)
+    assert append_unseen(batch, table, ["row_id"]) == 1
+    assert values(spark.table(table), "city") == ["A"]
+
+
+def test_a_repair_adds_unique_placeholders_once(spark, warehouse):
+    load(warehouse, line(1, customer_id="(unknown) #7"))
+    orphan = dict.fromkeys(["sales_key", *(d.key for d in dimensions.LOOKUP_DIMENSIONS)], 7)
+    orphan |= {"order_date_key": 19000101, "ship_date_key": 20240118}
+    warehouse.import_rows(FACT, frame(spark, FACT, [orphan]))
+    assert set(repair_orphans(warehouse).values()) == {1}
+    assert set(repair_orphans(warehouse).values()) == {0}
+    customers = values(warehouse.table("dim_customer"), "customer_key", "customer_id", "segment")
+    assert sorted(customers) == [(1, "(unknown) #7", "Trade"), (7, "(unknown) ##7", "(unknown)")]
+    assert min(warehouse.table("dim_date").collect())[1:] == (date(1900, 1, 1), 1, 1, "January", 1, 1900)
+
+
 def test_what_a_killed_run_leaves_behind_doubles_nothing(spark, tmp_path):
     warehouse = Warehouse(spark, "killed_run").set_up(str(tmp_path))
     load(warehouse, line(1))
@@ -213,7 +256,8 @@ def test_new_members_get_the_next_keys(spark, data_dir, dimension):
     unseen = offered - distinct(given, dimension.natural_key)
     after = getattr(queries, f"load_{dimension.table}")(spark, data_dir).collect()
     added = [row for row in after if row.is_new]
-    first_key = max(row[dimension.key] for row in given) + 1
+    facts = table_rows(data_dir, FACT) if dimension is dimensions.CUSTOMER else []
+    first_key = max(row[dimension.key] for row in given + facts) + 1
     assert_same_rows([row[:-1] for row in after if not row.is_new], [row.values() for row in given])
     assert unseen and distinct(added, dimension.natural_key) == unseen
     assert sorted(row[0] for row in added) == list(range(first_key, first_key + len(unseen)))

@@ -19,7 +19,7 @@ from tests.support import (
     write_extract,
 )
 from tests.workbook_files import write_workbook
-from tillstar.cli import build_parser
+from tillstar.cli import build_parser, run_command
 from tillstar.plans.report_runs import EXPLORATION_REPORTS, WAREHOUSE_REPORTS
 from tillstar.reports.lines import order_lines
 from tillstar.streaming.alerts import read_alerts
@@ -31,11 +31,11 @@ LINES = [line(n, sales=amount, postal_code=None) for n, amount in enumerate([1,
 
 @pytest.fixture
 def run(spark):
-    def run_command(*arguments):
+    def result_of(*arguments):
         options = build_parser().parse_args(map(str, arguments))
         return options.command(spark, options)
 
-    return run_command
+    return result_of
 
 
 @pytest.fixture
@@ -66,6 +66,34 @@ def test_extracts_are_loaded_once_and_again_only_when_corrected(spark, run, data
     assert values(spark.table(f"{database}.kpi_category_year"), "total_sales") == [143]
 
 
+def test_no_file_of_a_delivery_is_passed_over(spark, run, database, tmp_path):
+    write_extract(tmp_path / "load_no=2" / "a.csv", line(1))
+    write_extract(tmp_path / "load_no=2" / "_b.csv", csv_record(line(2), city='"Al\npha"'))
+    write_extract(tmp_path / "load_no=2" / "late" / "c.csv", line(3))
+    command = ["load-extracts", tmp_path, "--warehouse", database, "--multiline"]
+    assert values(run(*command), "status", "facts_added") == [("loaded", 3)]
+    write_extract(tmp_path / "root.csv", line(4))
+    with pytest.raises(ValueError, match="root.csv is in no folder"):
+        run(*command)
+
+
+def test_a_rejected_delivery_fails_the_command_and_the_log_is_kept(spark, database, tmp_path):
+    def main(*arguments):
+        run_command(spark, build_parser().parse_args([*map(str, arguments), "--warehouse", database]))
+
+    write_extract(tmp_path / "in" / "a.csv", "cut,off")
+    with pytest.raises(SystemExit, match="Rejected deliveries: 1"):
+        main("load-extracts", tmp_path / "in")
+    write_extract(tmp_path / "in" / "a.csv", line(1))
+    main("load-extracts", tmp_path / "in")
+    feed = arrow_table("order_feed", feed_rows([line(2, city=None)], [line(2)]))
+    pq.write_table(feed, tmp_path / "feed.parquet")
+    with pytest.raises(SystemExit, match="Rejected deliveries: 1"):
+        main("load-feed", tmp_path / "feed.parquet")
+    stored = values(spark.table(f"{database}.feed_load_log"), "status", "facts_added")
+    assert sorted(stored) == [("loaded", 1), ("missing_value", 0)]
+
+
 def test_from_a_flat_folder_to_reports_that_replace_older_ones(spark, run, database, tmp_path):
     write_extract(tmp_path / "extracts" / "a.csv", line(1), line(2, order_date=date(2023, 1, 1)))
     run("load-extracts", tmp_path / "extracts", "--warehouse", database)
@@ -108,8 +136,10 @@ def test_cleaning_workbooks(spark, run, tmp_path):
 
 
 def test_exploring_a_csv_file_with_its_own_headers(spark, run, tmp_path):
-    write_extract(tmp_path / "orders.csv", *LINES)
-    manifest = run("explore", tmp_path / "orders.csv", tmp_path)
+    days = {"order_date": "15.01.2024", "ship_date": "18.01.2024"}
+    write_extract(tmp_path / "orders.csv", *(csv_record(row, **days) for row in LINES), "cut,off")
+    manifest = run("explore", tmp_path / "orders.csv", tmp_path, "--date-format", "dd.MM.yyyy")
+    assert values(spark.read.parquet(str(tmp_path / "left_out")), "line_text") == ["cut,off"]
     assert set(values(manifest, "report")) == {"profile_columns", *EXPLORATION_REPORTS}
     assert values(manifest.where("report = 'monthly_sales'"), "control_total") == [17]
     assert_cleaned(spark, tmp_path, "double")

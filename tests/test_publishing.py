@@ -10,10 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, executed_plan, frame, line, values
-from tillstar.reports.kpis import for_date_range
-from tillstar.schema import FACT, STAGING
+from tillstar.reports.kpis import by_date_range, for_date_range
+from tillstar.schema import FACT, STAGING, STAR_SCHEMAS
 from tillstar.session import setting
-from tillstar.warehouse import layout, publishing
+from tillstar.warehouse import catalog, layout, publishing
+from tillstar.warehouse.catalog import Warehouse
 from tillstar.warehouse.loading import load_batch
 from tillstar.warehouse.star import Star
 
@@ -69,3 +70,72 @@ def test_a_layout_that_changes_the_totals_is_noticed(spark, odd_dir, tmp_path, m
     monkeypatch.setattr(layout, "write_clustered_fact", lambda *_: frame(spark, FACT, []))
     with pytest.raises(RuntimeError, match="differs from the original"):
         layout.lay_out_fact(Star.from_folder(spark, odd_dir), str(tmp_path))
+
+
+@pytest.mark.parametrize("buckets", [None, 3])
+def test_the_live_fact_prunes_by_month_and_sees_later_loads(spark, tmp_path, buckets):
+    warehouse = Warehouse(spark, f"live_{buckets}").set_up(str(tmp_path), buckets)
+    lines = [line(n, order_id=str(n), order_date=date(2024, 1 + n % 2, 15)) for n in range(6)]
+    load_batch(warehouse, frame(spark, STAGING, lines[:4]))
+    publishing.publish_category_year_view(warehouse)
+    rows = warehouse.stored(FACT).collect()
+    for _ in range(2):
+        layout.rearrange_live_fact(warehouse)
+        assert_same_rows(warehouse.stored(FACT).drop("order_month_key").collect(), rows)
+    files = set(warehouse.stored(FACT).inputFiles())
+    assert load_batch(warehouse, frame(spark, STAGING, lines)).facts_added == 2
+    assert files < set(warehouse.stored(FACT).inputFiles())
+    assert values(warehouse.table(publishing.CATEGORY_YEAR_VIEW), "total_orders") == [6]
+    reopened = Warehouse(spark, f"live_again_{buckets}").set_up(str(tmp_path))
+
+    # Damaged on purpose: a read that opened another month's file would fail.
+    for file in tmp_path.glob("*/*/order_month_key=202402/*.parquet"):
+        file.write_bytes(b"not Parquet")
+    january = date(2024, 1, 1), date(2024, 1, 31)
+    periods = frame(spark, "kpi_periods", [{"period_id": 1, "start_date": january[0], "end_date": january[1]}])
+    for kpis in (
+        publishing.call_date_range_function(warehouse, *january),
+        for_date_range(reopened.star(), *january),
+        by_date_range(warehouse.snapshot(), periods),
+    ):
+        assert values(kpis, "total_orders") == [3]
+
+
+@pytest.mark.parametrize("is_published", [False, True])
+def test_a_stop_while_rearranging_loses_and_doubles_nothing(
+    spark, warehouse, monkeypatch, is_published
+):
+    def stop(*arguments, publish=catalog.publish_version):
+        if is_published:
+            publish(*arguments)
+        raise OSError("storage went away")
+
+    load_batch(warehouse, frame(spark, STAGING, [line(1)]))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="went away"):
+        patch.setattr(catalog, "publish_version", stop)
+        layout.rearrange_live_fact(warehouse)
+    assert values(warehouse.table(FACT), "sales_key") == [1]
+    load_batch(warehouse, frame(spark, STAGING, [line(1), line(2)]))
+    layout.rearrange_live_fact(warehouse)
+    assert sorted(values(warehouse.snapshot().fact, "sales_key")) == [1, 2]
+
+
+def test_spark_splits_the_hot_product_of_the_published_view(spark, warehouse, without_broadcasts):
+    load_batch(warehouse, frame(spark, STAGING, [line(0)]))
+    number = F.col("id")
+    columns = dict.fromkeys(STAR_SCHEMAS[FACT].names, F.lit(1)) | {
+        "order_id": number.cast("string"),
+        "order_date_key": F.lit(20240115),
+        "product_key": F.when(number % 2 == 0, 1).otherwise(number + 1),
+    }
+    warehouse.import_rows(FACT, spark.range(60_000).withColumns(columns))
+    publishing.publish_category_year_view(warehouse)
+    # Only the size from which a partition counts as large is scaled down.
+    with (
+        setting(spark, "spark.sql.adaptive.forceOptimizeSkewedJoin", "false"),
+        setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k"),
+        setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k"),
+    ):
+        view = warehouse.table(publishing.CATEGORY_YEAR_VIEW)
+        assert re.search(r"Join\(skew=true\) \[product_key", executed_plan(view))
+    assert values(view, "total_orders") == [30_001]

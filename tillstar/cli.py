@@ -22,7 +22,8 @@ from tillstar.streaming import alerts, quality, totals, warehouse_load
 from tillstar.streaming.feed import read_feed
 from tillstar.warehouse import loading, quarantine
 from tillstar.warehouse.catalog import Warehouse
-from tillstar.warehouse.layout import lay_out_fact
+from tillstar.warehouse.layout import lay_out_fact, rearrange_live_fact
+from tillstar.warehouse.repair import repair_orphans
 from tillstar.warehouse.sandbox import drop_sandboxes
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
@@ -42,14 +43,24 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(level=logging.WARNING, format="%(levelname)s %(name)s: %(message)s")
     with build_session() as spark:
         try:
-            result = options.command(spark, options)
-            if result is not None:
-                result.show(_ROWS_SHOWN, truncate=False)
+            run_command(spark, options)
         finally:
             drop_sandboxes()
             release_working_folders(spark)
 
 
+def run_command(spark: SparkSession, options: Namespace) -> None:
+    """Run a parsed command and show the top of its result. A rejected delivery is a failure."""
+    result = options.command(spark, options)
+    if result is None:
+        return
+    result.show(_ROWS_SHOWN, truncate=False)
+    if options.command in (_load_extracts, _load_feed) and "status" in result.columns:
+        standing = result.where("is_current") if "is_current" in result.columns else result
+        if rejected := standing.where(standing["status"] != loading.LOADED).count():
+            raise SystemExit(f"Rejected deliveries: {rejected}. The load log says why.")
+
+
 def build_parser() -> ArgumentParser:
     """The parser of all commands. Its result has the chosen one as ``command``."""
     parser = ArgumentParser(prog="tillstar", description="Retail order analytics on Spark.")
@@ -66,17 +77,22 @@ def build_parser() -> ArgumentParser:
             sub.add_argument("--fact-buckets", type=int, help="bucket a new fact, for huge batches")
         return sub
 
-    add("load-extracts", _load_extracts, "folder", warehouse=True)
+    extracts = add("load-extracts", _load_extracts, "folder", warehouse=True)
     add("load-batch", _load_batch, "lines", warehouse=True)
     load_feed = add("load-feed", _load_feed, "feed", warehouse=True)
     load_feed.add_argument("--quarantine", action="store_true", help="load row by row instead")
     add("report", _report, "output", warehouse=True)
-    add("lay-out-fact", _lay_out_fact, "output", warehouse=True)
+    lay_out = add("lay-out-fact", _lay_out_fact, warehouse=True)
+    lay_out.add_argument("output", nargs="?", help="write a copy here and leave the fact as it is")
+    add("repair-orphans", _repair_orphans, warehouse=True)
     stage = add("stage-csv", _stage_csv, "folder", "output")
     stage.add_argument("--strict", action="store_true", help="fail on any bad record")
     clean_csv = add("clean-csv", _clean_csv, "folder", "output")
     clean_books = add("clean-workbooks", _clean_workbooks, "folder", "output")
     explore = add("explore", _explore, "input", "output")
+    explore.add_argument("--date-format", help="a Spark datetime pattern, such as dd.MM.yyyy")
+    for sub in (extracts, stage, clean_csv, explore):
+        sub.add_argument("--multiline", action="store_true", help="quoted text may span lines")
     for sub in (clean_csv, clean_books):
         sub.add_argument("--narrow-types", action="store_true", help="store the smallest types")
     for sub in (clean_books, explore):
@@ -112,7 +128,8 @@ def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
 
 def _load_extracts(spark: SparkSession, options: Namespace) -> DataFrame:
     """Load a folder of CSV extracts into the warehouse and publish its KPIs."""
-    return load_extracts.load_extract_folder(_warehouse(spark, options), options.folder)
+    warehouse = _warehouse(spark, options)
+    return load_extracts.load_extract_folder(warehouse, options.folder, multiline=options.multiline)
 
 
 def _load_batch(spark: SparkSession, options: Namespace) -> None:
@@ -139,19 +156,31 @@ def _report(spark: SparkSession, options: Namespace) -> DataFrame:
     return report_runs.run_warehouse_reports(_warehouse(spark, options).snapshot(), options.output)
 
 
-def _lay_out_fact(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Write a copy of the fact that is clustered for fast reads, and verify it."""
-    return lay_out_fact(_warehouse(spark, options).snapshot(), options.output)
+def _lay_out_fact(spark: SparkSession, options: Namespace) -> DataFrame | None:
+    """Cluster the fact by order date for fast reads, and verify it."""
+    warehouse = _warehouse(spark, options)
+    if options.output:
+        return lay_out_fact(warehouse.snapshot(), options.output)
+    rearrange_live_fact(warehouse)
+    return None
+
+
+def _repair_orphans(spark: SparkSession, options: Namespace) -> None:
+    """Add placeholders for the members that facts name but the dimensions lack."""
+    print(repair_orphans(_warehouse(spark, options)))
 
 
 def _stage_csv(spark: SparkSession, options: Namespace) -> DataFrame:
     """Turn CSV extracts into a typed table, setting bad records aside."""
-    return stage_extracts(spark, options.folder, options.output, options.strict).rejects
+    staged = stage_extracts(spark, options.folder, options.output, options.strict, options.multiline)
+    return staged.rejects
 
 
 def _clean_csv(spark: SparkSession, options: Namespace) -> None:
     """Clean a folder of CSV files for analysis."""
-    clean_orders.clean_csv_folder(spark, options.folder, options.output, options.narrow_types)
+    clean_orders.clean_csv_folder(
+        spark, options.folder, options.output, options.narrow_types, options.multiline
+    )
 
 
 def _clean_workbooks(spark: SparkSession, options: Namespace) -> None:
@@ -166,12 +195,15 @@ def _explore(spark: SparkSession, options: Namespace) -> DataFrame:
     if options.input.rstrip("/").endswith(".parquet"):
         sheet = spark.read.parquet(options.input)
     elif options.input.endswith(".csv"):
-        sheet = with_snake_case_names(read_dataset(spark, options.input))
+        table = read_dataset(
+            spark, options.input, multiline=options.multiline, report_to=options.output
+        )
+        sheet = with_snake_case_names(table)
     else:
         sheets = read_columns(spark, options.input, options.sheet)
         sheets.report_problems(options.output)
         sheet = sheets.rows
-    return report_runs.run_exploration(sheet, options.output)
+    return report_runs.run_exploration(sheet, options.output, options.date_format)
 
 
 def _stream_totals(spark: SparkSession, options: Namespace) -> None:

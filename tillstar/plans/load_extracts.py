@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tillstar.operators.merge import append_rows, append_unseen
 from tillstar.schema import BIGINT
 from tillstar.session import small_frame
-from tillstar.sources.extracts import REJECT_COLUMNS, read_records, with_load_no
+from tillstar.sources.extracts import REJECT_COLUMNS, named_load_no, read_records
+from tillstar.sources.listing import list_files
 from tillstar.warehouse import publishing
 from tillstar.warehouse.catalog import Warehouse
 from tillstar.warehouse.loading import LOAD_LOG_SCHEMA, load_deliveries
@@ -20,24 +21,28 @@ REJECTS = "extract_rejects"
 
 # A fingerprint identifies one version of the files of a delivery.
 _LOG_SCHEMA = StructType([*LOAD_LOG_SCHEMA, StructField("fingerprint", BIGINT)])
+_VERSION = ["load_no", "fingerprint"]
 
 
 def load_extract_folder(
-    warehouse: Warehouse, folder: str, location: str | None = None
+    warehouse: Warehouse, folder: str, location: str | None = None, multiline: bool = False
 ) -> DataFrame:
     """Bring a warehouse up to date with the extracts in ``folder`` and return its load log.
 
     Each subfolder ``load_no=<n>`` is one delivery; without such subfolders the whole folder is.
+    A file beside such subfolders belongs to none, and raises ``ValueError`` before anything is loaded.
     Deliveries are taken in order and accepted or rejected as a whole. The log says why, and the
     table ``extract_rejects`` keeps the bad records. A missing database is created at ``location``.
 
     A delivery is logged once it is settled, and is not read again until its files change. So the
     job can be rerun after a stop, after a new delivery, or after a sender has corrected one.
+    ``is_current`` marks the entries that are about the files as they now are.
     """
     spark = warehouse.spark
     log_table = warehouse.set_up(location).side_table(LOAD_LOG, _LOG_SCHEMA)
-    if pending := _pending_deliveries(warehouse, folder):
-        records = read_records(spark, folder, load_nos=pending)
+    deliveries = _deliveries(spark, folder)
+    if pending := dict(deliveries.join(warehouse.table(LOAD_LOG), _VERSION, "left_anti").collect()):
+        records = read_records(spark, folder, load_nos=pending, multiline=multiline)
         _keep_bad_records(warehouse, records)
         checks = dict.fromkeys(pending, BatchCheck()) | check_deliveries(records, F.col("reason"))
         for load_no, result in load_deliveries(warehouse, records, checks):
@@ -45,16 +50,21 @@ def load_extract_folder(
             append_rows(small_frame(spark, [entry], _LOG_SCHEMA), log_table)
     publishing.publish_category_year_view(warehouse)
     publishing.publish_date_range_function(warehouse)
-    return warehouse.table(LOAD_LOG).drop("fingerprint").orderBy("load_no")
+    current = deliveries.withColumn("is_current", F.lit(True))
+    log = warehouse.table(LOAD_LOG).join(current, _VERSION, "left").fillna({"is_current": False})
+    return log.drop("fingerprint").orderBy("load_no")
 
 
-def _pending_deliveries(warehouse: Warehouse, folder: str) -> dict[int, int]:
-    """The fingerprint of each delivery that the log lacks. Only file listings are read."""
-    files = with_load_no(warehouse.spark.read.format("binaryFile").load(folder))
-    fingerprint = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    deliveries = files.groupBy("load_no").agg(fingerprint.alias("fingerprint"))
-    settled = warehouse.table(LOAD_LOG)
-    return dict(deliveries.join(settled, ["load_no", "fingerprint"], "left_anti").collect())
+def _deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint of each delivery. Only file listings are read."""
+    fingerprint = F.bit_xor(F.xxhash64("file_path", "size", "modified_ns"))
+    grouped = list_files(spark, folder).groupBy(named_load_no())
+    found = grouped.agg(fingerprint, F.min("file_path")).collect()
+    for load_no, _, example in found:
+        if load_no is None and len(found) > 1:
+            raise ValueError(f"{example} is in no folder load_no=<n>, but other files are.")
+    versions = [(1 if load_no is None else load_no, mark) for load_no, mark, _ in found]
+    return small_frame(spark, versions, StructType([_LOG_SCHEMA[name] for name in _VERSION]))
 
 
 def _keep_bad_records(warehouse: Warehouse, records: DataFrame) -> None:

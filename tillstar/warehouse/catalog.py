@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
@@ -14,13 +15,28 @@ from pyspark.sql.types import StructType
 from tillstar.functions.columns import as_rows, quoted
 from tillstar.operators.merge import append_rows
 from tillstar.schema import FACT, STAGING, STAR_SCHEMAS, WAREHOUSE_SCHEMAS
-from tillstar.storage import make_folder, matching_paths
-from tillstar.warehouse.star import ORDER_YEAR, Star, date_partition
+from tillstar.storage import (
+    latest_version,
+    make_folder,
+    matching_paths,
+    next_version,
+    publish_version,
+)
+from tillstar.warehouse.star import DATE_PARTITIONS, ORDER_YEAR, Star, date_partition
 
 # Epoch milliseconds: Parquet keeps statistics for numbers, but not for Spark's default timestamps.
 LOADED_AT = "loaded_at_ms"
 
+# With these, Parquet finds a product or a location without reading the rows of others.
+BLOOM_FILTERS = {
+    "parquet.bloom.filter.enabled#product_key": "true",
+    "parquet.bloom.filter.enabled#location_key": "true",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+}
+
 _BUCKETS_MARKER = "_buckets_"
+_STAGED_MARKER = "_staged_"
+_REARRANGED = f"{FACT}_layout_"
 
 
 @dataclass(frozen=True)
@@ -29,7 +45,7 @@ class Warehouse:
 
     The star is insert-only and expects one writer at a time. Besides their declared columns its
     tables store ``loaded_at_ms``, the time of the load that added a row, and the fact stores its
-    partition column ``order_year``.
+    partition column ``order_year`` and, once it has been rearranged, ``order_month_key``.
     """
 
     spark: SparkSession
@@ -47,8 +63,9 @@ class Warehouse:
             make_folder(self.spark, f"{self._folder(FACT)}/{_BUCKETS_MARKER}{fact_buckets}")
         for name, schema in WAREHOUSE_SCHEMAS.items():
             audit = f", {LOADED_AT} BIGINT" if name in STAR_SCHEMAS else ""
-            layout = self._fact_layout() if name == FACT else ""
-            self._create_table(name, schema.toDDL() + audit, layout)
+            if name != FACT:
+                self._create_table(name, schema.toDDL() + audit)
+        self._register_fact()
         return self
 
     def create_database(self, location: str | None = None) -> None:
@@ -74,10 +91,11 @@ class Warehouse:
 
     def table(self, name: str) -> DataFrame:
         """A table with its declared columns."""
-        return self.stored(name).drop(LOADED_AT, ORDER_YEAR)
+        return self.stored(name).drop(LOADED_AT, *DATE_PARTITIONS)
 
     def refresh(self) -> Warehouse:
         """See the rows that other sessions have added since this one first read the star."""
+        self._register_fact()
         for name in STAR_SCHEMAS:
             self.spark.catalog.refreshTable(self.sql_name(name))
         return self
@@ -98,8 +116,9 @@ class Warehouse:
         The files of the fact are listed first. Loads write members before facts, so every listed
         fact finds its members even if a load is under way.
         """
+        folders = {name: self._folder(name) for name in STAR_SCHEMAS} | {FACT: self._fact_folder()}
         frames = {
-            name: self.spark.read.schema(STAR_SCHEMAS[name]).parquet(self._folder(name))
+            name: self.spark.read.schema(STAR_SCHEMAS[name]).parquet(folders[name])
             for name in sorted(STAR_SCHEMAS, key=lambda name: name != FACT)
         }
         return Star(frames.__getitem__)
@@ -107,28 +126,56 @@ class Warehouse:
     def append(self, name: str, rows: DataFrame) -> int:
         """Add the rows of a load to a table of the star and return their number."""
         if name == FACT:
-            rows = self._arranged(rows.withColumn(ORDER_YEAR, date_partition(ORDER_YEAR)))
+            rows = self._arranged(_with_partitions(rows))
         stamped = rows.withColumn(LOADED_AT, F.unix_millis(F.current_timestamp()))
         return append_rows(stamped, self.sql_name(name))
 
     def import_rows(self, name: str, rows: DataFrame) -> None:
         """Take over rows of another warehouse, keys and all. They get no time of load."""
-        storage = {LOADED_AT: F.lit(None).cast("bigint")}
         if name == FACT:
-            storage[ORDER_YEAR] = date_partition(ORDER_YEAR)
+            rows = _with_partitions(rows)
             if buckets := self._fact_buckets():
                 rows = rows.repartition(buckets, "sales_key")
-        imported = rows.withColumns(storage).select(*self.stored(name).columns)
-        imported.write.insertInto(self.sql_name(name))
+        imported = rows.withColumn(LOADED_AT, F.lit(None).cast("bigint"))
+        imported.select(*self.stored(name).columns).write.insertInto(self.sql_name(name))
 
     def recover_fact(self) -> None:
-        """Register every stored year of the fact; a stopped load may have written one unlisted."""
-        self.spark.catalog.recoverPartitions(self.sql_name(FACT))
-
-    def replace_staging(self, lines: DataFrame) -> None:
-        """Make ``lines`` the whole content of the staging table."""
+        """Register every stored part of the fact; a stopped job may have written one unlisted."""
+        if not self._register_fact():
+            self.spark.catalog.recoverPartitions(self.sql_name(FACT))
+
+    def rearrange_fact(
+        self, arrange: Callable[[DataFrame], DataFrame], verify: Callable[[DataFrame], None]
+    ) -> None:
+        """Replace the fact by the same rows in monthly partitions, as ``arrange`` orders them.
+
+        They are written to a new folder, which becomes the fact in one step once ``verify`` has
+        seen them. So a stop leaves either the old fact or the new one. The old files stay for
+        readers that are under way.
+        """
+        self.recover_fact()
+        folder = next_version(self.spark, self._folder(_REARRANGED))
+        draft = folder.rpartition("/")[2]
+        self._create_fact(draft, folder)
+        try:
+            rows = _with_partitions(self.stored(FACT))
+            rows = self._arranged(rows) if self._fact_buckets() else arrange(rows)
+            rows.select(*self.stored(draft).columns).write.insertInto(self.sql_name(draft))
+            verify(self.table(draft))
+        finally:
+            self.spark.sql(f"DROP TABLE {self.sql_name(draft)}")
+        publish_version(self.spark, folder)
+        self._register_fact()
+
+    def replace_staging(self, lines: DataFrame, count: int) -> None:
+        """Make ``count`` lines the whole content of the staging table, and then mark it complete."""
         staged = lines.select(*WAREHOUSE_SCHEMAS[STAGING].names)
         staged.write.insertInto(self.sql_name(STAGING), overwrite=True)
+        make_folder(self.spark, f"{self._folder(STAGING)}/{_STAGED_MARKER}{count}")
+
+    def staged_count(self) -> int | None:
+        """The lines that staging should hold, or None if its last write did not finish."""
+        return self._marked_number(STAGING, _STAGED_MARKER)
 
     def describe(self) -> DataFrame:
         """Each declared column with its type in the catalog and its table's number of rows."""
@@ -143,32 +190,62 @@ class Warehouse:
 
         return reduce(DataFrame.unionByName, map(describe_table, WAREHOUSE_SCHEMAS))
 
-    def _fact_buckets(self) -> int | None:
-        markers = matching_paths(self.spark, f"{self._folder(FACT)}/{_BUCKETS_MARKER}*")
-        return int(markers[0].rpartition(_BUCKETS_MARKER)[2]) if markers else None
+    def _marked_number(self, table: str, marker: str) -> int | None:
+        markers = matching_paths(self.spark, f"{self._folder(table)}/{marker}*")
+        return int(markers[0].rpartition(marker)[2]) if markers else None
 
-    def _fact_layout(self) -> str:
+    def _fact_buckets(self) -> int | None:
+        return self._marked_number(FACT, _BUCKETS_MARKER)
+
+    def _fact_folder(self) -> str:
+        return latest_version(self.spark, self._folder(_REARRANGED)) or self._folder(FACT)
+
+    def _register_fact(self) -> bool:
+        """Point the catalog at the fact's current folder. Returns whether that was needed."""
+        folder, name = self._fact_folder(), self.sql_name(FACT)
+        if self.spark.catalog.tableExists(name):
+            if folder == self._folder(FACT) or self._is_stored_in(name, folder):
+                return False
+            # The table is external, so this forgets its files and does not delete them.
+            self.spark.sql(f"DROP TABLE {name}")
+        self._create_fact(FACT, folder)
+        self.spark.catalog.recoverPartitions(name)
+        return True
+
+    def _is_stored_in(self, table: str, folder: str) -> bool:
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
+        location = next(row.data_type for row in details if row.col_name == "Location")
+        return location.rstrip("/").rpartition("/")[2] == folder.rpartition("/")[2]
+
+    def _create_fact(self, name: str, folder: str) -> None:
         layout = f"PARTITIONED BY ({ORDER_YEAR} INT)"
+        if folder != self._folder(FACT):
+            options = ", ".join(f"'{key}' = '{value}'" for key, value in BLOOM_FILTERS.items())
+            partitions = ", ".join(f"{column} INT" for column in DATE_PARTITIONS)
+            layout = f"OPTIONS ({options}) PARTITIONED BY ({partitions})"
         if buckets := self._fact_buckets():
             layout += f" CLUSTERED BY (sales_key) SORTED BY (order_date_key) INTO {buckets} BUCKETS"
-        return layout
+        columns = f"{STAR_SCHEMAS[FACT].toDDL()}, {LOADED_AT} BIGINT"
+        self._create_table(name, columns, layout, folder)
 
     def _arranged(self, facts: DataFrame) -> DataFrame:
         """New facts as few, even files with the days in order. Spark splits a day that is large."""
         if buckets := self._fact_buckets():
             return facts.repartition(buckets, "sales_key")
         by_day = facts.hint("rebalance", "order_date_key")
-        return by_day.sortWithinPartitions(ORDER_YEAR, "order_date_key")
+        return by_day.sortWithinPartitions(*DATE_PARTITIONS, "order_date_key")
 
-    def _create_table(self, name: str, columns: str, layout: str = "") -> None:
+    def _create_table(self, name: str, columns: str, layout: str = "", folder: str = "") -> None:
         """The explicit location lets a catalog that has forgotten a table adopt its files."""
         if self.spark.catalog.tableExists(self.sql_name(name)):
             return
-        folder = make_folder(self.spark, self._folder(name))
+        folder = make_folder(self.spark, folder or self._folder(name))
         definition = f"{self.sql_name(name)} ({columns}) USING parquet {layout}"
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {definition} LOCATION {{at}}", at=folder)
-        if name == FACT:
-            self.recover_fact()
 
     def _folder(self, name: str) -> str:
         return f"{unquote(self.spark.catalog.getDatabase(self.database).locationUri)}/{name}"
+
+
+def _with_partitions(facts: DataFrame) -> DataFrame:
+    return facts.withColumns({name: date_partition(name) for name in DATE_PARTITIONS})

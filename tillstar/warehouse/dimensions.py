@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -15,10 +15,10 @@ from tillstar.functions.dates import date_key
 from tillstar.operators.groups import first_per_key
 from tillstar.operators.joins import possible_matches
 from tillstar.operators.ordering import number_rows
-from tillstar.schema import FACT
 from tillstar.session import run_concurrently
 from tillstar.storage import cached
 from tillstar.warehouse.catalog import Warehouse
+from tillstar.warehouse.star import Star
 
 
 class MemberConflictError(ValueError):
@@ -121,11 +121,13 @@ def load_dimensions(
     lines: DataFrame,
     dimensions: Sequence[Dimension] = DIMENSIONS,
     order_by: Sequence[str] = (),
+    keys_in_use: Mapping[str, int] | None = None,
 ) -> list[int]:
     """Append the unseen members of ``lines`` to each dimension and return how many each got.
 
     If the lines describe a new member in two ways, the first by ``order_by`` wins. Without that,
-    :class:`MemberConflictError` is raised before anything is written.
+    :class:`MemberConflictError` is raised before anything is written. Pass ``keys_in_use`` if the
+    :func:`highest_keys` are known already.
     """
     spark = warehouse.spark
     warehouse.refresh()
@@ -138,7 +140,7 @@ def load_dimensions(
 
         highest, *found = run_concurrently(
             spark,
-            partial(highest_keys, warehouse),
+            lambda: keys_in_use or highest_keys(warehouse.star()),
             *(partial(find, dimension) for dimension in dimensions),
         )
 
@@ -152,7 +154,7 @@ def load_dimensions(
         return run_concurrently(spark, *(partial(add, *addition) for addition in additions))
 
 
-def highest_keys(warehouse: Warehouse) -> dict[str, int]:
+def highest_keys(star: Star) -> dict[str, int]:
     """The highest value in use of each surrogate key, or 0.
 
     The key of a purged member is in use while a fact names it; a new member that got it would
@@ -161,9 +163,9 @@ def highest_keys(warehouse: Warehouse) -> dict[str, int]:
     keys = [dimension.key for dimension in LOOKUP_DIMENSIONS]
     members = reduce(
         partial(DataFrame.unionByName, allowMissingColumns=True),
-        (warehouse.table(dimension.table).select(dimension.key) for dimension in LOOKUP_DIMENSIONS),
+        (star.table(dimension.table).select(dimension.key) for dimension in LOOKUP_DIMENSIONS),
     )
     stored = members.agg(*(F.zeroifnull(F.max(key)).alias(key) for key in keys)).first()
-    beyond = warehouse.table(FACT).where(any_of(F.col(key) > stored[key] for key in keys))
+    beyond = star.fact.where(any_of(F.col(key) > stored[key] for key in keys))
     highest = [F.greatest(F.max(key), F.lit(stored[key])).alias(key) for key in keys]
     return beyond.agg(*highest).first().asDict()

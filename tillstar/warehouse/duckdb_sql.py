@@ -205,3 +205,48 @@ FULL JOIN (SELECT {_LOCATION}, count(*) AS sightings FROM staging_lines GROUP BY
   USING ({_LOCATION})
 QUALIFY group_size > 1
 """
+
+# A new customer is told apart by their id, as their key is open.
+PERIOD_KPIS_AROUND_LOAD = f"""
+WITH facts_after AS (
+  SELECT order_id, order_date_key, CAST(customer_key AS VARCHAR) AS customer_key, sales, profit
+  FROM fact_sales
+  UNION ALL
+  SELECT order_id, {_date_key("order_date")},
+         coalesce(CAST(customer_key AS VARCHAR), 'new ' || customer_id), sales, profit
+  FROM {_NEW_STAGED} LEFT JOIN dim_customer USING (customer_id)
+), dates_after AS (
+  SELECT {_date_key("full_date")} AS date_key, full_date
+  FROM (SELECT full_date FROM dim_date
+        UNION SELECT unnest([order_date, ship_date]) FROM {ACCEPTED_STAGING})
+)
+SELECT 'before_load' AS phase, * FROM ({KPI_DATE_RANGE})
+UNION ALL
+SELECT 'after_load', *
+FROM ({KPI_DATE_RANGE.replace("fact_sales", "facts_after").replace("dim_date", "dates_after")})
+"""
+
+
+def _member_usage(table: str, *foreign_keys: str) -> str:
+    key = WAREHOUSE_SCHEMAS[table].names[0]
+    day = "strptime(printf('%08d', member_key), '%Y%m%d')" if table == "dim_date" else "NULL"
+    return f"""
+    SELECT '{table}' AS table_name, member_key,
+           member_key NOT IN (SELECT {key} FROM {table}) AS is_new, CAST({day} AS DATE) AS full_date,
+           count(sales_key) AS num_facts, coalesce(sum(sales), 0) AS total_sales
+    FROM (SELECT {key} AS member_key FROM {table}
+          UNION SELECT unnest([{", ".join(foreign_keys)}]) FROM fact_sales)
+    LEFT JOIN fact_sales ON {foreign_keys[0]} = member_key
+    GROUP BY member_key"""
+
+
+MEMBER_USAGE_AFTER_REPAIR = " UNION ALL ".join(
+    [
+        _member_usage("dim_customer", "customer_key"),
+        _member_usage("dim_product", "product_key"),
+        _member_usage("dim_location", "location_key"),
+        _member_usage("dim_ship_mode", "ship_mode_key"),
+        _member_usage("dim_date", "order_date_key", "ship_date_key"),
+    ]
+)
+"""

@@ -24,16 +24,16 @@ def load_facts(warehouse: Warehouse, lines: DataFrame) -> int:
 
     A line whose customer, product, location or ship mode is not stored is skipped.
     """
-    return _append(warehouse, unseen_rows(lines, loaded_row_ids(warehouse), ["row_id"]), lines)
+    new_lines = unseen_rows(lines, loaded_row_ids(warehouse), ["row_id"])
+    return append_facts(warehouse, new_lines, batch=lines)
 
 
-def append_facts(warehouse: Warehouse, new_lines: DataFrame) -> int:
-    """Like :func:`load_facts`, for lines that are known not to be loaded."""
-    return _append(warehouse, new_lines, new_lines)
+def append_facts(warehouse: Warehouse, new_lines: DataFrame, batch: DataFrame | None = None) -> int:
+    """Like :func:`load_facts`, for lines that are known not to be loaded.
 
-
-def _append(warehouse: Warehouse, new_lines: DataFrame, batch: DataFrame) -> int:
-    """Look up the keys of ``new_lines`` among the members that their whole ``batch`` names."""
+    If they are costly to compute, their members are picked by the stored ``batch`` that holds them.
+    """
+    batch = new_lines if batch is None else batch
     for dimension in LOOKUP_DIMENSIONS:
         keys = list(dimension.natural_key)
         members = warehouse.table(dimension.table).select(dimension.key, *keys)

@@ -8,30 +8,40 @@ are found through Parquet's dictionaries.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillstar.reports.profitability import region_category_sales
+from tillstar.schema import FACT
+from tillstar.session import map_concurrently
 from tillstar.storage import materialize, write_table
-from tillstar.warehouse.star import ORDER_MONTH, Star, date_partition
+from tillstar.warehouse import publishing
+from tillstar.warehouse.catalog import BLOOM_FILTERS, Warehouse
+from tillstar.warehouse.star import DATE_PARTITIONS, ORDER_MONTH, Star, date_partition
 
-_BLOOM_FILTERS = {
-    "parquet.bloom.filter.enabled#product_key": "true",
-    "parquet.bloom.filter.enabled#location_key": "true",
-    "parquet.bloom.filter.adaptive.enabled": "true",
-}
+
+def rearrange_live_fact(warehouse: Warehouse) -> None:
+    """Give the warehouse's own fact this layout, for all later reports, loads and KPI calls.
+
+    Later loads append to its months. It can be run again to merge their files. Raises
+    ``RuntimeError``, and leaves the old fact in place, unless the new files hold the same rows.
+    """
+
+    def verify(rewritten: DataFrame) -> None:
+        facts = [warehouse.table(FACT), rewritten]
+        before, after = map_concurrently(warehouse.spark, _checksum, facts)
+        if before != after:
+            raise RuntimeError(f"The rewritten fact differs from the original: {after}, {before}")
+
+    warehouse.rearrange_fact(_clustered, verify)
+    publishing.publish_date_range_function(warehouse)
 
 
 def write_clustered_fact(fact: DataFrame, output: str) -> DataFrame:
-    """Store all facts as the table ``clustered_fact`` in ``output`` and read it back."""
-    # The unique key comes last so that even one customer's day can be split over tasks.
-    order = ["order_date_key", "customer_key", "sales_key"]
-    clustered = (
-        fact.repartitionByRange(*order)
-        .withColumn(ORDER_MONTH, date_partition(ORDER_MONTH))
-        .sortWithinPartitions(ORDER_MONTH, *order)
-    )
-    return write_table(clustered, output, "clustered_fact", [ORDER_MONTH], _BLOOM_FILTERS)
+    """Store a copy of all facts as the table ``clustered_fact`` in ``output`` and read it back."""
+    clustered = _clustered(fact.withColumn(ORDER_MONTH, date_partition(ORDER_MONTH)))
+    partitions = [name for name in DATE_PARTITIONS if name in clustered.columns]
+    return write_table(clustered, output, "clustered_fact", partitions, BLOOM_FILTERS)
 
 
 def lay_out_fact(star: Star, output: str) -> DataFrame:
@@ -47,3 +57,15 @@ def lay_out_fact(star: Star, output: str) -> DataFrame:
     if changed:
         raise RuntimeError(f"The rewritten fact differs from the original: {changed}")
     return compared.drop("sales_before")
+
+
+def _clustered(facts: DataFrame) -> DataFrame:
+    # The unique key comes last so that even one customer's day can be split over tasks.
+    order = ["order_date_key", "customer_key", "sales_key"]
+    partitions = [name for name in DATE_PARTITIONS if name in facts.columns]
+    return facts.repartitionByRange(*order).sortWithinPartitions(*partitions, *order)
+
+
+def _checksum(rows: DataFrame) -> Row:
+    hashes = F.sum(F.xxhash64(*rows.columns).cast("decimal(28, 0)"))
+    return rows.agg(F.count("*").alias("rows"), hashes.alias("checksum")).first()

@@ -8,21 +8,31 @@ load again finishes it.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillstar.operators.merge import append_rows, unseen_rows
 from tillstar.schema import BIGINT, INT, STAGING, TEXT, struct_of
 from tillstar.session import small_frame
+from tillstar.storage import materialize
 from tillstar.warehouse.catalog import Warehouse
-from tillstar.warehouse.dimensions import MemberConflictError, load_dimensions
-from tillstar.warehouse.facts import load_facts
+from tillstar.warehouse.dimensions import (
+    LOOKUP_DIMENSIONS,
+    MemberConflictError,
+    highest_keys,
+    load_dimensions,
+)
+from tillstar.warehouse.facts import append_facts, load_facts, loaded_row_ids
 from tillstar.warehouse.staging import BatchCheck, check_deliveries, line_fault, refresh_staging
 
 log = logging.getLogger(__name__)
 
 LOADED = "loaded"
+FEED_LOG = "feed_load_log"
 
 
 class LoadResult(NamedTuple):
@@ -43,19 +53,20 @@ LOAD_LOG_SCHEMA = struct_of(
 )
 
 
-def load_batch(
-    warehouse: Warehouse, lines: DataFrame, check: BatchCheck | None = None
-) -> LoadResult:
+def load_batch(warehouse: Warehouse, lines: DataFrame) -> LoadResult:
     """Stage a batch of typed lines and add its unseen members and facts to the star."""
-    check = refresh_staging(warehouse, lines, check)
-    if check.refusal:
-        return LoadResult(check.refusal, check.lines_read)
-    return _load_staged(warehouse, check.lines_read)
+    return _load_staged(warehouse, refresh_staging(warehouse, lines))
 
 
 def resume_load(warehouse: Warehouse) -> LoadResult:
-    """Finish a load that stopped after staging, from the stored tables alone."""
-    return _load_staged(warehouse, warehouse.table(STAGING).count())
+    """Finish a load that stopped after staging, from the stored tables alone.
+
+    If it stopped while staging, nothing is loaded and the status is ``incomplete_staging``.
+    """
+    warehouse.spark.catalog.refreshTable(warehouse.sql_name(STAGING))
+    lines = warehouse.table(STAGING).count()
+    refusal = None if lines == warehouse.staged_count() else "incomplete_staging"
+    return _load_staged(warehouse, BatchCheck(lines, refusal))
 
 
 def load_deliveries(
@@ -63,27 +74,62 @@ def load_deliveries(
 ) -> Iterator[tuple[int, LoadResult]]:
     """Load the checked deliveries of ``feed`` in ``load_no`` order, yielding each result in turn.
 
-    A rejected delivery does not hold up later ones. Each is read by a filter on ``load_no``, so
-    keep a large feed partitioned or ordered by it.
+    A rejected delivery does not hold up later ones. The stored fact is read before the first
+    delivery only; what the deliveries add to it is carried forward. Each is read by a filter on
+    ``load_no``, so keep a large feed partitioned or ordered by it.
     """
+    acceptable = [load_no for load_no, check in checks.items() if not check.refusal]
+    offers = _unseen_offers(warehouse, feed.where(F.col("load_no").isin(acceptable)))
+    keys_in_use, loaded = highest_keys(warehouse.refresh().star()), []
+
+    def add_facts(load_no: int, staged: DataFrame) -> int:
+        is_taken = F.arrays_overlap("offered_in", F.lit(loaded).cast("array<int>"))
+        new_ids = offers.where((F.col("load_no") == load_no) & ~is_taken)
+        return append_facts(warehouse, staged.join(new_ids, "row_id", "left_semi"), batch=staged)
+
     for load_no in sorted(checks):
-        delivery = feed.where(feed["load_no"] == load_no)
-        yield load_no, load_batch(warehouse, delivery, checks[load_no])
+        check = refresh_staging(warehouse, feed.where(feed["load_no"] == load_no), checks[load_no])
+        result = _load_staged(warehouse, check, partial(add_facts, load_no), keys_in_use)
+        if result.status == LOADED:
+            loaded.append(load_no)
+            for dimension, added in zip(LOOKUP_DIMENSIONS, result[2:], strict=False):
+                keys_in_use[dimension.key] += added
+        yield load_no, result
 
 
 def load_feed(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
-    """Check and load all deliveries of a feed, and return a log with one row for each."""
-    results = load_deliveries(warehouse, feed, check_deliveries(feed, line_fault()))
-    entries = [(load_no, *result) for load_no, result in results]
+    """Check and load all deliveries of a feed, and return a log with one row for each.
+
+    Each row is also added to the table ``feed_load_log`` as soon as its delivery is settled.
+    """
+    log_table, entries = warehouse.side_table(FEED_LOG, LOAD_LOG_SCHEMA), []
+    for load_no, result in load_deliveries(warehouse, feed, check_deliveries(feed, line_fault())):
+        entries.append((load_no, *result))
+        append_rows(small_frame(warehouse.spark, entries[-1:], LOAD_LOG_SCHEMA), log_table)
     return small_frame(warehouse.spark, entries, LOAD_LOG_SCHEMA)
 
 
-def _load_staged(warehouse: Warehouse, lines_read: int) -> LoadResult:
+def _unseen_offers(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
+    """For each ``load_no``, its row ids that are not facts, and all deliveries that offer them."""
+    offers = unseen_rows(feed.select("row_id", "load_no"), loaded_row_ids(warehouse), ["row_id"])
+    by_id = offers.groupBy("row_id").agg(F.collect_list("load_no").alias("offered_in"))
+    return materialize(by_id.withColumn("load_no", F.explode("offered_in")), ["load_no"])
+
+
+def _load_staged(
+    warehouse: Warehouse,
+    check: BatchCheck,
+    add_facts: Callable[[DataFrame], int] | None = None,
+    keys_in_use: Mapping[str, int] | None = None,
+) -> LoadResult:
     """Every staged line offers members, even one that was loaded before."""
+    if check.refusal:
+        return LoadResult(check.refusal, check.lines_read)
     staged = warehouse.table(STAGING)
     try:
-        members_added = load_dimensions(warehouse, staged)
+        members_added = load_dimensions(warehouse, staged, keys_in_use=keys_in_use)
     except MemberConflictError as conflict:
-        log.warning("Rejected a batch of %d lines: %s", lines_read, conflict)
-        return LoadResult("customer_conflict", lines_read)
-    return LoadResult(LOADED, lines_read, *members_added, load_facts(warehouse, staged))
+        log.warning("Rejected a batch of %d lines: %s", check.lines_read, conflict)
+        return LoadResult("customer_conflict", check.lines_read)
+    facts_added = add_facts(staged) if add_facts else load_facts(warehouse, staged)
+    return LoadResult(LOADED, check.lines_read, *members_added, facts_added)

@@ -10,6 +10,7 @@ from tillstar.functions.columns import quoted
 from tillstar.reports.kpis import CATEGORY_YEAR_KPIS
 from tillstar.schema import FACT
 from tillstar.warehouse.catalog import Warehouse
+from tillstar.warehouse.star import ORDER_MONTH
 
 CATEGORY_YEAR_VIEW = "kpi_category_year"
 DATE_RANGE_FUNCTION = "kpi_date_range"
@@ -34,12 +35,16 @@ FROM (
   FROM {fact} AS f
   LEFT SEMI JOIN {dates} AS d ON d.date_key = f.order_date_key
   WHERE f.order_year >= year(start_date)
-    AND f.order_year <= year(end_date)
+    AND f.order_year <= year(end_date){months}
     AND f.order_date_key >= year(start_date) * 10000L + month(start_date) * 100 + day(start_date)
     AND f.order_date_key <= year(end_date) * 10000L + month(end_date) * 100 + day(end_date)
 )
 """
 
+_MONTHS = """
+    AND f.order_month_key >= year(start_date) * 100 + month(start_date)
+    AND f.order_month_key <= year(end_date) * 100 + month(end_date)"""
+
 
 def publish_view(warehouse: Warehouse, name: str, query: str) -> None:
     """Store ``query`` as a view of the warehouse, replacing any of that name."""
@@ -53,7 +58,11 @@ def publish_table_function(warehouse: Warehouse, name: str, parameters: str, que
 
 
 def publish_category_year_view(warehouse: Warehouse) -> None:
-    """Publish the view ``kpi_category_year``."""
+    """Publish the view ``kpi_category_year``.
+
+    A view cannot pick out hot products beforehand. But nothing above its join needs the rows of a
+    product together, so Spark's adaptive execution splits a hot one with its default settings.
+    """
     fact, products, dates = map(warehouse.sql_name, (FACT, "dim_product", "dim_date"))
     facts = f"{fact} JOIN {products} USING (product_key) JOIN {dates} ON date_key = order_date_key"
     publish_view(warehouse, CATEGORY_YEAR_VIEW, CATEGORY_YEAR_KPIS.format(facts=facts))
@@ -62,7 +71,8 @@ def publish_category_year_view(warehouse: Warehouse) -> None:
 def publish_date_range_function(warehouse: Warehouse) -> None:
     """Publish ``kpi_date_range(start_date, end_date)``: one row of KPIs, both ends included."""
     fact, dates = map(warehouse.sql_name, (FACT, "dim_date"))
-    query = DATE_RANGE_KPIS.format(fact=fact, dates=dates)
+    months = _MONTHS if ORDER_MONTH in warehouse.stored(FACT).columns else ""
+    query = DATE_RANGE_KPIS.format(fact=fact, dates=dates, months=months)
     publish_table_function(warehouse, DATE_RANGE_FUNCTION, "start_date DATE, end_date DATE", query)
 
 

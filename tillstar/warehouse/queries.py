@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.constraints import count_violations
 from tillstar.operators.merge import append_rows, append_unseen
+from tillstar.reports.kpis import by_date_range
 from tillstar.reports.lines import order_lines
 from tillstar.schema import FACT, STAGING, WAREHOUSE_SCHEMAS
 from tillstar.sources.tables import read_table
-from tillstar.storage import output_folder
-from tillstar.warehouse import audits, dimensions, loading, publishing, quarantine, sandbox
+from tillstar.storage import materialize, output_folder
+from tillstar.warehouse import audits, dimensions, loading, publishing, quarantine, repair, sandbox
 from tillstar.warehouse.catalog import LOADED_AT, Warehouse
 from tillstar.warehouse.facts import load_facts
-from tillstar.warehouse.layout import lay_out_fact
+from tillstar.warehouse.layout import lay_out_fact, rearrange_live_fact
 from tillstar.warehouse.staging import STAGING_RULES, refresh_staging
 from tillstar.warehouse.star import Star
 
@@ -69,8 +70,11 @@ def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers after the staged batch; unchanged if it describes a new one in two ways."""
-    return _load_dimension(spark, data_dir, dimensions.CUSTOMER)
+    """The customers after the staged batch; unchanged if it describes a new one in two ways.
+
+    No new customer gets the key of a purged one whom facts still name.
+    """
+    return _load_dimension(spark, data_dir, dimensions.CUSTOMER, read_table(spark, data_dir, FACT))
 
 
 def load_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,6 +149,27 @@ def layout_fact(spark: SparkSession, data_dir: str, output: str | None = None) -
     return lay_out_fact(Star.from_folder(spark, data_dir), output_folder(spark, output))
 
 
+def warehouse_live_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rearrange the warehouse's own fact; the KPIs of each period before and after the next load."""
+    warehouse = sandbox.copy_of(spark, data_dir)
+    periods = read_table(spark, data_dir, "kpi_periods")
+
+    def kpis(phase: str) -> DataFrame:
+        return by_date_range(warehouse.star(), periods).select(F.lit(phase).alias("phase"), "*")
+
+    rearrange_live_fact(warehouse)
+    before = materialize(kpis("before_load"))
+    loading.load_batch(warehouse, read_table(spark, data_dir, STAGING))
+    return before.unionByName(kpis("after_load"))
+
+
+def warehouse_repair_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the members that facts name in vain; returns every member with its facts and sales."""
+    warehouse = sandbox.copy_of(spark, data_dir)
+    repair.repair_orphans(warehouse)
+    return repair.member_usage(warehouse)
+
+
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each delivery of the feed breaks each staging rule."""
     return count_violations(read_table(spark, data_dir, "order_feed"), STAGING_RULES, ["load_no"])
@@ -173,11 +198,16 @@ def location_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _load_dimension(
-    spark: SparkSession, data_dir: str, dimension: dimensions.Dimension
+    spark: SparkSession,
+    data_dir: str,
+    dimension: dimensions.Dimension,
+    facts: DataFrame | None = None,
 ) -> DataFrame:
     warehouse = sandbox.copy_of(spark, data_dir, [dimension.table])
+    lines = read_table(spark, data_dir, STAGING)
+    in_use = None if facts is None else dimensions.highest_keys(warehouse.star().with_fact(facts))
     try:
-        dimensions.load_dimensions(warehouse, read_table(spark, data_dir, STAGING), [dimension])
+        dimensions.load_dimensions(warehouse, lines, [dimension], keys_in_use=in_use)
     except dimensions.MemberConflictError as conflict:
         log.warning("Rejected the staged batch: %s", conflict)
     return _with_new_rows_marked(warehouse, dimension.table)

@@ -71,5 +71,7 @@ def refresh_staging(
     check = check or check_batch(lines)
     if check.refusal:
         log.warning("Refused a batch of %d lines: %s", check.lines_read, check.refusal)
-    warehouse.replace_staging(lines.limit(0) if check.refusal else lines)
+        warehouse.replace_staging(lines.limit(0), 0)
+    else:
+        warehouse.replace_staging(lines, check.lines_read)
     return check
