@@ -21,15 +21,11 @@ from pyspark.sql.types import BinaryType, BooleanType, MapType
 from tillstar.functions.columns import named
 from tillstar.llm.batches import text_slices
 from tillstar.llm.text import or_empty
-from tillstar.llm.warc_streams import (
-    DIGEST_LABEL,
-    PAYLOAD_DIGEST,
-    locate,
-    read_chunks,
-    write_chunks,
-)
+from tillstar.llm.warc_streams import DIGEST_LABEL, PAYLOAD_DIGEST, read_chunks, write_chunks
 from tillstar.operators.joins import lookup
 from tillstar.schema import BIGINT, INT, TEXT, struct_of
+from tillstar.sources.file_tasks import locate
+from tillstar.sources.listing import list_files
 from tillstar.storage import make_folder, matching_paths, materialize
 
 CHUNK_BYTES = 64 * 1024
@@ -48,8 +44,12 @@ CHUNKS = struct_of(
 
 _PAGE_ID = "WARC-Page-ID"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
+_BYTES_PER_HEAD = 4096
 _BYTES_PER_BATCH = 16 * 1024 * 1024
+_BYTES_PER_TASK = 32 * 1024 * 1024
 
 
 def page_chunks(
@@ -116,24 +116,27 @@ def write_archives(chunks: DataFrame, folder: str) -> int:
 
 
 def read_archives(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """The :data:`CHUNKS` of all ``.warc`` and ``.warc.gz`` files below a folder, which may be empty.
+    """The :data:`CHUNKS` of all ``.warc`` and ``.warc.gz`` files below a folder.
 
-    ``bytes_so_far`` and ``digest_so_far``, a SHA-256, cover the payload up to and including a chunk.
-    An empty payload is one empty chunk. A damaged archive or a wrong digest fails the job.
+    ``bytes_so_far`` and ``digest_so_far``, a SHA-256, cover the payload up to and including a
+    chunk. An empty payload is one empty chunk, and a folder without archives gives no rows. A
+    damaged archive or a wrong digest fails the job.
     """
     if chunk_bytes < 1:
         raise ValueError("A chunk must hold at least one byte.")
-    options = {"pathGlobFilter": "*.{warc,warc.gz}", "recursiveFileLookup": "true"}
-    files = spark.read.load(folder, "binaryFile", **options).select("path")
-    schema, rows_per_batch = to_arrow_schema(CHUNKS), _BYTES_PER_BATCH // max(chunk_bytes, 4096) + 1
+    files = list_files(spark, folder).where(F.col("file_name").rlike(r"\.warc(\.gz)?\z"))
+    size = files.agg(F.zeroifnull(F.sum("size"))).first()[0]
+    tasks = max(spark.sparkContext.defaultParallelism, size // _BYTES_PER_TASK)
+    schema = to_arrow_schema(CHUNKS)
+    rows_per_batch = _BYTES_PER_BATCH // max(chunk_bytes, _BYTES_PER_HEAD) + 1
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        paths = chain.from_iterable(batch["path"].to_pylist() for batch in batches)
+        paths = chain.from_iterable(batch["file_path"].to_pylist() for batch in batches)
         chunks = chain.from_iterable(read_chunks(path, chunk_bytes) for path in paths)
         while rows := list(islice(chunks, rows_per_batch)):
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return files.mapInArrow(read, CHUNKS)
+    return files.select("file_path").repartition(tasks).mapInArrow(read, CHUNKS)
 
 
 def record_index(chunks: DataFrame) -> DataFrame:
@@ -179,7 +182,8 @@ def _target(url: Column) -> Column:
 def _record_id(page: Column) -> Column:
     """A name-based UUID, so that a revisit can name its response and reruns agree."""
     name = F.md5(F.concat_ws(" ", page["id"], page["url"], "digest"))
-    return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    return F.regexp_replace(name, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
 def _records(rows: DataFrame, captured_at: datetime) -> DataFrame:

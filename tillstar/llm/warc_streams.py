@@ -9,9 +9,8 @@ import zlib
 from collections.abc import Iterable, Iterator
 from itertools import count
 from typing import BinaryIO
-from urllib.parse import quote
 
-from pyarrow import fs
+from tillstar.sources.file_tasks import locate
 
 PAYLOAD_DIGEST = "WARC-Payload-Digest"
 DIGEST_LABEL = "sha256:"
@@ -23,14 +22,6 @@ _GZIP = 16 + zlib.MAX_WBITS
 _COMPRESSION_LEVEL = 4
 
 
-def locate(location: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a location as Hadoop spells it."""
-    scheme, _, path = location.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), "/" + path.lstrip("/")
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(path, '/:@')}")
-
-
 def write_chunks(chunks: Iterable[dict], archive: BinaryIO) -> int:
     """Write records, each a gzip member, from their chunks in order. Returns how many."""
     records, expected = 0, None
@@ -41,8 +32,8 @@ def write_chunks(chunks: Iterable[dict], archive: BinaryIO) -> int:
         if expected is None:
             member, digest = zlib.compressobj(_COMPRESSION_LEVEL, wbits=_GZIP), hashlib.sha256()
             headers = dict(chunk["headers"])
-            fields = "".join(f"{name}: {value}\r\n" for name, value in headers.items())
-            archive.write(member.compress(_VERSION + fields.encode() + b"\r\n" + chunk["http_head"]))
+            fields = "".join(f"{name}: {value}\r\n" for name, value in headers.items()).encode()
+            archive.write(member.compress(_VERSION + fields + b"\r\n" + chunk["http_head"]))
         digest.update(chunk["data"])
         archive.write(member.compress(chunk["data"]))
         expected = place[0], place[1] + 1
@@ -69,8 +60,8 @@ def read_chunks(location: str, chunk_bytes: int) -> Iterator[dict]:
 
 
 def _record_chunks(archive: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
-    head = re.sub(r"\r?\n[ \t]+", " ", _read_head(archive, _MAX_HEAD_BYTES).decode(errors="replace"))
-    fields = (line.partition(":") for line in head.split("\n"))
+    head = _read_head(archive, _MAX_HEAD_BYTES).decode(errors="replace")
+    fields = (line.partition(":") for line in re.sub(r"\r?\n[ \t]+", " ", head).split("\n"))
     headers = {name: value.strip(" \t\r") for name, colon, value in fields if colon}
     known = _by_lower_name(headers)
     if not known.get("content-length", "").isdigit():
