@@ -65,7 +65,8 @@ def test_odd_rows_are_mixed_as_planned(spark, without_broadcasts):
     plan, mixed = plan_mix(docs, (5, 2, 1), 1.5), mix_sources(docs, (5, 2, 1), 1.5)
     assert_on_target(plan)
     planned = plan.collect()
-    assert_same_rows([row[:3] for row in planned], [(n, s, len(words_of(t))) for n, t, s in ODD_ROWS])
+    sizes = [(doc_id, source, len(words_of(text))) for doc_id, text, source in ODD_ROWS]
+    assert_same_rows([row[:3] for row in planned], sizes)
     assert mixed.columns == docs.columns
     expected = [(row.doc_id, "mine") for row in planned for _ in range(row.copies)]
     assert_same_rows(values(mixed, "doc_id", "copies"), expected)

@@ -44,7 +44,8 @@ def test_the_heap_yields_all_cells_by_summed_distance():
 def test_recall_on_the_embeddings(spark, data_dir):
     rows = values(spark.read.parquet(f"{data_dir}/embeddings.parquet"), "vec_id", "embedding")
     found = queries.embedding_neighbours(spark, data_dir)
-    assert recall(found.collect(), brute_force(rows, [n for n, _ in rows if n % 20 == 0], 20)) >= 0.9
+    truth = brute_force(rows, [vec_id for vec_id, _ in rows if vec_id % 20 == 0], 20)
+    assert recall(found.collect(), truth) >= 0.9
     assert "Join" not in executed_plan(found)
 
 
@@ -76,7 +77,8 @@ def test_odd_rows_take_no_part_and_few_candidates_all_come_back(spark):
     table = small_frame(spark, [*rows, *enumerate(unusable, 10)], VECTORS)
     table = with_clashing_columns(table, "id", "vector", "cell")
     padded = [(1, [1.0, 2.0, 0.0]), (2, [3.0, 0.0, 0.0]), (3, [-1.0, 0.0, 5.0])]
-    assert_same_rows(nearest_neighbours(table, table, 20).collect(), brute_force(padded, [1, 2, 3], 20))
+    found = nearest_neighbours(table, table, 20).collect()
+    assert_same_rows(found, brute_force(padded, [1, 2, 3], 20))
 
 
 @pytest.mark.parametrize(("indexed", "asking"), [(0, 0), (0, 1), (1, 0), (1, 1)])

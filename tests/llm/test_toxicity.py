@@ -45,10 +45,8 @@ def test_pairing_removes_false_alarms_on_neutral_mentions(spark):
     docs = documents(spark, [(n, text(n)) for n in range(200)])
     labels = small_frame(spark, [(n, int(n < 40)) for n in range(200)], LABELS)
     probes = ("Two elves bake bread.", "Two dwarves bake bread.", f"You {INSULT.upper()}S!")
-    plain, paired = (
-        scores(spark, fit_toxicity(docs, labels, Training(pairing=w, identity_terms=GROUPS)), *probes)
-        for w in (0.0, 1.0)
-    )
+    trainings = (Training(pairing=weight, identity_terms=GROUPS) for weight in (0.0, 1.0))
+    plain, paired = (scores(spark, fit_toxicity(docs, labels, how), *probes) for how in trainings)
     assert plain[0] > 0.7 > plain[1]
     assert paired[0] < 0.3 and paired[0] - paired[1] < 0.05 and paired[2] > 0.7
 
@@ -61,7 +59,8 @@ def test_each_sentence_is_paired_with_all_its_variants():
 
 def test_odd_rows_and_an_insult_at_the_end_of_a_long_text(spark):
     rows = [(n, prose(n, 20) + f" {INSULT}" * (n < 20)) for n in range(120)] + ODD_ROWS
-    marks = [(n, int(n < 20)) for n in range(120)] + [(0, 0), (900, 0), (907, 0), (None, 1), (905, None)]
+    marks = [(n, int(n < 20)) for n in range(120)]
+    marks += [(0, 0), (900, 0), (907, 0), (None, 1), (905, None)]
     docs = with_clashing_columns(documents(spark, rows), "toxic", "score", "features")
     model = fit_toxicity(docs, small_frame(spark, marks, LABELS), Training(max_documents=100))
     flagged = score_toxicity(docs, model).where("predicted = 1")

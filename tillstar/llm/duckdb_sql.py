@@ -4,7 +4,8 @@ _WORD = r"'[^\x20\x09-\x0D]+'"
 
 QUALITY_COUNTS = f"""
 WITH texts AS (
-  SELECT doc_id, coalesce(text, '') AS text, regexp_extract_all(coalesce(text, ''), {_WORD}) AS words
+  SELECT doc_id, coalesce(text, '') AS text,
+         regexp_extract_all(coalesce(text, ''), {_WORD}) AS words
   FROM documents
 ), placed AS (
   SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts

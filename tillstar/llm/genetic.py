@@ -55,7 +55,7 @@ class Island:
         return max(by_total, int(np.sum(2 * self.lengths > self.capacity)))
 
     def cross(self, receiver: np.ndarray, donor: np.ndarray) -> np.ndarray:
-        """Inject well-filled bins of the donor whole, and dissolve the bins that held their items."""
+        """Inject whole well-filled bins of the donor, and dissolve those that held their items."""
         fills = self._fills(donor)
         well_filled = self.random.permutation(np.flatnonzero(fills >= np.median(fills)))
         count = self.random.integers(min(len(well_filled), _MAX_INJECTED_BINS)) + 1

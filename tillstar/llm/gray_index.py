@@ -88,7 +88,7 @@ def near_pairs(
 
 
 def merge_groups(leaders: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Join the groups of linked places. ``leaders`` holds the lowest place of each place's group."""
+    """Join the groups of linked places. ``leaders`` maps a place to its group's lowest."""
     while (apart := leaders[first] != leaders[second]).any():
         first, second = leaders[first[apart]], leaders[second[apart]]
         np.minimum.at(leaders, np.maximum(first, second), np.minimum(first, second))

@@ -60,7 +60,7 @@ def count_keys(texts: DataFrame, extract: Extractor, key_type: DataType) -> Data
 def sum_values(
     texts: DataFrame, tables: Mapping[str, KeyTable], max_broadcast_keys: int = MAX_BROADCAST_KEYS
 ) -> DataFrame:
-    """Replace ``text`` by a struct for each table: its ``keys``, those ``found``, their ``total``."""
+    """Replace ``text`` by a struct per table: its ``keys``, those ``found``, their ``total``."""
     context = texts.sparkSession.sparkContext
     frequent = [
         (table.extract, context.broadcast(_most_frequent(table.rows, max_broadcast_keys)))
@@ -103,7 +103,8 @@ def _portion_counts(batches: Iterator[pa.RecordBatch], extract: Extractor) -> It
             for rows, keys in extract(batch["text"][part]):
                 coded = keys.dictionary_encode()
                 codes, distinct = coded.indices.to_numpy(), len(coded.dictionary)
-                counts = (np.bincount(some, minlength=distinct) for some in (codes, codes[trains[rows]]))
+                learned = codes[trains[rows]]
+                counts = (np.bincount(some, minlength=distinct) for some in (codes, learned))
                 yield pa.table([coded.dictionary, *counts], ["key", "occurrences", "count"])
 
 

@@ -87,8 +87,8 @@ def _decide(
     """``key, source_size, target, copies`` for each distinct id and source."""
     if budget < 0 or max_copies < 1:
         raise ValueError("The budget must not be negative, and max_copies must be at least 1.")
-    sources = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
-    sources = materialize(_weighted(sources, weights))
+    totals = F.sum("size").alias("source_size"), F.count("*").alias("n")
+    sources = materialize(_weighted(rows.groupBy("source").agg(*totals), weights))
     total, most_rows = sources.agg(F.sum("source_size"), F.max("n")).first()
     targets = sources.select(
         key_of(F.col("source")),
@@ -121,7 +121,8 @@ def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
     if isinstance(weights, Mapping):
         own = (F.when(F.col("source").eqNullSafe(name), float(w)) for name, w in weights.items())
         return sources.withColumn("weight", F.coalesce(*own, F.lit(0.0)))
-    ranked = running_totals(sources.withColumn("one", F.lit(1)), F.asc_nulls_last("source"), ["one"])
+    counted = sources.withColumn("one", F.lit(1))
+    ranked = running_totals(counted, F.asc_nulls_last("source"), ["one"])
     turn = ((F.col("running_one") - 1) % len(values)).cast("int")
     return ranked.select(*sources.columns, F.lit(values)[turn].alias("weight"))
 
@@ -162,7 +163,7 @@ def _rounded_up(fractions: DataFrame, most_rows: int, seed: int) -> DataFrame:
 
 
 def _play_off(members: Column) -> Column:
-    """Pair the members in turn. Gives the keys that were ``filled`` and the member ``left`` over."""
+    """Pair the members in turn. Gives the keys that were ``filled`` and the one ``left``."""
     nobody = F.slice(members["key"], 1, 0)
     start = F.struct(F.get(members, 0).alias("left"), nobody.alias("filled"))
     return F.aggregate(F.slice(members, 2, F.size(members)), start, _pivot)

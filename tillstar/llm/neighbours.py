@@ -18,7 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.columns import named
@@ -74,7 +74,9 @@ def nearest_neighbours(
     return search(index, wanted, k, candidates_for(index, wanted, k, target_recall))
 
 
-def usable_vectors(df: DataFrame, vec_id: str = "vec_id", embedding: str = "embedding") -> DataFrame:
+def usable_vectors(
+    df: DataFrame, vec_id: str = "vec_id", embedding: str = "embedding"
+) -> DataFrame:
     """``id, vector`` of the rows that take part."""
     rows = df.select(named(vec_id).cast("long"), named(embedding)).toDF("id", "vector")
     finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
@@ -163,7 +165,9 @@ def search(index: MultiIndex, queries: DataFrame, k: int, candidates: int) -> Da
     return _ranked(matches, k)
 
 
-def _sample(vectors: DataFrame, count: int, limit: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+def _sample(
+    vectors: DataFrame, count: int, limit: int, width: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The ids and vectors of at most ``limit`` rows, in the order of a hash."""
     lot = F.pmod(F.xxhash64("id"), F.lit(2**31)) / 2**31
     likely = vectors.where(lot * count <= 2 * limit)
@@ -172,9 +176,7 @@ def _sample(vectors: DataFrame, count: int, limit: int, width: int) -> tuple[np.
 
 
 def _ranked(matches: DataFrame, k: int) -> DataFrame:
-    rank: Column = F.row_number().over(
-        Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    )
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     ranked = matches.select("query_id", rank.alias("rank"), "vec_id", "score")
     return ranked.where(F.col("rank") <= k)
 
@@ -185,8 +187,8 @@ def _brute_force(index: MultiIndex, ids: np.ndarray, vectors: np.ndarray, k: int
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            block = as_matrix(batch["vector"], width)
-            yield best_matches(vectors @ block.T, k, (ids, vectors), (batch["id"].to_numpy(), block))
+            entries = batch["id"].to_numpy(), as_matrix(batch["vector"], width)
+            yield best_matches(vectors @ entries[1].T, k, (ids, vectors), entries)
 
     return _ranked(index.entries.mapInArrow(scan, _MATCHES), k)
 

@@ -64,7 +64,8 @@ def pack(
     own = [named(name) for name in pieces.columns if name.lower() not in _ADDED]
     size = F.zeroifnull(named(length)).alias("size")
     items = materialize(_numbered_copies(pieces.select(F.struct(*own).alias("row"), size)))
-    count, misfits = items.agg(F.count("*"), F.count_if(~F.col("size").between(0, capacity))).first()
+    fits = F.col("size").between(0, capacity)
+    count, misfits = items.agg(F.count("*"), F.count_if(~fits)).first()
     if misfits:
         raise ValueError(f"{misfits} pieces have a length outside 0 to {capacity}.")
     shards = max(1, math.ceil(count / search.pieces_per_shard))
@@ -100,11 +101,12 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 def _numbered_copies(items: DataFrame) -> DataFrame:
     """Count equal rows and spell them out again, which unlike a window does not gather them."""
     last, first = F.col("count") - 1, F.col("first")
+    last_of_row = F.least(first + _COPIES_PER_ROW - 1, last)
     return (
         items.groupBy("row", "size")
         .count()
         .withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_ROW))))
-        .withColumn("copy", F.explode(F.sequence(first, F.least(first + _COPIES_PER_ROW - 1, last))))
+        .withColumn("copy", F.explode(F.sequence(first, last_of_row)))
         .drop("count", "first")
     )
 

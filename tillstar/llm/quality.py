@@ -123,7 +123,9 @@ def _breaks(value: Column, rule: Rule) -> Column:
     return F.coalesce((value < F.lit(rule.low)) | (value > F.lit(rule.high)), F.lit(False))
 
 
-def _counts(text: Column, word_list: Column, line_list: Column, stop_words: Sequence[str]) -> Column:
+def _counts(
+    text: Column, word_list: Column, line_list: Column, stop_words: Sequence[str]
+) -> Column:
     def is_bullet(line: Column) -> Column:
         return F.substring(F.btrim(line, F.lit(WHITE_SPACE)), 1, 1).isin(*_BULLETS)
 

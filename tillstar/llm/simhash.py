@@ -77,7 +77,9 @@ def near_duplicate_groups(
     rows = materialize(docs.select(named(doc_id).alias("doc_id"), fingerprint))
     distinct = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
     grouped = group_fingerprints(distinct, max_distance)
-    labels = with_group_aggregates(grouped, ["root"], ["fingerprint"], component_id=(F.min, "first"))
+    labels = with_group_aggregates(
+        grouped, ["root"], spread_by=["fingerprint"], component_id=(F.min, "first")
+    )
     labelled = lookup(rows, labels.drop("root", "first"), ["fingerprint"], ["doc_id"])
     return labelled.select("doc_id", "fingerprint", "component_id")
 
@@ -143,7 +145,7 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def _cells(distinct: DataFrame, max_distance: int, max_cell: int) -> DataFrame:
-    """``mask, pattern, fingerprint``: cells of bounded size such that every near pair shares one."""
+    """``mask, pattern, fingerprint``: cells of bounded size, of which each near pair shares one."""
     cell = ["mask", "pattern"]
     everything = _split_masks(F.lit(0).cast("long"), F.lit(-1).cast("long"), max_distance + 1)
     to_split = distinct.select("fingerprint", _constant(distinct, everything).alias("masks"))
@@ -205,7 +207,7 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each block of links by stars that connect the same fingerprints."""
 
     def stars(block: list[pa.RecordBatch]) -> pa.RecordBatch:
-        ends = np.concatenate([column.to_numpy() for column in pa.Table.from_batches(block).columns])
+        ends = np.concatenate([column.to_numpy() for column in pa.concat_batches(block).columns])
         codes, places = np.unique(ends, return_inverse=True)
         return _links(codes, codes[merge_groups(np.arange(len(codes)), *places.reshape(2, -1))])
 

@@ -7,8 +7,8 @@ change in score to the loss.
 The model is a logistic regression on which words and word stems a text holds. Its weights are never
 negative, so harmless text cannot dilute an insult, however long the document is. Spark samples the
 rows, finds their features and pairs, picks the telling features, and scores the corpus in one scan.
-A feature with strong evidence of its own is drawn towards its own log odds, so that an insult counts
-even if training only ever saw it beside others.
+A feature with strong evidence of its own is drawn towards its own log odds, so that an insult
+counts even if training only ever saw it beside others.
 """
 
 from __future__ import annotations
@@ -209,9 +209,9 @@ def _pair_differences(
             for pair in sentence_pairs(text, swaps):
                 before, after = (_term_features(terms) & among for terms in pair)
                 if before != after:
-                    changes.append({"lost": sorted(before - after), "gained": sorted(after - before)})
+                    changes.append((sorted(before - after), sorted(after - before)))
             if changes:
-                yield pa.RecordBatch.from_pylist(changes, schema)
+                yield pa.record_batch(list(zip(*changes, strict=True)), schema)
 
     pairs = sample.select("text").mapInArrow(differences, "lost array<int>, gained array<int>")
     return pairs.groupBy("lost", "gained").count().orderBy("lost", "gained")

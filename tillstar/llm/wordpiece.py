@@ -34,7 +34,7 @@ _START, _WITHIN, _NOWHERE = 0, 1, -1
 
 
 class Automaton(NamedTuple):
-    """For each trie node: its edges, its failure link, and the pieces popped by taking that link."""
+    """For each trie node: its edges, its failure link, and the pieces that this link pops."""
 
     edges: list[dict[str, int]]
     links: list[int]
