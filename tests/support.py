@@ -164,7 +164,7 @@ def executed_plan(df: DataFrame) -> str:
 
 @contextmanager
 def rows_read(spark: SparkSession) -> Iterator[list[int]]:
-    """Gives a list that, after the block, holds the rows that each of its stages read from files."""
+    """Gives a list that, after the block, holds the input rows of each stage that ran in it."""
     context = spark.sparkContext
     status, counts = context._jsc.sc(), []
 

@@ -156,7 +156,9 @@ def test_every_file_is_read_whatever_its_name_or_depth(spark, tmp_path):
 
 
 def test_cells_are_typed_by_their_file_and_the_rest_is_reported(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('id,x,note\n00417,1.5,"a, ""b"""\n\nragged\n7,"open\n8,, c \n9,a"b",\n')
+    (tmp_path / "a.csv").write_text(
+        'id,x,note\n00417,1.5,"a, ""b"""\n\nragged\n7,"open\n8,, c \n9,a"b",\n'
+    )
     (tmp_path / "_b.csv").write_text("id\n1\nid\n")
     (tmp_path / "c.csv").write_text('"broken header\n1\n')
     (tmp_path / "empty.csv").touch()

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tests.stars import date_member
 from tests.support import (
     assert_same_rows,
     executed_plan,
@@ -159,7 +160,7 @@ def test_a_repair_adds_unique_placeholders_once(spark, warehouse):
     assert set(repair_orphans(warehouse).values()) == {0}
     customers = values(warehouse.table("dim_customer"), "customer_key", "customer_id", "segment")
     assert sorted(customers) == [(1, "(unknown) #7", "Trade"), (7, "(unknown) ##7", "(unknown)")]
-    assert min(warehouse.table("dim_date").collect())[1:] == (date(1900, 1, 1), 1, 1, "January", 1, 1900)
+    assert min(warehouse.table("dim_date").collect()).asDict() == date_member(date(1900, 1, 1))
 
 
 def test_what_a_killed_run_leaves_behind_doubles_nothing(spark, tmp_path):

@@ -79,7 +79,8 @@ def test_no_file_of_a_delivery_is_passed_over(spark, run, database, tmp_path):
 
 def test_a_rejected_delivery_fails_the_command_and_the_log_is_kept(spark, database, tmp_path):
     def main(*arguments):
-        run_command(spark, build_parser().parse_args([*map(str, arguments), "--warehouse", database]))
+        options = build_parser().parse_args([*map(str, arguments), "--warehouse", database])
+        run_command(spark, options)
 
     write_extract(tmp_path / "in" / "a.csv", "cut,off")
     with pytest.raises(SystemExit, match="Rejected deliveries: 1"):

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, executed_plan, frame, line, values
 from tillstar.reports.kpis import by_date_range, for_date_range
-from tillstar.schema import FACT, STAGING, STAR_SCHEMAS
-from tillstar.session import setting
+from tillstar.schema import FACT, STAGING, STAR_SCHEMAS, TABLE_SCHEMAS
+from tillstar.session import setting, small_frame
 from tillstar.warehouse import catalog, layout, publishing
 from tillstar.warehouse.catalog import Warehouse
 from tillstar.warehouse.loading import load_batch
@@ -92,7 +92,7 @@ def test_the_live_fact_prunes_by_month_and_sees_later_loads(spark, tmp_path, buc
     for file in tmp_path.glob("*/*/order_month_key=202402/*.parquet"):
         file.write_bytes(b"not Parquet")
     january = date(2024, 1, 1), date(2024, 1, 31)
-    periods = frame(spark, "kpi_periods", [{"period_id": 1, "start_date": january[0], "end_date": january[1]}])
+    periods = small_frame(spark, [(1, *january)], TABLE_SCHEMAS["kpi_periods"])
     for kpis in (
         publishing.call_date_range_function(warehouse, *january),
         for_date_range(reopened.star(), *january),

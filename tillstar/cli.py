@@ -172,8 +172,9 @@ def _repair_orphans(spark: SparkSession, options: Namespace) -> None:
 
 def _stage_csv(spark: SparkSession, options: Namespace) -> DataFrame:
     """Turn CSV extracts into a typed table, setting bad records aside."""
-    staged = stage_extracts(spark, options.folder, options.output, options.strict, options.multiline)
-    return staged.rejects
+    return stage_extracts(
+        spark, options.folder, options.output, options.strict, options.multiline
+    ).rejects
 
 
 def _clean_csv(spark: SparkSession, options: Namespace) -> None:

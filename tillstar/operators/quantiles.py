@@ -208,7 +208,8 @@ def approx_quantiles(
 
     The rank of an estimate is off by at most ``1 / accuracy`` of the values. The table is scanned
     once, in its own splits. Sketches are merged per salt and read off at evenly spaced ranks, and
-    these points, weighted by their salts' rows, are merged per group. Each level takes half the error.
+    these points, weighted by their salts' rows, are merged per group. Each level takes half of
+    the error.
     """
     spaced = ",".join(str((step + 0.5) / accuracy) for step in range(accuracy))
     ranks = F.split(F.lit(spaced), ",").cast("array<double>")

@@ -30,7 +30,7 @@ def load_extract_folder(
     """Bring a warehouse up to date with the extracts in ``folder`` and return its load log.
 
     Each subfolder ``load_no=<n>`` is one delivery; without such subfolders the whole folder is.
-    A file beside such subfolders belongs to none, and raises ``ValueError`` before anything is loaded.
+    A file beside such subfolders belongs to none, and raises ``ValueError`` before any load.
     Deliveries are taken in order and accepted or rejected as a whole. The log says why, and the
     table ``extract_rejects`` keeps the bad records. A missing database is created at ``location``.
 

@@ -3,8 +3,8 @@
 Line 1 of a file is its header and empty lines are skipped. Every other line is one record, whose
 fields bind to the line columns by position. A field is bare or wrapped in double quotes, with
 ``""`` for a quote inside. Nothing is trimmed, and a bad line never affects its neighbours.
-Extracts whose quoted fields hold line breaks are read with ``multiline``; there a stray quote spoils
-the records up to the next one.
+Extracts whose quoted fields hold line breaks are read with ``multiline``; there a stray quote
+spoils the records up to the next one.
 """
 
 from __future__ import annotations
@@ -85,7 +85,7 @@ def parse_lines(lines: DataFrame, record_format: RecordFormat = STAGING_FORMAT)
 
 
 def named_load_no() -> Column:
-    """The delivery that a folder ``load_no=<n>`` in ``file_path`` names, the innermost of several."""
+    """The delivery that the innermost folder ``load_no=<n>`` of ``file_path`` names."""
     return F.regexp_extract("file_path", r".*/load_no=(-?\d+)/", 1).try_cast("int")
 
 

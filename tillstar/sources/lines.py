@@ -40,11 +40,12 @@ def scan_lines(spark: SparkSession, path: str, line_end: str | None = None) -> D
         F.col("value").alias("line_text"),
         F.col("_metadata.file_block_start").alias("_split_start"),
     )
-    skipped = files.where(F.col("is_hidden") | (F.col("size") == 0)).select("file_path", "file_name")
+    skipped = files.where(F.col("is_hidden") | (F.col("size") == 0))
     if skipped.isEmpty():
         return lines
     read = partial(file_tasks.read_lines, line_end=line_end)
-    spread = skipped.repartition(spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    spread = skipped.select("file_path", "file_name").repartition(cores)
     others = spread.mapInArrow(read, lines.drop("_split_start").schema.toNullable())
     return lines.unionByName(others.withColumn("_split_start", F.lit(0)))
 

@@ -168,7 +168,7 @@ class Warehouse:
         self._register_fact()
 
     def replace_staging(self, lines: DataFrame, count: int) -> None:
-        """Make ``count`` lines the whole content of the staging table, and then mark it complete."""
+        """Make ``count`` lines the whole content of the staging table, and mark it complete."""
         staged = lines.select(*WAREHOUSE_SCHEMAS[STAGING].names)
         staged.write.insertInto(self.sql_name(STAGING), overwrite=True)
         make_folder(self.spark, f"{self._folder(STAGING)}/{_STAGED_MARKER}{count}")

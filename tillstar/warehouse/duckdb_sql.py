@@ -232,7 +232,8 @@ def _member_usage(table: str, *foreign_keys: str) -> str:
     day = "strptime(printf('%08d', member_key), '%Y%m%d')" if table == "dim_date" else "NULL"
     return f"""
     SELECT '{table}' AS table_name, member_key,
-           member_key NOT IN (SELECT {key} FROM {table}) AS is_new, CAST({day} AS DATE) AS full_date,
+           member_key NOT IN (SELECT {key} FROM {table}) AS is_new,
+           CAST({day} AS DATE) AS full_date,
            count(sales_key) AS num_facts, coalesce(sum(sales), 0) AS total_sales
     FROM (SELECT {key} AS member_key FROM {table}
           UNION SELECT unnest([{", ".join(foreign_keys)}]) FROM fact_sales)

@@ -150,7 +150,7 @@ def layout_fact(spark: SparkSession, data_dir: str, output: str | None = None) -
 
 
 def warehouse_live_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rearrange the warehouse's own fact; the KPIs of each period before and after the next load."""
+    """Rearrange the warehouse's own fact; each period's KPIs before and after the next load."""
     warehouse = sandbox.copy_of(spark, data_dir)
     periods = read_table(spark, data_dir, "kpi_periods")
 

@@ -73,7 +73,9 @@ def _add_missing(warehouse: Warehouse, dimension: Dimension) -> int:
 def _label(dimension: Dimension, stored: DataFrame) -> Column:
     """``(unknown) #<key>``, with more signs if a stored member has such a text for another key."""
     text, key = F.col(dimension.natural_key[0]), F.col(dimension.key).cast("string")
-    prefix = f"{UNKNOWN} #"
-    while not stored.where(text.startswith(prefix) & (text != F.concat(F.lit(prefix), key))).isEmpty():
+    prefix = f"{UNKNOWN} "
+    while True:
         prefix += "#"
-    return F.concat(F.lit(prefix), key)
+        label = F.concat(F.lit(prefix), key)
+        if stored.where(text.startswith(prefix) & (text != label)).isEmpty():
+            return label
