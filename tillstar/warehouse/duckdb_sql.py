@@ -250,4 +250,3 @@ MEMBER_USAGE_AFTER_REPAIR = " UNION ALL ".join(
         _member_usage("dim_date", "order_date_key", "ship_date_key"),
     ]
 )
-"""
