@@ -28,6 +28,11 @@ def split_words(texts: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, parts.values.filter(is_word))
 
 
+def end_to_end(lists: pa.ListArray, offsets: pa.Array) -> pa.ListArray:
+    """Join the lists between each two offsets into one."""
+    return pa.ListArray.from_arrays(lists.offsets.take(offsets), lists.values)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of several consecutive runs starts, and then where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -67,7 +72,8 @@ class WordMemo:
         known = len(self._words)
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
         seen = coded.dictionary
-        values = pa.concat_arrays([self._values, self._compute(seen[known:].to_pylist())])
+        new_words = seen[known:].to_numpy(zero_copy_only=False).tolist()
+        values = pa.concat_arrays([self._values, self._compute(new_words)])
         kept = len(seen)
         while seen[:kept].nbytes + values[:kept].nbytes > _MEMO_BYTES:
             kept //= 2
@@ -77,5 +83,4 @@ class WordMemo:
     def joined(self, texts: pa.Array) -> pa.ListArray:
         """For a function that gives a list per word: those of each text's words, end to end."""
         words = split_words(texts)
-        lists = self(words.values)
-        return pa.ListArray.from_arrays(lists.offsets.take(words.offsets), lists.values)
+        return end_to_end(self(words.values), words.offsets)

@@ -3,24 +3,36 @@
 from __future__ import annotations
 
 import os
+import string
+from array import array
 from collections.abc import Callable, Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType
 from tokenizers import AddedToken, Tokenizer
 
 from tillstar.functions.columns import named
-from tillstar.llm.batches import SLICE_BYTES, WordMemo, offsets_of, text_slices, unfold
+from tillstar.llm.batches import (
+    SLICE_BYTES,
+    WordMemo,
+    end_to_end,
+    offsets_of,
+    split_words,
+    text_slices,
+    unfold,
+)
 from tillstar.schema import BIGINT, INT, struct_of
 
 ID_TYPE = np.dtype("<u4")
 
-_WORDS_PER_CALL = 256
+# The letters of ASCII and the accented ones of Latin-1.
+_PLAIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PLAIN_WORD = f"^[{_PLAIN_LETTERS}]+[.,]?$"
 
 
 def tokenizer_path(file_name: str, folder: str | None = None) -> str:
@@ -48,7 +60,8 @@ def token_pieces(
     tokenized on its own whatever its id, other columns are ignored, and no rows give no pieces.
 
     ``tokenizer_file`` is read where the job is submitted. Set ``by_word`` for a tokenizer that
-    drops white space: it gives the same ids several times faster, as it remembers words.
+    ignores case, drops white space and keeps letters apart from punctuation. It gives the same ids
+    several times faster, as each task tokenizes a word only once.
     """
     if max_tokens < 1:
         raise ValueError("max_tokens must be at least 1.")
@@ -62,7 +75,7 @@ def token_pieces(
         encode = None
         for batch in batches:
             encode = encode or _encoder(definition.value, by_word)
-            for part in text_slices(batch["text"], 2 * SLICE_BYTES):
+            for part in text_slices(batch["text"], 3 * SLICE_BYTES):
                 owners, *pieces = _cut(encode(batch["text"][part]), max_tokens, end_id)
                 yield pa.record_batch([batch["doc_id"][part].take(owners), *pieces], arrow_schema)
 
@@ -84,18 +97,36 @@ def _encoder(definition: str, by_word: bool) -> Callable[[pa.Array], pa.ListArra
     if not by_word:
         return encode_texts
 
-    # Many words go into one call. No word holds a line feed, so one can mark where each ends.
-    tokenizer.add_tokens([AddedToken("\n", normalized=False)])
-    marker = tokenizer.token_to_id("\n")
+    # A word of plain letters is never split, so it can go straight to the model in its spelling.
+    normalize, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+    spelling = {ord(letter): split(normalize(letter))[0][0] for letter in _PLAIN_LETTERS}
+    merge = tokenizer.model.tokenize
 
     def encode_words(words: list[str]) -> pa.ListArray:
-        starts = range(0, len(words), _WORDS_PER_CALL)
-        calls = ("\n".join(words[start : start + _WORDS_PER_CALL]) + "\n" for start in starts)
-        ids = np.fromiter(chain.from_iterable(map(ids_of, calls)), np.uint32)
-        ends = np.flatnonzero(ids == marker)
-        return pa.ListArray.from_arrays(np.r_[0, ends - np.arange(len(ends))], ids[ids != marker])
-
-    return WordMemo(encode_words).joined
+        ids, offsets = array("I"), [0]
+        for word in words:
+            if word.strip(_PLAIN_LETTERS):
+                ids.extend(ids_of(word))
+            else:
+                ids.extend([token.id for token in merge(word.translate(spelling))])
+            offsets.append(len(ids))
+        return pa.ListArray.from_arrays(offsets, np.asarray(ids))
+
+    memo = WordMemo(encode_words)
+
+    def encode_by_word(texts: pa.Array) -> pa.ListArray:
+        words = split_words(texts)
+        coded = words.values.dictionary_encode()
+        ids = memo.joined(_simplified(coded.dictionary))
+        return end_to_end(ids.take(coded.indices), words.offsets)
+
+    return encode_by_word
+
+
+def _simplified(words: pa.Array) -> pa.Array:
+    """Plain words in lower case and apart from their punctuation, so that fewer of them are new."""
+    apart = pc.replace_substring(pc.replace_substring(pc.ascii_lower(words), ".", " ."), ",", " ,")
+    return pc.if_else(pc.match_substring_regex(words, _PLAIN_WORD), apart, words)
 
 
 def _cut(encoded: pa.ListArray, max_tokens: int, end_id: int) -> tuple:
