@@ -118,6 +118,6 @@ def test_repeated_rows_are_spread_over_shards_and_reruns_agree(spark, monkeypatc
 
 
 def test_no_rows_and_pieces_that_cannot_fit(spark):
-    assert recipe.packing_manifest(documents(spark, [])).isEmpty()
+    assert recipe.training_sequences(documents(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="2 pieces"):
         pack(spark.range(7).toDF("length"), 4)

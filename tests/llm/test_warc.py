@@ -40,7 +40,7 @@ def test_the_round_trip_equals_the_sql(spark, data_dir, tmp_path, without_broadc
     pages = with_clashing_columns(small_frame(spark, ROWS, PAGES), "payload", "digest")
     pages.repartition(3).write.parquet(f"{tmp_path}/pages.parquet")
     for folder in (data_dir, str(tmp_path)):
-        records = queries.warc_round_trip(spark, folder).drop("record_id", "url")
+        records = queries.warc_round_trip(spark, folder)
         assert_matches_sql(records, folder, duckdb_sql.ARCHIVED_PAYLOADS)
 
 

@@ -61,9 +61,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str, output: str | None = Non
     folder = f"{output_folder(spark, output)}/archives"
     warc.write_archives(warc.page_chunks(read_corpus(spark, data_dir, "pages")), folder)
     records = warc.record_index(warc.read_archives(spark, folder))
-    return records.select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "record_id", "url"
-    )
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def word_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:

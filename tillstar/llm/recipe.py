@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.packing import pack
+from tillstar.llm.packing import assemble_sequences, pack
 from tillstar.llm.tokenizing import token_pieces, tokenizer_path
 
 MIX = {"weights": (5, 2, 1), "budget": 1.5, "max_copies": 2}
@@ -16,11 +16,20 @@ TRAINING_TOKENIZER = "word_bpe_49k.json"
 WORD_PIECE_VOCABULARY = "piece_bpe_32k.model"
 
 
+def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The token ids of all documents, packed into one row per training sequence."""
+    return assemble_sequences(pack(_pieces(docs, tokenizer_dir), SEQUENCE_TOKENS))
+
+
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of every document lies in the training sequences, and its ids' checksum."""
+    """Where each piece of every document goes, for a loader that tokenizes the texts itself.
+
+    No token is stored or shuffled. The loader can check its ids against ``ids_crc32``.
+    """
+    pieces = _pieces(docs, tokenizer_dir).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack(pieces, SEQUENCE_TOKENS).select(*pieces.columns, "sequence_id", "offset", "copy")
+
+
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
     tokenizer = tokenizer_path(TRAINING_TOKENIZER, tokenizer_dir)
-    pieces = token_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT, by_word=True)
-    packed = pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
-    return packed.select(
-        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "copy"
-    )
+    return token_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT, by_word=True)
