@@ -7,13 +7,16 @@ empty one, long texts are processed whole, and no rows give no rows.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.llm import boilerplate, mixing, quality, recipe, simhash
 from tillstar.llm.frames import read_corpus
 from tillstar.llm.text import has_word
-from tillstar.storage import materialize
+from tillstar.session import build_session
+from tillstar.storage import output_folder, release_working_folders, write_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,9 +61,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` of a data folder, storing each result as Parquet."""
-    docs = read_corpus(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the ``documents`` of a data folder, and return where the pieces go.
+
+    Each stage's result is a Parquet table of its name in ``output``, which the next stage reads.
+    The texts that are packed are those of ``source_mixing``.
+    """
+    docs, folder = read_corpus(spark, sf_dir, "documents"), output_folder(spark, output)
+    for name, stage in STAGES:
+        docs = write_table(stage(spark, docs, sf_dir), folder, name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a data folder and keep the table of every stage."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir")
+    parser.add_argument("output")
+    options = parser.parse_args()
+    with build_session() as spark:
+        try:
+            run(spark, options.data_dir, options.output)
+        finally:
+            release_working_folders(spark)
+
+
+if __name__ == "__main__":
+    main()
