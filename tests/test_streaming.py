@@ -26,12 +26,13 @@ from tests.support import (
 )
 from tillstar.reports.kpis import by_category_and_year
 from tillstar.reports.lines import order_lines
-from tillstar.schema import FACT, LINE_COLUMNS
-from tillstar.streaming import alerts, ledger, quality, tables, totals
+from tillstar.schema import FACT, LINE_COLUMNS, STAGING
+from tillstar.streaming import alerts, ledger, quality, tables, totals, warehouse_load
 from tillstar.streaming.feed import read_feed
 from tillstar.streaming.tables import BatchTable, current_result
 from tillstar.streaming.warehouse_load import start_warehouse_load
 from tillstar.warehouse.catalog import Warehouse
+from tillstar.warehouse.loading import load_batch
 from tillstar.warehouse.quarantine import QUARANTINE
 
 TABLES = odd_tables(seed=3)
@@ -174,6 +175,28 @@ def test_warehouse_load(warehouse, run_with_a_crash):
     assert sorted(values(warehouse.table(QUARANTINE), "arrival_no")) == quarantined
 
 
+def test_a_long_load_uses_a_ledger_and_notices_other_writers(spark, warehouse, inbox, monkeypatch):
+    ledgers, start_with, write = [], ledger.Ledger.start_with, ledger.Ledger.write
+
+    def start_counted(self, keys):
+        ledgers.append(self)
+        return start_with(self, keys)
+
+    def write_and_let_another_load(self, rows, batch_id):
+        write(self, rows, batch_id)
+        if batch_id == ledger.MERGE_FACTOR + 1:
+            load_batch(warehouse, frame(spark, STAGING, [line(4, sales=1)]))
+
+    monkeypatch.setattr(warehouse_load, "BATCHES_WITHOUT_LEDGER", 1)
+    monkeypatch.setattr(ledger.Ledger, "start_with", start_counted)
+    monkeypatch.setattr(ledger.Ledger, "write", write_and_let_another_load)
+    inbox.deliver(*(feed_rows(map(line, range(1, last + 1))) for last in (1, 2, 3, 5)))
+    inbox.drain(lambda feed, output: start_warehouse_load(feed, warehouse, output))
+    facts = values(warehouse.table(FACT), "sales_key", "sales")
+    assert sorted(facts) == [(1, 10), (2, 10), (3, 10), (4, 1), (5, 10)]
+    assert len(ledgers) == 2
+
+
 def test_the_result_is_current_after_every_batch(spark, inbox):
     with pytest.raises(FileNotFoundError):
         current_result(spark, inbox.output)

@@ -38,13 +38,18 @@ class Ledger(BatchTable):
 
     keys: Sequence[str]
 
+    def start_with(self, keys: DataFrame) -> int:
+        """Fill a new ledger with keys that are known already; returns the id of its next batch."""
+        self._merge(keys.select(*self.keys), range(MERGE_FACTOR))
+        return MERGE_FACTOR
+
     def first_unseen(
         self, rows: DataFrame, batch_id: int, order_by: Sequence[str] = ()
     ) -> DataFrame:
         """The first of the ``rows`` of each key that no earlier batch has entered."""
         spark, keys, runs = rows.sparkSession, rows.select(*self.keys), runs_before(batch_id)
         reader = spark.read.schema(keys.schema).option("recursiveFileLookup", "true")
-        if runs and len(runs[0]) > 1:
+        if runs and len(runs[0]) > 1 and not self._is_merged(spark, runs[0]):
             parts = [part for part in runs_before(batch_id - 1) if part.start in runs[0]]
             self._merge(reader.parquet(*self._paths(spark, [*parts, runs[0][-1:]], "*")), runs[0])
         blocks = keys.select(self._block()).distinct().collect() if batch_id >= MERGE_FACTOR else []
@@ -54,11 +59,14 @@ class Ledger(BatchTable):
         return first_unseen_rows(rows, reader.parquet(*paths), self.keys, order_by)
 
     def _merge(self, keys: DataFrame, run: range) -> None:
-        """Write the run that the last batch has completed."""
+        """Write the keys of a run, block by block."""
         merged = keys.withColumn(_BLOCK, self._block()).repartitionByRange(_BLOCK, *self.keys)
         ordered = merged.sortWithinPartitions(_BLOCK, *self.keys)
         write_table(ordered, self.folder, _run_name(run), partition_by=[_BLOCK])
 
+    def _is_merged(self, spark: SparkSession, run: range) -> bool:
+        return bool(matching_paths(spark, f"{self.folder}/{_run_name(run)}/_SUCCESS"))
+
     def _block(self) -> Column:
         key = F.col(self.keys[0]).cast("string")
         return F.pmod(F.hash(F.left(key, F.length(key) - BLOCK_CHARACTERS)), F.lit(MAX_BLOCKS))

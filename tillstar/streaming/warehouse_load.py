@@ -5,9 +5,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillstar.storage import working_folder
 from tillstar.streaming.feed import start_job
+from tillstar.streaming.ledger import Ledger
 from tillstar.warehouse.catalog import Warehouse
-from tillstar.warehouse.quarantine import QUARANTINE, load_with_quarantine
+from tillstar.warehouse.facts import loaded_row_ids
+from tillstar.warehouse.quarantine import ACCEPTED, QUARANTINE, load_with_quarantine
+
+# Sorting the fact's row ids into a ledger costs about as much as this many scans of them.
+BATCHES_WITHOUT_LEDGER = 3
+
+
+class _Run:
+    """The loads of one run. A long one looks row ids up in a ledger instead of scanning the fact.
+
+    The ledger only saves work. It is made anew whenever the fact has grown by other rows than
+    those of this run, which the footers of its files tell.
+    """
+
+    def __init__(self) -> None:
+        self._batches = self._entry = 0
+        self._ledger: Ledger | None = None
+        self._facts_known: int | None = None
+
+    def load(self, warehouse: Warehouse, batch: DataFrame) -> None:
+        self._batches += 1
+        if self._batches <= BATCHES_WITHOUT_LEDGER:
+            load_with_quarantine(warehouse, batch)
+            return
+        stored = loaded_row_ids(warehouse)
+        facts = stored.count()
+        if facts != self._facts_known:
+            self._ledger = Ledger(working_folder(warehouse.spark, "row-ids"), keys=["row_id"])
+            self._entry = self._ledger.start_with(stored)
+        added = load_with_quarantine(warehouse, batch, self._find_new)
+        self._ledger.write(warehouse.table(ACCEPTED).select("row_id"), self._entry)
+        self._entry, self._facts_known = self._entry + 1, facts + added
+
+    def _find_new(self, _: Warehouse, lines: DataFrame) -> DataFrame:
+        return self._ledger.first_unseen(lines, self._entry, order_by=["arrival_no"])
 
 
 def start_warehouse_load(
@@ -18,9 +54,10 @@ def start_warehouse_load(
     The warehouse itself is the job's memory: a load adds only what is missing, so a batch that is
     repeated after a stop loses and doubles nothing. ``output`` holds just the checkpoint.
     """
+    run = _Run()
 
     def load(batch: DataFrame, _batch_id: int) -> None:
-        load_with_quarantine(Warehouse(batch.sparkSession, warehouse.database), batch)
+        run.load(Warehouse(batch.sparkSession, warehouse.database), batch)
         # A stream writes through a session of its own; the caller's must list the files anew.
         warehouse.refresh()
         warehouse.spark.catalog.refreshTable(warehouse.sql_name(QUARANTINE))

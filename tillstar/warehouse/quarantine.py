@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -25,7 +26,16 @@ ACCEPTED = "accepted_lines"
 _ARRIVAL = ["arrival_no"]
 
 
-def load_with_quarantine(warehouse: Warehouse, feed: DataFrame) -> int:
+def first_new_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """The earliest arrival of each row id that is not a fact."""
+    return first_unseen_rows(lines, loaded_row_ids(warehouse), ["row_id"], _ARRIVAL)
+
+
+def load_with_quarantine(
+    warehouse: Warehouse,
+    feed: DataFrame,
+    find_new: Callable[[Warehouse, DataFrame], DataFrame] = first_new_lines,
+) -> int:
     """Load the valid rows of ``feed``, quarantine the others, and return the facts added.
 
     Where rows disagree about a row id or a new customer, the earliest arrival wins. Loading the
@@ -43,8 +53,7 @@ def load_with_quarantine(warehouse: Warehouse, feed: DataFrame) -> int:
                 append_unseen(invalid, quarantine, _ARRIVAL)
 
         def accept_new_lines() -> None:
-            winners = first_unseen_rows(valid, loaded_row_ids(warehouse), ["row_id"], _ARRIVAL)
-            winners.write.insertInto(accepted, overwrite=True)
+            find_new(warehouse, valid).write.insertInto(accepted, overwrite=True)
 
         run_concurrently(
             warehouse.spark,
