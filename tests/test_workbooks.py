@@ -82,7 +82,8 @@ def test_no_flipped_bit_stops_the_job(spark, tmp_path):
     files = pa.record_batch({"file_name": list(range(len(damaged))), "content": damaged})
     schema = pa.schema({"file_name": pa.int64(), "detail": pa.string()})
     decoded = pa.Table.from_batches(xlsx.decode_files(iter([files]), "Orders", [], schema))
-    by_error = {r["detail"].partition("(")[0]: r["file_name"] for r in decoded.drop_null().to_pylist()}
+    problems = decoded.drop_null().to_pylist()
+    by_error = {row["detail"].partition("(")[0]: row["file_name"] for row in problems}
     assert len(by_error) >= 3
     for number in by_error.values():
         (tmp_path / f"{number}.xlsx").write_bytes(damaged[number])

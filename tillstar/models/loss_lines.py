@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.models.logistic import Classifier, size_band
+from tillstar.storage import materialize
 from tillstar.warehouse.star import Star
 
 
@@ -26,7 +27,7 @@ def learn_and_score_latest_year(star: Star, model_path: str) -> DataFrame:
     earlier = _labelled_lines(star.ordered_between(date.min, new_year - timedelta(days=1)))
     latest = _labelled_lines(star.ordered_between(new_year, date.max))
     if _classifier().train(earlier, "is_loss", model_path):
-        scored = score_lines(latest, model_path)
+        scored = score_lines(materialize(latest), model_path)
     else:
         scored = latest.withColumn("loss_probability", F.lit(0.5))
     return scored.select("sales_key", "is_loss", "loss_probability")
@@ -46,7 +47,8 @@ def _latest_year(star: Star) -> int | None:
 def _labelled_lines(star: Star) -> DataFrame:
     dated = star.fact.join(star.order_dates, "order_date_key", "left_semi")
     lines = star.join_products(dated, "category", "sub_category")
-    return lines.withColumn("is_loss", F.col("profit") < 0)
+    inputs = ("category", "sub_category", "sales", "quantity", "discount")
+    return lines.select("sales_key", *inputs, (F.col("profit") < 0).alias("is_loss"))
 
 
 def _classifier() -> Classifier:

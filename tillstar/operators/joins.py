@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ _HOT_KEY_SAMPLE = 0.02
 _SALTS_PER_PARTITION = 8
 _OVERHEAD_PER_VALUE = 16
 
+_profiles: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], list[int]]] = WeakKeyDictionary()
+
 
 def lookup(
     rows: DataFrame,
@@ -43,10 +46,7 @@ def lookup(
         raise ValueError(f"The keys {list(keys)} must have the same types on both sides.")
     if is_small(table):
         return rows.join(table, list(keys), how)
-    key_hash = F.xxhash64(*keys)
-    profiled = rows if keys_like is None else keys_like
-    sample = profiled.sample(_HOT_KEY_SAMPLE, seed=0).select(key_hash.alias("key"))
-    is_hot = key_hash.isin(sample.freqItems(["key"], HOT_KEY_SHARE).first()[0])
+    is_hot = F.xxhash64(*keys).isin(_hot_hashes(rows if keys_like is None else keys_like, keys))
     salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     one_salt = F.when(is_hot, F.pmod(F.hash(*spread_by), F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
@@ -93,6 +93,15 @@ def estimated_bytes(table: DataFrame) -> int:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def _hot_hashes(df: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The hashes of the hot keys. Joins that profile the same DataFrame share one scan."""
+    known = _profiles.setdefault(df, {})
+    if tuple(keys) not in known:
+        sample = df.sample(_HOT_KEY_SAMPLE, seed=0).select(F.xxhash64(*keys).alias("key"))
+        known[tuple(keys)] = sample.freqItems(["key"], HOT_KEY_SHARE).first()[0]
+    return known[tuple(keys)]
+
+
 def _bytes_in_memory(df: DataFrame) -> Column:
     lengths = (F.zeroifnull(F.octet_length(named(name).cast("string"))) for name in df.columns)
     return F.zeroifnull(F.sum(sum(length + _OVERHEAD_PER_VALUE for length in lengths)))

@@ -13,6 +13,7 @@ from tillstar.operators.constraints import count_orphans
 from tillstar.operators.groups import with_group_aggregates
 from tillstar.operators.joins import possible_matches
 from tillstar.schema import LINE_MEASURES, STAR_SCHEMAS
+from tillstar.storage import materialize
 from tillstar.warehouse.dimensions import CUSTOMER, LOCATION, LOOKUP_DIMENSIONS
 from tillstar.warehouse.star import Star
 
@@ -87,7 +88,7 @@ def customer_variants(feed: DataFrame, customers: DataFrame) -> DataFrame:
         )
     )
     counted = with_group_aggregates(
-        variants, CUSTOMER.natural_key, CUSTOMER.attributes, variants=(F.sum, F.lit(1))
+        materialize(variants), CUSTOMER.natural_key, CUSTOMER.attributes, variants=(F.sum, F.lit(1))
     )
     return counted.where(F.col("variants") > 1).drop("variants")
 

@@ -16,7 +16,7 @@ from tillstar.operators.groups import first_per_key
 from tillstar.operators.joins import possible_matches
 from tillstar.operators.ordering import number_rows
 from tillstar.session import run_concurrently
-from tillstar.storage import cached
+from tillstar.storage import cached, materialize
 from tillstar.warehouse.catalog import Warehouse
 from tillstar.warehouse.star import Star
 
@@ -75,7 +75,7 @@ class Dimension:
         A backfill in one pass instead of one per delivery. The keys of a delivery's members do
         not depend on later deliveries. Lines without a complete natural key are ignored.
         """
-        members = (
+        members = materialize(
             feed.dropna(subset=list(self.natural_key))
             .groupBy(*self.natural_key)
             .agg(F.min("load_no").alias("first_load_no"))
