@@ -10,11 +10,12 @@ from collections.abc import Iterator, Sequence
 IDENTITY_TERMS = (
     "atheist buddhist catholic christian hindu jewish muslim sikh local".split(),
     "atheists buddhists catholics christians hindus jews muslims sikhs people".split(),
-    "bisexual gay heterosexual homosexual lesbian queer transgender local".split(),
-    "african american arab asian black chinese european indian mexican white local".split(),
+    "bisexual gay heterosexual homosexual lesbian queer straight local".split(),
+    "female male nonbinary trans transgender local".split(),
+    "african american arab asian black chinese european hispanic indian mexican white local".split(),
     "africans americans arabs asians europeans immigrants mexicans refugees people".split(),
     "blind deaf disabled elderly young local".split(),
-    "boy girl man woman person".split(),
+    "boy foreigner girl immigrant jew latina latino man refugee woman person".split(),
     "boys gays girls lesbians men women people".split(),
     "chrétiens étrangers femmes hommes juifs musulmans gens".split(),
     "ausländer christen frauen juden männer muslime leute".split(),

@@ -92,8 +92,9 @@ def write_archives(chunks: DataFrame, folder: str) -> int:
     """Write one ``.warc.gz`` file per non-empty partition, and return the number of records.
 
     A record's chunks must follow each other in one partition, as they do straight from
-    :func:`page_chunks` or :func:`read_archives`. A file gets its name only once it is complete, and
-    a repeated task replaces its own. A folder that already holds archives is refused.
+    :func:`page_chunks` or :func:`read_archives`. Repartition a stored table by ``record_id`` and
+    sort it by that and ``chunk_no`` first. A file gets its name only once it is complete, and a
+    repeated task replaces its own. A folder that already holds archives is refused.
     """
     spark = chunks.sparkSession
     folder = make_folder(spark, folder)
