@@ -141,18 +141,20 @@ def test_the_loader_refuses_to_pool_different_headers(spark, tmp_path):
 def test_every_file_is_read_whatever_its_name_or_depth(spark, tmp_path):
     folder = tmp_path / "_in box"
     names = ["root.csv", "load_no=2/a.csv", "load_no=2/_b.csv", "load_no=3/_x/y/c.csv", "x/.d.csv"]
+    names += ["_metadata/e.csv", "_f=1.csv"]
     for row_id, name in enumerate(names):
         write_extract(folder / name, line(row_id))
     for marker in ("_SUCCESS", ".gone.csv.crc"):
         (folder / marker).write_text("not\nan extract")
     staged = extracts.stage_extracts(spark, str(folder), str(tmp_path / "out"))
-    expected = [(0, 1), (1, 2), (2, 2), (3, 3), (4, 1)]
+    expected = [(0, 1), (1, 2), (2, 2), (3, 3), (4, 1), (5, 1), (6, 1)]
     assert_same_rows(values(staged.lines, "row_id", "load_no"), expected)
     assert staged.rejects.isEmpty()
     for path, files in [("load_no=2/_b.csv", 1), ("*/{a,_?}.csv", 2), ("load_no=[!2]", 1)]:
         assert read_lines(spark, f"{folder}/{path}").count() == 2 * files
-    with pytest.raises(FileNotFoundError):
-        list_files(spark, f"{folder}/missing")
+    for path in ("missing", "*.missing"):
+        with pytest.raises(FileNotFoundError):
+            list_files(spark, f"{folder}/{path}")
 
 
 def test_cells_are_typed_by_their_file_and_the_rest_is_reported(spark, tmp_path):

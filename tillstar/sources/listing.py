@@ -21,7 +21,8 @@ from tillstar.storage import hadoop_path, materialize
 
 # Files that writers and desktops leave beside data, and the names that Spark's readers skip.
 _MARKER = r"\A(_SUCCESS|\.DS_Store|\..*\.crc)\z"
-_HIDDEN = r"(\A|/)(\.|_[^/=]*(/|\z))|\._COPYING_(/|\z)"
+_HIDDEN_FILE = r"\A(\.|_[^=]*\z)|\._COPYING_\z"
+_HIDDEN_FOLDER = r"(\A|/)(\.[^/]*|_(?!(common_)?metadata)[^/=]*|[^/]*\._COPYING_)/"
 
 _ENTRIES = struct_of(file_path=TEXT, size=BIGINT, modified_ns=BIGINT)
 _GLOB_PART = r"\[[^\]]+\]|\{[^}]*\}|."
@@ -52,9 +53,13 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     matched = rf"(?s)\A{re.sub(_GLOB_PART, _glob_as_pattern, posixpath.normpath(location))}(/|\z)"
     normal_path = F.regexp_replace("file_path", "//+", "/")
     name = F.substring_index("file_path", "/", -1)
-    is_hidden = name.rlike(_HIDDEN) | F.regexp_replace(normal_path, matched, "").rlike(_HIDDEN)
+    below_match = F.regexp_replace(normal_path, matched, "")
+    is_hidden = name.rlike(_HIDDEN_FILE) | below_match.rlike(_HIDDEN_FOLDER)
     files = entries.where(normal_path.rlike(matched) & ~name.rlike(_MARKER))
-    return materialize(files.withColumns({"file_name": name, "is_hidden": is_hidden}))
+    files = materialize(files.withColumns({"file_name": name, "is_hidden": is_hidden}))
+    if root != location and files.isEmpty():
+        raise FileNotFoundError(f"No file matches {path}.")
+    return files
 
 
 def _glob_as_pattern(match: re.Match) -> str:
