@@ -36,11 +36,12 @@ def textbook_scorer(training: list[str | None], depth: int):
     def weighted(tree: str, node: bytes, extra: tuple | None = None) -> float:
         zeros, ones = counts[tree, node]
         below = dict.fromkeys(children[tree, node])
-        if extra:
-            zeros, ones = zeros + 1 - extra[1], ones + extra[1]
-            below[extra[0][: len(node) + 1]] = extra
         own = math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.lgamma(zeros + ones + 1)
         own -= math.log(math.pi)
+        if extra:
+            context, bit = extra
+            own += math.log(((zeros, ones)[bit] + 0.5) / (zeros + ones + 1))
+            below[context[: len(node) + 1]] = extra
         if len(node) == depth:
             return own
         split = sum(weighted(tree, child, added) for child, added in below.items())
