@@ -199,6 +199,13 @@ def test_quoted_line_breaks_survive_the_splits_of_a_file(spark, tmp_path):
     assert values(staged.rejects, "file_name", "line_text") == [("a.csv", '7,"never closed')]
 
 
+def test_a_quote_that_stays_open_too_long_joins_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillstar.sources.lines.MAX_RECORD_BYTES", 10)
+    (tmp_path / "a.csv").write_text('"a\nb"\n"far too\nlong"\n')
+    lines = values(read_lines(spark, str(tmp_path), multiline=True), "line_no", "line_text")
+    assert sorted(lines) == [(1, '"a\nb"'), (3, '"far too'), (4, 'long"')]
+
+
 def test_the_loader_joins_quoted_lines_and_reports_what_it_leaves_out(spark, tmp_path, caplog):
     (tmp_path / "a.csv").write_text('"two\nlines",n\n"x\n\ny",1\nragged\n')
     table = read_dataset(spark, f"{tmp_path}/a.csv", multiline=True, report_to=str(tmp_path))

@@ -165,15 +165,17 @@ class ShrinkingTable:
 
     def keep(self, column: str, low: float, high: float) -> None:
         """Cut off the rows whose value is missing or outside a range."""
-        value = named(column)
+        lowest, highest = self._ranges.get(column, (low, high))
+        narrowed, value = (max(low, lowest), min(high, highest)), named(column)
+        if narrowed == self._ranges.get(column):
+            return
         tails = (value < low) | (value > high) | value.isNull()
         removed = self._ordered_by[column].where(self.is_kept() & tails)
         for span, gone in _histograms(removed, list(self._histograms), "_rows").items():
             left = self._histograms[span]
             lost = gone.set_index("bucket")["rows"].reindex(left["bucket"], fill_value=0)
             self._histograms[span] = left.assign(rows=left["rows"] - lost.to_numpy())
-        lowest, highest = self._ranges.get(column, (low, high))
-        self._ranges[column] = max(low, lowest), min(high, highest)
+        self._ranges[column] = narrowed
 
     def count(self, column: str) -> int:
         """The values of a column that are left."""

@@ -8,8 +8,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstar.operators.groups import with_group_aggregates
-from tillstar.operators.joins import broadcast_if_small
+from tillstar.functions.columns import evaluated_once
+from tillstar.operators.joins import broadcast_if_small, lookup
 from tillstar.operators.ordering import running_totals
 from tillstar.sources import file_tasks
 from tillstar.sources.listing import list_files
@@ -93,20 +93,20 @@ def _join_quoted(lines: DataFrame) -> DataFrame:
     text, odd, odd_so_far = F.col("line_text"), F.col("odd"), F.col("running_odd")
     counted = lines.withColumn("odd", F.regexp_count(text, F.lit('"')) % 2)
     counted = running_totals(counted, F.col("line_no"), ["odd"], groups=["file_path"])
-    record = F.when((odd == 1) | (odd_so_far % 2 == 1), F.ceil(odd_so_far / 2))
-    marked = materialize(counted.select(*lines.columns, "odd", record.alias("record")))
-    parts = with_group_aggregates(
-        marked.dropna(subset="record"),
-        ["file_path", "record"],
-        spread_by=["line_no"],
-        ends=(F.sum, odd),
-        size=(F.sum, F.octet_length(text) + 1),
-    )
-    is_closed = (F.col("ends") == 2) & (F.col("size") <= MAX_RECORD_BYTES)
+    pair = F.ceil(odd_so_far / 2)
+    runs_on = ((odd == 1) | (odd_so_far % 2 == 1)) & (2 * pair <= F.col("overall_odd"))
+    marked = materialize(counted.select(*lines.columns, F.when(runs_on, pair).alias("record")))
+    record = ["file_path", "file_name", "record"]
+    sizes = marked.dropna().groupBy(*record).agg(F.sum(F.octet_length(text) + 1).alias("size"))
+    if not (oversized := sizes.where(F.col("size") > MAX_RECORD_BYTES)).isEmpty():
+        marked = lookup(marked, oversized, record, spread_by=["line_no"], how="left")
+        marked = marked.withColumn("record", F.when(F.isnull("size"), F.col("record")))
     in_order = F.sort_array(F.collect_list(F.struct("line_no", text)))["line_text"]
-    joined = parts.groupBy(
-        "file_path", "file_name", "record", F.when(~is_closed, F.col("line_no")).alias("apart")
-    ).agg(F.min("line_no").alias("line_no"), F.array_join(in_order, "\n").alias("line_text"))
+    joined = (
+        marked.dropna(subset="record")
+        .groupBy(*record)
+        .agg(F.min("line_no").alias("line_no"), F.array_join(in_order, "\n").alias("line_text"))
+    )
     single = marked.where(F.isnull("record")).select(*lines.columns)
     records = single.unionByName(joined.select(*lines.columns))
-    return records.withColumn("line_text", F.regexp_replace(text, r"\r\z", ""))
+    return records.withColumn("line_text", evaluated_once(F.regexp_replace(text, r"\r\z", "")))
