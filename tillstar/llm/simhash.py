@@ -101,7 +101,8 @@ def drop_near_duplicates(
     grouped = group_fingerprints(rows.groupBy("fingerprint").agg(first), max_distance)
     survivors = grouped.groupBy("root").agg(first)
     packed = docs.select(key, F.struct("*").alias("row"))
-    return packed.join(survivors, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    # The stored key goes first. Spark casts the other, and would shuffle the texts again for it.
+    return survivors.join(packed, "key").dropDuplicates(["key"]).select("row.*")
 
 
 def group_fingerprints(
