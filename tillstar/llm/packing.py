@@ -21,6 +21,7 @@ from pyspark.sql.types import ArrayType
 from tillstar.functions.columns import named
 from tillstar.llm.genetic import Island
 from tillstar.schema import BIGINT, DOUBLE, INT, struct_of
+from tillstar.session import shuffle_partitions
 from tillstar.storage import materialize
 
 _PACKINGS = struct_of(
@@ -75,7 +76,7 @@ def pack(
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
     return (
         items.withColumn("slot", slot)
-        .join(_best_packings(items, capacity, search), "shard")
+        .join(_best_packings(items, shards, capacity, search), "shard")
         .withColumn("bin", F.col("packing")[F.col("slot")])
         .select(
             "row.*",
@@ -111,15 +112,18 @@ def _numbered_copies(items: DataFrame) -> DataFrame:
     )
 
 
-def _best_packings(items: DataFrame, capacity: int, search: Search) -> DataFrame:
+def _best_packings(items: DataFrame, shards: int, capacity: int, search: Search) -> DataFrame:
     """For each ``shard`` a ``packing``: the bins of its items in order of size."""
     schema = to_arrow_schema(_PACKINGS)
+    # Islands are few bytes but much work, so Spark must not merge their tasks by size.
+    tasks = min(shards * search.islands, shuffle_partitions(items.sparkSession))
 
     def run_epoch(packings: DataFrame, epoch: int) -> DataFrame:
         def evolve(population: pa.Table) -> pa.Table:
             return pa.Table.from_pylist(_evolve(population, capacity, search, epoch), schema)
 
-        return packings.groupBy("shard", "island").applyInArrow(evolve, _PACKINGS)
+        islands = packings.repartition(tasks, "shard", "island").groupBy("shard", "island")
+        return islands.applyInArrow(evolve, _PACKINGS)
 
     packings = (
         items.groupBy("shard")
