@@ -12,7 +12,8 @@ IDENTITY_TERMS = (
     "atheists buddhists catholics christians hindus jews muslims sikhs people".split(),
     "bisexual gay heterosexual homosexual lesbian queer straight local".split(),
     "female male nonbinary trans transgender local".split(),
-    "african american arab asian black chinese hispanic indian mexican white local".split(),
+    "african american chinese european indian mexican local".split(),
+    "arab asian black hispanic white local".split(),
     "africans americans arabs asians europeans immigrants mexicans refugees people".split(),
     "blind deaf disabled elderly young local".split(),
     "boy foreigner girl immigrant jew latina latino man refugee woman person".split(),
