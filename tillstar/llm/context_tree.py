@@ -31,7 +31,7 @@ MAX_DEPTH = 6
 START, END = b"\xfe", b"\xff"
 
 _WINDOW_BYTES = 8
-_GRAMS_AT_ONCE = 2_500_000
+_GRAMS_AT_ONCE = 1_200_000
 _STIRLING_SHIFT = 6
 
 
@@ -58,10 +58,10 @@ def _grams(texts: pa.Array, depth: int) -> Iterator[tuple[np.ndarray, pa.Array]]
     last_bytes = np.frombuffer(data, np.uint8, ends[-1], lead)
     for start in range(0, len(windows), _GRAMS_AT_ONCE):
         stop = start + _GRAMS_AT_ONCE
-        rows = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(ends.clip(start, stop)))
+        sizes = ends[1:].clip(start, stop) - (ends[:-1] + lead).clip(start, stop)
         predicted = last_bytes[start:stop] != START[0]
-        grams = windows[start:stop] & (256 ** (depth + 1) - 1)
-        yield rows[predicted], pa.array(grams[predicted])
+        grams = windows[start:stop].astype(np.int64)[predicted]
+        yield sizes, pa.array(grams & (256 ** (depth + 1) - 1))
 
 
 def _log_probabilities(grams: DataFrame, depth: int) -> DataFrame:
@@ -122,7 +122,10 @@ def _weigh(rows: DataFrame) -> DataFrame:
 
 
 def _log_gamma(x: Column) -> Column:
-    """Stirling's series, which Spark lacks, after a shift that makes it good to nine places."""
+    """Stirling's series, which Spark lacks, after a shift that makes it good to nine places.
+
+    More terms make the generated method too long for the JVM to compile, and seven times slower.
+    """
     z = x + _STIRLING_SHIFT
     series = (1 / 12 - (1 / 360 - 1 / (1260 * z * z)) / (z * z)) / z
     shifted = math.prod(x + step for step in range(_STIRLING_SHIFT))

@@ -21,7 +21,7 @@ from tillstar.llm.batches import offsets_of, text_slices
 from tillstar.schema import BIGINT, DOUBLE, struct_of
 from tillstar.storage import materialize
 
-# Gives all keys of some texts, in portions: the number of the text for each key, and the keys.
+# Gives all keys of some texts in order and in portions: how many each text has there, and the keys.
 Extractor = Callable[[pa.Array], Iterator[tuple[np.ndarray, pa.Array]]]
 
 # The broadcast of a table holds at most this many keys of at most this size: 30 MB.
@@ -100,10 +100,10 @@ def _portion_counts(batches: Iterator[pa.RecordBatch], extract: Extractor) -> It
     for batch in batches:
         for part in text_slices(batch["text"]):
             trains = batch["trains"][part].to_numpy(zero_copy_only=False)
-            for rows, keys in extract(batch["text"][part]):
+            for sizes, keys in extract(batch["text"][part]):
                 coded = keys.dictionary_encode()
                 codes, distinct = coded.indices.to_numpy(), len(coded.dictionary)
-                learned = codes[trains[rows]]
+                learned = codes[np.repeat(trains, sizes)]
                 counts = (np.bincount(some, minlength=distinct) for some in (codes, learned))
                 yield pa.table([coded.dictionary, *counts], ["key", "occurrences", "count"])
 
@@ -134,22 +134,35 @@ def _most_frequent(rows: DataFrame, limit: int) -> pa.Table:
 
 def _settle(texts: pa.Array, extract: Extractor, known: pa.Table) -> pa.StructArray:
     """Each text's sums over the known keys, and a list of its other keys."""
-    size = len(texts)
-    counts, total = np.zeros((2, size), np.int64), np.zeros(size)
-    rest_rows, rest_keys = [], []
-    for rows, keys in extract(texts):
-        coded = keys.dictionary_encode()
+    keys, found, unknown = np.zeros((3, len(texts)), np.int64)
+    total, rest = np.zeros(len(texts)), []
+    for sizes, portion in extract(texts):
+        coded = portion.dictionary_encode()
         codes = coded.indices.to_numpy()
-        places = pc.index_in(coded.dictionary, known["key"])
-        values = known["value"].take(places)
-        missing = values.is_null().to_numpy()[codes]
-        counts += [np.bincount(some, minlength=size) for some in (rows, rows[missing])]
-        total += np.bincount(rows, values.fill_null(0.0).to_numpy()[codes], size)
-        unsettled = places.is_null().to_numpy(zero_copy_only=False)[codes]
-        rest_rows.append(rows[unsettled])
-        rest_keys.append(keys.filter(unsettled))
-    rows = np.concatenate(rest_rows)
-    keys = pa.concat_arrays(rest_keys).take(np.argsort(rows, kind="stable"))
-    rest = pa.ListArray.from_arrays(offsets_of(np.bincount(rows, minlength=size)), keys)
-    fields = {"keys": counts[0], "found": counts[0] - counts[1], "total": total, "rest": rest}
+        is_known, values = _look_up(coded.dictionary, known)
+        is_unknown = ~is_known[codes]
+        keys += sizes
+        found += _sums(~np.isnan(values)[codes], sizes)
+        total += _sums(np.nan_to_num(values)[codes], sizes)
+        unknown += _sums(is_unknown, sizes)
+        rest.append(portion.filter(is_unknown))
+    lists = pa.ListArray.from_arrays(offsets_of(unknown), pa.concat_arrays(rest))
+    fields = {"keys": keys, "found": found, "total": total, "rest": lists}
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
+def _look_up(distinct: pa.Array, known: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each key is known, and its value or NaN. Only the smaller side is hashed."""
+    places = pc.index_in(known["key"], distinct)
+    hits = places.drop_null().to_numpy()
+    is_known, values = np.zeros(len(distinct), bool), np.full(len(distinct), np.nan)
+    is_known[hits], values[hits] = True, known["value"].filter(places.is_valid()).to_numpy()
+    return is_known, values
+
+
+def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The sums of consecutive runs, some of which may be empty."""
+    filled = np.add.reduceat(values, offsets_of(sizes[sizes > 0])[:-1])
+    sums = np.zeros(len(sizes), filled.dtype)
+    sums[sizes > 0] = filled
+    return sums

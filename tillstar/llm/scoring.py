@@ -70,5 +70,7 @@ def score_texts(
 
 def _tokens(texts: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array]]:
     words = split_words(pc.ascii_lower(texts))
-    rows = np.concatenate([words.value_parent_indices().to_numpy(), np.arange(len(texts))])
-    yield rows, pa.concat_arrays([words.values, pa.repeat(_END_TOKEN, len(texts))])
+    bounds, count = words.offsets.to_numpy(), len(words.values)
+    with_ends = np.insert(np.arange(count), bounds[1:], count)
+    tokens = pa.concat_arrays([words.values, pa.array([_END_TOKEN])])
+    yield np.diff(bounds) + 1, tokens.take(with_ends)
