@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.columns import named
 from tillstar.llm.batches import offsets_of, runs, unfold
 from tillstar.llm.multi_index import as_matrix, best_matches, cells_of, fit_codebooks, traverse
+from tillstar.session import shuffle_partitions
 from tillstar.storage import materialize
 
 TARGET_RECALL = 0.96
@@ -148,7 +149,8 @@ def search(index: MultiIndex, queries: DataFrame, k: int, candidates: int) -> Da
     def rerank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _rerank(batches, k, width)
 
-    queries = queries.select("id", "vector").repartition("id")
+    # Queries are few bytes but much work, so Spark must not merge their tasks by size.
+    queries = queries.select("id", "vector").repartition(shuffle_partitions(spark), "id")
     added = {"shard": F.lit(None).cast("long"), "cells": F.lit(None).cast("array<int>")}
     schema = queries.withColumns(added).schema
     names = schema.names
