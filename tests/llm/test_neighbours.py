@@ -71,6 +71,27 @@ def test_a_crowded_cell_spans_shards_and_ties_go_to_the_smaller_id(spark, monkey
     assert_same_rows(found, brute_force(rows, range(0, 400, 7), 5))
 
 
+def test_a_large_group_of_copies_is_not_scored_pair_by_pair_and_loses_no_match(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "ASKERS_PER_BUNDLE", 200)
+    rng = np.random.default_rng(4)
+    rows = [(n, [0.0, 3.0, -2.0] if n % 10 else rng.normal(size=3).tolist()) for n in range(1000)]
+    vectors = usable_vectors(small_frame(spark, rows, VECTORS))
+    index = neighbours.contenders(build_index(vectors), k=5)
+    assert index.cell_sizes.sum() == 100 + 6
+    bundles = values(neighbours._bundles(vectors), "askers")
+    assert len(bundles) == 100 + 5 and max(map(len, bundles)) < 250
+    found = neighbours.search(index, vectors, 5, candidates=1000).collect()
+    assert_same_rows(found, brute_force(rows, range(1000), 5))
+
+
+def test_a_cell_of_nearly_equal_vectors_spans_shards(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "MAX_SHARD_ROWS", 7)
+    rows = list(enumerate(np.random.default_rng(5).normal(1, 1e-6, (200, 4)).tolist()))
+    table = small_frame(spark, rows, VECTORS)
+    found = nearest_neighbours(table, table.where("vec_id % 7 = 0"), 5, 1.0).collect()
+    assert_same_rows(found, brute_force(rows, range(0, 200, 7), 5))
+
+
 def test_odd_rows_take_no_part_and_few_candidates_all_come_back(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     rows = [(1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [3.0]), (3, [-1.0, 0.0, 5.0]), (None, [9.0, 9.0])]

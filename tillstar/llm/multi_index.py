@@ -76,13 +76,12 @@ def best_matches(
     queries: tuple[np.ndarray, np.ndarray],
     entries: tuple[np.ndarray, np.ndarray],
 ) -> pa.RecordBatch:
-    """Each query's ``k`` best entries but its own, out of ``scores`` that are not minus infinity.
+    """Each query's ``k`` best entries, out of the ``scores`` that are not minus infinity.
 
     Queries and entries are ids and vectors. A matrix product rounds differently from place to
     place, so the leaders are scored again in component order, and equal vectors tie exactly.
     """
     (query_ids, query_vectors), (ids, vectors) = queries, entries
-    scores[query_ids[:, None] == ids] = -np.inf
     last = max(len(ids) - k, 0)
     margin = _ROUNDING_MARGIN * np.abs(query_vectors).sum(1) * np.abs(vectors).max()
     cut = np.maximum(np.partition(scores, last, axis=1)[:, last] - margin, np.finfo(float).min)

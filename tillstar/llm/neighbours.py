@@ -3,7 +3,8 @@
 Codebooks are fitted on a bounded sample, and every row is indexed. The entries, in cell order, are
 cut into shards of bounded size; a crowded cell spans several. Each query walks the centroid pairs
 until it has enough candidates, and is sent to the shards that hold those cells. A task keeps one
-shard in memory while its queries stream past, and reranks by the exact inner product.
+shard in memory while its queries stream past, and reranks by the exact inner product. Equal queries
+travel as one and equal entries are ranked by id beforehand, so copies never meet pair by pair.
 
 How many candidates are enough is measured, not guessed: a sample of the queries is answered by
 brute force. Vectors without structure need a large share of the table, clustered ones little.
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.columns import named
 from tillstar.llm.batches import offsets_of, runs, unfold
 from tillstar.llm.multi_index import as_matrix, best_matches, cells_of, fit_codebooks, traverse
+from tillstar.operators.groups import with_group_aggregates
 from tillstar.session import shuffle_partitions
 from tillstar.storage import materialize
 
@@ -35,6 +37,7 @@ MAX_TRAINING_VECTORS = 16_384
 MAX_CALIBRATION_QUERIES = 200
 
 MAX_SHARD_ROWS = 16_384
+ASKERS_PER_BUNDLE = 16_384
 
 _ROWS_PER_CELL = 16
 _QUERIES_AT_ONCE = 256
@@ -70,7 +73,7 @@ def nearest_neighbours(
     """
     if k < 1 or not 0 < target_recall <= 1:
         raise ValueError("k must be at least 1, and the recall above 0 and at most 1.")
-    index = build_index(usable_vectors(vectors, vec_id, embedding))
+    index = contenders(build_index(usable_vectors(vectors, vec_id, embedding)), k)
     wanted = materialize(usable_vectors(queries, vec_id, embedding))
     return search(index, wanted, k, candidates_for(index, wanted, k, target_recall))
 
@@ -99,11 +102,19 @@ def build_index(vectors: DataFrame, max_training_vectors: int = MAX_TRAINING_VEC
     def cell(batch: pa.Array) -> pa.Array:
         return pa.array(cells_of(as_matrix(batch, width), shared.value), pa.int32())
 
-    entries = materialize(vectors.withColumn("cell", cell("vector")))
-    counts = entries.groupBy("cell").count().toArrow()
-    sizes = np.zeros(centroids**2, np.int64)
-    sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
-    return MultiIndex(entries, codebooks, sizes)
+    return _stored(vectors.withColumn("cell", cell("vector")), codebooks)
+
+
+def contenders(index: MultiIndex, k: int) -> MultiIndex:
+    """The entries that can be among the ``k`` nearest of any query at all.
+
+    Equal vectors tie, and ties go to the smaller id. An entry with more than ``k`` equals before
+    it thus loses to ``k`` of them even if one is the query's own, and needs no scoring. For ``k``
+    under 1,000 Spark decides this within each task first, so a group of copies is not gathered.
+    """
+    place = F.row_number().over(Window.partitionBy("cell", "vector").orderBy("id"))
+    placed = index.entries.withColumn("place", place)
+    return _stored(placed.where(F.col("place") <= k + 1).drop("place"), index.codebooks)
 
 
 def candidates_for(index: MultiIndex, queries: DataFrame, k: int, recall: float) -> int:
@@ -127,6 +138,41 @@ def candidates_for(index: MultiIndex, queries: DataFrame, k: int, recall: float)
 
 def search(index: MultiIndex, queries: DataFrame, k: int, candidates: int) -> DataFrame:
     """Rerank, for each of the usable ``queries``, whole cells with at least that many entries."""
+    bundles = _bundles(queries)
+    # One match more than is wanted, as each asker then leaves out its own.
+    best = _ranked(_matches(index, bundles, k + 1, candidates), k + 1)
+    found = F.sort_array(F.collect_list("match")).alias("found")
+    others = F.slice(F.filter("found", lambda match: match["vec_id"] != F.col("id")), 1, k)
+    return (
+        best.select(F.col("query_id").alias("id"), F.struct(*best.columns[1:]).alias("match"))
+        .unionByName(bundles.drop("vector"), allowMissingColumns=True)
+        .groupBy("id")
+        .agg(found, F.first("askers", ignorenulls=True).alias("askers"))
+        .select(F.explode("askers").alias("id"), "found")
+        .select("id", F.posexplode(others))
+        .select("id", F.col("pos") + 1, "col.vec_id", "col.score")
+        .toDF(*best.columns)
+    )
+
+
+def _bundles(queries: DataFrame) -> DataFrame:
+    """``id, vector, askers``: equal queries in groups of bounded size, under their smallest id."""
+    counted = with_group_aggregates(queries, ["vector"], ["id"], copies=(F.sum, F.lit(1)))
+    bundle = F.pmod(F.hash("id"), F.ceil(F.col("copies") / ASKERS_PER_BUNDLE)).alias("bundle")
+    members = F.min("id").alias("id"), F.collect_list("id").alias("askers")
+    return materialize(counted.groupBy("vector", bundle).agg(*members).drop("bundle"))
+
+
+def _stored(entries: DataFrame, codebooks: np.ndarray) -> MultiIndex:
+    entries = materialize(entries)
+    counts = entries.groupBy("cell").count().toArrow()
+    sizes = np.zeros(codebooks.shape[1] ** 2, np.int64)
+    sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
+    return MultiIndex(entries, codebooks, sizes)
+
+
+def _matches(index: MultiIndex, queries: DataFrame, k: int, candidates: int) -> DataFrame:
+    """Each query's ``k`` best entries in every shard that it visits."""
     spark = queries.sparkSession
     starts, width = offsets_of(index.cell_sizes), index.width
     cores = spark.sparkContext.defaultParallelism
@@ -158,13 +204,12 @@ def search(index: MultiIndex, queries: DataFrame, k: int, candidates: int) -> Da
     entries = index.entries.withColumns(
         {"shard": shard("cell", F.xxhash64("id")), "is_query": F.lit(0)}
     )
-    matches = (
+    return (
         entries.unionByName(probes, allowMissingColumns=True)
         .repartition("shard")
         .sortWithinPartitions("shard", "is_query", "cell")
         .mapInArrow(rerank, _MATCHES)
     )
-    return _ranked(matches, k)
 
 
 def _sample(
@@ -190,9 +235,10 @@ def _brute_force(index: MultiIndex, ids: np.ndarray, vectors: np.ndarray, k: int
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             entries = batch["id"].to_numpy(), as_matrix(batch["vector"], width)
-            yield best_matches(vectors @ entries[1].T, k, (ids, vectors), entries)
+            yield best_matches(vectors @ entries[1].T, k + 1, (ids, vectors), entries)
 
-    return _ranked(index.entries.mapInArrow(scan, _MATCHES), k)
+    matches = index.entries.mapInArrow(scan, _MATCHES)
+    return _ranked(matches.where(F.col("query_id") != F.col("vec_id")), k)
 
 
 def _visits(
