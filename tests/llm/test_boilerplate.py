@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import ODD_ROWS, documents, with_clashing_columns
 from tests.support import assert_matches_sql, assert_same_rows, values
 from tillstar.llm import duckdb_sql, queries
-from tillstar.llm.boilerplate import remove_boilerplate, url_host
+from tillstar.llm.boilerplate import boilerplate_lines, remove_boilerplate, url_host
 
 
 def cleaned(spark, rows, **settings) -> dict:
@@ -37,6 +37,13 @@ def test_a_site_with_very_many_boilerplate_lines(spark):
     assert cleaned(spark, rows) == {n: f"own {n}" for n in range(5)} | {5: ""}
 
 
+def test_the_lines_of_one_large_site_are_spread_over_tasks(spark, without_broadcasts):
+    rows = [(n, f"shared {n // 5}\nown {n}", "large") for n in range(5000)]
+    found = boilerplate_lines(documents(spark, rows), F.col("source"), max_ratio=1e-4)
+    per_task = values(found.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == 1000 and max(per_task) < 300
+
+
 def test_odd_rows_and_other_columns_pass_through(spark, without_broadcasts):
     docs = with_clashing_columns(documents(spark, ODD_ROWS), "kept", "host")
     result = remove_boilerplate(docs, F.col("source"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.columns import evaluated_once, named
 from tillstar.llm.frames import attach, unused_name
 from tillstar.llm.text import WHITE_SPACE, has_word, let, lines, or_empty
+from tillstar.operators.joins import lookup
 from tillstar.storage import materialize
 
 MAX_RATIO = 0.02
@@ -45,15 +46,15 @@ def boilerplate_lines(
     hashes = F.transform(F.filter(lines(named(text)), has_word), _line_hash)
     hashes = F.sort_array(F.array_distinct(hashes))
     pages = materialize(docs.select(_site(host).alias("host"), hashes.alias("hashes")).distinct())
-    totals = pages.groupBy("host").agg(F.count("*").alias("host_pages"))
-    return (
+    totals = materialize(pages.groupBy("host").agg(F.count("*").alias("host_pages")))
+    repeated = (
         pages.select("host", F.explode("hashes").alias("line_hash"))
         .groupBy("host", "line_hash")
         .agg(F.count("*").alias("pages"))
         .where(F.col("pages") >= min_pages)
-        .join(totals, "host")
-        .where(F.col("pages") / F.col("host_pages") > max_ratio)
     )
+    shares = lookup(repeated, totals, ["host"], ["line_hash"], keys_like=pages)
+    return shares.where(F.col("pages") / F.col("host_pages") > max_ratio)
 
 
 def remove_boilerplate(
