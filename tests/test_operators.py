@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, executed_plan, values
+from tests.support import assert_same_rows, executed_plan, rows_read, values
 from tillstar.operators import joins
 from tillstar.operators.components import connected_components
 from tillstar.operators.constraints import TableRules, count_orphans, count_violations
@@ -69,6 +69,35 @@ def test_nothing_is_broadcast_beyond_the_limit(spark, monkeypatch):
     assert joined.count() == 10
 
 
+def test_one_scan_profiles_a_batch_for_all_its_joins(spark, skewed):
+    batch = materialize(skewed)
+    tables = {key: spark.range(100_000).toDF(key) for key in ("id", "key")}
+    profile, joined = joins.KeyProfile(batch, [["id"], ["key"]]), batch
+    with rows_read(spark) as counts:
+        for key, table in tables.items():
+            matches = joins.possible_matches(table, batch, [key], profile)
+            joined = joins.lookup(joined, matches, [key], ["id"], "left", keys_like=batch)
+    assert sum(counts) == batch.count() == joined.count()
+    assert largest_task_share(joined) < 0.2
+
+
+@pytest.mark.parametrize("size", [0, 1, 6])
+def test_a_profile_finds_the_same_matches_among_odd_keys(spark, size):
+    rows = [(None, None), (1, ""), (1, ""), (2, None), (-3, "é"), (10, "a "), (9, "a")]
+    schema = struct_of(number=BIGINT, text=TEXT)
+    stored, batch = (materialize(small_frame(spark, part, schema)) for part in (rows, rows[:size]))
+    expected = [row for row in rows[:size] if None not in row]
+    for profile in (None, joins.KeyProfile(batch, [schema.names]), joins.KeyProfile(batch, [])):
+        matches = joins.possible_matches(stored, batch, schema.names, profile)
+        assert_same_rows(matches.collect(), expected)
+
+
+def test_a_short_hot_key_does_not_make_long_keys_look_small(spark):
+    batch = spark.range(10_000).selectExpr("if(id < 100, rpad(id, 200, 'x'), 'a') AS key")
+    size, _ = joins.KeyProfile(batch, [["key"]]).extent(["key"])
+    assert 100 * 200 < size < 100 * 250
+
+
 def test_group_aggregates_equal_a_window_but_stay_spread(skewed):
     rows = skewed.dropna()
     found = with_group_aggregates(rows, ["key"], ["id"], low=(F.min, "id"), n=(F.sum, F.lit(1)))

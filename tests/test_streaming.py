@@ -175,6 +175,21 @@ def test_warehouse_load(warehouse, run_with_a_crash):
     assert sorted(values(warehouse.table(QUARANTINE), "arrival_no")) == quarantined
 
 
+def test_a_batch_is_not_measured_again_for_each_join(spark, warehouse, inbox, without_broadcasts):
+    lines = [line(n, customer_id=f"C-{n % 3}") for n in range(1000)]
+    inbox.deliver(feed_rows([*lines, line(0, sales=99), line(None), line(1000, customer_id=None)]))
+    with rows_read(spark) as counts:
+        inbox.drain(lambda feed, output: start_warehouse_load(feed, warehouse, output))
+    # The file, its accepted lines, and their keys as a filter on each of the four dimensions.
+    assert sum(counts) < 6.5 * len(lines)
+    with rows_read(spark) as counts:
+        loaded = order_lines(warehouse.star()).collect()
+    # One sample for the hot customers and products, and the join itself.
+    assert sum(counts) < 2.5 * len(lines)
+    assert_same_rows(loaded, [[row[name] for name in LINE_COLUMNS] for row in lines])
+    assert warehouse.table(QUARANTINE).count() == 2
+
+
 def test_a_long_load_uses_a_ledger_and_notices_other_writers(spark, warehouse, inbox, monkeypatch):
     ledgers, start_with, write = [], ledger.Ledger.start_with, ledger.Ledger.write
 

stream_warehouse_load: profile a batch once for all of its joins

Symptom: Each micro-batch was read from its files more than twice and its accepted lines six times, and reading the new facts back scanned them three times.
Evidence: In the event log, concurrent jobs raced to fill the batch's cache, and every join to a large table ran its own distinct shuffle to measure keys and its own scan to find hot keys.
Fix: One scan now fills the cache and gives the size, range and hot values of every join key; staged and quarantine loads share it too, and order lines sample the fact once for customers and products.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 974 -> 953 s, shuffle 3.08 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 12.70 -> 6.86 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 2950 -> 2500 s, shuffle 20.06 -> 18.78 GB, spill 1.11 -> 0.25 GB, read 63.84 -> 34.46 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1206 -> 1134 s, shuffle 3.17 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 11.75 -> 6.50 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from threading import Lock
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillstar.functions.columns import named
@@ -19,12 +20,52 @@ MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 HOT_KEY_SHARE = 0.01
 
 _HOT_KEY_SAMPLE = 0.02
+_COUNTERS_PER_HOT_KEY = 4
 _SALTS_PER_PARTITION = 8
 _OVERHEAD_PER_VALUE = 16
 
 _profiles: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], list[int]]] = WeakKeyDictionary()
 
 
+class KeyProfile:
+    """What several joins need to know about the keys of one batch, from a single scan of it.
+
+    The scan runs on first use and shuffles only sketches. It serves :func:`possible_matches` for
+    ``rows`` or any part of them, and after that :func:`lookup` with ``keys_like=rows``. The rows
+    must not change while the profile is in use.
+    """
+
+    def __init__(self, rows: DataFrame, key_sets: Iterable[Sequence[str]]) -> None:
+        self.rows = rows
+        self.key_sets = [tuple(keys) for keys in key_sets]
+        self._extents: dict[tuple[str, ...], Row] = {}
+        self._lock = Lock()
+
+    def extent(self, keys: Sequence[str]) -> Row:
+        """The bytes of the distinct ``keys``, estimated from above, and the exact range of each."""
+        self.scan()
+        return self._extents[tuple(keys)]
+
+    def scan(self) -> None:
+        """Read the rows, unless this or another thread has done so."""
+        with self._lock:
+            if self._extents:
+                return
+            sketches = [F.struct(_extent(keys), _frequent_hashes(keys)) for keys in self.key_sets]
+            found = self.rows.agg(*sketches).first()
+            for keys, (extent, hot) in zip(self.key_sets, found, strict=True):
+                self._extents[keys] = extent
+                _profiles.setdefault(self.rows, {})[keys] = hot
+
+
+def find_hot_keys(rows: DataFrame, key_sets: Iterable[Sequence[str]]) -> None:
+    """Sample ``rows`` once for several calls of :func:`lookup` with ``keys_like=rows``."""
+    known = _profiles.setdefault(rows, {})
+    if missing := [keys for keys in map(tuple, key_sets) if keys not in known]:
+        found = rows.sample(_HOT_KEY_SAMPLE, seed=0).agg(*map(_frequent_hashes, missing)).first()
+        known.update(zip(missing, found, strict=True))
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -54,18 +95,24 @@ def lookup(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def possible_matches(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+def possible_matches(
+    stored: DataFrame, batch: DataFrame, keys: Sequence[str], profile: KeyProfile | None = None
+) -> DataFrame:
     """Shrink a large ``stored`` table to the rows that a join with ``batch`` can match.
 
     The batch's distinct keys are measured first. Their range goes to the scan, which skips the
     files outside it. If they also fit into a broadcast, ``stored`` is filtered where it lies, so
     that a small batch never has the whole table shuffled.
+
+    A ``profile`` of these keys, over rows that include the batch, spares the measuring.
     """
     if is_small(stored):
         return stored
     batch_keys = batch.select(*keys).distinct()
-    ends = [F.array(F.min(key), F.max(key)).cast("array<string>") for key in keys]
-    size, *ranges = batch_keys.agg(_bytes_in_memory(batch_keys), *ends).first()
+    if profile and tuple(keys) in profile.key_sets:
+        size, *ranges = profile.extent(keys)
+    else:
+        size, *ranges = batch_keys.agg(_bytes_in_memory(batch_keys), *map(_ends, keys)).first()
     in_range = stored
     for (key, key_type), key_range in zip(batch_keys.dtypes, ranges, strict=True):
         low, high = (F.lit(end).cast(key_type) for end in key_range)
@@ -102,6 +149,29 @@ def _hot_hashes(df: DataFrame, keys: Sequence[str]) -> list[int]:
     return known[tuple(keys)]
 
 
+def _frequent_hashes(keys: Sequence[str]) -> Column:
+    """The hashes of the hot keys as an aggregate, which can share its scan with others."""
+    most = round(1 / HOT_KEY_SHARE)
+    sizes = F.lit(most), F.lit(most * _COUNTERS_PER_HOT_KEY)
+    commonest = F.call_function("approx_top_k", F.xxhash64(*keys), *sizes)
+    return F.filter(commonest, lambda key: key["count"] >= HOT_KEY_SHARE * F.count("*"))["item"]
+
+
+def _extent(keys: Sequence[str]) -> Column:
+    """Distinct keys take no more room than all rows, or than as many of the widest key."""
+    width, distinct = _row_bytes(keys), F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*keys)))
+    size = F.zeroifnull(F.least(F.sum(width), distinct * F.max(width)))
+    return F.struct(size, *map(_ends, keys))
+
+
+def _ends(key: str) -> Column:
+    return F.array(F.min(key), F.max(key)).cast("array<string>")
+
+
 def _bytes_in_memory(df: DataFrame) -> Column:
-    lengths = (F.zeroifnull(F.octet_length(named(name).cast("string"))) for name in df.columns)
-    return F.zeroifnull(F.sum(sum(length + _OVERHEAD_PER_VALUE for length in lengths)))
+    return F.zeroifnull(F.sum(_row_bytes(df.columns)))
+
+
+def _row_bytes(columns: Sequence[str]) -> Column:
+    lengths = (F.zeroifnull(F.octet_length(named(name).cast("string"))) for name in columns)
+    return sum(length + _OVERHEAD_PER_VALUE for length in lengths)

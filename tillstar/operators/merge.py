@@ -9,22 +9,28 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.operators.groups import first_per_key
-from tillstar.operators.joins import possible_matches
+from tillstar.operators.joins import KeyProfile, possible_matches
 
 _ATTEMPT_SETTING = "mapreduce.job.application.attempt.id"
 
 
-def unseen_rows(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+def unseen_rows(
+    batch: DataFrame, stored: DataFrame, keys: Sequence[str], profile: KeyProfile | None = None
+) -> DataFrame:
     """The rows of ``batch`` whose key is not in ``stored``, for keys that hardly repeat."""
-    known = possible_matches(stored.select(*keys), batch, keys)
+    known = possible_matches(stored.select(*keys), batch, keys, profile)
     return batch.join(known, list(keys), "left_anti").select(*batch.columns)
 
 
 def first_unseen_rows(
-    batch: DataFrame, stored: DataFrame, keys: Sequence[str], order_by: Sequence[str]
+    batch: DataFrame,
+    stored: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    profile: KeyProfile | None = None,
 ) -> DataFrame:
     """The first row of each key of ``batch`` that ``stored`` lacks, however often it repeats."""
-    known = possible_matches(stored.select(*keys), batch, keys)
+    known = possible_matches(stored.select(*keys), batch, keys, profile)
     firsts = first_per_key(batch, keys, order_by)
     return firsts.join(known, list(keys), "left_anti").select(*batch.columns)
 

@@ -47,6 +47,7 @@ def above_average_lines(star: Star) -> DataFrame:
 
 def _with_members(star: Star) -> DataFrame:
     """The large dimensions come first, while the rows that may be shuffled are still narrow."""
+    star.find_hot_members()
     facts = star.join_customers(star.fact, "customer_id", "customer_name", "segment")
     return (
         star.join_products(facts, "product_id", "product_name", "category", "sub_category")

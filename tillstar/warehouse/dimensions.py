@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.columns import any_of
 from tillstar.functions.dates import date_key
 from tillstar.operators.groups import first_per_key
-from tillstar.operators.joins import possible_matches
+from tillstar.operators.joins import KeyProfile, possible_matches
 from tillstar.operators.ordering import number_rows
 from tillstar.session import run_concurrently
 from tillstar.storage import cached, materialize
@@ -47,11 +47,15 @@ class Dimension:
         return self.mentions(lines).select(*columns).distinct()
 
     def unseen_members(
-        self, lines: DataFrame, stored: DataFrame, order_by: Sequence[str] = ()
+        self,
+        lines: DataFrame,
+        stored: DataFrame,
+        order_by: Sequence[str] = (),
+        profile: KeyProfile | None = None,
     ) -> DataFrame:
         """The members in ``lines`` that ``stored`` lacks, still without keys."""
         keys = list(self.natural_key)
-        known = possible_matches(stored.select(*keys), self.mentions(lines), keys)
+        known = possible_matches(stored.select(*keys), self.mentions(lines), keys, profile)
         return self.offered_by(lines, order_by).join(known, keys, "left_anti")
 
     def count_checked(self, members: DataFrame) -> int:
@@ -122,19 +126,21 @@ def load_dimensions(
     dimensions: Sequence[Dimension] = DIMENSIONS,
     order_by: Sequence[str] = (),
     keys_in_use: Mapping[str, int] | None = None,
+    profile: KeyProfile | None = None,
 ) -> list[int]:
     """Append the unseen members of ``lines`` to each dimension and return how many each got.
 
     If the lines describe a new member in two ways, the first by ``order_by`` wins. Without that,
     :class:`MemberConflictError` is raised before anything is written. Pass ``keys_in_use`` if the
-    :func:`highest_keys` are known already.
+    :func:`highest_keys` are known already, and the lines' ``profile`` if other steps share it.
     """
     spark = warehouse.spark
     warehouse.refresh()
     with ExitStack() as caches:
 
         def find(dimension: Dimension) -> DataFrame | None:
-            unseen = dimension.unseen_members(lines, warehouse.table(dimension.table), order_by)
+            stored = warehouse.table(dimension.table)
+            unseen = dimension.unseen_members(lines, stored, order_by, profile)
             members = caches.enter_context(cached(unseen))
             return members if dimension.count_checked(members) else None
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import date_key
-from tillstar.operators.joins import lookup, possible_matches
+from tillstar.operators.joins import KeyProfile, is_small, lookup, possible_matches
 from tillstar.operators.merge import unseen_rows
 from tillstar.schema import FACT, LINE_MEASURES
 from tillstar.warehouse.catalog import Warehouse
@@ -19,26 +19,42 @@ def loaded_row_ids(warehouse: Warehouse) -> DataFrame:
     return warehouse.table(FACT).select(F.col("sales_key").alias("row_id"))
 
 
-def load_facts(warehouse: Warehouse, lines: DataFrame) -> int:
+def profile_lines(warehouse: Warehouse, lines: DataFrame) -> KeyProfile:
+    """One profile for all joins of a load: its row ids and its members of large dimensions."""
+    large = [d.natural_key for d in LOOKUP_DIMENSIONS if not is_small(warehouse.table(d.table))]
+    return KeyProfile(lines, [["row_id"], *large])
+
+
+def load_facts(warehouse: Warehouse, lines: DataFrame, profile: KeyProfile | None = None) -> int:
     """Append the lines that are not loaded yet and return their number. Row ids must be unique.
 
     A line whose customer, product, location or ship mode is not stored is skipped.
     """
-    new_lines = unseen_rows(lines, loaded_row_ids(warehouse), ["row_id"])
-    return append_facts(warehouse, new_lines, batch=lines)
+    profile = profile or profile_lines(warehouse, lines)
+    new_lines = unseen_rows(lines, loaded_row_ids(warehouse), ["row_id"], profile)
+    return append_facts(warehouse, new_lines, batch=lines, profile=profile)
 
 
-def append_facts(warehouse: Warehouse, new_lines: DataFrame, batch: DataFrame | None = None) -> int:
+def append_facts(
+    warehouse: Warehouse,
+    new_lines: DataFrame,
+    batch: DataFrame | None = None,
+    profile: KeyProfile | None = None,
+) -> int:
     """Like :func:`load_facts`, for lines that are known not to be loaded.
 
     If they are costly to compute, their members are picked by the stored ``batch`` that holds them.
     """
     batch = new_lines if batch is None else batch
+    needed = profile_lines(warehouse, batch)
+    # The load's own members may have made a dimension large since its lines were profiled.
+    if profile is None or profile.key_sets != needed.key_sets:
+        profile = needed
     for dimension in LOOKUP_DIMENSIONS:
         keys = list(dimension.natural_key)
         members = warehouse.table(dimension.table).select(dimension.key, *keys)
-        named_members = possible_matches(members, batch, keys)
-        new_lines = lookup(new_lines, named_members, keys, spread_by=["row_id"], keys_like=batch)
+        named_members = possible_matches(members, batch, keys, profile)
+        new_lines = lookup(new_lines, named_members, keys, ["row_id"], keys_like=profile.rows)
     facts = new_lines.select(
         F.col("row_id").alias("sales_key"),
         "order_id",

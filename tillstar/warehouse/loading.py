@@ -15,6 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.operators.joins import KeyProfile
 from tillstar.operators.merge import append_rows, unseen_rows
 from tillstar.schema import BIGINT, INT, STAGING, TEXT, struct_of
 from tillstar.session import small_frame
@@ -26,7 +27,7 @@ from tillstar.warehouse.dimensions import (
     highest_keys,
     load_dimensions,
 )
-from tillstar.warehouse.facts import append_facts, load_facts, loaded_row_ids
+from tillstar.warehouse.facts import append_facts, load_facts, loaded_row_ids, profile_lines
 from tillstar.warehouse.staging import BatchCheck, check_deliveries, line_fault, refresh_staging
 
 log = logging.getLogger(__name__)
@@ -82,10 +83,10 @@ def load_deliveries(
     offers = _unseen_offers(warehouse, feed.where(F.col("load_no").isin(acceptable)))
     keys_in_use, loaded = highest_keys(warehouse.refresh().star()), []
 
-    def add_facts(load_no: int, staged: DataFrame) -> int:
+    def add_facts(load_no: int, staged: DataFrame, profile: KeyProfile) -> int:
         is_taken = F.arrays_overlap("offered_in", F.lit(loaded).cast("array<int>"))
         new_ids = offers.where((F.col("load_no") == load_no) & ~is_taken)
-        return append_facts(warehouse, staged.join(new_ids, "row_id", "left_semi"), batch=staged)
+        return append_facts(warehouse, staged.join(new_ids, "row_id", "left_semi"), staged, profile)
 
     for load_no in sorted(checks):
         check = refresh_staging(warehouse, feed.where(feed["load_no"] == load_no), checks[load_no])
@@ -119,17 +120,18 @@ def _unseen_offers(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
 def _load_staged(
     warehouse: Warehouse,
     check: BatchCheck,
-    add_facts: Callable[[DataFrame], int] | None = None,
+    add_facts: Callable[[DataFrame, KeyProfile], int] | None = None,
     keys_in_use: Mapping[str, int] | None = None,
 ) -> LoadResult:
     """Every staged line offers members, even one that was loaded before."""
     if check.refusal:
         return LoadResult(check.refusal, check.lines_read)
     staged = warehouse.table(STAGING)
+    profile = profile_lines(warehouse, staged)
     try:
-        members_added = load_dimensions(warehouse, staged, keys_in_use=keys_in_use)
+        members_added = load_dimensions(warehouse, staged, keys_in_use=keys_in_use, profile=profile)
     except MemberConflictError as conflict:
         log.warning("Rejected a batch of %d lines: %s", check.lines_read, conflict)
         return LoadResult("customer_conflict", check.lines_read)
-    facts_added = add_facts(staged) if add_facts else load_facts(warehouse, staged)
-    return LoadResult(LOADED, check.lines_read, *members_added, facts_added)
+    add_facts = add_facts or partial(load_facts, warehouse)
+    return LoadResult(LOADED, check.lines_read, *members_added, add_facts(staged, profile))

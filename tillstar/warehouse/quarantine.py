@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tillstar.operators.joins import lookup, possible_matches
+from tillstar.operators.joins import KeyProfile, lookup, possible_matches
 from tillstar.operators.merge import append_unseen, first_unseen_rows
 from tillstar.schema import FEED_SCHEMA, TEXT
 from tillstar.session import run_concurrently
 from tillstar.storage import cached
 from tillstar.warehouse.catalog import Warehouse
 from tillstar.warehouse.dimensions import CUSTOMER, load_dimensions
-from tillstar.warehouse.facts import append_facts, loaded_row_ids
+from tillstar.warehouse.facts import append_facts, loaded_row_ids, profile_lines
 from tillstar.warehouse.staging import line_fault
 
 QUARANTINE = "quarantined_lines"
@@ -26,27 +26,34 @@ ACCEPTED = "accepted_lines"
 _ARRIVAL = ["arrival_no"]
 
 
-def first_new_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+def first_new_lines(
+    warehouse: Warehouse, lines: DataFrame, profile: KeyProfile | None = None
+) -> DataFrame:
     """The earliest arrival of each row id that is not a fact."""
-    return first_unseen_rows(lines, loaded_row_ids(warehouse), ["row_id"], _ARRIVAL)
+    return first_unseen_rows(lines, loaded_row_ids(warehouse), ["row_id"], _ARRIVAL, profile)
 
 
 def load_with_quarantine(
     warehouse: Warehouse,
     feed: DataFrame,
-    find_new: Callable[[Warehouse, DataFrame], DataFrame] = first_new_lines,
+    find_new: Callable[[Warehouse, DataFrame], DataFrame] | None = None,
 ) -> int:
     """Load the valid rows of ``feed``, quarantine the others, and return the facts added.
 
     Where rows disagree about a row id or a new customer, the earliest arrival wins. Loading the
     same rows again adds nothing anywhere. The rows that become facts pass through the table
-    ``accepted_lines``, which every load replaces.
+    ``accepted_lines``, which every load replaces. They are found by :func:`first_new_lines`,
+    unless ``find_new`` is given.
     """
     quarantine = warehouse.side_table(QUARANTINE, QUARANTINE_SCHEMA)
     accepted = warehouse.side_table(ACCEPTED, FEED_SCHEMA)
     with cached(feed.withColumn("reason", line_fault())) as checked:
         invalid = checked.where(F.col("reason").isNotNull())
         valid = checked.where(F.col("reason").isNull()).select(*FEED_SCHEMA.names)
+        profile = profile_lines(warehouse, valid)
+        # This also fills the cache, for which the jobs below would each read the feed.
+        profile.scan()
+        find_new = find_new or partial(first_new_lines, profile=profile)
 
         def set_invalid_aside() -> None:
             if not invalid.isEmpty():
@@ -59,9 +66,9 @@ def load_with_quarantine(
             warehouse.spark,
             accept_new_lines,
             set_invalid_aside,
-            partial(load_dimensions, warehouse, valid, order_by=_ARRIVAL),
+            partial(load_dimensions, warehouse, valid, order_by=_ARRIVAL, profile=profile),
         )
-    return append_facts(warehouse, warehouse.table(ACCEPTED))
+    return append_facts(warehouse, warehouse.table(ACCEPTED), profile=profile)
 
 
 def outcomes_of_last_load(warehouse: Warehouse, feed: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_start
 from tillstar.functions.money import sales_and_profit
-from tillstar.operators.joins import lookup
+from tillstar.operators.joins import find_hot_keys, is_small, lookup
 from tillstar.schema import FACT
 from tillstar.session import map_concurrently
 from tillstar.sources.tables import read_table
@@ -143,6 +143,11 @@ class Star:
         wanted = days.select(date_partition(names[-1])).distinct().collect()
         return self.fact.where(F.col(names[-1]).isin([row[0] for row in wanted]))
 
+    def find_hot_members(self) -> None:
+        """Sample the fact once for a report that joins both its customers and its products."""
+        members = {"customer_key": self.customers, "product_key": self.products}
+        find_hot_keys(self.fact, [[key] for key, table in members.items() if not is_small(table)])
+
     def join_customers(self, rows: DataFrame, *attributes: str) -> DataFrame:
         """Add customer attributes to rows as fine as facts or orders, where one can dominate."""
         return self._join(rows, self.customers, "customer_key", attributes)
