@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import re
 from datetime import date
+from itertools import pairwise
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, executed_plan, frame, line, values
+from tests.support import assert_same_rows, executed_plan, frame, line, rows_read, values
 from tillstar.reports.kpis import by_date_range, for_date_range
 from tillstar.schema import FACT, STAGING, STAR_SCHEMAS, TABLE_SCHEMAS
 from tillstar.session import setting, small_frame
@@ -120,6 +121,52 @@ def test_a_stop_while_rearranging_loses_and_doubles_nothing(
     assert sorted(values(warehouse.snapshot().fact, "sales_key")) == [1, 2]
 
 
+def test_rearranging_reads_the_fact_three_times_and_splits_a_hot_day(spark, warehouse):
+    size, number = 20_000, F.col("id")
+    columns = dict.fromkeys(STAR_SCHEMAS[FACT].names, F.lit(1)) | {
+        "sales_key": number,
+        "order_date_key": F.when(number % 2 == 0, 20240115).otherwise(20240101 + number % 31),
+    }
+    warehouse.import_rows(FACT, spark.range(size).withColumns(columns))
+    with (
+        setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k"),
+        rows_read(spark) as counts,
+    ):
+        layout.rearrange_live_fact(warehouse)
+    # For the old checksum, the rewrite and the new checksum.
+    assert sum(counts) == 3 * size
+    by_file = warehouse.table(FACT).withColumn("file", F.input_file_name()).groupBy("file")
+    spans = by_file.agg(F.min("order_date_key"), F.max("order_date_key"), F.count("*"))
+    files = sorted(row[1:] for row in spans.collect())
+    assert max(rows for *_, rows in files) < 0.15 * size
+    assert all(earlier[1] <= later[0] for earlier, later in pairwise(files))
+
+
+@pytest.mark.parametrize("keys", [[], [(1, 20240115), (1, 20240115), (None, 0), (2, None)]])
+def test_rearranging_keeps_repeated_and_null_keys_and_an_empty_fact(spark, warehouse, keys):
+    facts = frame(spark, FACT, [{"sales_key": key, "order_date_key": day} for key, day in keys])
+    warehouse.import_rows(FACT, facts)
+    layout.rearrange_live_fact(warehouse)
+    assert_same_rows(warehouse.table(FACT).collect(), facts.collect())
+
+
+@pytest.mark.parametrize("is_loaded_meanwhile", [False, True])
+def test_a_rewrite_that_lacks_a_fact_is_refused(spark, warehouse, monkeypatch, is_loaded_meanwhile):
+    facts = [{"sales_key": key, "order_date_key": 20240115} for key in (1, 2)]
+    stored = 1 if is_loaded_meanwhile else 2
+    warehouse.import_rows(FACT, frame(spark, FACT, facts[:stored]))
+
+    def lose_a_fact(rows, *days, clustered=layout._clustered):
+        if is_loaded_meanwhile:
+            warehouse.append(FACT, frame(spark, FACT, facts[stored:]))
+        return clustered(rows.where("sales_key = 1"), *days)
+
+    monkeypatch.setattr(layout, "_clustered", lose_a_fact)
+    with pytest.raises(RuntimeError, match="differs from the original"):
+        layout.rearrange_live_fact(warehouse)
+    assert sorted(values(warehouse.refresh().table(FACT), "sales_key")) == [1, 2]
+
+
 def test_spark_splits_the_hot_product_of_the_published_view(spark, warehouse, without_broadcasts):
     load_batch(warehouse, frame(spark, STAGING, [line(0)]))
     number = F.col("id")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -62,6 +63,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(spark: SparkSession, shuffled_bytes: int) -> int:
+    """The partitions that adaptive execution would leave, for a shuffle that it cannot merge."""
+    advisory = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    each = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advisory)
+    needed = max(spark.sparkContext.defaultParallelism, math.ceil(shuffled_bytes / each))
+    return min(needed, shuffle_partitions(spark))
+
+
 def run_concurrently(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Run independent Spark jobs side by side and return their results in order.
 

@@ -8,17 +8,26 @@ are found through Parquet's dictionaries.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import cache
+from itertools import accumulate, zip_longest
+
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillstar.reports.profitability import region_category_sales
-from tillstar.schema import FACT
-from tillstar.session import map_concurrently
+from tillstar.schema import BIGINT, FACT, struct_of
+from tillstar.session import map_concurrently, partitions_for, small_frame
 from tillstar.storage import materialize, write_table
 from tillstar.warehouse import publishing
 from tillstar.warehouse.catalog import BLOOM_FILTERS, Warehouse
 from tillstar.warehouse.star import DATE_PARTITIONS, ORDER_MONTH, Star, date_partition
 
+# A generous size for a fact in a compressed shuffle; it is about twice that in memory.
+_SHUFFLED_FACT_BYTES = 64
+
+_DAY_SPANS = struct_of(_day=BIGINT, _rows=BIGINT, _rows_before=BIGINT)
+
 
 def rearrange_live_fact(warehouse: Warehouse) -> None:
     """Give the warehouse's own fact this layout, for all later reports, loads and KPI calls.
@@ -26,14 +35,19 @@ def rearrange_live_fact(warehouse: Warehouse) -> None:
     Later loads append to its months. It can be run again to merge their files. Raises
     ``RuntimeError``, and leaves the old fact in place, unless the new files hold the same rows.
     """
+    warehouse.recover_fact()
+    original, checksum = warehouse.table(FACT), cache(_checksum)
+    files = set(original.inputFiles())
 
     def verify(rewritten: DataFrame) -> None:
-        facts = [warehouse.table(FACT), rewritten]
-        before, after = map_concurrently(warehouse.spark, _checksum, facts)
-        if before != after:
-            raise RuntimeError(f"The rewritten fact differs from the original: {after}, {before}")
-
-    warehouse.rearrange_fact(_clustered, verify)
+        current = warehouse.table(FACT)
+        # The original's checksum still holds unless a load has added files in the meantime.
+        facts = [original if set(current.inputFiles()) == files else current, rewritten]
+        for was, now in zip_longest(*map_concurrently(warehouse.spark, checksum, facts)):
+            if was != now:
+                raise RuntimeError(f"The rewritten fact differs from the original: {now}, {was}")
+
+    warehouse.rearrange_fact(lambda facts: _clustered(facts, checksum(original)), verify)
     publishing.publish_date_range_function(warehouse)
 
 
@@ -59,13 +73,35 @@ def lay_out_fact(star: Star, output: str) -> DataFrame:
     return compared.drop("sales_before")
 
 
-def _clustered(facts: DataFrame) -> DataFrame:
+def _clustered(facts: DataFrame, days: Sequence[Row] = ()) -> DataFrame:
+    """Without the rows of each of their ``days``, Spark scans the facts once more to cut ranges."""
     # The unique key comes last so that even one customer's day can be split over tasks.
     order = ["order_date_key", "customer_key", "sales_key"]
     partitions = [name for name in DATE_PARTITIONS if name in facts.columns]
-    return facts.repartitionByRange(*order).sortWithinPartitions(*partitions, *order)
-
-
-def _checksum(rows: DataFrame) -> Row:
-    hashes = F.sum(F.xxhash64(*rows.columns).cast("decimal(28, 0)"))
-    return rows.agg(F.count("*").alias("rows"), hashes.alias("checksum")).first()
+    ranges = _in_day_ranges(facts, days) if days else facts.repartitionByRange(*order)
+    return ranges.sortWithinPartitions(*partitions, *order)
+
+
+def _in_day_ranges(facts: DataFrame, days: Sequence[Row]) -> DataFrame:
+    """Equal partitions of consecutive days. A large day is spread over several of them."""
+    spark = facts.sparkSession
+    *offsets, total = accumulate((day.rows for day in days), initial=0)
+    spans = [(day.order_date_key, day.rows, at) for day, at in zip(days, offsets, strict=True)]
+    is_its_day = F.col("order_date_key").eqNullSafe(F.col("_day"))
+    placed = facts.join(F.broadcast(small_frame(spark, spans, _DAY_SPANS)), is_its_day)
+    position = F.col("_rows_before") + F.pmod(F.xxhash64("sales_key"), F.col("_rows"))
+    count = partitions_for(spark, total * _SHUFFLED_FACT_BYTES)
+    numbered = placed.select(*facts.columns, (position * count / total).cast("int").alias("_range"))
+    return numbered.repartitionById(count, "_range").drop("_range")
+
+
+def _checksum(rows: DataFrame) -> list[Row]:
+    """The rows and the checksum of each order day, in order. The calendar bounds this list."""
+    hashed = rows.select("order_date_key", F.xxhash64(*rows.columns).alias("hash"))
+    # The halves of a hash can be summed as integers, which is cheaper than as one wide decimal.
+    days = hashed.groupBy("order_date_key").agg(
+        F.count("*").alias("rows"),
+        F.sum(F.shiftright("hash", 32)).alias("high_sum"),
+        F.sum(F.col("hash") % 2**32).alias("low_sum"),
+    )
+    return sorted(days.collect(), key=lambda day: (day[0] is not None, day[0]))
