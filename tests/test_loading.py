@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import shutil
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date, datetime
 from pathlib import Path
 
@@ -238,6 +238,32 @@ def test_a_quarantined_feed_can_be_replayed(spark, warehouse):
     assert_same_rows(warehouse.table(quarantine.QUARANTINE).collect(), expected)
 
 
+def test_outcomes_reuse_what_their_load_measured(spark, tmp_path, without_broadcasts):
+    loaded = [line(n) for n in range(1200)]
+    odd = [line(None), line(0, segment="Other"), line(1, customer_id="x" * 21)]
+    rows = feed_rows(loaded, odd * 600)
+    data_dir = write_data_folder(tmp_path, order_feed=rows)
+    with rows_read(spark) as counts:
+        outcomes = queries.warehouse_load_with_quarantine(spark, data_dir)
+    # Only the load has read: the feed, its accepted lines, and their keys for four dimensions.
+    assert sum(counts) < len(rows) + 5.5 * len(loaded)
+    found = outcomes.withColumn("task", F.spark_partition_id()).collect()
+    assert Counter((row.outcome, row.segment) for row in found) == {
+        ("loaded", "Trade"): 1200,
+        ("missing_value", None): 600,
+        ("repeated", None): 600,
+        ("too_long", None): 600,
+    }
+    assert max(Counter(row.task for row in found).values()) < 600
+
+
+@pytest.mark.parametrize("lines", [[], [line(None), line(1, customer_id=None)]])
+def test_a_feed_without_valid_rows_is_accounted_for(spark, tmp_path, without_broadcasts, lines):
+    data_dir = write_data_folder(tmp_path, order_feed=feed_rows(lines))
+    outcomes = queries.warehouse_load_with_quarantine(spark, data_dir)
+    assert values(outcomes, "outcome") == ["missing_value"] * len(lines)
+
+
 def test_offering_deliveries_one_by_one_equals_offering_them_together(spark, odd_dir):
     feed, sandbox = read_table(spark, odd_dir, "order_feed"), new_sandbox(spark)
     stepwise, at_once = (sandbox.side_table(name, FEED_SCHEMA) for name in ("stepwise", "at_once"))

warehouse_load_with_quarantine: reuse the load's profile for outcomes

Symptom: Reporting what became of each row read the accepted lines four times and the feed twice more.
Evidence: The event log shows three scans of 818,878 rows in all that only measure customer ids and look for hot customers and row ids, although the load has just had the same feed in its cache.
Fix: The load profiles the feed once, including the row ids of invalid rows, and the outcome joins use that profile; the notes record the figures of the three loads.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 832 -> 922 s, shuffle 2.23 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 11.03 -> 5.38 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 2630 -> 2400 s, shuffle 14.50 -> 13.09 GB, spill 0.00 -> 0.00 GB, read 47.42 -> 32.16 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1197 -> 803 s, shuffle 2.28 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 7.95 -> 5.07 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -15,7 +15,7 @@ from tillstar.schema import FEED_SCHEMA, TEXT
 from tillstar.session import run_concurrently
 from tillstar.storage import cached
 from tillstar.warehouse.catalog import Warehouse
-from tillstar.warehouse.dimensions import CUSTOMER, load_dimensions
+from tillstar.warehouse.dimensions import CUSTOMER, LOOKUP_DIMENSIONS, load_dimensions
 from tillstar.warehouse.facts import append_facts, loaded_row_ids, profile_lines
 from tillstar.warehouse.staging import line_fault
 
@@ -33,24 +33,35 @@ def first_new_lines(
     return first_unseen_rows(lines, loaded_row_ids(warehouse), ["row_id"], _ARRIVAL, profile)
 
 
+def profile_feed(warehouse: Warehouse, feed: DataFrame) -> KeyProfile:
+    """A profile that the load of ``feed`` takes from its cache and its outcomes use again.
+
+    Only valid rows offer members. But every row gets an outcome, so all row ids are profiled.
+    """
+    names = [name for dimension in LOOKUP_DIMENSIONS for name in dimension.natural_key]
+    offered = {name: F.when(F.col("reason").isNull(), F.col(name)) for name in names}
+    return profile_lines(warehouse, _with_reasons(feed).withColumns(offered))
+
+
 def load_with_quarantine(
     warehouse: Warehouse,
     feed: DataFrame,
     find_new: Callable[[Warehouse, DataFrame], DataFrame] | None = None,
+    profile: KeyProfile | None = None,
 ) -> int:
     """Load the valid rows of ``feed``, quarantine the others, and return the facts added.
 
     Where rows disagree about a row id or a new customer, the earliest arrival wins. Loading the
     same rows again adds nothing anywhere. The rows that become facts pass through the table
     ``accepted_lines``, which every load replaces. They are found by :func:`first_new_lines`,
-    unless ``find_new`` is given.
+    unless ``find_new`` is given. Pass :func:`profile_feed` if the outcomes are wanted afterwards.
     """
     quarantine = warehouse.side_table(QUARANTINE, QUARANTINE_SCHEMA)
     accepted = warehouse.side_table(ACCEPTED, FEED_SCHEMA)
-    with cached(feed.withColumn("reason", line_fault())) as checked:
+    with cached(_with_reasons(feed)) as checked:
         invalid = checked.where(F.col("reason").isNotNull())
         valid = checked.where(F.col("reason").isNull()).select(*FEED_SCHEMA.names)
-        profile = profile_lines(warehouse, valid)
+        profile = profile or profile_lines(warehouse, valid)
         # This also fills the cache, for which the jobs below would each read the feed.
         profile.scan()
         find_new = find_new or partial(first_new_lines, profile=profile)
@@ -71,15 +82,21 @@ def load_with_quarantine(
     return append_facts(warehouse, warehouse.table(ACCEPTED), profile=profile)
 
 
-def outcomes_of_last_load(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
+def outcomes_of_last_load(
+    warehouse: Warehouse, feed: DataFrame, profile: KeyProfile | None = None
+) -> DataFrame:
     """What became of each row of the ``feed`` that :func:`load_with_quarantine` took last.
 
-    Rows that were loaded show the name and segment that are stored for their customer.
+    Rows that were loaded show the name and segment that are stored for their customer. With that
+    load's ``profile``, neither the feed nor its accepted lines are measured again.
     """
     accepted = warehouse.table(ACCEPTED).select(
         "row_id", "customer_id", F.col("arrival_no").alias("accepted_arrival")
     )
-    customers = possible_matches(warehouse.table(CUSTOMER.table), accepted, ["customer_id"])
+    feed_keys = profile.rows if profile else None
+    customer_ids = feed_keys if profile and CUSTOMER.natural_key in profile.key_sets else None
+    stored = warehouse.table(CUSTOMER.table)
+    customers = possible_matches(stored, accepted, ["customer_id"], profile)
     is_loaded = F.col("arrival_no") == F.col("accepted_arrival")
     outcome = F.coalesce(
         "reason",
@@ -87,12 +104,16 @@ def outcomes_of_last_load(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
         .when(is_loaded, "loaded")
         .otherwise("repeated"),
     )
-    described = lookup(accepted, customers, ["customer_id"], spread_by=["row_id"])
+    described = lookup(accepted, customers, ["customer_id"], ["row_id"], keys_like=customer_ids)
     rows = feed.select("arrival_no", "load_no", "row_id", line_fault().alias("reason"))
-    return lookup(rows, described, ["row_id"], spread_by=_ARRIVAL, how="left").select(
+    return lookup(rows, described, ["row_id"], _ARRIVAL, "left", keys_like=feed_keys).select(
         "arrival_no",
         "load_no",
         "row_id",
         outcome.alias("outcome"),
         *(F.when(is_loaded, F.col(name)).alias(name) for name in CUSTOMER.attributes),
     )
+
+
+def _with_reasons(feed: DataFrame) -> DataFrame:
+    return feed.withColumn("reason", line_fault())

@@ -122,8 +122,9 @@ def warehouse_load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFr
     """Load the feed's valid rows, quarantine the others, and say what became of every row."""
     warehouse = sandbox.copy_of(spark, data_dir)
     feed = read_table(spark, data_dir, "order_feed")
-    quarantine.load_with_quarantine(warehouse, feed)
-    return quarantine.outcomes_of_last_load(warehouse, feed)
+    profile = quarantine.profile_feed(warehouse, feed)
+    quarantine.load_with_quarantine(warehouse, feed, profile=profile)
+    return quarantine.outcomes_of_last_load(warehouse, feed, profile)
 
 
 def publish_kpi_view(spark: SparkSession, data_dir: str) -> DataFrame:
